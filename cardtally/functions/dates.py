@@ -22,9 +22,17 @@ def as_day(value: dt.date | str) -> dt.date:
         raise ValueError(f"{value!r} is not a day written as yyyy-MM-dd: {error}") from None
 
 
-def parse_day(text: Column) -> Column:
-    """The day that ``text`` names if it is exactly yyyy-MM-dd, else null. There is no year 0."""
-    return F.when(text.rlike(rf"\A(?!0000){ISO_DAY}\z"), text.try_cast("date"))
+def parse_day(column: str) -> Column:
+    """The day that a text column names if it is exactly yyyy-MM-dd, else null. There is no year 0.
+
+    A cast alone would also take short fields, padding and a time of day. Those all fail the checks of
+    length and position here, which cost far less than a regular expression.
+    """
+    has_shape = (
+        f"octet_length({column}) = 10 AND substr({column}, 5, 1) = '-' AND substr({column}, 8, 1) = '-' "
+        f"AND substr({column}, 10) >= '0' AND substr({column}, 10) <= '9' AND {column} >= '0001'"
+    )
+    return F.expr(f"IF({has_shape}, try_cast({column} AS DATE), NULL)")
 
 
 def month_label(day: Column | str) -> Column:

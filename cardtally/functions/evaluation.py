@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def once(value: Column) -> Column:
     doubles the cost of a chain of regular expressions. It cannot do so with a generated column.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` as one expression that computes ``value`` once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

@@ -49,5 +49,5 @@ def strip_country(text: Column | str) -> Column:
 
 
 def merchant_name(cleaned: Column | str) -> Column:
-    """The merchant that a cleaned description names, whatever its case and spacing; null if blank."""
-    return F.nullif(F.upper(normalise_spaces(cleaned)), F.lit(""))
+    """The merchant that a cleaned description names, whatever its case and spacing; empty if none."""
+    return F.upper(normalise_spaces(cleaned))

@@ -17,7 +17,7 @@ DATE_COLUMNS = ("txn_date", "post_date")
 
 def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Turn yyyy-MM-dd text into dates; anything else becomes null."""
-    return df.withColumns({name: parse_day(F.col(name)) for name in columns})
+    return df.withColumns({name: parse_day(name) for name in columns})
 
 
 def width_violation() -> Column:

@@ -18,6 +18,9 @@ from cardtally.functions.dates import as_day, week_start, year_earlier
 
 PANEL_WEEKS = (4, 9, 13, 26, 52)
 
+# A first and a last day, both included.
+Period = tuple[dt.date, dt.date]
+
 
 class PanelWindow(NamedTuple):
     """The ``n`` weeks up to a week end, and the same days a year earlier. Bounds are included."""
@@ -29,12 +32,12 @@ class PanelWindow(NamedTuple):
     prev_end: dt.date
 
     @property
-    def current(self) -> tuple[dt.date, dt.date]:
+    def current(self) -> Period:
         """This year's first and last day."""
         return self.curr_start, self.curr_end
 
     @property
-    def previous(self) -> tuple[dt.date, dt.date]:
+    def previous(self) -> Period:
         """Last year's first and last day."""
         return self.prev_start, self.prev_end
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
+from cardtally.functions.evaluation import let
 from cardtally.functions.text import delete_matches, squeeze_spaces
-from cardtally.operators.bronze import distinct_descriptions
+from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rules import Rule
 
 # Up to this many rules are nested into one generated expression; more are applied in a loop.
@@ -71,32 +72,37 @@ def walk_rules(text: Column, rules: Sequence[Rule], by_checkpoint: bool = True)
     return _fold(rules, state_of(text, 0, no_steps), step)
 
 
+def cleaned_by_checkpoint(text: Column, rules: Sequence[Rule]) -> Column:
+    """``text`` cleaned by the checkpoint method."""
+    return squeeze_spaces(walk_rules(text, rules)["text"])
+
+
+CLEANING_METHODS = {"fold": cleaned_text, "checkpoint": cleaned_by_checkpoint}
+
+
 def clean_by_fold(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc") -> DataFrame:
-    """Add ``desc_cleaned`` by the fold method."""
+    """Add ``desc_cleaned`` by the fold method, as a plain projection that also works on a stream."""
     return df.withColumn("desc_cleaned", cleaned_text(F.col(column), rules))
 
 
-def clean_by_rule_table(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc") -> DataFrame:
+def clean_by_rule_table(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``desc_cleaned`` by the checkpoint method, with the final ``regex_chkpt`` and the ``step_cnt``."""
-    outcome = {
-        "desc_cleaned": squeeze_spaces("_walk.text"),
-        "regex_chkpt": F.col("_walk.checkpoint"),
-        "step_cnt": F.size("_walk.steps"),
-    }
-    return df.withColumn("_walk", walk_rules(F.col(column), rules)).withColumns(outcome).drop("_walk")
 
+    def outcome(walk: Column) -> Column:
+        return F.struct(
+            squeeze_spaces(walk["text"]).alias("desc_cleaned"),
+            walk["checkpoint"].alias("regex_chkpt"),
+            F.size(walk["steps"]).alias("step_cnt"),
+        )
 
-CLEANING_METHODS = {"fold": clean_by_fold, "checkpoint": clean_by_rule_table}
+    cleaned = with_costly_column(bronze, "_outcome", let(walk_rules(F.col("txn_desc"), rules), outcome))
+    return cleaned.select(*bronze.columns, "_outcome.*")
 
 
 def to_silver(bronze: DataFrame, rules: Sequence[Rule], method: str = "fold") -> DataFrame:
     """One silver row per bronze row, cleaned by one of ``CLEANING_METHODS``."""
-    return CLEANING_METHODS[method](bronze, rules).select(schemas.SILVER.names)
-
-
-def cleaning_dictionary(bronze: DataFrame, rules: Sequence[Rule], method: str = "fold") -> DataFrame:
-    """Each distinct ``txn_desc`` with its ``desc_cleaned``."""
-    return CLEANING_METHODS[method](distinct_descriptions(bronze), rules).select("txn_desc", "desc_cleaned")
+    cleaned = CLEANING_METHODS[method](F.col("txn_desc"), rules)
+    return with_costly_column(bronze, "desc_cleaned", cleaned).select(schemas.SILVER.names)
 
 
 def attach_cleaned(bronze: DataFrame, cleaned: DataFrame, key: str = "txn_desc") -> DataFrame:

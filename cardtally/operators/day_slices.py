@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtally.operators.calendars import Period
 from cardtally.operators.shaping import local_frame
 from cardtally.schemas import DATE, INT, record
 
@@ -17,9 +18,9 @@ ONE_DAY = dt.timedelta(days=1)
 
 
 class DaySlices:
-    """The longest runs of days that no period starts or ends within. Periods include both bounds."""
+    """The longest runs of days that no period starts or ends within."""
 
-    def __init__(self, periods: Iterable[tuple[dt.date, dt.date]]) -> None:
+    def __init__(self, periods: Iterable[Period]) -> None:
         self._cuts = sorted({cut for start, end in periods for cut in (start, end + ONE_DAY)})
 
     def __len__(self) -> int:

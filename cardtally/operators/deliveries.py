@@ -46,7 +46,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     value = F.col("value")
     inferred_type = (
-        F.when(F.bool_and(F.when(value.isNotNull(), parse_day(value).isNotNull())), "date")
+        F.when(F.bool_and(F.when(value.isNotNull(), parse_day("value").isNotNull())), "date")
         .when(F.bool_and(value.rlike(PLAIN_INTEGER)), "integer")
         .when(F.bool_and(value.rlike(PLAIN_NUMBER)), "decimal")
     )

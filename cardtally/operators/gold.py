@@ -56,8 +56,8 @@ def one_row_per_id_comparing_repeats(silver: DataFrame) -> DataFrame:
 def conflicting_rows(silver: DataFrame) -> DataFrame:
     """All rows of the ids that do not reach gold, with a ``reject_reason``."""
     repeated = repeated_rows(silver)
-    conflicts = _compare_rows(repeated).where(~F.col("agree"))
-    return repeated.join(conflicts, "txn_id", "left_semi").withColumn("reject_reason", F.lit("conflicting_id"))
+    conflicts = _compare_rows(repeated).where(~F.col("agree")).select("txn_id")
+    return repeated.join(conflicts, "txn_id").withColumn("reject_reason", F.lit("conflicting_id"))
 
 
 def with_delay(silver: DataFrame, calendar: DataFrame, method: str = "seq") -> DataFrame:

@@ -1,0 +1,39 @@
+"""Costly columns that depend on a single other column, such as a description's cleaned form.
+
+Searching a text for a dozen patterns costs several times as much as reading and shuffling its row, and
+most rows share their text with many others. So the result is computed once for each common text and
+broadcast, and only the remaining rows compute their own. The rows are not shuffled, and the outcome is
+the same whichever texts are found to be common.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardtally.operators.shaping import without_nulls
+from cardtally.parallel import fills_cluster, on_all_cores
+from cardtally.scratch import freeze
+
+# A key is common if it has one row in this many. Hence no more keys than this can be, on any input.
+MAX_COMMON_KEYS = 400_000
+
+
+def common_keys(df: DataFrame, key: str, at_most: int = MAX_COMMON_KEYS) -> DataFrame:
+    """The values of ``key`` that hold at least one in ``at_most`` of the rows, with their ``count``."""
+    counts = without_nulls(df, key).groupBy(key).count()
+    return counts.where(F.col("count") >= counts.agg(F.sum("count") / at_most).scalar())
+
+
+def with_costly_column(scan: DataFrame, name: str, value: Column, key: str = "txn_desc") -> DataFrame:
+    """Add ``value``, which depends on the bounded-width ``key`` alone, to rows that come straight from files.
+
+    An input too small to fill the cluster gains more from being spread over it, and is treated so.
+    """
+    if not fills_cluster(scan):
+        return on_all_cores(scan, key).withColumn(name, value)
+    memo = freeze(on_all_cores(common_keys(scan, key), key).select(key, F.array(value).alias("_memo")))
+    # Grouping tells Spark that the key is unique, so that it drops the join where the column is unused.
+    memo = memo.groupBy(key).agg(F.first("_memo").alias("_memo"))
+    remembered = F.when(F.col("_memo").isNotNull(), F.col("_memo")[0]).otherwise(value)
+    return scan.join(F.broadcast(memo), key, "left").select(*scan.columns, remembered.alias(name))

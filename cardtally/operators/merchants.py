@@ -10,24 +10,34 @@ from pyspark.sql import functions as F
 from cardtally.functions.evaluation import once
 from cardtally.functions.money import total
 from cardtally.functions.text import merchant_name
-from cardtally.operators.bronze import distinct_descriptions
 from cardtally.operators.calendars import week_end_of
 from cardtally.operators.cleaning import cleaned_text
 from cardtally.operators.components import connected_components
+from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rule_audits import description_fields
 from cardtally.operators.rules import Rule
 from cardtally.operators.shaping import without_nulls
 from cardtally.scratch import materialize
 
 
+def _unless_empty(name: Column) -> Column:
+    return once(F.nullif(name, F.lit("")))
+
+
 def with_merchant(df: DataFrame, cleaned: Column | str) -> DataFrame:
     """Add the ``merchant`` that a cleaned description names, or null."""
-    return df.withColumn("merchant", once(merchant_name(cleaned)))
+    return df.withColumn("merchant", _unless_empty(merchant_name(cleaned)))
 
 
 def merchant_rows(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows whose uncleaned txn_desc names a ``merchant``, with it."""
-    return without_nulls(with_merchant(bronze, cleaned_text(F.col("txn_desc"), rules)), "merchant")
+    """The bronze rows whose description names a ``merchant``, with it."""
+    named = with_costly_column(bronze, "merchant", merchant_name(cleaned_text(F.col("txn_desc"), rules)))
+    return without_nulls(named.withColumn("merchant", _unless_empty(F.col("merchant"))), "merchant")
+
+
+def merchant_spellings(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The distinct descriptions that name a ``merchant``, with it."""
+    return without_nulls(with_merchant(descriptions, cleaned_text(F.col("txn_desc"), rules)), "merchant")
 
 
 def merchant_directory(rows: DataFrame) -> DataFrame:
@@ -55,9 +65,9 @@ def weekly_top_merchants(rows: DataFrame, calendar: DataFrame, top: int) -> Data
     return ranked.where(F.col("spend_rank") <= top)
 
 
-def merchant_clusters(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def merchant_clusters(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per merchant with its business: all names that a chain of shared phones connects it to."""
-    described = description_fields(merchant_rows(distinct_descriptions(bronze), rules), rules)
+    described = description_fields(merchant_spellings(descriptions, rules), rules)
     listings = materialize(described.groupBy("merchant", "phone").agg(F.sum("txn_cnt").alias("txn_cnt")))
 
     # Linking each name to one name per phone connects the same names as linking every two would.

@@ -37,7 +37,8 @@ def merge_sync(
     old, new = F.col("old"), F.col("new")
     matched = reduce(lambda row, change: row.withField(*change), (update or {}).items(), new)
     row = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(matched)
-    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old == matched, "same").otherwise("update")
+    on_match = F.when(old == matched, "same").otherwise("update")
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise(on_match)
     keyed = _side_by_side(target, source, keys, "full_outer").select(*keys, row.alias("row"), action.alias(ACTION))
     deleted = _keyless(target, keys).withColumn(ACTION, F.lit("delete"))
     inserted = _keyless(source, keys).withColumn(ACTION, F.lit("insert"))

@@ -89,7 +89,9 @@ class GroupOrder:
         completed = {name: combine(F.col(name), self._from_edge(name)) for name in values}
         return _with_adjacent_edge(local, edges, F.lag).withColumns(completed).drop(_EDGE)
 
-    def _neighbour(self, blocks: DataFrame, value: Column, into: str, shift: Callable, outermost: Callable) -> DataFrame:
+    def _neighbour(
+        self, blocks: DataFrame, value: Column, into: str, shift: Callable, outermost: Callable
+    ) -> DataFrame:
         edge = outermost(F.struct(*self.keys, value.alias(into)), F.struct(*self.keys, *self.order))
         edges = blocks.groupBy(_BLOCK).agg(edge.alias(_EDGE)).coalesce(1)
         local = blocks.withColumn(into, shift(value).over(self._within_block))

@@ -7,20 +7,19 @@ call share their week end, and hence each lies within the longer ones.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.operators.calendars import PanelWindow
+from cardtally.operators.calendars import PanelWindow, Period
 from cardtally.operators.shaping import conform, filter_period, stack, without_nulls
 
 _WORD_BITS = 64
 
 
-def span_of(windows: Sequence[PanelWindow]) -> tuple[dt.date, dt.date]:
+def span_of(windows: Sequence[PanelWindow]) -> Period:
     """The first and last day that any of ``windows`` reaches."""
     return min(window.prev_start for window in windows), max(window.curr_end for window in windows)
 
@@ -93,13 +92,11 @@ def active_customers(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFra
     return without_nulls(last_seen.select("cust_key", F.coalesce(*qualifying).alias("least_n")), "least_n")
 
 
-def member_rows(txns: DataFrame, members: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The rows of ``active_customers`` in a period, with their ``least_n``."""
-    return filter_period(txns, "txn_date", start, end).join(members, "cust_key")
+def member_rows(txns: DataFrame, members: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+    """The rows of ``active_customers``, once for each ``n`` they count in, marked ``in_current`` or ``in_previous``.
 
-
-def per_window(rows: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
-    """``member_rows`` once for each ``n`` that they count in, marked ``in_current`` or ``in_previous``."""
+    Nothing after the join relies on its partitioning, so Spark is free to split a pooled account's rows.
+    """
     day = F.col("txn_date")
     places = [
         F.struct(
@@ -109,7 +106,8 @@ def per_window(rows: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
         )
         for window in windows
     ]
-    return rows.select("*", F.inline(F.array(*places))).where("n >= least_n AND (in_current OR in_previous)")
+    rows = txns.join(members, "cust_key").select("*", F.inline(F.array(*places)))
+    return rows.where("n >= least_n AND (in_current OR in_previous)")
 
 
 def keep_customers(txns: DataFrame, customers: DataFrame) -> DataFrame:

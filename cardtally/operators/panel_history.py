@@ -47,10 +47,9 @@ def _running_totals(txns: DataFrame, slices: DaySlices) -> DataFrame:
 
 def _within(period: str, measure: str) -> Column:
     """A measure over the slices from ``period[0]`` to ``period[1]``."""
-    through, before = (
-        f"coalesce(get(totals, {slice_no} - first_slice).{measure}, 0)" for slice_no in (f"{period}[1]", f"{period}[0] - 1")
-    )
-    return F.expr(f"{through} - {before}")
+    through = f"get(totals, {period}[1] - first_slice).{measure}"
+    before = f"get(totals, {period}[0] - 1 - first_slice).{measure}"
+    return F.expr(f"coalesce({through}, 0) - coalesce({before}, 0)")
 
 
 def _customer_windows(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:

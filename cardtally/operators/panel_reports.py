@@ -7,14 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtally import schemas
 from cardtally.functions.money import or_zero, total
 from cardtally.operators.calendars import PanelWindow
-from cardtally.operators.cleaning import clean_by_fold
-from cardtally.operators.merchants import merchant_rows
 from cardtally.operators.ordering import GroupOrder
-from cardtally.operators.panel import member_rows, panel_with_previous_year, per_window, span_of
-from cardtally.operators.rules import Rule
+from cardtally.operators.panel import member_rows, panel_with_previous_year
 
 MEASURES = ("spent_amt", "active_days", "txn_cnt")
 
@@ -60,19 +56,13 @@ def spend_deciles(panel: DataFrame) -> DataFrame:
     )
 
 
-def panel_transactions(
-    bronze: DataFrame, members: DataFrame, rules: Sequence[Rule], windows: Sequence[PanelWindow]
-) -> DataFrame:
-    """The silver rows behind each row of the panel. Only the rows of ``members`` are cleaned, once each."""
-    rows = member_rows(bronze, members, *max(windows).current)
-    return per_window(clean_by_fold(rows, rules), windows).where("in_current").select("n", *schemas.SILVER.names)
+def panel_transactions(silver: DataFrame, members: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+    """The silver rows behind each row of the panel, given its ``members``."""
+    return member_rows(silver, members, windows).where("in_current").select("n", *silver.columns)
 
 
-def merchant_panel(
-    bronze: DataFrame, members: DataFrame, rules: Sequence[Rule], windows: Sequence[PanelWindow]
-) -> DataFrame:
-    """Per merchant and ``n``, the sales to the panel's ``members`` in the current and the previous window."""
-    rows = member_rows(bronze, members, *span_of(windows))
+def merchant_panel(rows: DataFrame, members: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+    """Per ``merchant`` and ``n``, the sales to the panel's ``members`` in the current and the previous window."""
     per_customer, per_merchant = [], []
     for year, inside in (("curr", F.col("in_current")), ("prev", F.col("in_previous"))):
         amt, txn_cnt = f"{year}_amt", f"{year}_txn_cnt"
@@ -82,5 +72,5 @@ def merchant_panel(
             F.sum(txn_cnt).alias(txn_cnt),
             F.count_if(F.col(txn_cnt) > 0).alias(f"{year}_customer_cnt"),
         ]
-    sales = per_window(merchant_rows(rows, rules), windows).groupBy("merchant", "n", "cust_key").agg(*per_customer)
+    sales = member_rows(rows, members, windows).groupBy("merchant", "n", "cust_key").agg(*per_customer)
     return sales.groupBy("merchant", "n").agg(*per_merchant)

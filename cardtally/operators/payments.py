@@ -58,7 +58,8 @@ def match_refunds(rows: DataFrame, within_days: int = 90) -> DataFrame:
     bought = F.when(F.col("id").isNotNull(), F.struct(F.col("txn_date").alias("day"), "id"))
     by_day = Window.partitionBy(*match_on[:-1]).orderBy("txn_date")
     waited = F.datediff("txn_date", "purchase.day")
-    refunded = days.withColumn("purchase", F.max(bought).over(by_day)).where(F.col("has_refund") & (waited <= within_days))
+    days = days.withColumn("purchase", F.max(bought).over(by_day))
+    refunded = days.where(F.col("has_refund") & (waited <= within_days))
     return (
         priced.where(amount < 0)
         .join(refunded, match_on, "left")

@@ -38,9 +38,8 @@ def largest_amounts(df: DataFrame, column: str = "txn_amt", k: int | None = None
     if k is not None:
         amounts = amounts.orderBy(amount.desc()).limit(k)
     from_largest = GroupOrder([], ["negated"])
-    ranked = from_largest.running_sums(
-        from_largest.cut(amounts.withColumn("negated", -amount)), amount_rank=F.lit(1), rows_at_or_above=F.col("txn_cnt")
-    )
+    blocks = from_largest.cut(amounts.withColumn("negated", -amount))
+    ranked = from_largest.running_sums(blocks, amount_rank=F.lit(1), rows_at_or_above=F.col("txn_cnt"))
     whole_part = F.floor(F.abs(amount))
     digits = F.when(whole_part == 0, 0).otherwise(F.length(whole_part.cast("string")))
     return ranked.select(column, "amount_rank", "txn_cnt", "rows_at_or_above", digits.alias("integer_digits"))

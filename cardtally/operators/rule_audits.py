@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.evaluation import once
-from cardtally.functions.text import delete_matches, first_match, squeeze_spaces
-from cardtally.operators.cleaning import by_rule, cleaned_text, walk_rules
+from cardtally.functions.evaluation import let, once
+from cardtally.functions.text import delete_matches, first_match
+from cardtally.operators.cleaning import by_rule, cleaned_by_checkpoint, cleaned_text, walk_rules
+from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rules import Rule
 from cardtally.operators.shaping import local_frame
 
@@ -44,15 +45,18 @@ def match_rules(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc",
     )
 
 
-def rows_needing_cleaning(df: DataFrame, rules: Sequence[Rule], column: str = "desc_cleaned") -> DataFrame:
-    """The rows that some rule still matches, with the ``first_rule_no`` and the ``rule_cnt`` that do."""
-    tests = [F.when(F.col(column).rlike(rule.regex), rule.rule_no) for rule in rules]
-    tested = df.withColumn("rule_nos", once(F.array(*tests).cast("array<int>")))
+def rows_needing_cleaning(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The silver rows that some rule still matches, with the ``first_rule_no`` and the ``rule_cnt`` that do."""
+
+    def verdict(cleaned: Column) -> Column:
+        matching = F.array(*(F.when(cleaned.rlike(rule.regex), rule.rule_no) for rule in rules)).cast("array<int>")
+        return F.array(F.struct(cleaned.alias("desc_cleaned"), F.array_compact(matching).alias("rule_nos")))
+
+    judged = with_costly_column(bronze, "verdict", let(cleaned_text(F.col("txn_desc"), rules), verdict))
     return (
-        tested.withColumn("first_rule_no", F.array_min("rule_nos"))
-        .where(F.col("first_rule_no").isNotNull())
-        .withColumn("rule_cnt", F.size(F.array_compact("rule_nos")))
-        .drop("rule_nos")
+        judged.select("*", F.inline_outer("verdict"))
+        .where(F.size("rule_nos") > 0)
+        .selectExpr(*schemas.SILVER.names, "array_min(rule_nos) AS first_rule_no", "size(rule_nos) AS rule_cnt")
     )
 
 
@@ -133,7 +137,7 @@ def cleaning_method_diff(descriptions: DataFrame, rules: Sequence[Rule]) -> Data
     text = F.col("txn_desc")
     return (
         descriptions.withColumn("by_all_rules", once(cleaned_text(text, rules)))
-        .withColumn("by_checkpoint", once(squeeze_spaces(walk_rules(text, rules)["text"])))
+        .withColumn("by_checkpoint", once(cleaned_by_checkpoint(text, rules)))
         .where(F.col("by_all_rules") != F.col("by_checkpoint"))
         .select("txn_desc", "by_all_rules", "by_checkpoint", "txn_cnt")
     )

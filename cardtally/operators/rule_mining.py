@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardtally.functions.evaluation import once
 from cardtally.functions.text import delete_matches, normalise_spaces
 from cardtally.operators.ordering import number_rows
+from cardtally.parallel import on_all_cores
 from cardtally.scratch import materialize
 
 
@@ -46,13 +47,12 @@ def suggest_rules(
     texts = cleaned.withColumn("spelling", once(normalise_spaces("desc_cleaned"))).where("spelling <> ''")
     spellings = materialize(texts.groupBy("spelling").agg(F.sum("txn_cnt").alias("txn_cnt")))
 
-    phrases = _shapes(spellings, max_words).select("shape", "spelling", "txn_cnt")
+    phrases = _shapes(on_all_cores(spellings, "spelling"), max_words).select("shape", "spelling", "txn_cnt")
     recurring = phrases.groupBy("shape").count().where(F.col("count") >= min_merchants)
-    # Sorting keeps a pattern's rows together, so that it is compiled once for all of them.
-    matched = phrases.join(recurring.select("shape", _as_regex(F.col("shape")).alias("regex")), "shape")
-    trials = matched.sortWithinPartitions("regex").withColumn(
-        "remainder", once(normalise_spaces(delete_matches("spelling", F.col("regex"))))
-    )
+    regexes = recurring.select("shape", _as_regex(F.col("shape")).alias("regex"))
+    # A merge join keeps a pattern's rows together, so that it is compiled once for all of them.
+    matched = phrases.join(regexes.hint("merge"), "shape")
+    trials = matched.withColumn("remainder", once(normalise_spaces(delete_matches("spelling", F.col("regex")))))
     outcomes = trials.groupBy("regex", "remainder").agg(
         F.count("*").alias("spelling_cnt"), F.sum("txn_cnt").alias("txn_cnt"), F.min("spelling").alias("spelling")
     )
@@ -70,5 +70,5 @@ def suggest_rules(
         example["spelling"].alias("example_before"),
         example["remainder"].alias("example_after"),
     )
-    suggested = scored.where((F.col("merchant_cnt") >= min_merchants) & (F.col("confirmed_share") >= min_confirmed_share))
-    return number_rows(suggested, [F.desc("spellings_merged"), "regex"], "suggestion_no")
+    convincing = (F.col("merchant_cnt") >= min_merchants) & (F.col("confirmed_share") >= min_confirmed_share)
+    return number_rows(scored.where(convincing), [F.desc("spellings_merged"), "regex"], "suggestion_no")

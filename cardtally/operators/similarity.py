@@ -13,11 +13,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtally.operators.memo import common_keys
+from cardtally.parallel import on_all_cores
 from cardtally.scratch import materialize
 
 # Names per join key. A signature that more names have is split into several keys, and so among tasks.
 NAMES_PER_SHARD = 200
 
+# Each trigram sets one bit in these 64-bit words. A bit in which two names differ proves a trigram
+# that only one of them has, which rules out most pairs without looking at their trigrams.
+_BITMAPS = ("bits_0", "bits_1")
+
 
 def trigrams(name: Column | str) -> Column:
     """The distinct substrings of three code points."""
@@ -34,12 +40,17 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``reach`` is the largest overlap that can start with that couple.
     """
-    occurrences = names.select("name", F.explode(trigrams("name")).alias("trigram"))
+    occurrences = on_all_cores(names, "name").select("name", F.explode(trigrams("name")).alias("trigram"))
+    # Any one order of trigrams gives exact results, so the very rare ones can go without a count.
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    bitmaps = [
+        F.expr(f"bit_or(IF(pmod(hash(trigram) >> 6, {len(_BITMAPS)}) = {word}, 1L << hash(trigram), 0L)) AS {name}")
+        for word, name in enumerate(_BITMAPS)
+    ]
     lists = (
-        occurrences.join(occurrences.groupBy("trigram").count(), "trigram")
+        occurrences.join(F.broadcast(common_keys(occurrences, "trigram")), "trigram", "left")
         .groupBy("name")
-        .agg(rarest_first.alias("list"), F.count("*").cast("int").alias("size"))
+        .agg(rarest_first.alias("list"), F.count("*").cast("int").alias("size"), *bitmaps)
     )
     # A set of one trigram can only equal another; doubling its trigram gives it a couple.
     padded = "IF(size = 1, concat(list, list), list)"
@@ -48,7 +59,7 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("reach", F.expr("size - place + 1"))
         .where(f"reach >= {_at_least(threshold, 'size')}")
         .withColumn("first", F.expr("explode(slice(list, 1, place))"))
-        .select("name", "size", "reach", F.xxhash64("first", "second").alias("signature"))
+        .select("name", "size", "reach", *_BITMAPS, F.xxhash64("first", "second").alias("signature"))
     )
 
 
@@ -64,11 +75,13 @@ def _candidates(signatures: DataFrame, threshold: Fraction, names_per_shard: int
     shared = signatures.join(shards, "signature")
     smaller = shared.where(as_smaller).withColumn("shard", F.pmod(F.xxhash64("name"), "shard_cnt"))
     larger = shared.withColumn("shard", F.expr("explode(sequence(0L, shard_cnt - 1))"))
+    needed = _at_least(overlap_share, "a.size + b.size")
+    unshared = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAPS)
     return (
         smaller.alias("a")
         .join(larger.alias("b"), ["signature", "shard"])
         .where("a.size < b.size OR (a.size = b.size AND a.name < b.name)")
-        .where(f"least(a.reach, b.reach) >= {_at_least(overlap_share, 'a.size + b.size')}")
+        .where(f"least(a.reach, b.reach) >= {needed} AND a.size + b.size - ({unshared}) >= 2 * {needed}")
         .selectExpr("least(a.name, b.name) AS name_a", "greatest(a.name, b.name) AS name_b")
         .distinct()
     )
@@ -80,7 +93,8 @@ def similar_names(names: DataFrame, threshold: float = 0.7, names_per_shard: int
     if not Fraction(1, 2) < exact <= 1:
         raise ValueError(f"the threshold must be above 0.5 and at most 1, not {threshold}")
     signatures = materialize(_signatures(materialize(names.toDF("name").distinct()), exact))
-    sets = _candidates(signatures, exact, names_per_shard).withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
+    candidates = _candidates(signatures, exact, names_per_shard)
+    sets = candidates.withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
     sizes = "inline(array(named_struct('shared', size(array_intersect(a, b)), 'summed', size(a) + size(b))))"
     return (
         sets.selectExpr("name_a", "name_b", sizes)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.functions.dates import month_label
-from cardtally.operators.calendars import PanelWindow
+from cardtally.operators.calendars import PanelWindow, Period
 from cardtally.operators.day_slices import DaySlices
 from cardtally.operators.shaping import local_frame, without_nulls
 from cardtally.schemas import DATE, SHORT, record
@@ -26,7 +25,7 @@ MERGE_GROUPS = 512
 _WINDOW = record(n=SHORT, curr_start=DATE, week_end=DATE, prev_start=DATE, prev_end=DATE)
 
 
-def customer_summaries(txns: DataFrame, periods: Iterable[tuple[dt.date, dt.date]]) -> DataFrame:
+def customer_summaries(txns: DataFrame, periods: Iterable[Period]) -> DataFrame:
     """From ``first_day`` to ``last_day``, the ``txn_cnt`` and a sketch of the ``customers``.
 
     There is one summary per week, or per part of a week where one of ``periods`` starts or ends in it.
@@ -96,8 +95,10 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     )
     most_that_qualify = int(1 / (min_share - 2 * error))
     top = f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED_VALUES}), {most_that_qualify})"
+    # Without a grouping key, Spark would also combine in partitions that hold no summary, and fail there.
     return (
-        summaries.agg(F.expr(top).alias("top"), F.sum("row_cnt").alias("total_cnt"))
+        summaries.groupBy(F.lit("all"))
+        .agg(F.expr(top).alias("top"), F.sum("row_cnt").alias("total_cnt"))
         .select(F.inline("top").alias(column, "txn_estimate"), "total_cnt")
         .where(F.col("txn_estimate") >= F.col("total_cnt") * (min_share - error))
     )

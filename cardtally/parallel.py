@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -20,12 +20,21 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal a file scan out over all cores if its splits would occupy half of them or fewer.
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether the splits of a file scan occupy more than half of the cores."""
+    return 2 * scan.select().rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
 
-    This pays off ahead of costly per-row work. A large input has enough splits and is left alone.
+
+def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
+    """Shuffle ``df`` into at least one partition per core, for a step that does much work on few bytes.
+
+    Adaptive execution sizes partitions by their bytes, but leaves a stated number of them alone.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *by)
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+
+
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """A file scan as it is if it fills the cluster, and otherwise on all cores."""
+    return scan if fills_cluster(scan) else on_all_cores(scan, *by)

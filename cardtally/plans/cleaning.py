@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cardtally import schemas
 from cardtally.functions import text
 from cardtally.operators import cleaning, rule_audits, rule_mining
+from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rules import check_rules
 from cardtally.operators.shaping import conform
+from cardtally.parallel import spread
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.scratch import materialize
 from cardtally.sources.catalog import publish_view
@@ -34,18 +36,16 @@ JOBS = (
     "suggest_cleaning_rules",
 )
 
-SILVER_VIEW = "silver_txns"
 
-
-def silver_transactions(spark: SparkSession, data_dir: str, view: str = SILVER_VIEW) -> DataFrame:
+def silver_transactions(spark: SparkSession, data_dir: str, view: str = "silver_txns") -> DataFrame:
     """Clean every description by all rules in order, and publish the rows as a view for all sessions."""
     return publish_view(Layers(spark, data_dir).silver(), view)
 
 
-def silver_by_checkpoint(spark: SparkSession, data_dir: str, view: str = SILVER_VIEW) -> DataFrame:
+def silver_by_checkpoint(spark: SparkSession, data_dir: str, view: str = "silver_txns_by_checkpoint") -> DataFrame:
     """Clean by the checkpoint method and publish the silver view; return each row's checkpoint and steps too."""
     layers = Layers(spark, data_dir)
-    cleaned = cleaning.clean_by_rule_table(layers.bronze(for_cleaning=True), layers.rules)
+    cleaned = cleaning.clean_by_rule_table(layers.bronze(), layers.rules)
     publish_view(cleaned.select(schemas.SILVER.names), view)
     return cleaned.select(*schemas.SILVER.names, "regex_chkpt", "step_cnt")
 
@@ -56,7 +56,7 @@ def silver_by_dictionary(spark: SparkSession, data_dir: str, warehouse: Warehous
     This trades a shuffle for fewer pattern searches, which pays when there are hundreds of rules.
     """
     layers = Layers(spark, data_dir)
-    dictionary = cleaning.cleaning_dictionary(layers.bronze(for_cleaning=True), layers.rules)
+    dictionary = cleaning.clean_by_fold(layers.descriptions(), layers.rules)
     stored = (warehouse or Warehouse.scratch(spark)).replace_table("cleaned_descriptions", dictionary)
     return cleaning.attach_cleaned(layers.bronze(), stored)
 
@@ -76,7 +76,7 @@ def standard_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_next_rule(spark: SparkSession, data_dir: str, checkpoint: int = 0) -> DataFrame:
     """Take every bronze row one step of the checkpoint method on, to see which rule fires next."""
     layers = Layers(spark, data_dir)
-    rows = layers.bronze(for_cleaning=True).withColumn("regex_chkpt", F.lit(checkpoint))
+    rows = spread(layers.bronze(), "txn_desc").withColumn("regex_chkpt", F.lit(checkpoint))
     return cleaning.apply_next_rule(rows, layers.rules)
 
 
@@ -103,8 +103,8 @@ def rule_change_backfill(spark: SparkSession, data_dir: str, warehouse: Warehous
     layers = Layers(spark, data_dir)
     next_edition = check_rules(read_input(spark, data_dir, "clean_rules_next"))
     editions = {"old_cleaned": layers.rules, "new_cleaned": next_edition.usable}
-    cleaned = {name: cleaning.cleaned_text(F.col("txn_desc"), rules) for name, rules in editions.items()}
-    rows = materialize(layers.bronze(for_cleaning=True).withColumns(cleaned))
+    both = F.struct(*(cleaning.cleaned_text(F.col("txn_desc"), rules).alias(name) for name, rules in editions.items()))
+    rows = materialize(with_costly_column(layers.bronze(), "cleaned", both)).select("*", "cleaned.*")
 
     silver = SnapshotTable(warehouse, "silver_txns", schemas.SILVER)
     silver.replace(conform(rows, schemas.SILVER, rename={"old_cleaned": "desc_cleaned"}))
@@ -129,7 +129,7 @@ def cleaning_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_needing_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the silver rows that a rule still matches, because one deletion uncovered another match."""
     layers = Layers(spark, data_dir)
-    return rule_audits.rows_needing_cleaning(layers.silver(), layers.rules)
+    return rule_audits.rows_needing_cleaning(layers.bronze(), layers.rules)
 
 
 def rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:

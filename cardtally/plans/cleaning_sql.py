@@ -15,6 +15,8 @@ _TEXTS = f"{rules()}, {bronze()}, {DESCRIPTIONS}"
 
 SILVER_TRANSACTIONS = f"WITH {THROUGH_SILVER} SELECT {SILVER_COLUMNS} FROM silver"
 
+SILVER_BY_DICTIONARY = SILVER_TRANSACTIONS
+
 SILVER_BY_CHECKPOINT = f"""WITH RECURSIVE {_TEXTS}, {CHECKPOINT_WALK}
 SELECT {SILVER_COLUMNS}, coalesce(regex_chkpt, 0) AS regex_chkpt, coalesce(step_cnt, 0) AS step_cnt
 FROM bronze LEFT JOIN walked USING (txn_desc)"""
@@ -44,7 +46,9 @@ def _taken_out(source: str, rule_name: str, into: str) -> str:
     return f"""SELECT * EXCLUDE (regex, remainder),
         IF(regexp_matches(remainder, regex), regexp_extract(remainder, regex), NULL) AS {into},
         coalesce(regexp_replace(remainder, regex, '', 'g'), remainder) AS remainder
-    FROM (SELECT *, (SELECT arg_min(regex, rule_no) FROM rules WHERE rule_name = '{rule_name}') AS regex FROM {source})"""
+    FROM (
+        SELECT *, (SELECT arg_min(regex, rule_no) FROM rules WHERE rule_name = '{rule_name}') AS regex FROM {source}
+    )"""
 
 
 FIELDS = f"""whole AS (SELECT *, txn_desc AS remainder FROM descriptions),

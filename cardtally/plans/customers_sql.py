@@ -27,7 +27,8 @@ SELECT cust_key, txn_date, {total("txn_amt", "age = 0")} AS day_amt,
 FROM earlier GROUP BY cust_key, txn_date"""
 
 COHORT_RETENTION = f"""WITH {bronze()}, dated AS (
-    SELECT cust_key, txn_amt, {month("joined")} AS cohort_month, date_diff('month', joined, txn_date)::INT AS months_since
+    SELECT cust_key, txn_amt, {month("joined")} AS cohort_month,
+        date_diff('month', joined, txn_date)::INT AS months_since
     FROM (
         SELECT *, min(txn_date) OVER (PARTITION BY cust_key) AS joined FROM bronze
         WHERE cust_key IS NOT NULL AND txn_date IN (SELECT cal_day FROM work_calendar)

@@ -60,7 +60,8 @@ def gold_resync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 def extract_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the audit trail of a resync: every gold value that differs between the extracts, old and new."""
-    return merge.column_changes(Layers(spark, data_dir, "raw_txns_prev").gold(), Layers(spark, data_dir).gold(), GOLD_KEY)
+    earlier, latest = Layers(spark, data_dir, "raw_txns_prev"), Layers(spark, data_dir)
+    return merge.column_changes(earlier.gold(), latest.gold(), GOLD_KEY)
 
 
 def gold_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2) -> DataFrame:

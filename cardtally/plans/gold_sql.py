@@ -34,7 +34,8 @@ GOLD_TRANSACTIONS_BY_COUNT = f"""WITH {THROUGH_GOLD}
 SELECT * REPLACE ({DELAY_BY_COUNT} AS delay), {HOLIDAY_COUNT} AS holiday_count FROM gold"""
 
 GOLD_RESYNC = f"""WITH {_BOTH_EXTRACTS}
-SELECT n.*, CASE WHEN o.txn_id IS NULL THEN 'insert' WHEN n IS DISTINCT FROM o THEN 'update' ELSE 'same' END AS merge_action
+SELECT n.*,
+    CASE WHEN o.txn_id IS NULL THEN 'insert' WHEN n IS DISTINCT FROM o THEN 'update' ELSE 'same' END AS merge_action
 FROM gold n LEFT JOIN old_gold o ON n.txn_id = o.txn_id
 UNION ALL
 SELECT *, 'delete' FROM old_gold ANTI JOIN gold USING (txn_id)"""

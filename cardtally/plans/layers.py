@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.text import trim_trailing
 from cardtally.operators import gold
 from cardtally.operators.bronze import distinct_descriptions, screen_raw
-from cardtally.operators.calendars import sequence_calendar
-from cardtally.operators.cleaning import to_silver
+from cardtally.operators.calendars import Period, sequence_calendar
+from cardtally.operators.cleaning import clean_by_fold, to_silver
 from cardtally.operators.merchants import merchant_rows
 from cardtally.operators.merge import merge_sync, rows_after
 from cardtally.operators.rules import Rule, RuleBook, check_rules
@@ -46,28 +44,29 @@ class Layers:
         """One row per listed day, with its flag and ordinals."""
         return sequence_calendar(read_input(self._spark, self._data_dir, "work_calendar"))
 
-    def bronze(self, period: tuple[dt.date, dt.date] | None = None, for_cleaning: bool = False) -> DataFrame:
-        """The bronze rows, spread over all cores if they are ``for_cleaning``.
+    def bronze(self, period: Period | None = None) -> DataFrame:
+        """The bronze rows, or those whose txn_date lies in ``period``.
 
-        With a ``period``, rows whose txn_date lies outside it are skipped by the scan: days written
-        yyyy-MM-dd sort as text like they do as dates.
+        Days written yyyy-MM-dd sort as text like they do as dates, so the scan itself skips the others.
         """
-        raw = spread(self.raw, trim_trailing("txn_desc")) if for_cleaning else self.raw
-        if period:
-            raw = raw.where(F.col("txn_date").between(*(day.isoformat() for day in period)))
-        return screen_raw(raw).accepted
+        in_period = F.col("txn_date").between(*(day.isoformat() for day in period)) if period else F.lit(True)
+        return screen_raw(self.raw.where(in_period)).accepted
 
     def descriptions(self) -> DataFrame:
         """The distinct bronze descriptions with their ``txn_cnt``."""
-        return distinct_descriptions(self.bronze(for_cleaning=True))
+        return distinct_descriptions(spread(self.bronze(), "txn_desc"))
 
-    def silver(self, method: str = "fold") -> DataFrame:
+    def silver(self, period: Period | None = None) -> DataFrame:
         """The bronze rows with cleaned descriptions."""
-        return to_silver(self.bronze(for_cleaning=True), self.rules, method)
+        return to_silver(self.bronze(period), self.rules)
 
-    def merchant_rows(self) -> DataFrame:
+    def lazy_silver(self) -> DataFrame:
+        """The silver rows for a reader of just a few descriptions: nothing is prepared, and only those are cleaned."""
+        return clean_by_fold(self.bronze(), self.rules).select(schemas.SILVER.names)
+
+    def merchant_rows(self, period: Period | None = None) -> DataFrame:
         """The bronze rows that have a ``merchant``, with it."""
-        return merchant_rows(self.bronze(for_cleaning=True), self.rules)
+        return merchant_rows(self.bronze(period), self.rules)
 
     def gold(self) -> DataFrame:
         """The gold rows."""
@@ -75,7 +74,7 @@ class Layers:
 
     def gold_without_text(self) -> DataFrame:
         """The gold rows without txn_desc, for which only the few rows with a repeated id are cleaned."""
-        distinct = gold.one_row_per_id_comparing_repeats(to_silver(self.bronze(), self.rules))
+        distinct = gold.one_row_per_id_comparing_repeats(self.lazy_silver())
         return gold.with_delay(distinct, self.calendar).drop("txn_desc")
 
 

@@ -53,7 +53,7 @@ def calendar(source: str = "work_calendar", name: str = "calendar") -> str:
     return f"""{name} AS (
     SELECT cal_day, IF(idle, 'Y', 'N') AS is_nonworking,
         (count(*) FILTER (NOT idle) OVER (ORDER BY cal_day))::INT AS seq,
-        (date_diff('day', date_trunc('week', min(cal_day) OVER ()), date_trunc('week', cal_day)) // 7 + 1)::INT AS wk_seq
+        (date_diff('day', date_trunc('week', min(cal_day) OVER ()), cal_day) // 7 + 1)::INT AS wk_seq
     FROM (SELECT cal_day, count(*) FILTER (is_nonworking = 'Y') > 0 AS idle FROM {source} GROUP BY cal_day)
 )"""
 

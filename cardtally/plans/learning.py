@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardtally.functions.dates import as_day
 from cardtally.models import categories, lapse, posting_delay, segments, volume
 from cardtally.models.store import load_model, report_metrics, save_model
-from cardtally.operators.cleaning import cleaning_dictionary
+from cardtally.operators.cleaning import clean_by_fold
 from cardtally.parallel import together
 from cardtally.plans.layers import Layers
 from cardtally.plans.panel import TODAY, window_panel
@@ -40,7 +40,7 @@ def merchant_category_model(
     training, held_out = labels.where(is_early), labels.where(~is_early)
     save_model(warehouse, "category", categories.train(training, layers.rules))
 
-    texts = cleaning_dictionary(layers.bronze(for_cleaning=True), layers.rules)
+    texts = clean_by_fold(layers.descriptions().select("txn_desc"), layers.rules)
     predicted = categories.predict(load_model(warehouse, "category", PipelineModel), texts)
     stored = warehouse.replace_table("description_categories", predicted)
     report_metrics(warehouse, "category", categories.evaluate(stored, training, held_out))

@@ -24,7 +24,7 @@ def weekly_top_merchants(spark: SparkSession, data_dir: str, top: int = 10) -> D
 def merchant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group merchant names into businesses by shared phone numbers, each named after its busiest member."""
     layers = Layers(spark, data_dir)
-    return merchants.merchant_clusters(layers.bronze(for_cleaning=True), layers.rules)
+    return merchants.merchant_clusters(layers.descriptions(), layers.rules)
 
 
 def merchant_affinity(spark: SparkSession, data_dir: str, min_customers: int = 3, min_share: float = 0.01) -> DataFrame:
@@ -35,5 +35,5 @@ def merchant_affinity(spark: SparkSession, data_dir: str, min_customers: int = 3
 def similar_merchants(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Find all merchant names with nearly the same trigrams, such as cut or misspelt ones."""
     layers = Layers(spark, data_dir)
-    names = merchants.merchant_rows(layers.descriptions(), layers.rules).select("merchant")
+    names = merchants.merchant_spellings(layers.descriptions(), layers.rules).select("merchant")
     return similarity.similar_names(names, threshold).toDF("merchant_a", "merchant_b", "similarity")

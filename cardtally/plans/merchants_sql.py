@@ -7,8 +7,9 @@ from cardtally.plans.layers_sql import DESCRIPTIONS, THROUGH_SILVER, WINDOWS, ca
 _SALES = f"{THROUGH_SILVER}, sales AS (SELECT * FROM silver WHERE merchant IS NOT NULL)"
 
 MERCHANT_DIRECTORY = f"""WITH {_SALES}
-SELECT merchant, count(DISTINCT txn_desc) AS spelling_cnt, count(*) AS txn_cnt, count(DISTINCT cust_key) AS customer_cnt,
-    {total("txn_amt")} AS total_amt, min(txn_date) AS first_date, max(txn_date) AS last_date
+SELECT merchant, count(DISTINCT txn_desc) AS spelling_cnt, count(*) AS txn_cnt,
+    count(DISTINCT cust_key) AS customer_cnt, {total("txn_amt")} AS total_amt,
+    min(txn_date) AS first_date, max(txn_date) AS last_date
 FROM sales GROUP BY merchant"""
 
 WEEKLY_TOP_MERCHANTS = f"""WITH {_SALES}, {calendar()}, {WINDOWS}, weekly AS (
@@ -22,7 +23,9 @@ FROM weekly QUALIFY spend_rank <= 10"""
 
 MERCHANT_CLUSTERS = f"""WITH RECURSIVE {_SALES}, {DESCRIPTIONS}, {FIELDS},
 phones AS (SELECT DISTINCT merchant, phone FROM sales JOIN fields USING (txn_desc)),
-links AS MATERIALIZED (SELECT DISTINCT a.merchant AS one, b.merchant AS other FROM phones a JOIN phones b USING (phone)),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.merchant AS one, b.merchant AS other FROM phones a JOIN phones b USING (phone)
+),
 sizes AS (SELECT merchant AS member, count(*) AS txn_cnt FROM sales GROUP BY merchant),
 reached AS (
     SELECT member AS merchant, member FROM sizes
@@ -37,8 +40,8 @@ MERCHANT_AFFINITY = f"""WITH {_SALES}, uses AS (
     SELECT *, count(*) OVER (PARTITION BY merchant) AS own_cnt, count(DISTINCT cust_key) OVER () AS all_cnt
     FROM (SELECT DISTINCT cust_key, merchant FROM sales WHERE cust_key IS NOT NULL)
 )
-SELECT a.merchant AS merchant_a, b.merchant AS merchant_b, count(*) AS shared_cnt, a.own_cnt AS a_cnt, b.own_cnt AS b_cnt,
-    count(*) * a.all_cnt / (a.own_cnt * b.own_cnt) AS lift
+SELECT a.merchant AS merchant_a, b.merchant AS merchant_b, count(*) AS shared_cnt,
+    a.own_cnt AS a_cnt, b.own_cnt AS b_cnt, count(*) * a.all_cnt / (a.own_cnt * b.own_cnt) AS lift
 FROM uses a JOIN uses b ON a.cust_key = b.cust_key AND a.merchant < b.merchant
 GROUP BY a.merchant, b.merchant, a.own_cnt, b.own_cnt, a.all_cnt HAVING count(*) >= 3 AND count(*) * 100 >= a.all_cnt"""
 

@@ -73,8 +73,7 @@ def panel_transactions(spark: SparkSession, data_dir: str, today: str = TODAY) -
     layers = Layers(spark, data_dir)
     windows = windows_as_of(layers.calendar, today)
     members = panel.active_customers(layers.bronze(panel.span_of(windows)), windows)
-    rows = layers.bronze((windows[-1].curr_start, windows[-1].curr_end), for_cleaning=True)
-    return panel_reports.panel_transactions(rows, members, layers.rules, windows)
+    return panel_reports.panel_transactions(layers.silver(max(windows).current), members, windows)
 
 
 def panel_year_on_year(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
@@ -102,8 +101,7 @@ def merchant_panel(spark: SparkSession, data_dir: str, today: str = TODAY) -> Da
     layers = Layers(spark, data_dir)
     windows = windows_as_of(layers.calendar, today)
     members = panel.active_customers(layers.bronze(panel.span_of(windows)), windows)
-    rows = layers.bronze(panel.span_of(windows), for_cleaning=True)
-    return panel_reports.merchant_panel(rows, members, layers.rules, windows)
+    return panel_reports.merchant_panel(layers.merchant_rows(panel.span_of(windows)), members, windows)
 
 
 def panel_backfill(

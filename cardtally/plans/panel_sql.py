@@ -42,7 +42,8 @@ PANEL_YEAR_ON_YEAR = f"""WITH {_MEMBERS}, both_years AS (
         count(*)::INT AS prev_txn_cnt
     FROM bronze JOIN members USING (cust_key) WHERE {IN_PREVIOUS} GROUP BY ALL
 )
-SELECT *, IF(prev_spent_amt > 0, (total_spent_amt - prev_spent_amt)::DOUBLE / prev_spent_amt::DOUBLE, NULL) AS spend_growth
+SELECT *,
+    IF(prev_spent_amt > 0, (total_spent_amt - prev_spent_amt)::DOUBLE / prev_spent_amt::DOUBLE, NULL) AS spend_growth
 FROM both_years"""
 
 PANEL_SPEND_DECILES = f"""WITH {THROUGH_PANEL}

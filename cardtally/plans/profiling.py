@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtally.functions.dates import month_label
 from cardtally.operators import profiling
-from cardtally.operators.cleaning import to_silver
 from cardtally.plans.layers import Layers
 from cardtally.sources.tables import PartitionedTable, Warehouse
 
@@ -51,14 +50,13 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that repeat in silver and where their rows disagree; gold rejects those that do."""
-    layers = Layers(spark, data_dir)
-    return profiling.merge_key_audit(to_silver(layers.bronze(), layers.rules))
+    return profiling.merge_key_audit(Layers(spark, data_dir).lazy_silver())
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, month by month, for every raw row: too long, in conflict, a surplus copy, or in gold."""
     layers = Layers(spark, data_dir)
-    return profiling.layer_reconciliation(layers.raw, to_silver(layers.bronze(), layers.rules))
+    return profiling.layer_reconciliation(layers.raw, layers.lazy_silver())
 
 
 def table_detail(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

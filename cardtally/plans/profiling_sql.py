@@ -46,7 +46,8 @@ SELECT check_name, failed_cnt, row_cnt
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (row_cnt)) INTO NAME check_name VALUE failed_cnt)"""
 
 CALENDAR_COVERAGE = f"""WITH {bronze()}, missing AS (
-    SELECT txn_date AS missing_day FROM bronze UNION SELECT post_date FROM bronze EXCEPT SELECT cal_day FROM work_calendar
+    SELECT txn_date AS missing_day FROM bronze UNION SELECT post_date FROM bronze
+    EXCEPT SELECT cal_day FROM work_calendar
 )
 SELECT missing_day,
     CASE WHEN missing_day < (SELECT min(cal_day) FROM work_calendar) THEN 'before'

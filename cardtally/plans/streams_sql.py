@@ -1,10 +1,13 @@
 """What the tables of ``streams`` must hold in the end, as DuckDB SQL over the whole feed."""
 
 from cardtally.plans.gold_sql import DECIDING_MESSAGES, UPSERTED_GOLD
+from cardtally.plans.ingest_sql import INGEST_CSV_FILES
 from cardtally.plans.layers_sql import GOLD_COLUMNS, WINDOWS, bronze, calendar, panel, rules, silver, total, week_of
 
 _MESSAGES = "messages AS (SELECT DISTINCT *, received_at > sent_at + INTERVAL 72 HOUR AS is_late FROM txn_feed)"
 
+STREAM_CSV_INGEST = INGEST_CSV_FILES
+
 STREAM_ENRICH = f"""WITH {_MESSAGES}, {rules()}, {calendar()}, {bronze("messages")}, {silver()}
 SELECT msg_id, {GOLD_COLUMNS}, is_late FROM silver WHERE msg_kind = 'posted'"""
 

@@ -23,7 +23,7 @@ from cardtally.operators.panel import periodic_panel
 from cardtally.operators.profiling import control_totals
 from cardtally.operators.rules import check_rules
 from cardtally.operators.shaping import stack
-from cardtally.parallel import spread, together
+from cardtally.parallel import together
 from cardtally.plans.ingest import land_csv_files
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.plans.lookups import land_lookup_file, load_calendar_file, load_rule_file
@@ -111,8 +111,8 @@ class Workflow:
         run_id = catalog.checked_name(run_id or uuid.uuid4().hex)
         self._run_task(run_id, "setup", lambda: self._sources.load(self._warehouse))
         # A view dies with its application, so it is published whether or not the run is new.
-        silver = self._publish_silver()
-        self._run_task(run_id, "gold", lambda: self.tables.sync_gold(silver, self.tables.calendar(), self._delay_method))
+        silver, calendar = self._publish_silver(), self.tables.calendar()
+        self._run_task(run_id, "gold", lambda: self.tables.sync_gold(silver, calendar, self._delay_method))
         self._run_task(run_id, "panel", lambda: self.tables.panel.replace(self._panel_rows()))
 
     def finished_tasks(self, run_id: str) -> list[str]:
@@ -138,7 +138,7 @@ class Workflow:
 
     def _publish_silver(self) -> DataFrame:
         rules = check_rules(self.tables.rules.read()).usable
-        silver = to_silver(spread(self.tables.bronze.read(), "txn_desc"), rules, self._cleaning_method)
+        silver = to_silver(self.tables.bronze.read(), rules, self._cleaning_method)
         return catalog.publish_view(silver, self.silver_view)
 
     def _panel_rows(self) -> DataFrame:

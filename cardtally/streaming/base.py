@@ -74,7 +74,7 @@ class StreamJob(ABC):
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch while it is written to several tables, so that its stateful step runs once."""
+    """Hold a batch while several steps read it, so that its stateful step runs once."""
     try:
         yield batch.persist()
     finally:

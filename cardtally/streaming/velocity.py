@@ -11,7 +11,7 @@ from cardtally.operators.shaping import without_nulls
 from cardtally.schemas import LONG, MOMENT, STRING, record
 from cardtally.sources.tables import Warehouse
 from cardtally.sources.upserts import UpsertTable
-from cardtally.streaming.base import StreamJob
+from cardtally.streaming.base import StreamJob, cached
 
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
 ALERT_AT_TXNS = 5
@@ -57,7 +57,8 @@ class VelocityAlerts(StreamJob):
 
     def write_batch(self, alerts: DataFrame, batch_no: int) -> None:
         """Store new figures for some alerts."""
-        self.alerts.upsert(alerts.withColumn("batch_no", F.lit(batch_no)))
+        with cached(alerts):
+            self.alerts.upsert(alerts.withColumn("batch_no", F.lit(batch_no)))
 
     def rows(self) -> DataFrame:
         return self.alerts.read().drop("batch_no")

@@ -73,10 +73,11 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
 
     inexact = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
     exact = [name for name in expected.column_names if name not in inexact]
-    got, wanted = (Counter(zip(*(table[name].to_pylist() for name in exact), strict=True)) for table in (actual, expected))
+    got, wanted = (Counter(zip(*table.select(exact).to_pydict().values(), strict=True)) for table in (actual, expected))
     assert not (got - wanted or wanted - got), f"extra {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
 
     order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in inexact:
-        for a, b in zip(actual.sort_by(order)[name].to_pylist(), expected.sort_by(order)[name].to_pylist(), strict=True):
+        for a, b in zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True):
             assert a == b or math.isclose(a, b, rel_tol=1e-12), name
