@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardtally.functions.text import trim_trailing
 from cardtally.operators.cleaning import clean_by_fold
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.rules import Rule
 from cardtally.operators.shaping import without_nulls
 from cardtally.scratch import freeze
@@ -61,7 +62,7 @@ def predict(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame, training: DataFrame, held_out: DataFrame) -> DataFrame:
     """The ``accuracy`` on the held-out labels whose text was predicted and never seen in training."""
-    unseen = _usable(held_out).join(_usable(training).select("txn_desc").distinct(), "txn_desc", "left_anti")
-    tested = unseen.withColumnRenamed("category", "label").join(predictions, "txn_desc")
+    unseen = predictions.join(_usable(training).select("txn_desc").distinct(), "txn_desc", "left_anti")
+    tested = join_splitting_hot_keys(_usable(held_out).withColumnRenamed("category", "label"), unseen, "txn_desc")
     right = (F.col("label") == F.col("category")).cast("int")
     return tested.agg(F.count("*").alias("test_cnt"), F.avg(right).alias("accuracy"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardtally.functions.text import merchant_name
 from cardtally.operators.delay_reports import delay_stats
+from cardtally.operators.joins import join_splitting_hot_keys
 
 # From the most specific: the level, SQL for its part of a merchant's name, and the rows needed to trust it.
 LEVELS = (
@@ -50,7 +51,7 @@ def predict(model: DataFrame, gold: DataFrame) -> DataFrame:
         merchants = merchants.withColumn("segment", F.expr(segment)).join(medians, "segment", "left")
     best = F.coalesce(*(f"by_{level}" for level, _, _ in LEVELS), _overall_median(model))
     predictions = merchants.select("merchant", best.cast("double").alias("predicted_delay"))
-    return gold.select("*", _merchant()).join(predictions, "merchant").drop("merchant")
+    return join_splitting_hot_keys(gold.select("*", _merchant()), predictions, "merchant").drop("merchant")
 
 
 def evaluate(model: DataFrame, scored: DataFrame) -> DataFrame:

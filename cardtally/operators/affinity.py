@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import without_nulls
 from cardtally.scratch import materialize
 
@@ -61,7 +62,8 @@ def merchant_affinity(rows: DataFrame, min_customers: int = 3, min_share: float
     support = max(min_customers, math.ceil(Fraction(str(min_share)) * customer_cnt))
 
     popular = usage.groupBy("merchant").count().where(F.col("count") >= support)
-    baskets = usage.join(popular, "merchant").groupBy("cust_key").agg(F.collect_list("merchant").alias("merchants"))
+    visits = join_splitting_hot_keys(usage, popular, "merchant")
+    baskets = visits.groupBy("cust_key").agg(F.collect_list("merchant").alias("merchants"))
     lift = F.col("shared_cnt").cast("double") * customer_cnt / (F.col("a_cnt").cast("double") * F.col("b_cnt"))
     return (
         count_shared_customers(baskets)

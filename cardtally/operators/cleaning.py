@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardtally import schemas
 from cardtally.functions.evaluation import let
 from cardtally.functions.text import delete_matches, squeeze_spaces
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rules import Rule
 
@@ -107,7 +108,8 @@ def to_silver(bronze: DataFrame, rules: Sequence[Rule], method: str = "fold") ->
 
 def attach_cleaned(bronze: DataFrame, cleaned: DataFrame, key: str = "txn_desc") -> DataFrame:
     """Silver rows from bronze rows and texts cleaned elsewhere, which hold each ``key`` once."""
-    return bronze.join(cleaned.select(key, "desc_cleaned"), key, "left").select(schemas.SILVER.names)
+    texts = cleaned.select(key, "desc_cleaned")
+    return join_splitting_hot_keys(bronze, texts, key, how="left").select(schemas.SILVER.names)
 
 
 def first_matching_rule(

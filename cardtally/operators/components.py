@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.scratch import materialize
 
 
@@ -32,12 +33,13 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the least of its neighbours and itself."""
-    return links.join(_least_neighbours(links, "low"), "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    joined = join_splitting_hot_keys(links, _least_neighbours(links, "low"), "low", how="left")
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node's smaller neighbours, and the node itself, to the least of them."""
-    joined = links.join(_least_neighbours(links, "high"), "high")
+    joined = join_splitting_hot_keys(links, _least_neighbours(links, "high"), "high")
     return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 

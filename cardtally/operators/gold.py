@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardtally import schemas
 from cardtally.operators.delay import DELAY_METHODS
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import conform, without_nulls
 
 GOLD_KEY = ["txn_id"]
@@ -35,7 +36,7 @@ def _repeated_ids(rows: DataFrame) -> DataFrame:
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """The rows that share their id with another, dealt out evenly in case one id has most of them."""
-    return rows.join(_repeated_ids(rows), "txn_id", "left_semi").hint("rebalance")
+    return join_splitting_hot_keys(rows, _repeated_ids(rows), "txn_id", how="left_semi").hint("rebalance")
 
 
 def one_row_per_id(silver: DataFrame) -> DataFrame:
@@ -50,14 +51,15 @@ def one_row_per_id_comparing_repeats(silver: DataFrame) -> DataFrame:
     Only rows whose id repeats are compared. The others pass straight through, so later filters reach
     their scan and they are not cleaned unless the description is asked for.
     """
-    return silver.join(_repeated_ids(silver), "txn_id", "left_anti").unionByName(_agreed_rows(repeated_rows(silver)))
+    single = join_splitting_hot_keys(silver, _repeated_ids(silver), "txn_id", how="left_anti")
+    return single.unionByName(_agreed_rows(repeated_rows(silver)))
 
 
 def conflicting_rows(silver: DataFrame) -> DataFrame:
     """All rows of the ids that do not reach gold, with a ``reject_reason``."""
     repeated = repeated_rows(silver)
     conflicts = _compare_rows(repeated).where(~F.col("agree")).select("txn_id")
-    return repeated.join(conflicts, "txn_id").withColumn("reject_reason", F.lit("conflicting_id"))
+    return join_splitting_hot_keys(repeated, conflicts, "txn_id").withColumn("reject_reason", F.lit("conflicting_id"))
 
 
 def with_delay(silver: DataFrame, calendar: DataFrame, method: str = "seq") -> DataFrame:

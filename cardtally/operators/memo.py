@@ -19,7 +19,7 @@ from cardtally.scratch import freeze
 MAX_COMMON_KEYS = 400_000
 
 
-def common_keys(df: DataFrame, key: str, at_most: int = MAX_COMMON_KEYS) -> DataFrame:
+def common_keys(df: DataFrame, key: str, at_most: int) -> DataFrame:
     """The values of ``key`` that hold at least one in ``at_most`` of the rows, with their ``count``."""
     counts = without_nulls(df, key).groupBy(key).count()
     return counts.where(F.col("count") >= counts.agg(F.sum("count") / at_most).scalar())
@@ -32,7 +32,8 @@ def with_costly_column(scan: DataFrame, name: str, value: Column, key: str = "tx
     """
     if not fills_cluster(scan):
         return on_all_cores(scan, key).withColumn(name, value)
-    memo = freeze(on_all_cores(common_keys(scan, key), key).select(key, F.array(value).alias("_memo")))
+    common = on_all_cores(common_keys(scan, key, MAX_COMMON_KEYS), key)
+    memo = freeze(common.select(key, F.array(value).alias("_memo")))
     # Grouping tells Spark that the key is unique, so that it drops the join where the column is unused.
     memo = memo.groupBy(key).agg(F.first("_memo").alias("_memo"))
     remembered = F.when(F.col("_memo").isNotNull(), F.col("_memo")[0]).otherwise(value)

@@ -13,6 +13,7 @@ from cardtally.functions.text import merchant_name
 from cardtally.operators.calendars import week_end_of
 from cardtally.operators.cleaning import cleaned_text
 from cardtally.operators.components import connected_components
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rule_audits import description_fields
 from cardtally.operators.rules import Rule
@@ -73,7 +74,7 @@ def merchant_clusters(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFra
     # Linking each name to one name per phone connects the same names as linking every two would.
     with_phone = without_nulls(listings, "phone")
     hubs = with_phone.groupBy("phone").agg(F.min("merchant").alias("hub"))
-    roots = connected_components(with_phone.join(hubs, "phone").select("merchant", "hub"))
+    roots = connected_components(join_splitting_hot_keys(with_phone, hubs, "phone").select("merchant", "hub"))
 
     merchants = (
         listings.groupBy("merchant")
@@ -86,4 +87,4 @@ def merchant_clusters(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFra
         F.count("*").alias("merchant_cnt"),
         F.sum("txn_cnt").alias("cluster_txn_cnt"),
     )
-    return merchants.join(clusters, "root").select("merchant", "cluster_name", "merchant_cnt", "cluster_txn_cnt")
+    return join_splitting_hot_keys(merchants, clusters, "root").drop("root", "txn_cnt")

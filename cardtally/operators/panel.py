@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardtally import schemas
 from cardtally.operators.calendars import PanelWindow, Period
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import conform, filter_period, stack, without_nulls
 
 _WORD_BITS = 64
@@ -93,10 +94,7 @@ def active_customers(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFra
 
 
 def member_rows(txns: DataFrame, members: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
-    """The rows of ``active_customers``, once for each ``n`` they count in, marked ``in_current`` or ``in_previous``.
-
-    Nothing after the join relies on its partitioning, so Spark is free to split a pooled account's rows.
-    """
+    """The rows of ``members``, once for each ``n`` they count in, marked ``in_current`` or ``in_previous``."""
     day = F.col("txn_date")
     places = [
         F.struct(
@@ -106,13 +104,13 @@ def member_rows(txns: DataFrame, members: DataFrame, windows: Sequence[PanelWind
         )
         for window in windows
     ]
-    rows = txns.join(members, "cust_key").select("*", F.inline(F.array(*places)))
+    rows = join_splitting_hot_keys(txns, members, "cust_key").select("*", F.inline(F.array(*places)))
     return rows.where("n >= least_n AND (in_current OR in_previous)")
 
 
 def keep_customers(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows whose ``cust_key`` is among ``customers``."""
-    return txns.join(customers, "cust_key", "left_semi").select(txns.columns)
+    return join_splitting_hot_keys(txns, customers, "cust_key", how="left_semi").select(txns.columns)
 
 
 def window_panel(txns: DataFrame, window: PanelWindow) -> DataFrame:

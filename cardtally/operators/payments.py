@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import without_nulls
 from cardtally.schemas import TOTAL
 
@@ -60,16 +61,12 @@ def match_refunds(rows: DataFrame, within_days: int = 90) -> DataFrame:
     waited = F.datediff("txn_date", "purchase.day")
     days = days.withColumn("purchase", F.max(bought).over(by_day))
     refunded = days.where(F.col("has_refund") & (waited <= within_days))
-    return (
-        priced.where(amount < 0)
-        .join(refunded, match_on, "left")
-        .select(
-            F.col("txn_id").alias("refund_id"),
-            "cust_key",
-            F.col("txn_date").alias("refund_date"),
-            amount.alias("refund_amt"),
-            F.col("purchase.id").alias("purchase_id"),
-            F.col("purchase.day").alias("purchase_date"),
-            waited.alias("days_to_refund"),
-        )
+    return join_splitting_hot_keys(priced.where(amount < 0), refunded, *match_on, how="left").select(
+        F.col("txn_id").alias("refund_id"),
+        "cust_key",
+        F.col("txn_date").alias("refund_date"),
+        amount.alias("refund_amt"),
+        F.col("purchase.id").alias("purchase_id"),
+        F.col("purchase.day").alias("purchase_date"),
+        waited.alias("days_to_refund"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardtally.functions.evaluation import once
 from cardtally.functions.text import delete_matches, normalise_spaces
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.ordering import number_rows
 from cardtally.parallel import on_all_cores
 from cardtally.scratch import materialize
@@ -51,7 +52,7 @@ def suggest_rules(
     recurring = phrases.groupBy("shape").count().where(F.col("count") >= min_merchants)
     regexes = recurring.select("shape", _as_regex(F.col("shape")).alias("regex"))
     # A merge join keeps a pattern's rows together, so that it is compiled once for all of them.
-    matched = phrases.join(regexes.hint("merge"), "shape")
+    matched = join_splitting_hot_keys(phrases, regexes.hint("merge"), "shape")
     trials = matched.withColumn("remainder", once(normalise_spaces(delete_matches("spelling", F.col("regex")))))
     outcomes = trials.groupBy("regex", "remainder").agg(
         F.count("*").alias("spelling_cnt"), F.sum("txn_cnt").alias("txn_cnt"), F.min("spelling").alias("spelling")
@@ -60,7 +61,7 @@ def suggest_rules(
     known = spellings.select(F.col("spelling").alias("remainder"), F.lit(True).alias("confirmed"))
     confirmed, spelling_cnt = F.col("confirmed").isNotNull(), F.col("spelling_cnt")
     example = F.max(F.when(confirmed, F.struct("txn_cnt", "spelling", "remainder")))
-    patterns = outcomes.join(known, "remainder", "left").groupBy("regex")
+    patterns = join_splitting_hot_keys(outcomes, known, "remainder", how="left").groupBy("regex")
     scored = patterns.agg(
         F.sum(F.when(confirmed, spelling_cnt).otherwise(spelling_cnt - 1)).alias("spellings_merged"),
         F.sum(spelling_cnt).alias("spellings_matched"),

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.memo import common_keys
 from cardtally.parallel import on_all_cores
 from cardtally.scratch import materialize
@@ -20,6 +21,9 @@ from cardtally.scratch import materialize
 # Names per join key. A signature that more names have is split into several keys, and so among tasks.
 NAMES_PER_SHARD = 200
 
+# Any one order of trigrams gives exact results, so only so many are counted and the rest rank as rarest.
+MAX_COUNTED_TRIGRAMS = 1_000_000
+
 # Each trigram sets one bit in these 64-bit words. A bit in which two names differ proves a trigram
 # that only one of them has, which rules out most pairs without looking at their trigrams.
 _BITMAPS = ("bits_0", "bits_1")
@@ -41,14 +45,14 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     ``reach`` is the largest overlap that can start with that couple.
     """
     occurrences = on_all_cores(names, "name").select("name", F.explode(trigrams("name")).alias("trigram"))
-    # Any one order of trigrams gives exact results, so the very rare ones can go without a count.
+    counts = F.broadcast(common_keys(occurrences, "trigram", MAX_COUNTED_TRIGRAMS))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
     bitmaps = [
         F.expr(f"bit_or(IF(pmod(hash(trigram) >> 6, {len(_BITMAPS)}) = {word}, 1L << hash(trigram), 0L)) AS {name}")
         for word, name in enumerate(_BITMAPS)
     ]
     lists = (
-        occurrences.join(F.broadcast(common_keys(occurrences, "trigram")), "trigram", "left")
+        occurrences.join(counts, "trigram", "left")
         .groupBy("name")
         .agg(rarest_first.alias("list"), F.count("*").cast("int").alias("size"), *bitmaps)
     )
@@ -72,7 +76,7 @@ def _candidates(signatures: DataFrame, threshold: Fraction, names_per_shard: int
         .agg(F.count("*").alias("name_cnt"), F.ceil(F.count_if(as_smaller) / names_per_shard).alias("shard_cnt"))
         .where("name_cnt > 1 AND shard_cnt > 0")
     )
-    shared = signatures.join(shards, "signature")
+    shared = join_splitting_hot_keys(signatures, shards, "signature")
     smaller = shared.where(as_smaller).withColumn("shard", F.pmod(F.xxhash64("name"), "shard_cnt"))
     larger = shared.withColumn("shard", F.expr("explode(sequence(0L, shard_cnt - 1))"))
     needed = _at_least(overlap_share, "a.size + b.size")

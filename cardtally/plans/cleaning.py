@@ -97,7 +97,8 @@ def description_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Move the stored silver table to the next edition of the rules, and return the rows that change.
 
-    Both editions start from the bronze text, so what a dropped rule used to delete comes back.
+    Both editions start from the bronze text, so what a dropped rule used to delete comes back. A
+    warehouse without a silver table first gets one under the rules in force.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
@@ -107,7 +108,7 @@ def rule_change_backfill(spark: SparkSession, data_dir: str, warehouse: Warehous
     rows = materialize(with_costly_column(layers.bronze(), "cleaned", both)).select("*", "cleaned.*")
 
     silver = SnapshotTable(warehouse, "silver_txns", schemas.SILVER)
-    silver.replace(conform(rows, schemas.SILVER, rename={"old_cleaned": "desc_cleaned"}))
+    silver.read_or_create(lambda: conform(rows, schemas.SILVER, rename={"old_cleaned": "desc_cleaned"}))
     StoredLayers(warehouse).store_rules(next_edition)
     silver.replace(conform(rows, schemas.SILVER, rename={"new_cleaned": "desc_cleaned"}))
     return rows.where("old_cleaned <> new_cleaned").select("txn_id", "txn_date", "txn_desc", *editions)

@@ -52,8 +52,7 @@ def gold_resync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     The earlier extract is loaded only if the warehouse has no gold table yet.
     """
     stored = StoredLayers(warehouse or Warehouse.scratch(spark))
-    if stored.gold.current() is None:
-        stored.gold.replace(Layers(spark, data_dir, "raw_txns_prev").gold())
+    stored.gold.read_or_create(Layers(spark, data_dir, "raw_txns_prev").gold)
     layers = Layers(spark, data_dir)
     return stored.sync_gold_with_log(layers.silver(), layers.calendar)
 
@@ -85,10 +84,13 @@ def txn_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def holiday_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add newly announced holidays to the stored calendar, correct the stored delays and list the changes."""
+    """Add newly announced holidays to the stored calendar, correct the stored delays and list the changes.
+
+    A warehouse without a gold table first gets one under the old calendar.
+    """
     layers, stored = Layers(spark, data_dir), StoredLayers(warehouse or Warehouse.scratch(spark))
     announced = calendars.add_holidays(layers.calendar, read_input(spark, data_dir, "holiday_notices"))
-    before = stored.gold.replace(layers.gold())
+    before = stored.gold.read_or_create(layers.gold)
     stored.store_calendar(calendars.sequence_calendar(announced))
     measured = delay.delay_by_seq(before.withColumnRenamed("delay", "old_delay"), stored.calendar())
     stored.gold.replace(measured)

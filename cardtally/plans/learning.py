@@ -1,6 +1,6 @@
-"""Jobs that train a model, score with it and report how well it did on data that it has not seen.
+"""Jobs that train a model and store its scores in the warehouse.
 
-Scores and a ``<model>_metrics`` table are stored in the warehouse; the metrics are also logged.
+Those that predict also store, as ``<model>_metrics``, and log how well they did on unseen data.
 """
 
 from __future__ import annotations
@@ -89,12 +89,13 @@ def customer_segments(
     """Group the 52-week panel's customers by spend and activity, and store the scaling and the centres."""
     warehouse = warehouse or Warehouse.scratch(spark)
     found = segments.segment_customers(window_panel(spark, data_dir, today, weeks=52), segment_cnt, seed)
-    together(
+    stored, _, _ = together(
         spark,
+        lambda: warehouse.replace_table("customer_segments", found.customers),
         lambda: warehouse.replace_table("segment_scaling", found.scaling.coalesce(1)),
         lambda: warehouse.replace_table("segment_centres", found.centres.coalesce(1)),
     )
-    return found.customers
+    return stored
 
 
 def posting_volume_forecast(

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,9 +175,13 @@ class _StoppedInPanel(Workflow):
     def run(self, run_id: str | None = None) -> None:
         try:
             super().run(run_id)
-        except SparkRuntimeException as error:
+        except (PySparkException, Py4JJavaError) as error:
             if self.REASON not in str(error):
                 raise
+            # The application that made the view would have ended with the run.
+            self._warehouse.spark.catalog.dropGlobalTempView(self.silver_view)
+        else:
+            raise RuntimeError("the drill failed to stop the run")
 
     def _panel_rows(self) -> DataFrame:
         failing_task = self._warehouse.spark.sql(f"SELECT string(raise_error('{self.REASON}')) AS cust_key")
@@ -203,6 +208,4 @@ def workflow_restart(
         workflow = kind(warehouse, ExtractSources(data_dir, extract), today, "fold", "count")
         workflow.run(attempt_id)
         totals.append(freeze(workflow.control_totals().select(F.lit(moment).alias("moment"), "*")))
-        if kind is _StoppedInPanel:
-            spark.catalog.dropGlobalTempView(workflow.silver_view)
     return stack(totals)

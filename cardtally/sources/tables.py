@@ -10,7 +10,8 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ class Versions:
         return [int(number) for number in self._folder.partitions(self.COLUMN)]
 
 
-class _Table:
+class _Table(ABC):
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType) -> None:
         self.spark = warehouse.spark
         self.name = f"{warehouse.namespace}.{catalog.checked_name(name)}"
@@ -79,6 +80,24 @@ class _Table:
         self.schema = schema
         self._versions = Versions(self.folder)
 
+    @contextmanager
+    def _writing(self) -> Iterator[Folder]:
+        declared = catalog.is_declared(self.spark, self.name)
+        with self._versions.new() as version:
+            yield version
+        if declared:
+            self._repoint(version)
+        else:
+            self._declare(version)
+
+    @abstractmethod
+    def _declare(self, version: Folder) -> None:
+        """Create the catalog entry, of which ``version`` is the newest part."""
+
+    @abstractmethod
+    def _repoint(self, version: Folder) -> None:
+        """Switch the existing catalog entry to what ``version`` holds."""
+
 
 class SnapshotTable(_Table):
     """A table whose rows are always replaced as a whole. The first write creates it."""
@@ -103,11 +122,15 @@ class SnapshotTable(_Table):
         version = self.current()
         return self._load(version) if version else empty_frame(self.spark, self.schema)
 
+    def read_or_create(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows, after storing ``first_rows()`` if the table was never written."""
+        version = self.current()
+        return self._load(version) if version else self.replace(first_rows())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from this very table, and return them as stored."""
-        with self._versions.new() as version:
+        with self._writing() as version:
             conform(rows, self.schema).write.format(self.file_format).options(**self.write_options).save(version.path)
-        self._publish(version)
         return self._load(version)
 
     def superseded(self) -> list[Folder]:
@@ -118,13 +141,13 @@ class SnapshotTable(_Table):
     def _load(self, version: Folder) -> DataFrame:
         return self.spark.read.load(version.path, self.file_format, self.schema, **self.read_options)
 
-    def _publish(self, version: Folder) -> None:
-        if catalog.is_declared(self.spark, self.name):
-            catalog.point_table(self.spark, self.name, version.path)
-        else:
-            catalog.declare_external_table(
-                self.spark, self.name, version.path, self.schema, self.file_format, self.read_options
-            )
+    def _declare(self, version: Folder) -> None:
+        catalog.declare_external_table(
+            self.spark, self.name, version.path, self.schema, self.file_format, self.read_options
+        )
+
+    def _repoint(self, version: Folder) -> None:
+        catalog.point_table(self.spark, self.name, version.path)
 
 
 class CsvExport(SnapshotTable):
@@ -164,13 +187,12 @@ class PartitionedTable(_Table):
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions that ``rows`` fall in; those of ``values`` without rows are emptied."""
-        with self._versions.new() as version:
+        with self._writing() as version:
             # Rebalancing merges small partitions into few files and splits large ones among tasks.
             balanced = conform(rows, self.schema).hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).parquet(version.path)
             for value in set(map(str, values)) - set(version.partitions(self.partition_by)):
                 (version / f"{self.partition_by}={value}").create()
-        self._publish(version)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -182,14 +204,16 @@ class PartitionedTable(_Table):
         written = (version.partitions(self.partition_by).values() for version in self._versions.all())
         return [folder for folders in written for folder in folders if folder not in current]
 
-    def _publish(self, version: Folder) -> None:
-        if catalog.is_declared(self.spark, self.name):
-            folders = version.partitions(self.partition_by)
-        else:
-            folders = self.partitions()
-            catalog.declare_external_table(
-                self.spark, self.name, self.folder.path, self.schema, partition_by=self.partition_by
-            )
+    def _declare(self, version: Folder) -> None:
+        catalog.declare_external_table(
+            self.spark, self.name, self.folder.path, self.schema, partition_by=self.partition_by
+        )
+        self._point_at(self.partitions())
+
+    def _repoint(self, version: Folder) -> None:
+        self._point_at(version.partitions(self.partition_by))
+
+    def _point_at(self, folders: dict[str, Folder]) -> None:
         paths = {value: folder.path for value, folder in folders.items()}
         catalog.point_partitions(self.spark, self.name, self.partition_by, paths)
 
@@ -207,8 +231,7 @@ class AppendTable(PartitionedTable):
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Add ``rows`` in the table's types and return them as stored; a repeated batch replaces itself."""
-        with self._versions.new() as version:
+        with self._writing() as version:
             batch = version / f"{self.partition_by}={batch_no}"
             conform(rows, self._row_schema).write.parquet(batch.path)
-        self._publish(version)
         return self.spark.read.schema(self._row_schema).parquet(batch.path)

@@ -76,7 +76,8 @@ class StreamJob(ABC):
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Hold a batch while several steps read it, so that its stateful step runs once."""
     try:
-        yield batch.persist()
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()
 

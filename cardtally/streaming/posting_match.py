@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from cardtally.operators.feed import PENDING, POSTED, match_postings
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import without_nulls
 from cardtally.schemas import AMOUNT, DATE, LONG, MOMENT, STRING, record
 from cardtally.sources.tables import AppendTable, Warehouse
@@ -50,7 +51,7 @@ class PostingMatch(StreamJob):
         reach = F.sequence(F.date_sub("sent_day", MAX_WAIT_DAYS), F.date_add("sent_day", MAX_WAIT_DAYS))
         days = {day for row in arrived.select("sent_day").distinct().select(reach).collect() for day in row[0]}
         nearby = self.sightings.rows().where(F.col("sent_day").isin(days))
-        involved = nearby.join(arrived.select("txn_id"), "txn_id", "left_semi")
+        involved = join_splitting_hot_keys(nearby, arrived.select("txn_id").distinct(), "txn_id", how="left_semi")
         self.matches.upsert(match_postings(involved, dt.timedelta(days=MAX_WAIT_DAYS)))
 
     def rows(self) -> DataFrame:
