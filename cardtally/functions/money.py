@@ -29,3 +29,8 @@ def total(amount: Column | str) -> Column:
 def total_if(condition: Column, amount: str) -> Column:
     """``total`` over the rows that meet ``condition``."""
     return total(F.when(condition, F.col(amount)))
+
+
+def growth(amount: Column, earlier: Column) -> Column:
+    """The change from ``earlier`` as a share of it; null unless ``earlier`` is positive."""
+    return F.when(earlier > 0, (amount - earlier).cast("double") / earlier.cast("double"))

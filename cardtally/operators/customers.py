@@ -65,6 +65,19 @@ def rolling_spend(txns: DataFrame) -> DataFrame:
     return days.withColumns(measures).drop("txn_cnt", "day_no")
 
 
+def unusual_days(rolling: DataFrame, factor: int, min_days: int) -> DataFrame:
+    """The days of ``rolling_spend`` with at least ``factor`` times the customer's ``usual_amt``.
+
+    That is their mean spend on the other active days of the trailing 52 weeks, which must be positive
+    and rest on at least ``min_days`` days.
+    """
+    others = rolling.selectExpr("*", "amt_52w - day_amt AS earlier_amt", "active_days_52w - 1 AS earlier_days")
+    amount, days = F.col("earlier_amt"), F.col("earlier_days")
+    unusual = (days >= min_days) & (amount > 0) & (F.col("day_amt") * days >= amount * factor)
+    usual = (amount.cast("double") / days).alias("usual_amt")
+    return others.where(unusual).select("cust_key", "txn_date", "day_amt", days, usual)
+
+
 def cohort_retention(txns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per month of first transaction and months since, the customers still active and their spend.
 

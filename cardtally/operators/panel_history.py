@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.money import total_if
+from cardtally.functions.money import growth, total, total_if
 from cardtally.operators.calendars import PanelWindow
 from cardtally.operators.customers import customer_days
 from cardtally.operators.day_slices import DaySlices
@@ -78,9 +78,8 @@ def weekly_panels(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
     return conform(members.withColumns(measures), schemas.PANEL, rename={"week_end": "last_day_of_curr_wk"})
 
 
-def customer_flows(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
-    """Per window, the customers kept, gained and lost against a year earlier, and what they spent."""
-    customers = _customer_windows(txns, windows).withColumns(
+def _both_years(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+    return _customer_windows(txns, windows).withColumns(
         {
             "now": _within("curr", "days") > 0,
             "before": _within("prev", "days") > 0,
@@ -88,8 +87,25 @@ def customer_flows(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame
             "amt_before": _within("prev", "amt"),
         }
     )
+
+
+def growth_index(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+    """Per window with customers, the yearly growth in spend of the panel beside that of everyone."""
+    member = F.col("now") & F.col("before")
+    seen = _both_years(txns, windows).where("now OR before").groupBy("week_end", "n")
+    return seen.agg(
+        F.count_if(member).alias("panel_cnt"),
+        total_if(member, "amt_now").alias("panel_amt"),
+        total_if(member, "amt_before").alias("panel_prev_amt"),
+        growth(total_if(member, "amt_now"), total_if(member, "amt_before")).alias("panel_growth"),
+        growth(total("amt_now"), total("amt_before")).alias("portfolio_growth"),
+    )
+
+
+def customer_flows(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+    """Per window, the customers kept, gained and lost against a year earlier, and what they spent."""
     now, before = F.col("now"), F.col("before")
-    seen = customers.where(now | before).groupBy("week_end", "n")
+    seen = _both_years(txns, windows).where(now | before).groupBy("week_end", "n")
     flows = seen.agg(
         F.count_if(now & before).alias("kept_cnt"),
         F.count_if(~before).alias("gained_cnt"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtally.functions.money import or_zero, total
+from cardtally.functions.money import growth, or_zero, total
 from cardtally.operators.calendars import PanelWindow
 from cardtally.operators.ordering import GroupOrder
 from cardtally.operators.panel import member_rows, panel_with_previous_year
@@ -17,9 +17,8 @@ MEASURES = ("spent_amt", "active_days", "txn_cnt")
 
 def year_on_year(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
     """The panel beside the same measures a year earlier, with the growth of a positive earlier spend."""
-    spent, before = F.col("total_spent_amt"), F.col("prev_spent_amt")
-    growth = F.when(before > 0, (spent - before).cast("double") / before.cast("double"))
-    return panel_with_previous_year(txns, windows).withColumn("spend_growth", growth)
+    spend_growth = growth(F.col("total_spent_amt"), F.col("prev_spent_amt"))
+    return panel_with_previous_year(txns, windows).withColumn("spend_growth", spend_growth)
 
 
 def restatement(old_panel: DataFrame, new_panel: DataFrame) -> DataFrame:

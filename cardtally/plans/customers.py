@@ -13,6 +13,7 @@ from cardtally.sources.tables import Warehouse
 JOBS = (
     "customer_activity",
     "customer_rolling_spend",
+    "unusual_spend_days",
     "cohort_retention",
     "customer_sample",
     "recurring_payments",
@@ -31,6 +32,11 @@ def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rolling_spend(Layers(spark, data_dir).bronze())
 
 
+def unusual_spend_days(spark: SparkSession, data_dir: str, factor: int = 10, min_days: int = 10) -> DataFrame:
+    """Flag the days on which a customer spent many times their usual amount, as fraud or keying errors do."""
+    return customers.unusual_days(customer_rolling_spend(spark, data_dir), factor, min_days)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow customers by the month of their first transaction, and show how many stay active."""
     layers = Layers(spark, data_dir)

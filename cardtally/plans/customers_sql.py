@@ -26,6 +26,14 @@ SELECT cust_key, txn_date, {total("txn_amt", "age = 0")} AS day_amt,
     {total("txn_amt")} AS amt_52w, count(DISTINCT age)::INT AS active_days_52w, count(*) AS txn_cnt_52w
 FROM earlier GROUP BY cust_key, txn_date"""
 
+UNUSUAL_SPEND_DAYS = f"""WITH {bronze()}, days AS (
+    SELECT cust_key, txn_date, {total("txn_amt")} AS day_amt FROM bronze GROUP BY cust_key, txn_date
+)
+SELECT d.*, count(*)::INT AS earlier_days, sum(e.day_amt)::DOUBLE / count(*) AS usual_amt
+FROM days d JOIN days e ON e.cust_key = d.cust_key AND d.txn_date - e.txn_date BETWEEN 1 AND 363
+GROUP BY d.cust_key, d.txn_date, d.day_amt
+HAVING count(*) >= 10 AND sum(e.day_amt) > 0 AND d.day_amt * count(*) >= 10 * sum(e.day_amt)"""
+
 COHORT_RETENTION = f"""WITH {bronze()}, dated AS (
     SELECT cust_key, txn_amt, {month("joined")} AS cohort_month,
         date_diff('month', joined, txn_date)::INT AS months_since

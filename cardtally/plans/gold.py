@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cardtally.operators import calendars, delay, feed, merge
 from cardtally.operators.gold import GOLD_KEY
-from cardtally.operators.ordering import number_rows
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.sources.inputs import read_input
-from cardtally.sources.tables import CsvExport, Warehouse
+from cardtally.sources.reports import ordered_report
+from cardtally.sources.tables import Warehouse
 from cardtally.streaming.live_gold import LiveGold
 
 JOBS = (
@@ -100,5 +100,5 @@ def holiday_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def ordered_gold_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the gold rows, numbered in date order, as CSV files whose names follow that order."""
-    numbered = number_rows(Layers(spark, data_dir).gold(), REPORT_ORDER, "row_no")
-    return CsvExport(warehouse or Warehouse.scratch(spark), "gold_report", numbered.schema).replace(numbered)
+    rows = Layers(spark, data_dir).gold()
+    return ordered_report(warehouse or Warehouse.scratch(spark), "gold_report", rows, REPORT_ORDER)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardtally import schemas
 from cardtally.operators import panel, panel_history, panel_reports
 from cardtally.operators.calendars import PanelWindow, weekly_windows, windows_as_of
-from cardtally.operators.ordering import number_rows
 from cardtally.plans.layers import Layers, StoredLayers
-from cardtally.sources.tables import CsvExport, PartitionedTable, Warehouse
+from cardtally.sources.reports import ordered_report
+from cardtally.sources.tables import PartitionedTable, Warehouse
 
 JOBS = (
     "periodic_panel",
@@ -23,6 +23,7 @@ JOBS = (
     "merchant_panel",
     "panel_backfill",
     "panel_customer_flows",
+    "panel_growth_index",
 )
 
 TODAY = "2020-08-27"
@@ -64,8 +65,8 @@ def ordered_panel_report(
 ) -> DataFrame:
     """Export the panel, numbered by window and customer, as CSV files whose names follow that order."""
     layers = Layers(spark, data_dir)
-    numbered = number_rows(_panel_of(layers, windows_as_of(layers.calendar, today)), ["n", "cust_key"], "row_no")
-    return CsvExport(warehouse or Warehouse.scratch(spark), "panel_report", numbered.schema).replace(numbered)
+    rows = _panel_of(layers, windows_as_of(layers.calendar, today))
+    return ordered_report(warehouse or Warehouse.scratch(spark), "panel_report", rows, ["n", "cust_key"])
 
 
 def panel_transactions(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
@@ -133,3 +134,12 @@ def panel_customer_flows(
     layers = Layers(spark, data_dir)
     windows = weekly_windows(layers.calendar, first_day, last_day)
     return panel_history.customer_flows(layers.bronze(panel.span_of(windows) if windows else None), windows)
+
+
+def panel_growth_index(
+    spark: SparkSession, data_dir: str, first_day: str = YEAR_START, last_day: str = YEAR_END
+) -> DataFrame:
+    """Track, week by week, like-for-like growth in spend beside the growth that joiners and leavers distort."""
+    layers = Layers(spark, data_dir)
+    windows = weekly_windows(layers.calendar, first_day, last_day)
+    return panel_history.growth_index(layers.bronze(panel.span_of(windows) if windows else None), windows)

@@ -74,10 +74,12 @@ WHERE merchant IS NOT NULL AND ({IN_CURRENT} OR {IN_PREVIOUS}) GROUP BY merchant
 
 PANEL_BACKFILL = f"WITH {_THROUGH_WINDOWS}, {panel('year(curr_end) = 2020')} SELECT * FROM panel"
 
-PANEL_CUSTOMER_FLOWS = f"""WITH {_THROUGH_WINDOWS}, wanted AS (SELECT * FROM windows WHERE year(curr_end) = 2020),
+_BOTH_YEARS = f"""{_THROUGH_WINDOWS}, wanted AS (SELECT * FROM windows WHERE year(curr_end) = 2020),
 this_year AS (SELECT curr_end, n, cust_key, sum(txn_amt) AS amt FROM bronze JOIN wanted ON {IN_CURRENT} GROUP BY ALL),
-last_year AS (SELECT curr_end, n, cust_key, sum(txn_amt) AS amt FROM bronze JOIN wanted ON {IN_PREVIOUS} GROUP BY ALL),
-flows AS (
+last_year AS (SELECT curr_end, n, cust_key, sum(txn_amt) AS amt FROM bronze JOIN wanted ON {IN_PREVIOUS} GROUP BY ALL)
+"""
+
+PANEL_CUSTOMER_FLOWS = f"""WITH {_BOTH_YEARS}, flows AS (
     SELECT curr_end, n, CASE WHEN t.n IS NULL THEN 'lost' WHEN l.n IS NULL THEN 'gained' ELSE 'kept' END AS flow,
         IF(t.n IS NULL, l.amt, t.amt) AS amt
     FROM this_year t FULL JOIN last_year l USING (curr_end, n, cust_key) WHERE cust_key IS NOT NULL
@@ -87,3 +89,14 @@ SELECT curr_end AS week_end, n, count(*) FILTER (flow = 'kept') AS kept_cnt,
     {total("amt", "flow = 'kept'")} AS kept_amt, {total("amt", "flow = 'gained'")} AS gained_amt,
     {total("amt", "flow = 'lost'")} AS lost_amt
 FROM wanted LEFT JOIN flows USING (curr_end, n) GROUP BY curr_end, n"""
+
+PANEL_GROWTH_INDEX = f"""WITH {_BOTH_YEARS}, sums AS (
+    SELECT curr_end AS week_end, n, count(*) FILTER (t.n = l.n) AS panel_cnt,
+        {total("t.amt", "t.n = l.n")} AS panel_amt, {total("l.amt", "t.n = l.n")} AS panel_prev_amt,
+        {total("t.amt")} AS all_amt, {total("l.amt")} AS all_prev_amt
+    FROM this_year t FULL JOIN last_year l USING (curr_end, n, cust_key) WHERE cust_key IS NOT NULL GROUP BY curr_end, n
+)
+SELECT * EXCLUDE (all_amt, all_prev_amt),
+    IF(panel_prev_amt > 0, (panel_amt - panel_prev_amt)::DOUBLE / panel_prev_amt::DOUBLE, NULL) AS panel_growth,
+    IF(all_prev_amt > 0, (all_amt - all_prev_amt)::DOUBLE / all_prev_amt::DOUBLE, NULL) AS portfolio_growth
+FROM sums"""

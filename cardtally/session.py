@@ -13,6 +13,8 @@ SETTINGS = {
     # Lookups by customer, merchant or id leave it to adaptive execution to split a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A batch of a stream runs dozens of plans, and the next one runs the same again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -99,7 +99,8 @@ def test_a_hand_written_rule_file_keeps_spaces_and_backslashes(spark, warehouse,
     path.write_bytes(b'name,priority,regex\r\ntail,2, END *$\r\ndigits,1,"\\d{2,}"\r\nunquoted,3,x{1,2}\r\nlast,soon,y')
     assert_rows(lookups.load_rule_file(warehouse, str(path)), [(1, "digits", 1, r"\d{2,}"), (2, "tail", 2, " END *$")])
     quarantine = spark.table(f"{warehouse.namespace}.cleaning_rules_quarantine")
-    assert_rows(quarantine.select("rule_name", "reject_reason"), [("unquoted", "malformed_line"), ("last", "malformed_line")])
+    reasons = dict(quarantine.select("rule_name", "reject_reason").collect())
+    assert reasons == {"unquoted": "malformed_line", "last": "malformed_line"}
 
 
 def test_an_oversized_rule_table_is_refused(spark, monkeypatch):

@@ -55,7 +55,7 @@ def test_summaries_stay_small_and_accurate_with_many_customers(spark):
     window = PanelWindow(4, day("2020-08-03"), day("2020-08-30"), day("2019-08-03"), day("2019-08-30"))
 
     def visits(first: int, last: int, when: dt.date):
-        return spark.range(first, last).select(F.col("id").cast("string").alias("cust_key"), F.lit(when).alias("txn_date"))
+        return spark.range(first, last).selectExpr("string(id) AS cust_key", f"DATE '{when}' AS txn_date")
 
     txns = visits(0, 300_000, window.prev_start).unionByName(visits(200_000, 600_000, window.curr_end))
     summaries = sketches.customer_summaries(txns, [window.current, window.previous]).cache()
@@ -71,8 +71,8 @@ def test_amount_quantiles(tables):
     estimated = estimates.approx_amount_quantiles(*tables).collect()
     assert len(estimated) == len(amounts) * len(estimates.PERCENTS)
     for row in estimated:
-        month = amounts[row.txn_month]
-        first, last = bisect.bisect_left(month, row.amount_estimate) + 1, bisect.bisect_right(month, row.amount_estimate)
+        month, estimate = amounts[row.txn_month], row.amount_estimate
+        first, last = bisect.bisect_left(month, estimate) + 1, bisect.bisect_right(month, estimate)
         wanted, slack = len(month) * row.pct / 100, 0.002 * len(month) + 1
         assert row.txn_cnt == len(month)
         assert first <= last and first - slack <= wanted <= last + slack
@@ -89,7 +89,7 @@ def test_frequent_merchants(tables):
 
 
 def test_frequent_values_among_far_more_values_than_are_tracked(spark):
-    value = "CASE WHEN id % 200 = 0 THEN 'even' WHEN id < 2011 THEN 'early' WHEN id > 398420 THEN 'too rare' ELSE hex(id) END"
+    value = "IF(id % 200 = 0, 'even', IF(id < 2011, 'early', IF(id > 398420, 'too rare', hex(id))))"
     found = sketches.frequent_values(spark.range(0, 400_000, 1, 3).selectExpr(f"{value} AS name"), "name", 0.005)
     assert dict(found.select("name", "txn_estimate").collect()) == pytest.approx({"even": 2000, "early": 2000}, abs=400)
 

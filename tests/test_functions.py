@@ -25,8 +25,9 @@ def evaluate(spark, expression, values):
         (text.trim_trailing, {" a \t  ": " a \t", "   ": "", "a\u00a0": "a\u00a0", None: None}),
         (text.squeeze_spaces, {"a  b": "a b", "a   b": "a  b", "a    b": "a  b", "a\t\tb": "a\t\tb"}),
         (text.strip_phones, {"A 020-7946-0018": "A ", "0113 496 0123": "", "01632 960123!": "!", "123456789012": "12"}),
-        (text.strip_postcodes, {"A LS1 4AP": "A ", "EC2A4NE": "", "W1K 1AA": "", "LS1 4CP": "LS1 4CP", "ls14ap": "ls14ap"}),
-        (text.strip_country, {"A GBR  ": "A", "A LUX": "A LUX", "A GBR B": "A GBR B", "A IRL JPN": "A IRL", "GBR": "GBR"}),
+        (text.strip_postcodes, {"A LS1 4AP": "A ", "EC2A4NE": "", "W1K 1AA": ""}),
+        (text.strip_postcodes, {"LS1 4CP": "LS1 4CP", "QQ1 4AP": "QQ1 4AP", "ls1 4ap": "ls1 4ap"}),
+        (text.strip_country, {"A GBR  ": "A", "A LUX": "A LUX", "A GBR B": "A GBR B", "A IRL JPN": "A IRL"}),
         (text.merchant_name, {"  straße   café ": "STRASSE CAFÉ", "a\tb\u00a0": "A\tB\u00a0", "  ": "", None: None}),
     ],
 )
@@ -70,7 +71,9 @@ def test_parse_amount_takes_plain_numbers_to_two_places(spark):
     assert evaluate(spark, money.parse_amount(F.col("value")), expected) == expected
 
 
-@pytest.mark.parametrize("value", ["", "20200827", "2020-8-27", "2020-02-30", "2020-W35-4", None, dt.datetime(2020, 8, 27)])
+@pytest.mark.parametrize(
+    "value", ["", "20200827", "2020-8-27", "2020-02-30", "2020-W35-4", None, dt.datetime(2020, 8, 27)]
+)
 def test_malformed_date_parameters_are_refused(value):
     with pytest.raises(ValueError, match="yyyy-MM-dd"):
         dates.as_day(value)

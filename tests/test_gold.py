@@ -86,7 +86,8 @@ def test_new_holidays_change_only_the_stored_delays(spark, awkward_dir, warehous
     before, after = Layers(spark, awkward_dir).gold(), spark.table(f"{warehouse.namespace}.gold_txns")
     assert bag(after.drop("delay")) == bag(before.drop("delay"))
     assert bag(after.exceptAll(before), "txn_id", "delay") == bag(changes, "txn_id", "new_delay")
-    assert_rows(spark.table(f"{warehouse.namespace}.calendar_flags").where("cal_day = '2020-08-20'"), [("2020-08-20", "Y")])
+    flags = spark.table(f"{warehouse.namespace}.calendar_flags")
+    assert_rows(flags.where("cal_day = '2020-08-20'"), [("2020-08-20", "Y")])
 
 
 def test_the_report_files_hold_the_rows_in_order_and_replace_an_earlier_export(cluster_like, empty_dir, awkward_dir):

@@ -56,8 +56,8 @@ def test_every_short_well_formed_line_splits_as_the_standard_library_says(spark)
     candidates = ("".join(parts) for length in range(1, 8) for parts in itertools.product('a", ', repeat=length))
     lines = [line for line in candidates if line.strip() and well_formed.fullmatch(line)]
 
-    split = frame(spark, "line string", [(line,) for line in lines]).select("line", csv_files.split_line(F.col("line"), 2))
-    for line, (first, second, malformed) in split.collect():
+    rows = frame(spark, "line string", [(line,) for line in lines])
+    for line, (first, second, malformed) in rows.select("line", csv_files.split_line(F.col("line"), 2)).collect():
         fields = [field or None for field in next(csv.reader([line]))]
         assert ([first, second], malformed is None) == ([*fields, None][:2], len(fields) == 2), line
 
@@ -71,7 +71,7 @@ def test_types_are_inferred_for_a_file_of_unknown_layout(spark, tmp_path):
 
 def test_a_resent_file_is_recognised_across_file_splits(cluster_like, tmp_path):
     body = [f"id{number},2020-01-01,2020-01-02,1.00,SHOP {number},KEY" for number in range(900)]
-    files = {1: ["a", *body], 2: ["a much longer header", "", *body[:300], " ", *body[300:]], 3: ["a", *body[1:], body[0]]}
+    files = {1: ["a", *body], 2: ["a longer header", "", *body[:300], " ", *body[300:]], 3: ["a", *body[1:], body[0]]}
     lines = [(file_id, line_no, line) for file_id, lines in files.items() for line_no, line in enumerate(lines, 1)]
     frame(cluster_like, schemas.CSV_LINE, lines).write.parquet(str(tmp_path / "txn_csv_lines.parquet"))
     log = ingest.append_deliveries(cluster_like, str(tmp_path), runs=1)

@@ -23,7 +23,7 @@ def test_long_chains_and_hubs_are_connected_in_few_steps(spark, monkeypatch):
     monkeypatch.setattr(components, "materialize", lambda links: steps.append(links) or materialize(links))
 
     roots = components.connected_components(frame(spark, "a int, b int", [*edges, (loner, loner), (loner, None)]))
-    assert_rows(roots, [(node, min(group)) for group in (chain, star, triangle) for node in group if node != min(group)])
+    assert_rows(roots, [(node, min(group)) for group in (chain, star, triangle) for node in sorted(group)[1:]])
     assert len(steps) <= 12
 
 
@@ -54,7 +54,7 @@ def test_shared_customers_are_counted_across_tiles_and_tasks(spark):
 
 
 def test_a_pair_exactly_at_the_required_share_is_reported(spark):
-    uses = [(str(customer), "common") for customer in range(100)]
-    uses += [(str(customer), "just enough") for customer in range(7)] + [(str(customer), "rare") for customer in range(6)]
+    customer_cnts = {"common": 100, "just enough": 7, "rare": 6}
+    uses = [(str(customer), merchant) for merchant, count in customer_cnts.items() for customer in range(count)]
     pairs = merchant_affinity(frame(spark, "cust_key string, merchant string", uses), min_share=0.07)
     assert_rows(pairs, [("common", "just enough", 7, 100, 7, 1.0)])

@@ -50,7 +50,8 @@ def test_categories_of_unseen_texts(spark, data_dir, warehouse):
 def test_predicted_delays_beat_the_median(spark, data_dir, warehouse):
     scored = learning.posting_delay_model(spark, data_dir, warehouse).collect()
     gold = Layers(spark, data_dir).gold().cache()
-    median = statistics.median_low(row.delay for row in gold.where("delay >= 0 AND post_date <= '2020-06-30'").collect())
+    training = gold.where("delay >= 0 AND post_date <= '2020-06-30'").collect()
+    median = statistics.median_low(row.delay for row in training)
     tested = [row for row in scored if row.actual_delay is not None and row.actual_delay >= 0]
     error = statistics.mean(abs(row.predicted_delay - row.actual_delay) for row in tested)
     baseline = statistics.mean(abs(median - row.actual_delay) for row in tested)
@@ -64,7 +65,8 @@ def test_a_merchant_without_history_borrows_that_of_its_likes(spark):
     history = [("ALDER FUEL", 4)] * 30 + [("ALDER CAFE", 1)] * 40 + [("BIRCH BANK", 2)] * 20 + [("BIRCH BANK", -9)] * 99
     model = posting_delay.train(frame(spark, "txn_desc string, delay int", history))
     expected = {"alder  fuel": 4, "ALDER INN": 1, "CEDAR FUEL": 4, "CEDAR INN": 2, None: 2}
-    assert dict(posting_delay.predict(model, frame(spark, "txn_desc string", [(t,) for t in expected])).collect()) == expected
+    predicted = posting_delay.predict(model, frame(spark, "txn_desc string", [(text,) for text in expected]))
+    assert dict(predicted.collect()) == expected
 
 
 def test_lapse_scores_rank_customers_without_seeing_the_future(spark, data_dir, warehouse, tmp_path):
@@ -100,7 +102,7 @@ def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, warehouse):
 
 
 def test_identical_customers_form_one_segment(spark):
-    panel = frame(spark, schemas.PANEL, [(str(key), 52, None, amount, 3, 7) for key, amount in enumerate([None, "-1", "0"])])
+    panel = frame(spark, schemas.PANEL, [(str(amount), 52, None, amount, 3, 7) for amount in (None, "-1", "0")])
     assert [row.segment for row in segments.segment_customers(panel, 5, seed=1).customers.collect()] == [1, 1, 1]
 
 
@@ -114,8 +116,8 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, dat
     assert [row.actual_cnt for row in forecast] == [posted[CUT_OFF + dt.timedelta(ahead)] for ahead in range(1, 92)]
     assert error <= 0.75 * baseline
     assert metrics(spark, warehouse, "posting_volume") == pytest.approx((91, error, baseline))
-    blind = learning.posting_volume_forecast(spark, without_later_rows(data_dir, tmp_path, "post_date")).orderBy("cal_day")
-    assert [row.forecast_cnt for row in blind.collect()] == pytest.approx([row.forecast_cnt for row in forecast])
+    blind = learning.posting_volume_forecast(spark, without_later_rows(data_dir, tmp_path, "post_date")).collect()
+    assert [row.forecast_cnt for row in sorted(blind)] == pytest.approx([row.forecast_cnt for row in forecast])
 
 
 PREDICTIONS = {

@@ -60,6 +60,7 @@ def test_rerunning_a_week_replaces_only_that_week(spark, awkward_dir, empty_dir,
     before = jobs.panel_backfill(spark, awkward_dir, warehouse, "2020-08-10", "2020-08-30")
     after = jobs.panel_backfill(spark, empty_dir, warehouse, "2020-08-23", "2020-08-23")
     others = bag(before.where(F.col("last_day_of_curr_wk") != day("2020-08-23")))
-    assert bag(before) != others == bag(after) == bag(spark.table(f"{warehouse.namespace}.customer_panel_history"), *after.columns)
+    assert bag(before) != others == bag(after)
     history = PartitionedTable(warehouse, "customer_panel_history", schemas.PANEL, "last_day_of_curr_wk")
+    assert bag(spark.table(history.name), *after.columns) == others
     assert sorted(history.partitions()) == ["2020-08-16", "2020-08-23", "2020-08-30"]

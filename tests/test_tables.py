@@ -75,7 +75,8 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
 
 def test_a_csv_export_loses_nothing(spark, warehouse):
     # Made-up texts that a careless CSV dialect would change.
-    labels = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#", "\t", "🛒"]
+    labels = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
+    labels += ["\r", "#", "\t", "\0", "\ufeff", "🛒"]
     rows = [*enumerate(labels), (None, None), (None, "label"), (None, "null")]
     assert_rows(CsvExport(warehouse, "items", ITEM).replace(frame(spark, ITEM, rows)), rows)
 
@@ -108,7 +109,8 @@ def test_table_detail_describes_the_stored_months(spark, awkward_dir, warehouse)
     assert detail.keys() == months.keys() == folders.keys()
     for month, days in months.items():
         row, dated = detail[month], [day for day in days if day]
-        assert (row.row_cnt, row.first_date, row.last_date) == (len(days), min(dated, default=None), max(dated, default=None))
+        assert row.row_cnt == len(days)
+        assert (row.first_date, row.last_date) == (min(dated, default=None), max(dated, default=None))
         assert (row.file_cnt, row.size_bytes) == (len(folders[month].names()), folders[month].size())
 
 

@@ -43,7 +43,7 @@ def sources(tmp_path):
 
 
 @pytest.mark.parametrize(("cleaning_method", "delay_method"), [("fold", "seq"), ("checkpoint", "count")])
-def test_plain_csv_files_become_the_same_tables_by_either_method(spark, warehouse, sources, cleaning_method, delay_method):
+def test_csv_files_become_the_same_tables_by_either_method(spark, warehouse, sources, cleaning_method, delay_method):
     workflow = Workflow(warehouse, sources, "2020-08-21", cleaning_method, delay_method)
     workflow.run()
     assert_rows(workflow.tables.gold.read(), GOLD)
