@@ -31,7 +31,7 @@ def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes, but leaves a stated number of them alone.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
 
 

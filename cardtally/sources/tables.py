@@ -80,6 +80,14 @@ class _Table(ABC):
         self.schema = schema
         self._versions = Versions(self.folder)
 
+    @abstractmethod
+    def declare(self) -> None:
+        """Make the catalog entry anew from the stored files, as a catalog that has forgotten them needs."""
+
+    @abstractmethod
+    def _repoint(self, version: Folder) -> None:
+        """Switch the existing catalog entry to what ``version`` holds."""
+
     @contextmanager
     def _writing(self) -> Iterator[Folder]:
         declared = catalog.is_declared(self.spark, self.name)
@@ -88,15 +96,7 @@ class _Table(ABC):
         if declared:
             self._repoint(version)
         else:
-            self._declare(version)
-
-    @abstractmethod
-    def _declare(self, version: Folder) -> None:
-        """Create the catalog entry, of which ``version`` is the newest part."""
-
-    @abstractmethod
-    def _repoint(self, version: Folder) -> None:
-        """Switch the existing catalog entry to what ``version`` holds."""
+            self.declare()
 
 
 class SnapshotTable(_Table):
@@ -112,10 +112,7 @@ class SnapshotTable(_Table):
 
     def read(self) -> DataFrame:
         """The stored rows; raises if the table was never written."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"table {self.name} has not been written to {self.folder.path}")
-        return self._load(version)
+        return self._load(self._written())
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table was never written."""
@@ -138,17 +135,23 @@ class SnapshotTable(_Table):
         current = self.current()
         return [version for version in self._versions.all() if version != current]
 
-    def _load(self, version: Folder) -> DataFrame:
-        return self.spark.read.load(version.path, self.file_format, self.schema, **self.read_options)
-
-    def _declare(self, version: Folder) -> None:
+    def declare(self) -> None:
         catalog.declare_external_table(
-            self.spark, self.name, version.path, self.schema, self.file_format, self.read_options
+            self.spark, self.name, self._written().path, self.schema, self.file_format, self.read_options
         )
 
     def _repoint(self, version: Folder) -> None:
         catalog.point_table(self.spark, self.name, version.path)
 
+    def _written(self) -> Folder:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"table {self.name} has not been written to {self.folder.path}")
+        return version
+
+    def _load(self, version: Folder) -> DataFrame:
+        return self.spark.read.load(version.path, self.file_format, self.schema, **self.read_options)
+
 
 class CsvExport(SnapshotTable):
     """A snapshot as CSV files with headers: one per partition, named in partition order."""
@@ -161,6 +164,9 @@ class CsvExport(SnapshotTable):
 class PartitionedTable(_Table):
     """A table with one folder per value of a non-null column; a write replaces only some of them."""
 
+    # Marks a version that stands for the whole table, so that no older one counts.
+    _WHOLE = "_WHOLE_TABLE"
+
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: str) -> None:
         super().__init__(warehouse, name, schema)
         self.partition_by = partition_by
@@ -171,6 +177,8 @@ class PartitionedTable(_Table):
         for version in self._versions.finished():
             for value, folder in version.partitions(self.partition_by).items():
                 newest.setdefault(value, folder)
+            if version.has(self._WHOLE):
+                break
         return newest
 
     def read(self) -> DataFrame:
@@ -188,15 +196,20 @@ class PartitionedTable(_Table):
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions that ``rows`` fall in; those of ``values`` without rows are emptied."""
         with self._writing() as version:
-            # Rebalancing merges small partitions into few files and splits large ones among tasks.
-            balanced = conform(rows, self.schema).hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(version.path)
+            self._write(rows, version)
             for value in set(map(str, values)) - set(version.partitions(self.partition_by)):
                 (version / f"{self.partition_by}={value}").create()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace_partitions(rows, self.partitions())
+        with self._writing() as version:
+            self._write(rows, version)
+            version.mark(self._WHOLE)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        with self._writing() as version:
+            version.mark(self._WHOLE)
 
     def superseded(self) -> list[Folder]:
         """Earlier and abandoned partition folders, which no new reader will open."""
@@ -204,14 +217,22 @@ class PartitionedTable(_Table):
         written = (version.partitions(self.partition_by).values() for version in self._versions.all())
         return [folder for folders in written for folder in folders if folder not in current]
 
-    def _declare(self, version: Folder) -> None:
+    def declare(self) -> None:
         catalog.declare_external_table(
             self.spark, self.name, self.folder.path, self.schema, partition_by=self.partition_by
         )
         self._point_at(self.partitions())
 
+    def _write(self, rows: DataFrame, version: Folder) -> None:
+        # Rebalancing merges small partitions into few files and splits large ones among tasks.
+        balanced = conform(rows, self.schema).hint("rebalance", self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(version.path)
+
     def _repoint(self, version: Folder) -> None:
-        self._point_at(version.partitions(self.partition_by))
+        if version.has(self._WHOLE):
+            self.declare()
+        else:
+            self._point_at(version.partitions(self.partition_by))
 
     def _point_at(self, folders: dict[str, Folder]) -> None:
         paths = {value: folder.path for value, folder in folders.items()}

@@ -4,88 +4,105 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardtally.operators.merge import merge_upsert
-from cardtally.operators.shaping import conform, empty_frame
-from cardtally.sources.files import Folder
-from cardtally.sources.tables import SnapshotTable, Versions, Warehouse
+from cardtally.operators.shaping import conform
+from cardtally.sources.tables import AppendTable, SnapshotTable, Warehouse
 
-# Batches are merged into the base once they amount to this share of its bytes, or to this many.
+# Changes are merged into the base once they amount to this share of its bytes, or to this many batches.
 REWRITE_AT_SHARE = 0.25
 REWRITE_AT_BATCHES = 200
 
+# ``merge_upsert`` for readers of the catalog.
+CURRENT_ROWS_VIEW = """CREATE VIEW IF NOT EXISTS {view} AS SELECT * FROM (
+    SELECT {columns} FROM {base} LEFT ANTI JOIN {changes} USING ({keys})
+    UNION ALL
+    SELECT inline(array(max_by(struct({columns}), struct({precedence})))) FROM (
+        SELECT {columns} FROM {base} LEFT SEMI JOIN {changes} USING ({keys}) UNION ALL SELECT {columns} FROM {changes}
+    ) GROUP BY {keys}
+) WHERE {visible}"""
+
 
 class UpsertTable:
     """Rows by key, where of two versions of a row the one with the greater ``precedence`` holds.
 
     Random keys put a changed row in nearly every file, so rewriting the touched files would rewrite
-    the table for every batch. Instead, batches are stored beside a base snapshot and merged with it
-    on reading, until they are worth a new base. Neither their order nor repeating one matters.
+    the table for every batch. Instead, batches go to ``<name>_changes`` and are merged with
+    ``<name>_base`` on reading, until they are worth a new base. Neither their order nor repeating one
+    matters. A row is deleted by a version that is not ``visible``, which stays to outrank older ones.
+    Both ``precedence`` and ``visible`` are SQL, and the view ``<name>`` shows the current rows.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], precedence: Column
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        precedence: str,
+        visible: str = "true",
     ) -> None:
-        self._spark = warehouse.spark
-        self._base = SnapshotTable(warehouse, f"{name}_base", schema)
-        self._schema = schema
+        self.name = f"{warehouse.namespace}.{name}"
+        self.base = SnapshotTable(warehouse, f"{name}_base", schema)
+        self._changes = AppendTable(warehouse, f"{name}_changes", schema)
         self._keys = keys
         self._precedence = precedence
+        self._visible = visible
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
-        return self._base.current() is not None
+        return self.base.current() is not None
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Start afresh from ``rows``, which hold each key at most once, and return them as stored."""
-        return self._base.replace(rows)
+        stored = self.base.replace(rows)
+        self._changes.clear()
+        self._publish()
+        return stored
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, or let them replace the stored rows that they take precedence over."""
-        base = self._base.current()
-        if base is None or _worth_rewriting(base):
-            self.load(self.read(rows))
+        """Insert ``rows``, which hold each key once, or let them replace stored rows of lower precedence."""
+        base, batches = self.base.current(), self._changes.partitions().values()
+        if (
+            base is None
+            or len(batches) >= REWRITE_AT_BATCHES
+            or sum(batch.size() for batch in batches) > REWRITE_AT_SHARE * base.size()
+        ):
+            self.load(self._merged(rows))
         else:
-            with _batches(base).new() as batch:
-                conform(rows, self._schema).write.parquet(batch.path)
+            self._changes.append(rows, len(batches))
+            self._publish()
 
     def read(self, incoming: DataFrame | None = None) -> DataFrame:
-        """The stored rows, or what they would be after upserting ``incoming``."""
-        base, changes = self._stored()
-        if incoming is not None:
-            changes = changes.unionByName(conform(incoming, self._schema))
-        return merge_upsert(base, changes, self._keys, self._precedence)
+        """The current rows, or what they would be after upserting ``incoming``."""
+        return self._merged(incoming).where(self._visible)
 
     def all_versions(self) -> DataFrame:
-        """The stored rows along with replaced versions not yet merged away; cheaper than ``read``."""
-        base, changes = self._stored()
-        return base.unionByName(changes)
-
-    def compact(self) -> DataFrame:
-        """Merge all batches into the base now, for readers of the catalog table ``<name>_base``."""
-        return self.load(self.read())
-
-    def _stored(self) -> tuple[DataFrame, DataFrame]:
-        base = self._base.current()
-        if base is None:
-            return self._scan([]), self._scan([])
-        return self._scan([base]), self._scan(list(_batches(base).finished()))
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        """The current rows along with replaced and deleted ones not yet merged away; cheaper than ``read``."""
+        return self.base.read_or_empty().unionByName(self._changes.rows())
 
-
-def _batches(base: Folder) -> Versions:
-    # Readers of the base skip names that start with an underscore, and a new base starts without batches.
-    return Versions(base / "_batches")
-
-
-def _worth_rewriting(base: Folder) -> bool:
-    sizes = [batch.size() for batch in _batches(base).finished()]
-    if not sizes:
-        return False
-    return len(sizes) >= REWRITE_AT_BATCHES or sum(sizes) >= REWRITE_AT_SHARE * (base.size() - sum(sizes))
+    def _merged(self, incoming: DataFrame | None) -> DataFrame:
+        changes = self._changes.rows()
+        if incoming is not None:
+            changes = changes.unionByName(conform(incoming, self.base.schema))
+        return merge_upsert(self.base.read_or_empty(), changes, self._keys, F.expr(self._precedence))
+
+    def _publish(self) -> None:
+        spark = self.base.spark
+        if spark.catalog.tableExists(self.name):
+            return
+        self.base.declare()
+        self._changes.declare()
+        view = CURRENT_ROWS_VIEW.format(
+            view=self.name,
+            base=self.base.name,
+            changes=self._changes.name,
+            columns=", ".join(self.base.schema.names),
+            keys=", ".join(self._keys),
+            precedence=self._precedence,
+            visible=self._visible,
+        )
+        spark.sql(view)

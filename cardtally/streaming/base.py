@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables of a warehouse current from the files that appear in ``inbox``.
@@ -68,7 +71,11 @@ class StreamJob(ABC):
         self, query_name: str, stream: DataFrame, write: Callable[[DataFrame, int], object], output_mode: str = "append"
     ) -> StreamingQuery:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**self._trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        settings, context = dict(STATE_SETTINGS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Each partition has a state store of its own, and one machine gains nothing from 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _starting, _defaults(self.spark, settings):
             return writer.option("checkpointLocation", (self.folder / "progress" / query_name).path).start()
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardtally import schemas
@@ -27,7 +26,8 @@ class LiveGold:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, rules: Sequence[Rule], calendar: DataFrame) -> None:
-        self.table = UpsertTable(warehouse, name, schemas.LIVE_GOLD, GOLD_KEY, F.col("last_msg_id"))
+        stands = f"last_msg_kind IS DISTINCT FROM '{WITHDRAWN}'"
+        self.table = UpsertTable(warehouse, name, schemas.LIVE_GOLD, GOLD_KEY, "last_msg_id", visible=stands)
         self.quarantine = AppendTable(warehouse, f"{name}_quarantine", schemas.REJECTED_MESSAGE)
         self._spark = warehouse.spark
         self._rules = rules
@@ -55,9 +55,9 @@ class LiveGold:
         """Merge one batch of messages. Applying it again, or after a later one, is harmless."""
         self.store(self.changes(messages), batch_no)
 
-    def rows(self, incoming: DataFrame | None = None) -> DataFrame:
-        """The transactions that stand, or that would after upserting the rows ``incoming``."""
-        return self.table.read(incoming).where(~F.col("last_msg_kind").eqNullSafe(WITHDRAWN))
+    def rows(self) -> DataFrame:
+        """The transactions that stand."""
+        return self.table.read()
 
 
 class GoldUpsert(StreamJob):

@@ -61,7 +61,7 @@ class LivePanel(StreamJob):
         touched = filter_period(replaced.unionByName(changes), "txn_date", *span_of(self._windows))
         customers = materialize(touched.select("cust_key").distinct())
 
-        recomputed = periodic_panel(keep_customers(self.gold.rows(changes), customers), self._windows)
+        recomputed = periodic_panel(keep_customers(self.gold.table.read(changes), customers), self._windows)
         self.panel.replace(stack_panels(self.panel.read().join(customers, "cust_key", "left_anti"), recomputed))
         self.gold.store(Screened(changes, rejected), batch_no)
 

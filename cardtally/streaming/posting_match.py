@@ -37,7 +37,7 @@ class PostingMatch(StreamJob):
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         super().__init__(warehouse, interval)
         self.sightings = AppendTable(warehouse, "posting_match_messages", SIGHTING)
-        lowest_posting_first = F.bitwise_not("posted_msg_id")
+        lowest_posting_first = "~posted_msg_id"
         self.matches = UpsertTable(warehouse, "posting_matches", MATCH, ["pending_msg_id"], lowest_posting_first)
 
     def start(self) -> list[StreamingQuery]:

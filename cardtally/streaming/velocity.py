@@ -50,7 +50,7 @@ class VelocityAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         super().__init__(warehouse, interval)
-        self.alerts = UpsertTable(warehouse, self.name, record(ALERT, batch_no=LONG), ALERT_KEY, F.col("batch_no"))
+        self.alerts = UpsertTable(warehouse, self.name, record(ALERT, as_of_batch=LONG), ALERT_KEY, "as_of_batch")
 
     def start(self) -> list[StreamingQuery]:
         return [self._run("alerts", velocity_alerts(self._messages()), self.write_batch, "update")]
@@ -58,7 +58,7 @@ class VelocityAlerts(StreamJob):
     def write_batch(self, alerts: DataFrame, batch_no: int) -> None:
         """Store new figures for some alerts."""
         with cached(alerts):
-            self.alerts.upsert(alerts.withColumn("batch_no", F.lit(batch_no)))
+            self.alerts.upsert(alerts.withColumn("as_of_batch", F.lit(batch_no)))
 
     def rows(self) -> DataFrame:
-        return self.alerts.read().drop("batch_no")
+        return self.alerts.read().drop("as_of_batch")

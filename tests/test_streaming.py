@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardtally.operators.feed import is_late
 from cardtally.plans import streams_sql
+from cardtally.plans.ingest import land_csv_files
 from cardtally.plans.layers import Layers
 from cardtally.scratch import materialize
 from cardtally.sources.inputs import read_input
@@ -88,6 +89,19 @@ def test_each_file_is_loaded_once_despite_a_failure_and_a_second_replay(spark, a
     assert job.quarantine.rows().count() == 6
 
 
+def test_a_job_started_on_an_empty_landing_folder_still_knows_each_file(spark, awkward_dir, make_job):
+    job = make_job(CsvIngest, interval="100 milliseconds")
+    [query] = job.start()
+    try:
+        query.processAllAvailable()
+        for file in land_csv_files(spark, awkward_dir).partitions("file_id").values():
+            file.move_to(job.inbox / file.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.rows(), awkward_dir, streams_sql.STREAM_CSV_INGEST)
+
+
 def test_a_running_job_keeps_its_tables_current(feed, make_job):
     job = make_job(DailyTotals, interval="100 milliseconds")
     queries = job.start()

@@ -83,20 +83,19 @@ def test_a_csv_export_loses_nothing(spark, warehouse):
 
 def test_small_upserts_leave_the_base_alone_until_they_add_up(spark, warehouse, monkeypatch):
     monkeypatch.setattr(upserts, "REWRITE_AT_BATCHES", 2)
-    table = UpsertTable(warehouse, "items", ITEM, ["id"], F.col("label"))
-    base = SnapshotTable(warehouse, "items_base", ITEM)
+    table = UpsertTable(warehouse, "items", ITEM, ["id"], precedence="label", visible="label <> 'z'")
     table.load(spark.range(50_000).selectExpr("id", "'m' AS label"))
-    loaded = base.current()
-
-    table.upsert(frame(spark, ITEM, [(1, "x"), (2, "a"), (-1, "new")]))
-    table.upsert(frame(spark, ITEM, [(1, "w"), (1, None), (0, "z")]))
-    assert base.current() == loaded
-    assert_rows(table.read().where("id < 3"), [(-1, "new"), (0, "z"), (1, "x"), (2, "m")])
-
-    table.upsert(frame(spark, ITEM, [(2, "n")]))
-    assert_rows(base.read().where("id < 3"), [(-1, "new"), (0, "z"), (1, "x"), (2, "n")])
-    table.upsert(frame(spark, ITEM, [(-2, "last")]))
-    assert table.compact().count() == spark.table(base.name).count() == 50_002
+    steps = [
+        ([(1, "x"), (2, "a"), (-1, "new")], [(-1, "new"), (0, "m"), (1, "x"), (2, "m")], "version=1"),
+        ([(1, "w"), (2, None), (0, "z")], [(-1, "new"), (1, "x"), (2, "m")], "version=1"),
+        ([(2, "n")], [(-1, "new"), (1, "x"), (2, "n")], "version=2"),
+        ([(0, "y"), (1, "y")], [(-1, "new"), (1, "y"), (2, "n")], "version=2"),
+    ]
+    for batch, expected, base_version in steps:
+        table.upsert(frame(spark, ITEM, batch))
+        assert table.base.current().name == base_version
+        assert_rows(table.read().where("id < 3"), expected)
+        assert_rows(spark.table(table.name).where("id < 3"), expected)
 
 
 def test_table_detail_describes_the_stored_months(spark, awkward_dir, warehouse):
