@@ -31,7 +31,7 @@ def with_costly_column(scan: DataFrame, name: str, value: Column, key: str = "tx
     An input too small to fill the cluster gains more from being spread over it, and is treated so.
     """
     if not fills_cluster(scan):
-        return on_all_cores(scan, key).withColumn(name, value)
+        return on_all_cores(scan).withColumn(name, value)
     common = on_all_cores(common_keys(scan, key, MAX_COMMON_KEYS), key)
     memo = freeze(common.select(key, F.array(value).alias("_memo")))
     # Grouping tells Spark that the key is unique, so that it drops the join where the column is unused.

@@ -28,13 +28,14 @@ def fills_cluster(scan: DataFrame) -> bool:
 def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     """Shuffle ``df`` into at least one partition per core, for a step that does much work on few bytes.
 
-    Adaptive execution sizes partitions by their bytes, but leaves a stated number of them alone.
+    Adaptive execution sizes partitions by their bytes, but leaves a stated number of them alone. Rows
+    are dealt out evenly, or ``by`` columns that are unique.
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """A file scan as it is if it fills the cluster, and otherwise on all cores."""
-    return scan if fills_cluster(scan) else on_all_cores(scan, *by)
+    return scan if fills_cluster(scan) else on_all_cores(scan)

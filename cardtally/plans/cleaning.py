@@ -76,7 +76,7 @@ def standard_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_next_rule(spark: SparkSession, data_dir: str, checkpoint: int = 0) -> DataFrame:
     """Take every bronze row one step of the checkpoint method on, to see which rule fires next."""
     layers = Layers(spark, data_dir)
-    rows = spread(layers.bronze(), "txn_desc").withColumn("regex_chkpt", F.lit(checkpoint))
+    rows = spread(layers.bronze()).withColumn("regex_chkpt", F.lit(checkpoint))
     return cleaning.apply_next_rule(rows, layers.rules)
 
 

@@ -142,4 +142,4 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field is a 'date', 'integer' or 'decimal' if all its values are, and otherwise a 'string'.
     """
-    return deliveries.infer_field_types(spread(read_input(spark, data_dir, "txn_csv_lines"), "file_id", "line_no"))
+    return deliveries.infer_field_types(spread(read_input(spark, data_dir, "txn_csv_lines")))

@@ -16,7 +16,7 @@ from cardtally.operators.merchants import merchant_rows
 from cardtally.operators.merge import merge_sync, rows_after
 from cardtally.operators.rules import Rule, RuleBook, check_rules
 from cardtally.operators.shaping import Screened, local_frame
-from cardtally.parallel import spread, together
+from cardtally.parallel import on_all_cores, together
 from cardtally.sources.inputs import read_input
 from cardtally.sources.tables import SnapshotTable, Warehouse
 
@@ -54,7 +54,7 @@ class Layers:
 
     def descriptions(self) -> DataFrame:
         """The distinct bronze descriptions with their ``txn_cnt``."""
-        return distinct_descriptions(spread(self.bronze(), "txn_desc"))
+        return on_all_cores(distinct_descriptions(self.bronze()))
 
     def silver(self, period: Period | None = None) -> DataFrame:
         """The bronze rows with cleaned descriptions."""
