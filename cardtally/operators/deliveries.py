@@ -26,7 +26,7 @@ def screen_records(records: DataFrame) -> Screened:
     line = F.coalesce(MALFORMED_LINE, F.to_csv(F.struct(*schemas.RAW_TXN.names), DIALECT))
     return Screened(
         accepted.withColumn("txn_amt", parse_amount(F.col("txn_amt"))).select(schemas.DELIVERED_BRONZE.names),
-        rejected.select("file_id", line.alias("line_text"), "reject_reason"),
+        rejected.select("file_id", "file_path", line.alias("line_text"), "reject_reason"),
     )
 
 

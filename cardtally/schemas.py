@@ -55,5 +55,5 @@ PANEL = record(
 )
 
 REJECTED_RULE = record(RAW_RULE, reject_reason=STRING)
-REJECTED_LINE = record(file_id=LONG, line_text=STRING, reject_reason=STRING)
+REJECTED_LINE = record(file_id=LONG, file_path=STRING, line_text=STRING, reject_reason=STRING)
 REJECTED_MESSAGE = record(MESSAGE, reject_reason=STRING)

@@ -72,6 +72,11 @@ def split_line(line: Column, field_cnt: int) -> Column:
     return F.from_csv(closed, ", ".join(f"{name} string" for name in names), {**DIALECT, **_KEEP_MALFORMED})
 
 
+def with_file_path(scan: DataFrame) -> DataFrame:
+    """Add the ``file_path`` that each row was read from, by which a rejected line can be traced."""
+    return scan.withColumn("file_path", F.col("_metadata.file_path"))
+
+
 def external_csv_table(spark: SparkSession, name: str, path: str, schema: StructType = DELIVERY_FIELDS) -> DataFrame:
     """Drop and redeclare a table over CSV files in place; headers are skipped and fields bind by position.
 
@@ -80,10 +85,10 @@ def external_csv_table(spark: SparkSession, name: str, path: str, schema: Struct
     folder = Folder(spark, path).qualified()
     if not folder.partitions(FILE_ID):
         declare_external_table(spark, name, folder.path, schema, "csv", DELIVERY_OPTIONS)
-        return spark.table(name).withColumn(FILE_ID, F.lit(None).cast(LONG))
+        return with_file_path(spark.table(name)).withColumn(FILE_ID, F.lit(None).cast(LONG))
     declare_external_table(spark, name, folder.path, record(schema, file_id=LONG), "csv", DELIVERY_OPTIONS, FILE_ID)
     spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return with_file_path(spark.table(name))
 
 
 def land_lines(lines: DataFrame, landing: Folder) -> Folder:
@@ -102,9 +107,9 @@ def landed_file_ids(landing: Folder) -> list[int]:
 
 
 def read_landed_records(landing: Folder, file_ids: Sequence[int]) -> DataFrame:
-    """The lines after the header of some landed files, in ``DELIVERY_SCHEMA``."""
+    """The lines after the header of some landed files, as the external table would give them."""
     reader = landing.spark.read.format("csv").schema(DELIVERY_SCHEMA).options(**DELIVERY_OPTIONS)
-    return _load_files(reader, landing, file_ids)
+    return with_file_path(_load_files(reader, landing, file_ids))
 
 
 def read_landed_lines(landing: Folder, file_ids: Sequence[int]) -> DataFrame:

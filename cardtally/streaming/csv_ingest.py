@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardtally import schemas
 from cardtally.operators.deliveries import screen_records
 from cardtally.parallel import together
-from cardtally.sources.csv_files import DELIVERY_OPTIONS, DELIVERY_SCHEMA
+from cardtally.sources.csv_files import DELIVERY_OPTIONS, DELIVERY_SCHEMA, with_file_path
 from cardtally.sources.tables import AppendTable, Warehouse
 from cardtally.streaming.base import MAX_BATCH_BYTES, StreamJob
 
@@ -25,7 +25,8 @@ class CsvIngest(StreamJob):
 
     def start(self) -> list[StreamingQuery]:
         reader = self.spark.readStream.options(**DELIVERY_OPTIONS, maxBytesPerTrigger=MAX_BATCH_BYTES)
-        return [self._run("records", reader.schema(DELIVERY_SCHEMA).csv(self.inbox.path), self.write_batch)]
+        records = with_file_path(reader.schema(DELIVERY_SCHEMA).csv(self.inbox.path))
+        return [self._run("records", records, self.write_batch)]
 
     def write_batch(self, records: DataFrame, batch_no: int) -> None:
         """Append the accepted and the rejected lines."""

@@ -50,6 +50,7 @@ def test_csv_files_become_the_same_tables_by_either_method(spark, warehouse, sou
     assert_rows(workflow.control_totals(), TOTALS)
     for quarantine, count in (("bronze_line", 1), ("cleaning_rules", 1), ("gold", 2)):
         assert spark.table(f"{warehouse.namespace}.{quarantine}_quarantine").count() == count
+    assert spark.table(f"{warehouse.namespace}.bronze_line_quarantine").first().file_path.endswith(sources.transactions)
 
 
 def test_no_task_runs_after_a_failed_one(warehouse, sources):
