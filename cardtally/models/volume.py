@@ -1,7 +1,8 @@
-"""Daily postings forecast by a Poisson regression on the calendar.
+"""Daily postings forecast by a linear regression of their logarithm on the calendar.
 
 The counts follow the weekday, holidays and the catching-up after them, the month and a steady growth.
-Once the transactions are counted per day, everything here is the size of the calendar.
+On a logarithmic scale these effects add up, and one freak day cannot dominate the fit. Once the
+transactions are counted per day, everything here is the size of the calendar.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from cardtally.operators.shaping import filter_period
 from cardtally.scratch import freeze
 
 HISTORY_DAYS = 104 * 7
+# With fewer days of history, their mean is the forecast.
+MIN_HISTORY_DAYS = 28
 
 
 def daily_postings(txns: DataFrame, calendar: DataFrame, cut_off: dt.date, horizon_days: int) -> DataFrame:
@@ -49,10 +52,11 @@ def forecast(daily: DataFrame, cut_off: dt.date) -> DataFrame:
     future = days.where(F.col("cal_day") > cut_off)
 
     day_cnt, mean = history.agg(F.count("*"), F.avg("actual_cnt")).first()
-    if day_cnt < 28:
+    if day_cnt < MIN_HISTORY_DAYS:
         return future.select("cal_day", "actual_cnt", F.lit(mean or 0.0).alias("forecast_cnt"))
-    regression = GeneralizedLinearRegression(family="poisson", labelCol="actual_cnt", regParam=0.003, tol=1e-3)
-    return regression.fit(history).transform(future).selectExpr("cal_day", "actual_cnt", "prediction AS forecast_cnt")
+    model = LinearRegression(regParam=0.001, solver="normal").fit(history.withColumn("label", F.log1p("actual_cnt")))
+    expected = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return model.transform(future).select("cal_day", "actual_cnt", expected.alias("forecast_cnt"))
 
 
 def evaluate(forecasts: DataFrame, daily: DataFrame, cut_off: dt.date, horizon_days: int) -> DataFrame:

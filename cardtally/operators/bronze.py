@@ -28,13 +28,18 @@ def width_violation() -> Column:
     )
 
 
+def typed(raw: DataFrame) -> DataFrame:
+    """Raw rows with the values that bronze holds: real dates, and descriptions without trailing spaces."""
+    return parse_dates(raw).withColumn("txn_desc", trim_trailing("txn_desc"))
+
+
 def screen_raw(raw: DataFrame, *other_reasons: Column) -> Screened:
     """Make bronze rows of raw ones. Rejected rows keep their raw values; further columns pass through.
 
     ``other_reasons`` are checks of the source that rank ahead of the column widths.
     """
     accepted, rejected = screen(raw, F.coalesce(*other_reasons, width_violation()))
-    return Screened(parse_dates(accepted).withColumn("txn_desc", trim_trailing("txn_desc")), rejected)
+    return Screened(typed(accepted), rejected)
 
 
 def distinct_descriptions(bronze: DataFrame) -> DataFrame:

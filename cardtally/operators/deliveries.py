@@ -6,28 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
+from cardtally.functions.csv_lines import DIALECT, MALFORMED_LINE, is_blank, split_line
 from cardtally.functions.dates import parse_day
 from cardtally.functions.evaluation import once
 from cardtally.functions.money import PLAIN_INTEGER, PLAIN_NUMBER, parse_amount
-from cardtally.operators.bronze import screen_raw
+from cardtally.operators.bronze import typed, width_violation
 from cardtally.operators.ordering import number_as_stored
-from cardtally.operators.shaping import Screened
-from cardtally.sources.csv_files import DIALECT, MALFORMED_LINE, is_blank, split_line
 
 FIELD_CNT = len(schemas.RAW_TXN)
 FINGERPRINT_WORDS = 4
 
 
-def screen_records(records: DataFrame) -> Screened:
-    """Bronze rows with their file_id from the text fields of delivered lines, and the rejected lines."""
-    # A line cut right after the last field's opening quote is read as a lone quote; that field is empty.
-    repaired = records.withColumn("cust_key", F.nullif(F.col("cust_key"), F.lit('"')))
-    accepted, rejected = screen_raw(repaired, F.when(F.col(MALFORMED_LINE).isNotNull(), "wrong_field_count"))
+def check_records(records: DataFrame) -> DataFrame:
+    """Bronze rows with their file_id, from the text fields of delivered lines.
+
+    A line that cannot be accepted also has a ``reject_reason``, its ``line_text`` and its ``file_path``.
+    """
+    reason = F.when(F.col(MALFORMED_LINE).isNotNull(), "wrong_field_count").otherwise(width_violation())
+    rejected = F.col("reject_reason").isNotNull()
     line = F.coalesce(MALFORMED_LINE, F.to_csv(F.struct(*schemas.RAW_TXN.names), DIALECT))
-    return Screened(
-        accepted.withColumn("txn_amt", parse_amount(F.col("txn_amt"))).select(schemas.DELIVERED_BRONZE.names),
-        rejected.select("file_id", "file_path", line.alias("line_text"), "reject_reason"),
+    checked = records.withColumn("reject_reason", reason).withColumns(
+        {
+            "file_path": F.when(rejected, F.col("file_path")),
+            "line_text": F.when(rejected, line),
+            "txn_amt": parse_amount(F.col("txn_amt")),
+            # A line cut right after the last field's opening quote is read as a lone quote; that field is empty.
+            "cust_key": F.nullif(F.col("cust_key"), F.lit('"')),
+        }
     )
+    return typed(checked).drop(MALFORMED_LINE)
 
 
 def _one_row_per_field(lines: DataFrame) -> DataFrame:

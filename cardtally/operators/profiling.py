@@ -164,8 +164,8 @@ def layer_reconciliation(raw: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def table_detail(stored: DataFrame, by: str, date_column: str = "txn_date") -> DataFrame:
-    """Rows, dates, files and bytes per value of ``by``, for rows with a ``file_path`` and ``file_size``."""
-    per_file = stored.groupBy(by, "file_path", "file_size").agg(
+    """Rows, dates, files and bytes per value of ``by``, for rows that say which file they are ``stored_in``."""
+    per_file = stored.groupBy(by, "stored_in.path", "stored_in.size").agg(
         F.count("*").alias("row_cnt"), F.min(date_column).alias("first_date"), F.max(date_column).alias("last_date")
     )
     return per_file.groupBy(by).agg(
@@ -173,7 +173,7 @@ def table_detail(stored: DataFrame, by: str, date_column: str = "txn_date") -> D
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count("*").alias("file_cnt"),
-        F.sum("file_size").alias("size_bytes"),
+        F.sum("size").alias("size_bytes"),
     )
 
 

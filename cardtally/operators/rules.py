@@ -12,7 +12,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cardtally.functions import patterns
-from cardtally.sources.csv_files import MALFORMED_LINE
+from cardtally.functions.csv_lines import MALFORMED_LINE
 
 # Rules are kept by hand. A longer table is some other table, and is refused before it is collected.
 MAX_RULE_ROWS = 100_000

@@ -12,15 +12,15 @@ from cardtally.functions.money import total
 from cardtally.operators import deliveries
 from cardtally.operators.bronze import screen_raw
 from cardtally.operators.shaping import local_frame
-from cardtally.parallel import spread, together
+from cardtally.parallel import spread
 from cardtally.plans.layers import StoredLayers
 from cardtally.schemas import LONG, STRING, TOTAL, record
 from cardtally.scratch import freeze, new_folder
 from cardtally.sources import csv_files
 from cardtally.sources.files import Folder
 from cardtally.sources.inputs import read_input, read_verified_input
-from cardtally.sources.tables import AppendTable, Warehouse
-from cardtally.streaming.replay import in_deliveries
+from cardtally.sources.quarantine import write_apart
+from cardtally.sources.tables import AppendTable, SnapshotTable, Warehouse
 
 JOBS = ("ingest_bronze", "ingest_csv_files", "append_deliveries", "csv_raw_scan", "csv_type_inference")
 
@@ -59,13 +59,10 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.scratch(spark)
     landing = land_csv_files(spark, data_dir)
     records = csv_files.external_csv_table(spark, f"{warehouse.namespace}.delivered_csv", landing.path)
-    accepted, rejected = deliveries.screen_records(records)
-    stored, _ = together(
-        spark,
-        lambda: warehouse.replace_table("delivered_bronze_txns", accepted),
-        lambda: warehouse.replace_table("delivered_bronze_quarantine", rejected),
-    )
-    return stored
+    bronze = SnapshotTable(warehouse, "delivered_bronze_txns", schemas.DELIVERED_BRONZE)
+    quarantine = SnapshotTable(warehouse, "delivered_bronze_quarantine", schemas.REJECTED_LINE)
+    write_apart(deliveries.check_records(records), bronze.replacing(), quarantine.replacing())
+    return bronze.read()
 
 
 class DeliveryLoader:
@@ -93,14 +90,11 @@ class DeliveryLoader:
         lines = csv_files.read_landed_lines(self._landing, new_ids)
         arrived = freeze(deliveries.mark_resent(deliveries.body_fingerprints(self._files(new_ids), lines), seen))
         originals = _file_ids(arrived.where(F.col("load_status") == "loaded"))
-        rows = deliveries.screen_records(csv_files.read_landed_records(self._landing, originals))
-        appended, rejected = together(
-            self._spark,
-            lambda: self.bronze.append(rows.accepted, batch_no),
-            lambda: self.quarantine.append(rows.rejected, batch_no),
-        )
+        rows = deliveries.check_records(csv_files.read_landed_records(self._landing, originals))
+        write_apart(rows, self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
 
-        outcomes = appended.unionByName(rejected, allowMissingColumns=True).groupBy("file_id")
+        stored = self.bronze.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        outcomes = stored.where(F.col("batch_no") == batch_no).groupBy("file_id")
         counts = outcomes.agg(
             F.count_if(F.col("reject_reason").isNull()).alias("appended_cnt"),
             F.count("reject_reason").alias("rejected_cnt"),
@@ -126,7 +120,7 @@ def append_deliveries(
     """
     landing = land_csv_files(spark, data_dir)
     loader = DeliveryLoader(warehouse or Warehouse.scratch(spark), landing)
-    for file_ids in in_deliveries(csv_files.landed_file_ids(landing), runs):
+    for file_ids in csv_files.in_deliveries(csv_files.landed_file_ids(landing), runs):
         loader.run(file_ids)
     return loader.log.rows().drop("fingerprint")
 

@@ -91,9 +91,9 @@ class StoredLayers:
         self.gold = SnapshotTable(warehouse, "gold_txns", schemas.GOLD)
         self.panel = SnapshotTable(warehouse, "customer_panel", schemas.PANEL)
 
-    def store_bronze(self, rows: Screened, quarantine: str = "bronze_quarantine") -> DataFrame:
+    def store_bronze(self, rows: Screened) -> DataFrame:
         """Replace the bronze table and its quarantine; return the stored bronze rows."""
-        return self._replace_with_quarantine(self.bronze, rows, quarantine)
+        return self._replace_with_quarantine(self.bronze, rows, "bronze_quarantine")
 
     def store_rules(self, book: RuleBook) -> DataFrame:
         """Replace the rule table and its quarantine; return the stored rules."""

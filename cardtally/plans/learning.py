@@ -53,7 +53,8 @@ def posting_delay_model(
     """Predict the delay of each transaction made after ``cut_off`` from those posted up to it."""
     warehouse, day = warehouse or Warehouse.scratch(spark), as_day(cut_off)
     gold = materialize(Layers(spark, data_dir).gold().drop("txn_amt", "cust_key"))
-    model = warehouse.replace_table("posting_delay_model", posting_delay.train(gold.where(F.col("post_date") <= day)))
+    history = gold.where(F.greatest("txn_date", "post_date") <= day)
+    model = warehouse.replace_table("posting_delay_model", posting_delay.train(history))
 
     predicted = posting_delay.predict(model, gold.where(F.col("txn_id").isNotNull() & (F.col("txn_date") > day)))
     scores = predicted.selectExpr("txn_id", "txn_date", "delay AS actual_delay", "predicted_delay")

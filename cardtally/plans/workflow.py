@@ -14,12 +14,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtally import schemas
 from cardtally.functions.dates import as_day
 from cardtally.operators.bronze import screen_raw
 from cardtally.operators.calendars import windows_as_of
 from cardtally.operators.cleaning import CLEANING_METHODS, to_silver
 from cardtally.operators.delay import DELAY_METHODS
-from cardtally.operators.deliveries import screen_records
+from cardtally.operators.deliveries import check_records
 from cardtally.operators.panel import periodic_panel
 from cardtally.operators.profiling import control_totals
 from cardtally.operators.rules import check_rules
@@ -32,7 +33,8 @@ from cardtally.scratch import freeze
 from cardtally.sources import catalog
 from cardtally.sources.csv_files import external_csv_table
 from cardtally.sources.inputs import read_input, read_verified_input
-from cardtally.sources.tables import Warehouse
+from cardtally.sources.quarantine import write_apart
+from cardtally.sources.tables import SnapshotTable, Warehouse
 
 JOBS = ("full_workflow", "workflow_restart")
 
@@ -56,9 +58,11 @@ class CsvSources:
 
     def load(self, warehouse: Warehouse) -> None:
         records = external_csv_table(warehouse.spark, f"{warehouse.namespace}.delivered_csv", self.transactions)
+        bronze = StoredLayers(warehouse).bronze
+        quarantine = SnapshotTable(warehouse, "bronze_line_quarantine", schemas.REJECTED_LINE)
         together(
             warehouse.spark,
-            lambda: StoredLayers(warehouse).store_bronze(screen_records(records), "bronze_line_quarantine"),
+            lambda: write_apart(check_records(records), bronze.replacing(), quarantine.replacing()),
             lambda: load_rule_file(warehouse, self.rules),
             lambda: load_calendar_file(warehouse, self.calendar),
         )

@@ -6,28 +6,23 @@ span lines, so Spark splits a large file among many tasks.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardtally import schemas
+from cardtally.functions.csv_lines import DIALECT, KEEP_MALFORMED, MALFORMED_LINE, is_blank, split_line
 from cardtally.schemas import LONG, STRING, record
 from cardtally.sources.catalog import declare_external_table
 from cardtally.sources.files import Folder
 
 FILE_ID = "file_id"
-MALFORMED_LINE = "malformed_line"
 
-# A quote inside quotes is doubled, and white space belongs to the field.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-# Without pruning, a line with too few or too many fields is noticed whichever columns are read.
-_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_LINE, "columnPruning": "false"}
-
-DELIVERY_OPTIONS = {**DIALECT, **_KEEP_MALFORMED, "header": "true"}
+DELIVERY_OPTIONS = {**DIALECT, **KEEP_MALFORMED, "header": "true"}
 DELIVERY_FIELDS = record(**dict.fromkeys([*schemas.RAW_TXN.names, MALFORMED_LINE], STRING))
 DELIVERY_SCHEMA = record(DELIVERY_FIELDS, file_id=LONG)
 
@@ -57,21 +52,6 @@ def scan_csv_raw(spark: SparkSession, path: str, field_cnt: int = len(schemas.RA
     )
 
 
-def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
-
-
-def split_line(line: Column, field_cnt: int) -> Column:
-    """A struct of the fields c0, c1, ... and, unless there are exactly ``field_cnt``, the malformed line."""
-    # The parser would take an opening quote at the very end for text; closing it gives an empty field.
-    cut_after_quote = line.rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+|),)*+"\z')
-    ends_in_quote = line.endswith(',"') | (line == '"')
-    closed = F.when(ends_in_quote & cut_after_quote, F.concat(line, F.lit('"'))).otherwise(line)
-    names = [*(f"c{position}" for position in range(field_cnt)), MALFORMED_LINE]
-    return F.from_csv(closed, ", ".join(f"{name} string" for name in names), {**DIALECT, **_KEEP_MALFORMED})
-
-
 def with_file_path(scan: DataFrame) -> DataFrame:
     """Add the ``file_path`` that each row was read from, by which a rejected line can be traced."""
     return scan.withColumn("file_path", F.col("_metadata.file_path"))
@@ -106,6 +86,12 @@ def landed_file_ids(landing: Folder) -> list[int]:
     return sorted(int(file_id) for file_id in landing.partitions(FILE_ID))
 
 
+def in_deliveries(file_ids: list[int], deliveries: int) -> list[list[int]]:
+    """``file_ids`` cut into at most ``deliveries`` consecutive groups."""
+    size = max(math.ceil(len(file_ids) / deliveries), 1)
+    return [file_ids[start : start + size] for start in range(0, len(file_ids), size)]
+
+
 def read_landed_records(landing: Folder, file_ids: Sequence[int]) -> DataFrame:
     """The lines after the header of some landed files, as the external table would give them."""
     reader = landing.spark.read.format("csv").schema(DELIVERY_SCHEMA).options(**DELIVERY_OPTIONS)
@@ -133,7 +119,7 @@ def read_lookup_file(spark: SparkSession, path: str, schema: StructType) -> Data
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file of cleaning rules. A line that does not fit is kept whole in ``malformed_line``."""
     reader = spark.read.schema(record(schemas.RAW_RULE, malformed_line=STRING))
-    return reader.options(**{**LOSSLESS_READ_OPTIONS, **_KEEP_MALFORMED}).csv(path)
+    return reader.options(**{**LOSSLESS_READ_OPTIONS, **KEEP_MALFORMED}).csv(path)
 
 
 def _load_files(reader: DataFrameReader, landing: Folder, file_ids: Sequence[int]) -> DataFrame:

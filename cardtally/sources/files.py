@@ -25,6 +25,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that this one lies in."""
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def contains(self, path: str) -> bool:
         """Whether the fully qualified ``path`` lies somewhere inside this folder."""
         return path.startswith(f"{self.qualified().path}/")
@@ -58,7 +63,7 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
-        self._file_system.mkdirs(target._location.getParent())
+        target.parent.create()
         if self._file_system.exists(target._location) or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 

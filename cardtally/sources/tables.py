@@ -12,9 +12,10 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardtally.operators.shaping import conform, empty_frame
@@ -130,6 +131,10 @@ class SnapshotTable(_Table):
             conform(rows, self.schema).write.format(self.file_format).options(**self.write_options).save(version.path)
         return self._load(version)
 
+    def replacing(self) -> AbstractContextManager[Folder]:
+        """A new folder for files that replace the table's rows if the block ends without an error."""
+        return self._writing()
+
     def superseded(self) -> list[Folder]:
         """Earlier and abandoned versions, which no new reader will open."""
         current = self.current()
@@ -186,12 +191,13 @@ class PartitionedTable(_Table):
         return self.read_with_files().select(self.schema.names)
 
     def read_with_files(self) -> DataFrame:
-        """The stored rows, each with the ``file_path`` and ``file_size`` of the file that holds it."""
+        """The stored rows, each with the ``path`` and ``size`` of the file that holds it in ``stored_in``."""
         paths = [folder.path for folder in self.partitions().values()]
         if not paths:
-            return empty_frame(self.spark, record(self.schema, file_path=STRING, file_size=LONG))
+            return empty_frame(self.spark, record(self.schema, stored_in=record(path=STRING, size=LONG)))
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names, "_metadata.file_path", "_metadata.file_size")
+        stored_in = F.expr("struct(_metadata.file_path AS path, _metadata.file_size AS size) AS stored_in")
+        return reader.parquet(*paths).select(*self.schema.names, stored_in)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions that ``rows`` fall in; those of ``values`` without rows are emptied."""
@@ -252,7 +258,12 @@ class AppendTable(PartitionedTable):
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Add ``rows`` in the table's types and return them as stored; a repeated batch replaces itself."""
-        with self._writing() as version:
-            batch = version / f"{self.partition_by}={batch_no}"
+        with self.appending(batch_no) as batch:
             conform(rows, self._row_schema).write.parquet(batch.path)
         return self.spark.read.schema(self._row_schema).parquet(batch.path)
+
+    @contextmanager
+    def appending(self, batch_no: int) -> Iterator[Folder]:
+        """A new folder for files that become batch ``batch_no`` if the block ends without an error."""
+        with self._writing() as version:
+            yield version / f"{self.partition_by}={batch_no}"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardtally import schemas
-from cardtally.operators.deliveries import screen_records
-from cardtally.parallel import together
+from cardtally.operators.deliveries import check_records
 from cardtally.sources.csv_files import DELIVERY_OPTIONS, DELIVERY_SCHEMA, with_file_path
+from cardtally.sources.quarantine import write_apart
 from cardtally.sources.tables import AppendTable, Warehouse
 from cardtally.streaming.base import MAX_BATCH_BYTES, StreamJob
 
@@ -30,12 +30,7 @@ class CsvIngest(StreamJob):
 
     def write_batch(self, records: DataFrame, batch_no: int) -> None:
         """Append the accepted and the rejected lines."""
-        accepted, rejected = screen_records(records)
-        together(
-            self.spark,
-            lambda: self.bronze.append(accepted, batch_no),
-            lambda: self.quarantine.append(rejected, batch_no),
-        )
+        write_apart(check_records(records), self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
 
     def rows(self) -> DataFrame:
         return self.bronze.rows()

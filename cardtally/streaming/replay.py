@@ -6,13 +6,12 @@ saved progress for the next.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame
 
 from cardtally.operators.feed import with_arrival_batch
-from cardtally.sources.csv_files import FILE_ID, land_lines, landed_file_ids
+from cardtally.sources.csv_files import FILE_ID, in_deliveries, land_lines, landed_file_ids
 from cardtally.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -38,9 +37,3 @@ def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES)
             (staged / f"{FILE_ID}={file_id}").move_to(job.inbox / f"{FILE_ID}={file_id}")
         job.catch_up()
     return job.rows()
-
-
-def in_deliveries(file_ids: list[int], deliveries: int) -> list[list[int]]:
-    """``file_ids`` cut into at most ``deliveries`` consecutive groups."""
-    size = max(math.ceil(len(file_ids) / deliveries), 1)
-    return [file_ids[start : start + size] for start in range(0, len(file_ids), size)]

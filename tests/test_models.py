@@ -13,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardtally import schemas
-from cardtally.models import posting_delay, segments
+from cardtally.models import posting_delay, segments, volume
 from cardtally.plans import learning
 from cardtally.plans.layers import Layers
 from cardtally.sources.inputs import read_input
+from tests.awkward_data import write_tables
 from tests.support import day, frame
 
 CUT_OFF = day("2020-08-30")
@@ -120,6 +121,19 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, dat
     assert [row.forecast_cnt for row in sorted(blind)] == pytest.approx([row.forecast_cnt for row in forecast])
 
 
+@pytest.mark.parametrize("count", ["5", "IF(id = 0, 1, 0)", "IF(id = 99, 1000000, 1)", "IF(id > 90, 3, 0)"])
+def test_the_forecast_is_finite_after_any_history(spark, count):
+    days = spark.range(120).selectExpr(f"DATE '{CUT_OFF}' + int(id - 99) AS cal_day", f"{count} AS actual_cnt")
+    forecast = volume.forecast(days.selectExpr("*", "'N' AS is_nonworking"), CUT_OFF).collect()
+    assert len(forecast) == 20 and all(0 <= row.forecast_cnt < np.inf for row in forecast)
+
+
+def test_lapse_scores_exist_even_if_nobody_ever_lapsed(spark, tmp_path):
+    visits = [{"cust_key": key, "txn_date": when} for key in "ab" for when in ("2020-03-01", "2020-08-01")]
+    scored = learning.customer_lapse_model(spark, write_tables(tmp_path, {"raw_txns": visits}))
+    assert [row.lapse_score for row in scored.collect()] == [0, 0]
+
+
 PREDICTIONS = {
     learning.merchant_category_model: "category IS NOT NULL AND confidence BETWEEN 0 AND 1",
     learning.posting_delay_model: "predicted_delay BETWEEN 0 AND 1000",
