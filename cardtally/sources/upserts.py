@@ -66,15 +66,14 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold each key once, or let them replace stored rows of lower precedence."""
         base, batches = self.base.current(), self._changes.partitions().values()
-        if (
-            base is None
-            or len(batches) >= REWRITE_AT_BATCHES
-            or sum(batch.size() for batch in batches) > REWRITE_AT_SHARE * base.size()
-        ):
-            self.load(self._merged(rows))
-        else:
-            self._changes.append(rows, len(batches))
-            self._publish()
+        if base is None:
+            self.load(rows)
+            return
+        self._changes.append(rows, len(batches))
+        self._publish()
+        earlier_bytes = sum(batch.size() for batch in batches)
+        if len(batches) >= REWRITE_AT_BATCHES or earlier_bytes > REWRITE_AT_SHARE * base.size():
+            self.load(self._merged())
 
     def read(self, incoming: DataFrame | None = None) -> DataFrame:
         """The current rows, or what they would be after upserting ``incoming``."""
@@ -84,7 +83,7 @@ class UpsertTable:
         """The current rows along with replaced and deleted ones not yet merged away; cheaper than ``read``."""
         return self.base.read_or_empty().unionByName(self._changes.rows())
 
-    def _merged(self, incoming: DataFrame | None) -> DataFrame:
+    def _merged(self, incoming: DataFrame | None = None) -> DataFrame:
         changes = self._changes.rows()
         if incoming is not None:
             changes = changes.unionByName(conform(incoming, self.base.schema))

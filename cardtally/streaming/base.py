@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cardtally import schemas
 from cardtally.sources.tables import Warehouse
 
-# A backlog is worked off in batches of at most this size, which also bounds what one task can be sent.
-MAX_BATCH_BYTES = 64 * 2**30
-
-# No message is ever too late, so state cannot be expired by a watermark. It is kept on disk instead,
-# and only its changes are saved with each batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_starting = threading.Lock()
+# A backlog is worked off in batches of at most this size.
+MAX_BATCH_BYTES = 256 * 2**30
 
 
 class StreamJob(ABC):
@@ -45,58 +31,28 @@ class StreamJob(ABC):
         self.inbox.create()
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    def read(self, reader: DataStreamReader) -> DataFrame:
+        """The stream of input rows; by default, feed messages in Parquet files."""
+        return reader.schema(schemas.MESSAGE).option("recursiveFileLookup", True).parquet(self.inbox.path)
+
     @abstractmethod
-    def start(self) -> list[StreamingQuery]:
-        """Start, or resume from saved progress."""
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        """Bring the job's tables up to date with one batch of input."""
 
     @abstractmethod
     def rows(self) -> DataFrame:
         """What the job's main table holds now."""
 
+    def start(self) -> StreamingQuery:
+        """Start, or resume from saved progress."""
+        stream = self.read(self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES))
+        writer = stream.writeStream.foreachBatch(self.write_batch).trigger(**self._trigger)
+        return writer.option("checkpointLocation", (self.folder / "progress").path).start()
+
     def catch_up(self) -> None:
         """Process everything in the inbox and stop."""
-        queries = self.start()
+        query = self.start()
         try:
-            for query in queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
         finally:
-            for query in queries:
-                query.stop()
-
-    def _messages(self) -> DataFrame:
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-        return reader.schema(schemas.MESSAGE).parquet(self.inbox.path)
-
-    def _run(
-        self, query_name: str, stream: DataFrame, write: Callable[[DataFrame, int], object], output_mode: str = "append"
-    ) -> StreamingQuery:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**self._trigger)
-        settings, context = dict(STATE_SETTINGS), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Each partition has a state store of its own, and one machine gains nothing from 200 of them.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _starting, _defaults(self.spark, settings):
-            return writer.option("checkpointLocation", (self.folder / "progress" / query_name).path).start()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch while several steps read it, so that its stateful step runs once."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+            query.stop()

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from cardtally import schemas
 from cardtally.operators.deliveries import check_records
 from cardtally.sources.csv_files import DELIVERY_OPTIONS, DELIVERY_SCHEMA, with_file_path
 from cardtally.sources.quarantine import write_apart
 from cardtally.sources.tables import AppendTable, Warehouse
-from cardtally.streaming.base import MAX_BATCH_BYTES, StreamJob
+from cardtally.streaming.base import StreamJob
 
 
 class CsvIngest(StreamJob):
@@ -23,14 +23,11 @@ class CsvIngest(StreamJob):
         self.bronze = AppendTable(warehouse, "streamed_bronze_txns", schemas.DELIVERED_BRONZE)
         self.quarantine = AppendTable(warehouse, "streamed_bronze_quarantine", schemas.REJECTED_LINE)
 
-    def start(self) -> list[StreamingQuery]:
-        reader = self.spark.readStream.options(**DELIVERY_OPTIONS, maxBytesPerTrigger=MAX_BATCH_BYTES)
-        records = with_file_path(reader.schema(DELIVERY_SCHEMA).csv(self.inbox.path))
-        return [self._run("records", records, self.write_batch)]
+    def read(self, reader: DataStreamReader) -> DataFrame:
+        return with_file_path(reader.schema(DELIVERY_SCHEMA).options(**DELIVERY_OPTIONS).csv(self.inbox.path))
 
-    def write_batch(self, records: DataFrame, batch_no: int) -> None:
-        """Append the accepted and the rejected lines."""
-        write_apart(check_records(records), self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        write_apart(check_records(batch), self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
 
     def rows(self) -> DataFrame:
         return self.bronze.rows()

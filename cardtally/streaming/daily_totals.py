@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardtally import schemas
 from cardtally.functions.money import total_if
 from cardtally.operators.feed import is_late
+from cardtally.parallel import together
 from cardtally.schemas import DATE, LONG, STRING, TOTAL, record
+from cardtally.scratch import freeze
 from cardtally.sources.tables import AppendTable, SnapshotTable, Warehouse
+from cardtally.streaming.archive import MessageArchive
 from cardtally.streaming.base import StreamJob
 
-TOTALS = record(sent_day=DATE, msg_kind=STRING, on_time_cnt=LONG, on_time_amt=TOTAL, late_cnt=LONG, late_amt=TOTAL)
+KEY = record(sent_day=DATE, msg_kind=STRING)
+MEASURES = record(on_time_cnt=LONG, on_time_amt=TOTAL, late_cnt=LONG, late_amt=TOTAL)
 
 
 def daily_totals(messages: DataFrame) -> DataFrame:
-    """Per day and kind, the distinct messages that came on time and late; for a stream or a batch."""
-    late = F.col("late")
-    distinct = messages.select(
-        "msg_id", F.col("sent_at").cast("date").alias("sent_day"), "msg_kind", "txn_amt", is_late().alias("late")
-    ).dropDuplicates(["msg_id"])
-    return distinct.groupBy("sent_day", "msg_kind").agg(
+    """Per day and kind, the messages that came on time and those that came late."""
+    late = is_late()
+    return messages.groupBy(F.col("sent_at").cast("date").alias("sent_day"), "msg_kind").agg(
         F.count_if(~late).alias("on_time_cnt"),
         total_if(~late, "txn_amt").alias("on_time_amt"),
         F.count_if(late).alias("late_cnt"),
@@ -31,21 +31,33 @@ def daily_totals(messages: DataFrame) -> DataFrame:
 
 
 class DailyTotals(StreamJob):
-    """Rewrites the totals, a few rows per day, after each batch, and appends late messages to a side table."""
+    """Adds each batch's new messages to the totals, and appends the late ones to a side table.
+
+    The totals name the last batch that they include, so a repeated batch is not added twice.
+    """
 
     name = "daily_totals"
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         super().__init__(warehouse, interval)
-        self.totals = SnapshotTable(warehouse, "feed_daily_totals", TOTALS)
+        self.totals = SnapshotTable(warehouse, "feed_daily_totals", record(KEY, MEASURES, as_of_batch=LONG))
         self.late_messages = AppendTable(warehouse, "feed_late_messages", schemas.MESSAGE)
+        self._seen = MessageArchive(self.folder / "archive", "msg_id")
 
-    def start(self) -> list[StreamingQuery]:
-        messages = self._messages()
-        return [
-            self._run("totals", daily_totals(messages), lambda totals, _: self.totals.replace(totals), "complete"),
-            self._run("late", messages.where(is_late()).dropDuplicates(["msg_id"]), self.late_messages.append),
-        ]
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        messages = freeze(self._seen.first_seen(batch, batch_no))
+        together(
+            self.spark,
+            lambda: self._add_to_totals(messages, batch_no),
+            lambda: self.late_messages.append(messages.where(is_late()), batch_no),
+            lambda: self._seen.add(messages, batch_no),
+        )
 
     def rows(self) -> DataFrame:
-        return self.totals.read_or_empty()
+        return self.totals.read_or_empty().drop("as_of_batch")
+
+    def _add_to_totals(self, messages: DataFrame, batch_no: int) -> None:
+        if self.totals.read_or_empty().where(F.col("as_of_batch") >= batch_no).isEmpty():
+            days = self.rows().unionByName(daily_totals(messages)).groupBy(KEY.names)
+            summed = days.agg(*(F.sum(name).alias(name) for name in MEASURES.names))
+            self.totals.replace(summed.withColumn("as_of_batch", F.lit(batch_no)))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardtally import schemas
 from cardtally.operators.bronze import screen_raw
@@ -16,14 +15,16 @@ from cardtally.operators.feed import POSTED, is_late
 from cardtally.operators.rules import Rule
 from cardtally.parallel import together
 from cardtally.schemas import BOOLEAN, LONG, record
+from cardtally.scratch import freeze
 from cardtally.sources.tables import AppendTable, Warehouse
-from cardtally.streaming.base import StreamJob, cached
+from cardtally.streaming.archive import MessageArchive
+from cardtally.streaming.base import StreamJob
 
 ENRICHED = record(record(msg_id=LONG), schemas.GOLD, is_late=BOOLEAN)
 
 
 class Enrichment(StreamJob):
-    """Appends one gold row per posted message. The state is the msg_id of each, to drop redeliveries."""
+    """Appends one gold row per posted message, however often and however late it is delivered again."""
 
     name = "enrichment"
 
@@ -35,23 +36,20 @@ class Enrichment(StreamJob):
         self.quarantine = AppendTable(warehouse, "enriched_postings_quarantine", schemas.REJECTED_MESSAGE)
         self._rules = rules
         self._calendar = calendar
-
-    def start(self) -> list[StreamingQuery]:
-        first_seen = self._messages().where(F.col("msg_kind") == POSTED).dropDuplicates(["msg_id"])
-        return [self._run("postings", first_seen, self.write_batch)]
-
-    def write_batch(self, messages: DataFrame, batch_no: int) -> None:
-        """Append the enriched and the rejected messages."""
-        with cached(messages):
-            accepted, rejected = screen_raw(messages)
-            enriched = delay_by_seq(accepted, self._calendar).withColumns(
-                {"txn_desc": cleaned_text(F.col("txn_desc"), self._rules), "is_late": is_late()}
-            )
-            together(
-                self.spark,
-                lambda: self.postings.append(enriched, batch_no),
-                lambda: self.quarantine.append(rejected, batch_no),
-            )
+        self._seen = MessageArchive(self.folder / "archive", "msg_id")
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        messages = freeze(self._seen.first_seen(batch.where(F.col("msg_kind") == POSTED), batch_no))
+        accepted, rejected = screen_raw(messages)
+        enriched = delay_by_seq(accepted, self._calendar).withColumns(
+            {"txn_desc": cleaned_text(F.col("txn_desc"), self._rules), "is_late": is_late()}
+        )
+        together(
+            self.spark,
+            lambda: self.postings.append(enriched, batch_no),
+            lambda: self.quarantine.append(rejected, batch_no),
+            lambda: self._seen.add(messages, batch_no),
+        )
 
     def rows(self) -> DataFrame:
         return self.postings.rows()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from cardtally import schemas
 from cardtally.operators.feed import WITHDRAWN, gold_changes, screen_messages
@@ -71,8 +70,8 @@ class GoldUpsert(StreamJob):
         super().__init__(warehouse, interval)
         self.gold = LiveGold(warehouse, "streamed_gold_txns", rules, calendar)
 
-    def start(self) -> list[StreamingQuery]:
-        return [self._run("messages", self._messages(), self.gold.apply)]
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.gold.apply(batch, batch_no)
 
     def rows(self) -> DataFrame:
         return self.gold.rows()

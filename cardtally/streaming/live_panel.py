@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from cardtally import schemas
 from cardtally.operators.calendars import windows_as_of
@@ -46,16 +45,13 @@ class LivePanel(StreamJob):
         txns = self.gold.rows() if self.gold.table.exists() else self.gold.load(extract)
         self.panel.replace(periodic_panel(txns, self._windows))
 
-    def start(self) -> list[StreamingQuery]:
-        return [self._run("messages", self._messages(), self.write_batch)]
-
-    def write_batch(self, messages: DataFrame, batch_no: int) -> None:
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Update the panel, then the transactions.
 
         In that order, a batch that is repeated after a failure still finds the customers from whom it
         takes a transaction away.
         """
-        changes, rejected = self.gold.changes(messages)
+        changes, rejected = self.gold.changes(batch)
         changes = materialize(changes)
         replaced = self.gold.table.all_versions().join(changes.select(GOLD_KEY), GOLD_KEY, "left_semi")
         touched = filter_period(replaced.unionByName(changes), "txn_date", *span_of(self._windows))

@@ -6,53 +6,41 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from cardtally.operators.feed import PENDING, POSTED, match_postings
 from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import without_nulls
-from cardtally.schemas import AMOUNT, DATE, LONG, MOMENT, STRING, record
-from cardtally.sources.tables import AppendTable, Warehouse
+from cardtally.schemas import LONG, STRING, record
+from cardtally.sources.tables import Warehouse
 from cardtally.sources.upserts import UpsertTable
+from cardtally.streaming.archive import MessageArchive
 from cardtally.streaming.base import StreamJob
 
-MAX_WAIT_DAYS = 14
+MAX_WAIT = dt.timedelta(days=14)
 
-SIGHTING = record(msg_id=LONG, msg_kind=STRING, sent_at=MOMENT, sent_day=DATE, txn_id=STRING, txn_amt=AMOUNT)
 MATCH = record(
     pending_msg_id=LONG, txn_id=STRING, posted_msg_id=LONG, wait_seconds=LONG, amount_change=DecimalType(11, 2)
 )
 
 
 class PostingMatch(StreamJob):
-    """Stores each pending message at once and improves its row whenever a better posting turns up.
-
-    A join of two streams could never forget a message, since none is too late, and would hold a busy
-    id in one task. So messages go to a table, of which each batch reads only the days within reach.
-    """
+    """Stores each pending message at once, and matches it again whenever a batch mentions its transaction."""
 
     name = "posting_match"
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         super().__init__(warehouse, interval)
-        self.sightings = AppendTable(warehouse, "posting_match_messages", SIGHTING)
         lowest_posting_first = "~posted_msg_id"
         self.matches = UpsertTable(warehouse, "posting_matches", MATCH, ["pending_msg_id"], lowest_posting_first)
+        self._archive = MessageArchive(self.folder / "archive", "msg_id", "msg_kind", "sent_at", "txn_id", "txn_amt")
 
-    def start(self) -> list[StreamingQuery]:
-        messages = without_nulls(self._messages(), "txn_id").where(F.col("msg_kind").isin(PENDING, POSTED))
-        sightings = messages.withColumn("sent_day", F.col("sent_at").cast("date")).select(SIGHTING.names)
-        return [self._run("matches", sightings, self.write_batch)]
-
-    def write_batch(self, sightings: DataFrame, batch_no: int) -> None:
-        """Match again the transactions that the batch mentions."""
-        arrived = self.sightings.append(sightings, batch_no)
-        reach = F.sequence(F.date_sub("sent_day", MAX_WAIT_DAYS), F.date_add("sent_day", MAX_WAIT_DAYS))
-        days = {day for row in arrived.select("sent_day").distinct().select(reach).collect() for day in row[0]}
-        nearby = self.sightings.rows().where(F.col("sent_day").isin(days))
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        arrived = without_nulls(batch, "txn_id").where(F.col("msg_kind").isin(PENDING, POSTED))
+        self._archive.add(arrived, batch_no)
+        nearby = self._archive.around(arrived, MAX_WAIT.days)
         involved = join_splitting_hot_keys(nearby, arrived.select("txn_id").distinct(), "txn_id", how="left_semi")
-        self.matches.upsert(match_postings(involved, dt.timedelta(days=MAX_WAIT_DAYS)))
+        self.matches.upsert(match_postings(involved, MAX_WAIT))
 
     def rows(self) -> DataFrame:
         return self.matches.read()

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from cardtally.functions.dates import clock_micros
 from cardtally.operators.feed import PENDING
+from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.shaping import without_nulls
 from cardtally.schemas import LONG, MOMENT, STRING, record
 from cardtally.sources.tables import Warehouse
 from cardtally.sources.upserts import UpsertTable
-from cardtally.streaming.base import StreamJob, cached
+from cardtally.streaming.archive import MessageArchive
+from cardtally.streaming.base import StreamJob
 
-WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
+WINDOW_MINUTES, STEP_MINUTES = 60, 15
 ALERT_AT_TXNS = 5
 
 ALERT_KEY = ["cust_key", "window_start"]
@@ -21,21 +23,13 @@ ALERT = record(cust_key=STRING, window_start=MOMENT, txn_cnt=LONG, first_sent_at
 
 
 def velocity_alerts(messages: DataFrame) -> DataFrame:
-    """The sliding windows in which a customer has ``ALERT_AT_TXNS`` pending ids; for a stream or a batch.
-
-    A stream cannot count distinct values, and a set of ids per window would grow without limit for a
-    pooled account. So an id counts only when it is first seen in a window, while every message takes
-    part in the first and last time.
-    """
-    pending = without_nulls(messages, "cust_key", "txn_id").where(F.col("msg_kind") == PENDING)
-    window_start = F.window("sent_at", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
-    sightings = pending.select("cust_key", window_start, "txn_id", "sent_at")
-    first_sightings = sightings.select(*ALERT_KEY, F.col("txn_id").alias("new_id")).distinct()
+    """The sliding windows in which a customer's messages name at least ``ALERT_AT_TXNS`` transactions."""
+    window = F.window("sent_at", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
     return (
-        sightings.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*ALERT_KEY)
+        messages.withColumn("window_start", window["start"])
+        .groupBy(ALERT_KEY)
         .agg(
-            F.count("new_id").alias("txn_cnt"),
+            F.count_distinct("txn_id").alias("txn_cnt"),
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
         )
@@ -43,22 +37,31 @@ def velocity_alerts(messages: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_window(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Those of ``earlier`` that lie in some window with a message of the same customer in ``arrived``."""
+    step_no = F.floor(clock_micros(F.col("sent_at")).cast("decimal(19,0)") / (STEP_MINUTES * 60_000_000)).cast("long")
+    reach = WINDOW_MINUTES // STEP_MINUTES - 1
+    steps = arrived.select("cust_key", F.explode(F.sequence(step_no - reach, step_no + reach)).alias("step_no"))
+    return join_splitting_hot_keys(earlier.withColumn("step_no", step_no), steps.distinct(), "cust_key", "step_no")
+
+
 class VelocityAlerts(StreamJob):
-    """Upserts the alerts that each batch raises or changes."""
+    """Counts again the windows that a batch adds pending messages to, and upserts their alerts."""
 
     name = "velocity_alerts"
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None) -> None:
         super().__init__(warehouse, interval)
-        self.alerts = UpsertTable(warehouse, self.name, record(ALERT, as_of_batch=LONG), ALERT_KEY, "as_of_batch")
-
-    def start(self) -> list[StreamingQuery]:
-        return [self._run("alerts", velocity_alerts(self._messages()), self.write_batch, "update")]
+        # Neighbouring windows are counted only in part. More messages never lower either figure, so a
+        # partial count cannot displace the full one.
+        most_complete = "struct(txn_cnt, last_sent_at - first_sent_at)"
+        self.alerts = UpsertTable(warehouse, self.name, ALERT, ALERT_KEY, most_complete)
+        self._archive = MessageArchive(self.folder / "archive", "cust_key", "txn_id", "sent_at")
 
-    def write_batch(self, alerts: DataFrame, batch_no: int) -> None:
-        """Store new figures for some alerts."""
-        with cached(alerts):
-            self.alerts.upsert(alerts.withColumn("as_of_batch", F.lit(batch_no)))
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        pending = without_nulls(batch, "cust_key", "txn_id").where(F.col("msg_kind") == PENDING)
+        self._archive.add(pending, batch_no)
+        self.alerts.upsert(velocity_alerts(_sharing_a_window(self._archive.around(pending, days=1), pending)))
 
     def rows(self) -> DataFrame:
-        return self.alerts.read().drop("as_of_batch")
+        return self.alerts.read()

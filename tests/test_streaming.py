@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cardtally import schemas
 from cardtally.operators.feed import is_late
 from cardtally.plans import streams_sql
 from cardtally.plans.ingest import land_csv_files
 from cardtally.plans.layers import Layers
 from cardtally.scratch import materialize
 from cardtally.sources.inputs import read_input
-from cardtally.streaming.base import STATE_SETTINGS
+from cardtally.streaming.archive import MessageArchive
 from cardtally.streaming.csv_ingest import CsvIngest
 from cardtally.streaming.daily_totals import DailyTotals
 from cardtally.streaming.enrichment import Enrichment
@@ -21,7 +22,7 @@ from cardtally.streaming.live_panel import LivePanel
 from cardtally.streaming.posting_match import PostingMatch
 from cardtally.streaming.replay import replay_feed, replay_files
 from cardtally.streaming.velocity import VelocityAlerts
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 FINAL_TABLES = {
     Enrichment: streams_sql.STREAM_ENRICH,
@@ -49,16 +50,13 @@ def make_job(spark, awkward_dir, warehouse):
 
 def failing_after_its_writes(job):
     """Make ``job`` fail at the worst moment: its tables are written, but its progress is not saved."""
-    run = job._run
+    write = job.write_batch
 
-    def run_and_fail(name, stream, write, *mode):
-        def write_and_fail(batch, batch_no):
-            write(batch, batch_no)
-            raise OSError("power cut")
+    def write_and_fail(batch, batch_no):
+        write(batch, batch_no)
+        raise OSError("power cut")
 
-        return run(name, stream, write_and_fail, *mode)
-
-    job._run = run_and_fail
+    job.write_batch = write_and_fail
     return job
 
 
@@ -77,7 +75,17 @@ def test_disorder_redelivery_and_a_failure_change_nothing(spark, awkward_dir, fe
     resumed.catch_up()
     assert_matches_sql(resumed.rows(), awkward_dir, FINAL_TABLES[kind])
     assert not spark.streams.active
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_batch_opens_only_the_archived_weeks_within_its_reach(spark, warehouse):
+    def sent_on(*days):
+        return frame(spark, schemas.MESSAGE, [{"msg_id": day, "sent_at": f"2021-03-{day:02}"} for day in days])
+
+    archive = MessageArchive(warehouse.root / "archive", "msg_id")
+    archive.add(sent_on(1, 7, 8, 15, 15, 29), 0)
+    assert_rows(archive.around(sent_on(14)), [(8, 0)])
+    assert_rows(archive.around(sent_on(14), days=1), [(8, 0), (15, 0)])
+    assert_rows(archive.first_seen(sent_on(1, 2, 2, 23), 1).select("msg_id"), [(2,), (23,)])
 
 
 def test_each_file_is_loaded_once_despite_a_failure_and_a_second_replay(spark, awkward_dir, make_job):
@@ -91,7 +99,7 @@ def test_each_file_is_loaded_once_despite_a_failure_and_a_second_replay(spark, a
 
 def test_a_job_started_on_an_empty_landing_folder_still_knows_each_file(spark, awkward_dir, make_job):
     job = make_job(CsvIngest, interval="100 milliseconds")
-    [query] = job.start()
+    query = job.start()
     try:
         query.processAllAvailable()
         for file in land_csv_files(spark, awkward_dir).partitions("file_id").values():
@@ -104,18 +112,16 @@ def test_a_job_started_on_an_empty_landing_folder_still_knows_each_file(spark, a
 
 def test_a_running_job_keeps_its_tables_current(feed, make_job):
     job = make_job(DailyTotals, interval="100 milliseconds")
-    queries = job.start()
+    query = job.start()
     try:
         for name, delivered in (("some", feed.where("msg_id < 1000")), ("all", feed)):
             delivered.write.parquet((job.folder / name).path)
             (job.folder / name).move_to(job.inbox / name)
-            for query in queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
             assert job.rows().selectExpr("sum(on_time_cnt + late_cnt)").first()[0] == delivered.distinct().count()
             assert bag(job.late_messages.rows()) == bag(delivered.where(is_late()).distinct())
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def test_every_posted_message_is_either_enriched_or_quarantined(feed, make_job):
