@@ -6,11 +6,10 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +117,7 @@ class Workflow:
         # A view dies with its application, so it is published whether or not the run is new.
         silver, calendar = self._publish_silver(), self.tables.calendar()
         self._run_task(run_id, "gold", lambda: self.tables.sync_gold(silver, calendar, self._delay_method))
-        self._run_task(run_id, "panel", lambda: self.tables.panel.replace(self._panel_rows()))
+        self._run_task(run_id, "panel", self._store_panel)
 
     def finished_tasks(self, run_id: str) -> list[str]:
         """The names of the tasks recorded for a run."""
@@ -146,6 +145,9 @@ class Workflow:
         silver = to_silver(self.tables.bronze.read(), rules, self._cleaning_method)
         return catalog.publish_view(silver, self.silver_view)
 
+    def _store_panel(self) -> None:
+        self.tables.panel.replace(self._panel_rows())
+
     def _panel_rows(self) -> DataFrame:
         windows = windows_as_of(self.tables.calendar_ordinals.read(), self._today)
         return periodic_panel(self.tables.bronze.read(), windows)
@@ -171,25 +173,19 @@ def full_workflow(
     return workflow.control_totals()
 
 
-class _StoppedInPanel(Workflow):
-    """A workflow whose Spark job fails while it is writing the new panel."""
+class _DrillStop(Exception):
+    """Ends a run on purpose."""
 
-    REASON = "stopped on purpose by the restart drill"
 
-    def run(self, run_id: str | None = None) -> None:
-        try:
-            super().run(run_id)
-        except (PySparkException, Py4JJavaError) as error:
-            if self.REASON not in str(error):
-                raise
-            # The application that made the view would have ended with the run.
-            self._warehouse.spark.catalog.dropGlobalTempView(self.silver_view)
-        else:
-            raise RuntimeError("the drill failed to stop the run")
+class _StoppedInPanel(Workflow):
+    """A workflow that dies at the worst moment: the new panel's files are written but not yet published."""
 
-    def _panel_rows(self) -> DataFrame:
-        failing_task = self._warehouse.spark.sql(f"SELECT string(raise_error('{self.REASON}')) AS cust_key")
-        return super()._panel_rows().unionByName(failing_task, allowMissingColumns=True)
+    def _store_panel(self) -> None:
+        with self.tables.panel.replacing() as folder:
+            self._panel_rows().write.parquet(folder.path)
+            # The view would be lost along with the application.
+            self._warehouse.spark.catalog.dropGlobalTempView(self.silver_view)
+            raise _DrillStop
 
 
 def workflow_restart(
@@ -210,6 +206,7 @@ def workflow_restart(
     totals = []
     for moment, (kind, extract, attempt_id) in attempts.items():
         workflow = kind(warehouse, ExtractSources(data_dir, extract), today, "fold", "count")
-        workflow.run(attempt_id)
+        with suppress(_DrillStop):
+            workflow.run(attempt_id)
         totals.append(freeze(workflow.control_totals().select(F.lit(moment).alias("moment"), "*")))
     return stack(totals)

@@ -3,8 +3,8 @@
 Every write goes to a new ``version=<n>`` folder and counts only once a marker file is put there, so
 a job that stops half way leaves the table as it was, and a DataFrame that is already open keeps
 reading the rows it started with. The catalog is then pointed at the new files. Nothing is ever
-overwritten or deleted; ``superseded`` lists what a retention policy may remove. A table has one
-writer at a time.
+overwritten or deleted; between writes, ``superseded`` lists what a retention policy may remove. A
+table has one writer at a time.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared") / "the team's folder"),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,7 +95,7 @@ def test_the_report_files_hold_the_rows_in_order_and_replace_an_earlier_export(c
     report = jobs.ordered_gold_report(cluster_like, awkward_dir, warehouse)
     row_nos = []
     for uri in sorted(report.inputFiles()):
-        with Path(urlparse(uri).path).open(newline="", encoding="utf-8") as file:
+        with Path(unquote(urlparse(uri).path)).open(newline="", encoding="utf-8") as file:
             row_nos += [int(row["row_no"]) for row in csv.DictReader(file)]
     assert len(report.inputFiles()) > 1
     assert row_nos == list(range(1, report.count() + 1))

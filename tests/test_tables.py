@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -115,7 +117,7 @@ def test_table_detail_describes_the_stored_months(spark, awkward_dir, warehouse)
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING)
-    assert all(configured in path for path in scratch.materialize(spark.range(3)).inputFiles())
+    assert all(configured in unquote(path) for path in scratch.materialize(spark.range(3)).inputFiles())
     assert configured in Warehouse.scratch(spark).root.path
 
 
