@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
@@ -127,3 +128,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.shared_folder(spark)
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.cardtally.unset")
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: next(iter(chosen), None))
+    assert scratch.shared_folder(spark) == scratch.shared_folder(spark)
+    assert len(chosen) == 1 and Path(chosen[0]).is_dir()
