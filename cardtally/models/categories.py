@@ -25,10 +25,13 @@ from cardtally.scratch import freeze
 # The model keeps the commonest words only, which bounds what is sent to every executor.
 VOCABULARY_SIZE = 2**19
 WORD = r"[^\p{Z}\s\p{Punct}0-9]+"
+# Stands in for a text of digits and punctuation, so that the vocabulary is never empty.
+NO_WORDS = "<none>"
 
 
 def _with_words(cleaned: DataFrame) -> DataFrame:
-    return cleaned.withColumn("words", F.regexp_extract_all(F.upper("desc_cleaned"), F.lit(WORD), 0))
+    split = cleaned.withColumn("words", F.regexp_extract_all(F.upper("desc_cleaned"), F.lit(WORD), 0))
+    return split.withColumn("words", F.when(F.size("words") > 0, F.col("words")).otherwise(F.lit([NO_WORDS])))
 
 
 def _usable(labels: DataFrame) -> DataFrame:

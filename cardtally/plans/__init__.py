@@ -1,6 +1,6 @@
 """Runnable jobs. Each takes a session and the folder of the input tables and returns a DataFrame.
 
 A job that stores tables also takes a ``warehouse``; without one it uses a fresh scratch warehouse.
-Beside each module of jobs, a ``*_sql`` module states the same results as plain DuckDB SQL, which the
-tests hold the jobs to.
+Where a job has a fixed result, the ``*_sql`` module beside it states that result as plain DuckDB SQL,
+which the tests hold the job to.
 """

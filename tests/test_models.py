@@ -153,6 +153,11 @@ def test_models_cope_without_transactions(spark, empty_dir, job):
     assert job(spark, empty_dir).where(f"({PREDICTIONS[job]}) IS NOT TRUE").isEmpty()
 
 
+def test_categories_can_be_learned_from_texts_without_words(spark, tmp_path):
+    tables = {"raw_txns": [{"txn_desc": "SHOP"}], "merchant_labels": [("12", "home", "2021-01-05")]}
+    assert learning.merchant_category_model(spark, write_tables(tmp_path, tables)).first().category == "home"
+
+
 def test_categories_cannot_be_learned_without_labels(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled descriptions"):
         learning.merchant_category_model(spark, empty_dir)
