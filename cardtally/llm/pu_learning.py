@@ -27,6 +27,8 @@ TOLERANCE = 1e-4
 SCORE_BINS = 1000
 # The chance allowed for the best bin's confidence bound to fail.
 BIN_RISK = 0.1
+# A ranker that could fit the quirks of the trusted examples would make the prior seem too low.
+RANKER_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class _Expansion(NamedTuple):
     hessian: np.ndarray
 
 
-def fit_pu(examples: DataFrame, dimensions: int, prior: float | None = None, ridge: float = 1e-5) -> PuModel:
+def fit_pu(examples: DataFrame, dimensions: int, prior: float | None = None, ridge: float = 1e-4) -> PuModel:
     """Learn from ``examples``: arrays of ``features``, some of them ``trusted`` to be positive.
 
     All examples together, trusted or not, stand for the unlabelled population. The frame is read several
@@ -63,7 +65,7 @@ def fit_pu(examples: DataFrame, dimensions: int, prior: float | None = None, rid
         raise ValueError("positive-unlabelled learning needs at least one trusted example")
     if prior is None:
         # The first step on the unbiased risk is a least-squares fit of the density ratio of trusted to unlabelled.
-        _, unbiased = _risks(means, coefficients, 1, ridge)
+        _, unbiased = _risks(means, coefficients, 1, RANKER_RIDGE)
         prior = estimate_prior(examples, _model(-np.linalg.solve(unbiased.hessian, unbiased.gradient), 1))
 
     risks = _risks(means, coefficients, prior, ridge)

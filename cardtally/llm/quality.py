@@ -7,7 +7,7 @@ score. A null text counts as empty, long texts are measured whole, and repeated
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.llm.pu_learning import PuModel, fit_pu
@@ -54,11 +54,16 @@ def keep_good_documents(
     docs: DataFrame, model: PuModel, keep_from: float = KEEP_FROM, text_column: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, that ``model`` scores ``keep_from`` or higher. Nothing is shuffled."""
-    return docs.where(model.probability(text_features(F.col(text_column))) >= keep_from)
+    return docs.where(model.probability(_features(text_column)) >= keep_from)
+
+
+def _features(text_column: str) -> Column:
+    """Square roots give rare and common shares a like variance, so that one penalty suits all weights."""
+    return F.transform(text_features(F.col(text_column)), F.sqrt)
 
 
 def _examples(docs: DataFrame, trusted_ids: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    measured = docs.select(F.col(id_column).alias("id"), text_features(F.col(text_column)).alias("features"))
+    measured = docs.select(F.col(id_column).alias("id"), _features(text_column).alias("features"))
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted")).distinct()
     return materialize(join_splitting_hot_keys(measured, trusted, "id", how="left").fillna({"trusted": False}))
 
