@@ -32,12 +32,11 @@ RANKER_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
-class PuModel:
-    """The learned ``weights`` and ``bias``, and the ``prior`` that they were learned with."""
+class LinearModel:
+    """The ``weights`` and the ``bias`` of a logistic classifier."""
 
     weights: Sequence[float]
     bias: float
-    prior: float
 
     def probability(self, features: Column) -> Column:
         """The probability that an example is positive."""
@@ -53,22 +52,14 @@ class _Expansion(NamedTuple):
     hessian: np.ndarray
 
 
-def fit_pu(examples: DataFrame, dimensions: int, prior: float | None = None, ridge: float = 1e-4) -> PuModel:
-    """Learn from ``examples``: arrays of ``features``, some of them ``trusted`` to be positive.
+def fit_pu(examples: DataFrame, dimensions: int, prior: float, ridge: float = 1e-4) -> LinearModel:
+    """Learn from ``examples``: arrays of ``features``, at least one of which is ``trusted`` to be positive.
 
-    All examples together, trusted or not, stand for the unlabelled population. The frame is read several
-    times, so it should be stored. Without a trusted example there is nothing to learn, and this raises.
+    All examples together, trusted or not, stand for the unlabelled population, of which a share ``prior`` is
+    positive. The frame is read several times, so it should be stored.
     """
     coefficients = np.zeros(dimensions + 1)
-    means = _mean_losses(examples, coefficients)
-    if means is None:
-        raise ValueError("positive-unlabelled learning needs at least one trusted example")
-    if prior is None:
-        # The first step on the unbiased risk is a least-squares fit of the density ratio of trusted to unlabelled.
-        _, unbiased = _risks(means, coefficients, 1, RANKER_RIDGE)
-        prior = estimate_prior(examples, _model(-np.linalg.solve(unbiased.hessian, unbiased.gradient), 1))
-
-    risks = _risks(means, coefficients, prior, ridge)
+    risks = _risks(_mean_losses(examples, coefficients), coefficients, prior, ridge)
     step, gain = _newton_step(*risks)
     for _ in range(MAX_PASSES):
         if gain < TOLERANCE:
@@ -79,15 +70,19 @@ def fit_pu(examples: DataFrame, dimensions: int, prior: float | None = None, rid
             step, gain = _newton_step(*risks)
         else:
             step, gain = step / 2, gain / 2
-    return _model(coefficients, prior)
+    return _model(coefficients)
 
 
-def estimate_prior(examples: DataFrame, ranker: PuModel) -> float:
-    """The share of positives among ``examples``, given any model that ranks positives higher.
+def estimate_prior(examples: DataFrame, dimensions: int) -> float:
+    """The share of positives among the ``examples`` of ``fit_pu``.
 
     Above a score that negatives do not reach, the share of all examples is the prior times the share of the
     trusted ones. The score is chosen for which the upper confidence bound of that ratio is least.
     """
+    # The first Newton step on the unbiased risk is a least-squares fit of the density ratio of trusted to all.
+    origin = np.zeros(dimensions + 1)
+    _, unbiased = _risks(_mean_losses(examples, origin), origin, 1, RANKER_RIDGE)
+    ranker = _model(-np.linalg.solve(unbiased.hessian, unbiased.gradient))
     score_bin = F.floor(ranker.probability(F.col("features")) * SCORE_BINS).alias("bin")
     bins = examples.groupBy(score_bin).agg(F.count("*"), F.count_if("trusted")).collect()
     unlabelled, trusted = np.array(sorted(bins, reverse=True))[:, 1:].cumsum(axis=0).T
@@ -97,12 +92,12 @@ def estimate_prior(examples: DataFrame, ranker: PuModel) -> float:
     return float(min(1, unlabelled[best] / trusted[best]))
 
 
-def _model(coefficients: np.ndarray, prior: float) -> PuModel:
-    return PuModel(tuple(coefficients[:-1].tolist()), float(coefficients[-1]), prior)
+def _model(coefficients: np.ndarray) -> LinearModel:
+    return LinearModel(tuple(coefficients[:-1].tolist()), float(coefficients[-1]))
 
 
-def _mean_losses(examples: DataFrame, coefficients: np.ndarray) -> np.ndarray | None:
-    """Value, gradient and Hessian of three mean losses, one flat row for each, or None without trusted examples.
+def _mean_losses(examples: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    """Value, gradient and Hessian of three mean losses, one flat row for each.
 
     The losses are those of calling the trusted positive, the trusted negative, and all examples negative.
     """
@@ -124,7 +119,7 @@ def _mean_losses(examples: DataFrame, coefficients: np.ndarray) -> np.ndarray |
     parts = examples.select("features", "trusted").mapInArrow(partial_sums, "place long, value double")
     sums = np.array([value for _, value in sorted(parts.groupBy("place").sum("value").collect())])
     if not len(sums) or not sums[0]:
-        return None
+        raise ValueError("positive-unlabelled learning needs at least one trusted example")
     sums = sums.reshape(3, -1)
     return sums[:, 1:] / sums[:, :1]
 

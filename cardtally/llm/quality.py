@@ -7,10 +7,14 @@ score. A null text counts as empty, long texts are measured whole, and repeated
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtally.llm.pu_learning import PuModel, fit_pu
+from cardtally.llm.pu_learning import LinearModel, estimate_prior, fit_pu
 from cardtally.llm.text_features import FEATURES, text_features
 from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.scratch import materialize
@@ -18,17 +22,30 @@ from cardtally.scratch import materialize
 KEEP_FROM = 0.3
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """The ``typical`` features of trusted texts, a classifier of departures from them, and the share of good texts."""
+
+    typical: Sequence[float]
+    classifier: LinearModel
+    prior: float
+
+    def probability(self, features: Column) -> Column:
+        """The probability that a text with these features is good."""
+        return self.classifier.probability(_departures(features, self.typical))
+
+
 def train_quality_model(
     docs: DataFrame,
     trusted_ids: DataFrame,
     prior: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
-) -> PuModel:
+) -> QualityModel:
     """Learn from ``docs``, of which those in ``trusted_ids`` are known to be good.
 
     ``prior`` is the share of good documents; it is estimated unless given. Null, repeated and unknown
-    trusted ids have no effect. If there are documents but none is trusted, this raises ``ValueError``.
+    trusted ids have no effect. If no document is trusted, this warns and the model scores every text 0.5.
     """
     return _fit(_examples(docs, trusted_ids, id_column, text_column), prior)
 
@@ -51,7 +68,7 @@ def score_quality(
 
 
 def keep_good_documents(
-    docs: DataFrame, model: PuModel, keep_from: float = KEEP_FROM, text_column: str = "text"
+    docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM, text_column: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, that ``model`` scores ``keep_from`` or higher. Nothing is shuffled."""
     return docs.where(model.probability(_features(text_column)) >= keep_from)
@@ -62,13 +79,24 @@ def _features(text_column: str) -> Column:
     return F.transform(text_features(F.col(text_column)), F.sqrt)
 
 
+def _departures(features: Column, typical: Sequence[float]) -> Column:
+    """Each feature's excess and shortfall. Weighed apart, too much of a good thing need not make up for a fault."""
+    differences = F.zip_with(features, F.lit(list(typical)), lambda value, usual: F.array(value - usual, usual - value))
+    return F.transform(F.flatten(differences), lambda difference: F.greatest(difference, F.lit(0.0)))
+
+
 def _examples(docs: DataFrame, trusted_ids: DataFrame, id_column: str, text_column: str) -> DataFrame:
     measured = docs.select(F.col(id_column).alias("id"), _features(text_column).alias("features"))
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted")).distinct()
     return materialize(join_splitting_hot_keys(measured, trusted, "id", how="left").fillna({"trusted": False}))
 
 
-def _fit(examples: DataFrame, prior: float | None) -> PuModel:
-    if examples.isEmpty():
-        return PuModel((0.0,) * len(FEATURES), bias=0.0, prior=0.5)
-    return fit_pu(examples, len(FEATURES), prior)
+def _fit(examples: DataFrame, prior: float | None) -> QualityModel:
+    size = len(FEATURES)
+    typical = tuple(examples.where("trusted").selectExpr(*(f"avg(features[{nth}])" for nth in range(size))).first())
+    if None in typical:
+        warnings.warn("no document is trusted, so nothing was learned and every score is 0.5", stacklevel=3)
+        return QualityModel((0.0,) * size, LinearModel((0.0,) * 2 * size, bias=0.0), prior=0.5)
+    prior = estimate_prior(examples, size) if prior is None else prior
+    departures = examples.withColumn("features", _departures(F.col("features"), typical))
+    return QualityModel(typical, fit_pu(departures, 2 * size, prior), prior)

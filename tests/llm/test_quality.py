@@ -40,11 +40,11 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark):
     assert scores[700] == scores[701] and scores[None] == scores[200]
 
 
-def test_no_documents_give_no_rows_and_no_trusted_ones_an_error(spark):
-    nobody = frame(spark, "doc_id long", [])
-    assert score_quality(documents(spark, []), nobody).isEmpty()
-    with pytest.raises(ValueError, match="at least one trusted"):
-        score_quality(documents(spark, ROWS[:5]), nobody)
+@pytest.mark.parametrize("rows", [[], ROWS[:5]])
+def test_without_trusted_documents_there_is_a_warning_and_nothing_is_rejected(spark, rows):
+    with pytest.warns(UserWarning, match="no document is trusted"):
+        scored = score_quality(documents(spark, rows), frame(spark, "doc_id long", []))
+    assert [row.score for row in scored.collect()] == [0.5] * len(rows)
 
 
 @pytest.mark.parametrize("prior", [0.6, 0.9])
