@@ -1,9 +1,7 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how Spark reads and how often it evaluates an expression."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +15,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` as one expression that computes ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def sql_text(text: str | None) -> str:
+    """SQL for a constant text. Written as bytes, it needs no escapes and cannot be read as anything else."""
+    return "string(NULL)" if text is None else f"CAST(X'{text.encode().hex()}' AS STRING)"

@@ -5,6 +5,9 @@ matching rule whose priority is above the row's checkpoint, moves the checkpoint
 so it skips priorities of 0 or less and applies at most one of several tied rules. Both end by making
 each pair of spaces one. Either is a single expression: it needs no key and no shuffle, and Spark
 drops it from a plan that does not use the text.
+
+The expressions are written as SQL and handed to Spark in one call, however many rules there are.
+A ``text`` argument is SQL too, such as the name of a column.
 """
 
 from __future__ import annotations
@@ -16,64 +19,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.evaluation import let
-from cardtally.functions.text import delete_matches, squeeze_spaces
+from cardtally.functions.evaluation import sql_text
+from cardtally.functions.text import squeeze_spaces
 from cardtally.operators.joins import join_splitting_hot_keys
-from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rules import Rule
 
 # Up to this many rules are nested into one generated expression; more are applied in a loop.
 MAX_NESTED_RULES = 32
 
 
-def by_rule(rule_no: Column, rules: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
-    """``value`` of the rule numbered ``rule_no``, found by bisection; the others are not evaluated."""
+def matches(text: str, rule: Rule) -> str:
+    """SQL for whether ``rule`` matches ``text``."""
+    return f"rlike({text}, {sql_text(rule.regex)})"
+
+
+def applied(text: str, rule: Rule) -> str:
+    """SQL for ``text`` without the matches of ``rule``."""
+    return f"regexp_replace({text}, {sql_text(rule.regex)}, '')"
+
+
+def by_rule(rules: Sequence[Rule], value: Callable[[Rule], object]) -> str:
+    """SQL for the ``value`` of the rule numbered ``rule_no``, found by bisection; the others are not evaluated."""
     if len(rules) <= 1:
-        return value(rules[0]) if rules else F.lit(None)
+        return str(value(rules[0])) if rules else "NULL"
     lower, upper = rules[: len(rules) // 2], rules[len(rules) // 2 :]
-    return F.when(rule_no < upper[0].rule_no, by_rule(rule_no, lower, value)).otherwise(by_rule(rule_no, upper, value))
+    return f"IF(rule_no < {upper[0].rule_no}, {by_rule(lower, value)}, {by_rule(upper, value)})"
 
 
-def _fold(rules: Sequence[Rule], start: Column, step: Callable[[Column, Rule], Column]) -> Column:
-    if not rules:
-        return start
-    rule_nos = F.expr(f"array({', '.join(str(rule.rule_no) for rule in rules)})")
-    return F.aggregate(rule_nos, start, lambda state, rule_no: by_rule(rule_no, rules, lambda rule: step(state, rule)))
+def _fold(rules: Sequence[Rule], start: str, step: str) -> str:
+    rule_nos = ", ".join(str(rule.rule_no) for rule in rules)
+    return f"aggregate(array({rule_nos}), {start}, (state, rule_no) -> {step})" if rules else start
 
 
-def cleaned_text(text: Column, rules: Sequence[Rule]) -> Column:
-    """``text`` cleaned by the fold method."""
+def _after_all_rules(text: str, rules: Sequence[Rule]) -> str:
+    if len(rules) <= MAX_NESTED_RULES:
+        return reduce(applied, rules, text)
+    return _fold(rules, text, by_rule(rules, lambda rule: applied("state", rule)))
 
-    def apply(current: Column, rule: Rule) -> Column:
-        return delete_matches(current, rule.regex)
 
-    return squeeze_spaces(reduce(apply, rules, text) if len(rules) <= MAX_NESTED_RULES else _fold(rules, text, apply))
+def cleaned_text(text: str, rules: Sequence[Rule]) -> Column:
+    """``text`` cleaned by the fold method."""
+    return squeeze_spaces(F.expr(_after_all_rules(text, rules)))
 
 
-def walk_rules(text: Column, rules: Sequence[Rule], by_checkpoint: bool = True) -> Column:
+def walk_rules(text: str, rules: Sequence[Rule], by_checkpoint: bool = True) -> Column:
     """Take ``text`` through the rules and record what happens, without squeezing spaces.
 
     The result is a struct of the final ``text``, the final ``checkpoint`` and the ``steps``: for each
     rule that matched in its turn, its ``rule_no`` and the ``text_before`` it.
     """
+    state = "named_struct('text', {}, 'checkpoint', {}, 'steps', {})"
+    start = state.format(text, 0, "CAST(array() AS array<struct<rule_no: int, text_before: string>>)")
 
-    def state_of(current: Column, checkpoint: int, steps: Column) -> Column:
-        return F.struct(current.alias("text"), F.lit(checkpoint).alias("checkpoint"), steps.alias("steps"))
-
-    def step(state: Column, rule: Rule) -> Column:
-        current = state["text"]
-        applies = current.rlike(rule.regex)
-        if by_checkpoint:
-            applies = (state["checkpoint"] < rule.priority) & applies
-        noted = F.array(F.struct(F.lit(rule.rule_no).alias("rule_no"), current.alias("text_before")))
-        after = state_of(delete_matches(current, rule.regex), rule.priority, F.concat(state["steps"], noted))
-        return F.when(applies, after).otherwise(state)
+    def due(rule: Rule) -> str:
+        found = matches("state.text", rule)
+        return f"state.checkpoint < {rule.priority} AND {found}" if by_checkpoint else found
 
-    no_steps = F.array().cast("array<struct<rule_no: int, text_before: string>>")
-    return _fold(rules, state_of(text, 0, no_steps), step)
+    stepped = state.format(
+        by_rule(rules, lambda rule: applied("state.text", rule)),
+        by_rule(rules, lambda rule: rule.priority),
+        "concat(state.steps, array(named_struct('rule_no', rule_no, 'text_before', state.text)))",
+    )
+    return F.expr(_fold(rules, start, f"IF({by_rule(rules, due)}, {stepped}, state)"))
 
 
-def cleaned_by_checkpoint(text: Column, rules: Sequence[Rule]) -> Column:
+def cleaned_by_checkpoint(text: str, rules: Sequence[Rule]) -> Column:
     """``text`` cleaned by the checkpoint method."""
     return squeeze_spaces(walk_rules(text, rules)["text"])
 
@@ -82,28 +92,24 @@ CLEANING_METHODS = {"fold": cleaned_text, "checkpoint": cleaned_by_checkpoint}
 
 
 def clean_by_fold(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc") -> DataFrame:
-    """Add ``desc_cleaned`` by the fold method, as a plain projection that also works on a stream."""
-    return df.withColumn("desc_cleaned", cleaned_text(F.col(column), rules))
+    """Add ``desc_cleaned`` by the fold method."""
+    return df.withColumn("desc_cleaned", cleaned_text(column, rules))
 
 
 def clean_by_rule_table(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``desc_cleaned`` by the checkpoint method, with the final ``regex_chkpt`` and the ``step_cnt``."""
-
-    def outcome(walk: Column) -> Column:
-        return F.struct(
-            squeeze_spaces(walk["text"]).alias("desc_cleaned"),
-            walk["checkpoint"].alias("regex_chkpt"),
-            F.size(walk["steps"]).alias("step_cnt"),
-        )
-
-    cleaned = with_costly_column(bronze, "_outcome", let(walk_rules(F.col("txn_desc"), rules), outcome))
-    return cleaned.select(*bronze.columns, "_outcome.*")
+    return bronze.withColumn("_walk", walk_rules("txn_desc", rules)).select(
+        *bronze.columns,
+        squeeze_spaces("_walk.text").alias("desc_cleaned"),
+        F.col("_walk.checkpoint").alias("regex_chkpt"),
+        F.size("_walk.steps").alias("step_cnt"),
+    )
 
 
 def to_silver(bronze: DataFrame, rules: Sequence[Rule], method: str = "fold") -> DataFrame:
     """One silver row per bronze row, cleaned by one of ``CLEANING_METHODS``."""
-    cleaned = CLEANING_METHODS[method](F.col("txn_desc"), rules)
-    return with_costly_column(bronze, "desc_cleaned", cleaned).select(schemas.SILVER.names)
+    cleaned = CLEANING_METHODS[method]("txn_desc", rules).alias("desc_cleaned")
+    return bronze.select([cleaned if name == "desc_cleaned" else name for name in schemas.SILVER.names])
 
 
 def attach_cleaned(bronze: DataFrame, cleaned: DataFrame, key: str = "txn_desc") -> DataFrame:
@@ -112,26 +118,22 @@ def attach_cleaned(bronze: DataFrame, cleaned: DataFrame, key: str = "txn_desc")
     return join_splitting_hot_keys(bronze, texts, key, how="left").select(schemas.SILVER.names)
 
 
-def first_matching_rule(
-    df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc", after: Column | int = 0
-) -> DataFrame:
-    """Add the ``rule_no`` of the first matching rule with a priority above ``after``, or null."""
-    text = F.col(column)
-    tests = [F.when((F.lit(after) < rule.priority) & text.rlike(rule.regex), rule.rule_no) for rule in rules]
-    return df.withColumn("rule_no", F.coalesce(*tests, F.lit(None).cast("int")))
+def first_matching_rule(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc", after: str | int = 0) -> DataFrame:
+    """Add the ``rule_no`` of the first matching rule with a priority above the column or number ``after``, or null."""
+    tests = [f"IF({after} < {rule.priority} AND {matches(column, rule)}, {rule.rule_no}, NULL)" for rule in rules]
+    return df.withColumn("rule_no", F.expr(f"coalesce({', '.join([*tests, 'int(NULL)'])})"))
 
 
 def apply_next_rule(
     df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc", checkpoint: str = "regex_chkpt"
 ) -> DataFrame:
     """One step of the checkpoint method: update text and checkpoint, and add the ``rule_no`` applied."""
-    rule_no, text = F.col("rule_no"), F.col(column)
     stepped = {
-        column: by_rule(rule_no, rules, lambda rule: delete_matches(text, rule.regex)),
-        checkpoint: by_rule(rule_no, rules, lambda rule: F.lit(rule.priority)),
+        column: by_rule(rules, lambda rule: applied(column, rule)),
+        checkpoint: by_rule(rules, lambda rule: rule.priority),
     }
-    return first_matching_rule(df, rules, column, F.col(checkpoint)).withColumns(
-        {name: F.when(rule_no.isNull(), F.col(name)).otherwise(value) for name, value in stepped.items()}
+    return first_matching_rule(df, rules, column, checkpoint).withColumns(
+        {name: F.expr(f"IF(rule_no IS NULL, {name}, {value})") for name, value in stepped.items()}
     )
 
 
@@ -141,16 +143,11 @@ def clean_to_fixpoint(df: DataFrame, rules: Sequence[Rule], column: str = "txn_d
     A pass that changes a text shortens it, so its length bounds the passes it can need. Each row
     loops on its own and skips the rules from the first pass that left it alone.
     """
-
-    def next_pass(state: Column, _: Column) -> Column:
-        again = F.struct(
-            cleaned_text(state["text"], rules).alias("text"),
-            state["text"].alias("before"),
-            (state["passes"] + 1).alias("passes"),
-        )
-        return F.when(state["text"].eqNullSafe(state["before"]), state).otherwise(again)
-
-    start = F.struct(F.col(column).alias("text"), F.lit(None).cast("string").alias("before"), F.lit(0).alias("passes"))
-    settled = F.aggregate(F.sequence(F.lit(0), F.length(column)), start, next_pass)
+    state = "named_struct('text', {}, 'before', {}, 'passes', {})"
+    again = state.format(f"replace({_after_all_rules('run.text', rules)}, '  ', ' ')", "run.text", "run.passes + 1")
+    settled = F.expr(
+        f"aggregate(sequence(0, length({column})), {state.format(column, 'string(NULL)', 0)}, "
+        f"(run, nth) -> IF(run.text <=> run.before, run, {again}))"
+    )
     outcome = {"desc_cleaned": F.col("_settled.text"), "pass_cnt": F.col("_settled.passes") - 1}
     return df.withColumn("_settled", settled).withColumns(outcome).drop("_settled")

@@ -14,7 +14,6 @@ from cardtally.operators.calendars import week_end_of
 from cardtally.operators.cleaning import cleaned_text
 from cardtally.operators.components import connected_components
 from cardtally.operators.joins import join_splitting_hot_keys
-from cardtally.operators.memo import with_costly_column
 from cardtally.operators.rule_audits import description_fields
 from cardtally.operators.rules import Rule
 from cardtally.operators.shaping import without_nulls
@@ -30,15 +29,9 @@ def with_merchant(df: DataFrame, cleaned: Column | str) -> DataFrame:
     return df.withColumn("merchant", _unless_empty(merchant_name(cleaned)))
 
 
-def merchant_rows(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The bronze rows whose description names a ``merchant``, with it."""
-    named = with_costly_column(bronze, "merchant", merchant_name(cleaned_text(F.col("txn_desc"), rules)))
-    return without_nulls(named.withColumn("merchant", _unless_empty(F.col("merchant"))), "merchant")
-
-
-def merchant_spellings(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The distinct descriptions that name a ``merchant``, with it."""
-    return without_nulls(with_merchant(descriptions, cleaned_text(F.col("txn_desc"), rules)), "merchant")
+def merchant_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows whose txn_desc names a ``merchant``, with it."""
+    return without_nulls(with_merchant(df, cleaned_text("txn_desc", rules)), "merchant")
 
 
 def merchant_directory(rows: DataFrame) -> DataFrame:
@@ -68,7 +61,7 @@ def weekly_top_merchants(rows: DataFrame, calendar: DataFrame, top: int) -> Data
 
 def merchant_clusters(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per merchant with its business: all names that a chain of shared phones connects it to."""
-    described = description_fields(merchant_spellings(descriptions, rules), rules)
+    described = description_fields(merchant_rows(descriptions, rules), rules)
     listings = materialize(described.groupBy("merchant", "phone").agg(F.sum("txn_cnt").alias("txn_cnt")))
 
     # Linking each name to one name per phone connects the same names as linking every two would.

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.evaluation import let, once
+from cardtally.functions.evaluation import once, sql_text
 from cardtally.functions.text import delete_matches, first_match
-from cardtally.operators.cleaning import by_rule, cleaned_by_checkpoint, cleaned_text, walk_rules
-from cardtally.operators.memo import with_costly_column
+from cardtally.operators.cleaning import by_rule, cleaned_by_checkpoint, cleaned_text, matches, walk_rules
 from cardtally.operators.rules import Rule
 from cardtally.operators.shaping import local_frame
 
@@ -30,13 +29,13 @@ def match_rules(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc",
     Adds ``rule_no``, ``rule_name``, ``match_cnt`` and ``is_first``.
     """
     tested = [
-        F.struct(F.lit(rule.rule_no), F.lit(rule.rule_name), F.regexp_count(column, F.lit(rule.regex)))
+        f"struct({rule.rule_no}, {sql_text(rule.rule_name)}, regexp_count({column}, {sql_text(rule.regex)}))"
         for rule in rules
         if rule.priority > after
     ]
-    counts = F.array(*tested).cast("array<struct<rule_no: int, rule_name: string, match_cnt: int>>")
-    matches = F.posexplode_outer(F.filter(counts, lambda rule: rule["match_cnt"] > 0)).alias("place", "match")
-    return df.select("*", matches).select(
+    counts = _array(tested).cast("array<struct<rule_no: int, rule_name: string, match_cnt: int>>")
+    found = F.posexplode_outer(F.filter(counts, lambda rule: rule["match_cnt"] > 0)).alias("place", "match")
+    return df.select("*", found).select(
         *df.columns,
         F.coalesce("match.rule_no", F.lit(0)).alias("rule_no"),
         "match.rule_name",
@@ -47,21 +46,21 @@ def match_rules(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc",
 
 def rows_needing_cleaning(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The silver rows that some rule still matches, with the ``first_rule_no`` and the ``rule_cnt`` that do."""
-
-    def verdict(cleaned: Column) -> Column:
-        matching = F.array(*(F.when(cleaned.rlike(rule.regex), rule.rule_no) for rule in rules)).cast("array<int>")
-        return F.array(F.struct(cleaned.alias("desc_cleaned"), F.array_compact(matching).alias("rule_nos")))
-
-    judged = with_costly_column(bronze, "verdict", let(cleaned_text(F.col("txn_desc"), rules), verdict))
+    matching = _array([f"IF({matches('desc_cleaned', rule)}, {rule.rule_no}, NULL)" for rule in rules])
     return (
-        judged.select("*", F.inline_outer("verdict"))
+        bronze.withColumn("desc_cleaned", once(cleaned_text("txn_desc", rules)))
+        .withColumn("rule_nos", once(F.array_compact(matching.cast("array<int>"))))
         .where(F.size("rule_nos") > 0)
         .selectExpr(*schemas.SILVER.names, "array_min(rule_nos) AS first_rule_no", "size(rule_nos) AS rule_cnt")
     )
 
 
+def _array(elements: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def _steps(descriptions: DataFrame, rules: Sequence[Rule], by_checkpoint: bool) -> DataFrame:
-    walked = descriptions.withColumn("walk", once(walk_rules(F.col("txn_desc"), rules, by_checkpoint)))
+    walked = descriptions.withColumn("walk", once(walk_rules("txn_desc", rules, by_checkpoint)))
     step_no = F.col("place") + 1
     text_after = F.coalesce(F.get("walk.steps", step_no)["text_before"], "walk.text")
     return walked.select("*", F.posexplode("walk.steps").alias("place", "step")).select(
@@ -71,15 +70,15 @@ def _steps(descriptions: DataFrame, rules: Sequence[Rule], by_checkpoint: bool)
 
 def cleaning_trace(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per description and step of the checkpoint method."""
-    rule_no, text = F.col("rule_no"), F.col("text_before")
+    leftmost = by_rule(rules, lambda rule: f"get(regexp_extract_all(text_before, {sql_text(rule.regex)}, 0), 0)")
     return _steps(descriptions, rules, by_checkpoint=True).select(
         "txn_desc",
         "step_no",
         "rule_no",
-        by_rule(rule_no, rules, lambda rule: F.lit(rule.priority)).cast("int").alias("priority"),
+        F.expr(by_rule(rules, lambda rule: rule.priority)).cast("int").alias("priority"),
         "text_before",
         "text_after",
-        by_rule(rule_no, rules, lambda rule: first_match(text, rule.regex)).cast("string").alias("first_match"),
+        F.expr(leftmost).cast("string").alias("first_match"),
     )
 
 
@@ -134,10 +133,9 @@ def rule_order_conflicts(descriptions: DataFrame, rules: Sequence[Rule]) -> Data
 
 def cleaning_method_diff(descriptions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The descriptions that the two methods clean differently, with both results."""
-    text = F.col("txn_desc")
     return (
-        descriptions.withColumn("by_all_rules", once(cleaned_text(text, rules)))
-        .withColumn("by_checkpoint", once(cleaned_by_checkpoint(text, rules)))
+        descriptions.withColumn("by_all_rules", once(cleaned_text("txn_desc", rules)))
+        .withColumn("by_checkpoint", once(cleaned_by_checkpoint("txn_desc", rules)))
         .where(F.col("by_all_rules") != F.col("by_checkpoint"))
         .select("txn_desc", "by_all_rules", "by_checkpoint", "txn_cnt")
     )

@@ -1,4 +1,4 @@
-"""Cleaning rules: checked, put in order, and held in Python so that plans get them as constants.
+"""Cleaning rules: checked and numbered in Spark, and read into plans as constants.
 
 A constant pattern is compiled once per task. A pattern joined in from a table would be compiled
 again for every row and rule.
@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cardtally import schemas
 from cardtally.functions import patterns
 from cardtally.functions.csv_lines import MALFORMED_LINE
-
-# Rules are kept by hand. A longer table is some other table, and is refused before it is collected.
-MAX_RULE_ROWS = 100_000
+from cardtally.operators.ordering import number_rows
+from cardtally.operators.shaping import Screened, conform, screen
 
 
 class Rule(NamedTuple):
@@ -27,55 +27,37 @@ class Rule(NamedTuple):
     regex: str
 
 
-class RejectedRule(NamedTuple):
-    """A row of the rule table that cannot be used."""
+STANDARD_RULES = (
+    Rule(1, "phone_number", 1, patterns.PHONE),
+    Rule(2, "post_code", 2, patterns.POSTCODE),
+    Rule(3, "country_suffix", 3, patterns.COUNTRY),
+)
 
-    rule_name: str | None
-    priority: int | None
-    regex: str | None
-    reject_reason: str
 
+def check_rules(table: DataFrame) -> Screened:
+    """The distinct usable rules, numbered by priority, name (null last) and pattern, and the distinct others."""
+    usable, rejected = _screen(table)
+    numbered = number_rows(usable.distinct(), [_running_order()], "rule_no")
+    return Screened(conform(numbered, schemas.RULE), rejected.distinct())
 
-class RuleBook(NamedTuple):
-    """A checked rule table."""
 
-    usable: list[Rule]
-    rejected: list[RejectedRule]
+def read_rules(table: DataFrame) -> list[Rule]:
+    """The rules that ``check_rules`` accepts, with the same numbers, to build a plan from."""
+    (ordered,) = _screen(table).accepted.agg(F.sort_array(F.collect_set(_running_order()))).first()
+    return [Rule(rule_no, rule.rule_name, rule.priority, rule.regex) for rule_no, rule in enumerate(ordered, 1)]
 
 
-STANDARD_RULES = (
-    Rule(1, "phone_number", 1, patterns.PHONE),
-    Rule(2, "post_code", 2, patterns.POSTCODE),
-    Rule(3, "country_suffix", 3, patterns.COUNTRY),
-)
+def _running_order() -> Column:
+    return F.struct("priority", F.isnull("rule_name").alias("unnamed"), "rule_name", "regex")
 
 
-def check_rules(table: DataFrame) -> RuleBook:
-    """Number the distinct usable rules by priority, name (null last) and pattern; set the rest aside."""
-    rows = table.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"a rule table may have at most {MAX_RULE_ROWS} rows")
-
-    usable, rejected = [], []
-    for row in dict.fromkeys(rows):
-        if line := row.asDict().get(MALFORMED_LINE):
-            rejected.append(RejectedRule(row.rule_name, row.priority, line, MALFORMED_LINE))
-        elif reason := _reject_reason(table.sparkSession, row):
-            rejected.append(RejectedRule(row.rule_name, row.priority, row.regex, reason))
-        else:
-            usable.append(row)
-    usable.sort(key=lambda row: (row.priority, row.rule_name is None, row.rule_name or "", row.regex))
-    numbered = [Rule(rule_no, row.rule_name, row.priority, row.regex) for rule_no, row in enumerate(usable, 1)]
-    return RuleBook(numbered, rejected)
-
-
-def _reject_reason(spark: SparkSession, rule: Row) -> str | None:
-    if rule.priority is None:
-        return "priority_missing"
-    if not rule.regex:
-        return "regex_missing"
-    try:
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(rule.regex)
-    except IllegalArgumentException:
-        return "regex_invalid"
-    return None
+def _screen(table: DataFrame) -> Screened:
+    malformed = F.col(MALFORMED_LINE) if MALFORMED_LINE in table.columns else F.lit(None).cast("string")
+    reason = (
+        F.when(malformed.isNotNull(), MALFORMED_LINE)
+        .when(F.isnull("priority"), "priority_missing")
+        .when(F.expr("nvl(regex, '') = ''"), "regex_missing")
+        .when(F.expr("try_reflect('java.util.regex.Pattern', 'compile', regex) IS NULL"), "regex_invalid")
+    )
+    usable, rejected = screen(table.withColumn("regex", F.coalesce(malformed, "regex")), reason)
+    return Screened(usable.select(schemas.RAW_RULE.names), rejected.select(schemas.REJECTED_RULE.names))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.operators.joins import join_splitting_hot_keys
-from cardtally.operators.memo import common_keys
 from cardtally.parallel import on_all_cores
 from cardtally.scratch import materialize
 
@@ -105,3 +104,9 @@ def similar_names(names: DataFrame, threshold: float = 0.7, names_per_shard: int
         .where(f"shared >= {_at_least(exact, 'summed - shared')}")
         .selectExpr("name_a", "name_b", "shared / (summed - shared) AS similarity")
     )
+
+
+def common_keys(df: DataFrame, key: str, at_most: int) -> DataFrame:
+    """The values of ``key`` that hold at least one in ``at_most`` rows, so no more than that, with their ``count``."""
+    counts = df.groupBy(key).count()
+    return counts.where(F.col("count") >= counts.agg(F.sum("count") / at_most).scalar())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,16 +16,11 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended when this returns or raises, so a failure leaves nothing running.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 
-def fills_cluster(scan: DataFrame) -> bool:
-    """Whether the splits of a file scan occupy more than half of the cores."""
-    return 2 * scan.select().rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
-
-
 def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     """Shuffle ``df`` into at least one partition per core, for a step that does much work on few bytes.
 
@@ -34,8 +30,3 @@ def on_all_cores(df: DataFrame, *by: str) -> DataFrame:
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """A file scan as it is if it fills the cluster, and otherwise on all cores."""
-    return scan if fills_cluster(scan) else on_all_cores(scan)

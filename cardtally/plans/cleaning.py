@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from cardtally import schemas
 from cardtally.functions import text
 from cardtally.operators import cleaning, rule_audits, rule_mining
-from cardtally.operators.memo import with_costly_column
-from cardtally.operators.rules import check_rules
+from cardtally.operators.rules import read_rules
 from cardtally.operators.shaping import conform
-from cardtally.parallel import spread
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.scratch import materialize
 from cardtally.sources.catalog import publish_view
@@ -76,7 +74,7 @@ def standard_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_next_rule(spark: SparkSession, data_dir: str, checkpoint: int = 0) -> DataFrame:
     """Take every bronze row one step of the checkpoint method on, to see which rule fires next."""
     layers = Layers(spark, data_dir)
-    rows = spread(layers.bronze()).withColumn("regex_chkpt", F.lit(checkpoint))
+    rows = layers.bronze().withColumn("regex_chkpt", F.lit(checkpoint))
     return cleaning.apply_next_rule(rows, layers.rules)
 
 
@@ -102,10 +100,10 @@ def rule_change_backfill(spark: SparkSession, data_dir: str, warehouse: Warehous
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
-    next_edition = check_rules(read_input(spark, data_dir, "clean_rules_next"))
-    editions = {"old_cleaned": layers.rules, "new_cleaned": next_edition.usable}
-    both = F.struct(*(cleaning.cleaned_text(F.col("txn_desc"), rules).alias(name) for name, rules in editions.items()))
-    rows = materialize(with_costly_column(layers.bronze(), "cleaned", both)).select("*", "cleaned.*")
+    next_edition = read_input(spark, data_dir, "clean_rules_next")
+    editions = {"old_cleaned": layers.rules, "new_cleaned": read_rules(next_edition)}
+    both = {name: cleaning.cleaned_text("txn_desc", rules) for name, rules in editions.items()}
+    rows = materialize(layers.bronze().withColumns(both))
 
     silver = SnapshotTable(warehouse, "silver_txns", schemas.SILVER)
     silver.read_or_create(lambda: conform(rows, schemas.SILVER, rename={"old_cleaned": "desc_cleaned"}))

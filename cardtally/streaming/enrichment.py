@@ -42,7 +42,7 @@ class Enrichment(StreamJob):
         messages = freeze(self._seen.first_seen(batch.where(F.col("msg_kind") == POSTED), batch_no))
         accepted, rejected = screen_raw(messages)
         enriched = delay_by_seq(accepted, self._calendar).withColumns(
-            {"txn_desc": cleaned_text(F.col("txn_desc"), self._rules), "is_late": is_late()}
+            {"txn_desc": cleaned_text("txn_desc", self._rules), "is_late": is_late()}
         )
         together(
             self.spark,

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.operators import cleaning, memo, rules
+from cardtally.operators import cleaning, similarity
 from cardtally.operators.rule_mining import suggest_rules
-from cardtally.operators.rules import STANDARD_RULES, Rule, check_rules
+from cardtally.operators.rules import STANDARD_RULES, Rule, check_rules, read_rules
 from cardtally.plans import cleaning as jobs
 from cardtally.plans import lookups
 from cardtally.plans.layers import Layers
 from cardtally.sources.catalog import publish_view, shared_view
 from cardtally.sources.inputs import read_input
-from tests.awkward_data import RULES
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, bag, final_plan, frame
 
 STANDARD_CASES = {
     "CAFE GBR": "CAFE",
@@ -60,12 +60,18 @@ def test_single_steps_add_up_to_the_checkpoint_method(spark):
 
 
 @pytest.mark.parametrize("method", cleaning.CLEANING_METHODS)
-def test_hundreds_of_rules_run_in_order(spark, method):
-    book = [Rule(number, None, number, f"^<{number}>") for number in range(1, 401)]
-    silver = cleaning.to_silver(texts(spark, ["<1><250><400><3>x"]), book, method)
+def test_thousands_of_rules_are_planned_in_seconds_and_run_in_order(spark, method):
+    book, started = [Rule(number, None, number, f"^<{number}>") for number in range(1, 2001)], time.monotonic()
+    silver = cleaning.to_silver(texts(spark, ["<1><250><2000><3>x"]), book, method)
+    assert time.monotonic() - started < 10
     assert silver.first().desc_cleaned == "<3>x"
 
 
+def test_a_pattern_is_never_read_as_sql(spark):
+    book = [Rule(1, None, -(2**31), r"'\)\\ -- é"), Rule(2, None, 2, r"\$\{x}")]
+    assert cleaning.to_silver(texts(spark, ["a')\\ -- é${x}b"]), book).first().desc_cleaned == "ab"
+
+
 def test_fixpoint_takes_as_many_passes_as_a_text_needs(spark):
     settled = cleaning.clean_to_fixpoint(texts(spark, ["x" * 100, " " * 64, "y", ""]), [Rule(1, "last", 1, "x$")])
     assert_rows(settled.select("desc_cleaned", "pass_cnt"), [("", 100), (" ", 6), ("y", 0), ("", 0)])
@@ -73,13 +79,13 @@ def test_fixpoint_takes_as_many_passes_as_a_text_needs(spark):
 
 def test_common_keys_never_exceed_their_bound(spark):
     keys = spark.range(1000).selectExpr("string(IF(id < 600, id % 3, id)) AS key")
-    assert_rows(memo.common_keys(keys, "key", at_most=5), [("0", 200), ("1", 200), ("2", 200)])
+    assert_rows(similarity.common_keys(keys, "key", at_most=5), [("0", 200), ("1", 200), ("2", 200)])
 
 
-def test_texts_that_are_not_common_are_cleaned_all_the_same(cluster_like, awkward_dir, monkeypatch):
-    layers = Layers(cluster_like, awkward_dir)
-    monkeypatch.setattr(memo, "MAX_COMMON_KEYS", 10)
-    assert bag(layers.silver()) == bag(layers.lazy_silver())
+def test_silver_is_one_scan_without_a_shuffle_however_many_splits_there_are(spark, cluster_like, awkward_dir):
+    for session in (spark, cluster_like):
+        plan = final_plan(Layers(session, awkward_dir).silver())
+        assert plan.count("Scan ") == 1 and "Exchange" not in plan
 
 
 def test_unusable_rules_are_quarantined_with_a_reason(spark, awkward_dir, warehouse):
@@ -103,10 +109,10 @@ def test_a_hand_written_rule_file_keeps_spaces_and_backslashes(spark, warehouse,
     assert reasons == {"unquoted": "malformed_line", "last": "malformed_line"}
 
 
-def test_an_oversized_rule_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_RULE_ROWS", 3)
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        check_rules(frame(spark, schemas.RAW_RULE, RULES))
+def test_a_rule_table_may_have_any_number_of_rows(spark):
+    table = spark.range(150_000).selectExpr("'r' AS rule_name", "int(-id % 120000) AS priority", "'x' AS regex")
+    usable, rejected = check_rules(table)
+    assert usable.where("rule_no = priority + 120000").count() == usable.count() == 120_000 and rejected.isEmpty()
 
 
 @pytest.mark.parametrize("job", [jobs.silver_transactions, jobs.silver_by_checkpoint])
@@ -122,7 +128,7 @@ def test_a_private_view_stays_in_its_session(spark):
 
 def test_rule_change_leaves_the_silver_table_under_the_new_rules(spark, awkward_dir, warehouse):
     jobs.rule_change_backfill(spark, awkward_dir, warehouse)
-    next_rules = check_rules(read_input(spark, awkward_dir, "clean_rules_next")).usable
+    next_rules = read_rules(read_input(spark, awkward_dir, "clean_rules_next"))
     expected = cleaning.to_silver(Layers(spark, awkward_dir).bronze(), next_rules)
     assert bag(spark.table(f"{warehouse.namespace}.silver_txns")) == bag(expected)
 
