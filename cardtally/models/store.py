@@ -27,7 +27,7 @@ def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
 
 def load_model(warehouse: Warehouse, name: str, kind: type[FittedModel]) -> FittedModel:
     """The newest model saved under ``name``."""
-    version = next(_versions(warehouse, name).finished(), None)
+    version = _versions(warehouse, name).newest()
     if version is None:
         raise FileNotFoundError(f"no model {name} has been saved in {warehouse.root.path}")
     return kind.load(version.path)

@@ -11,6 +11,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,7 @@ from cardtally.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_to_release: ContextVar[list[Folder]] = ContextVar("scratch folders to release")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -36,13 +40,18 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
     """A path in the shared folder that nothing has used yet."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    _to_release.get([]).append(folder)
+    return folder
 
 
 def freeze(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    frozen = df.checkpoint()
+    if (made := _to_release.get(None)) is not None:
+        made.append(Folder(df.sparkSession, frozen._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return frozen
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,8 +61,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that were made in it. Frames that read them die with them."""
+    made: list[Folder] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
     folder = tempfile.mkdtemp(prefix="cardtally-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

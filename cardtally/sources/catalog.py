@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,18 +58,20 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
 
 
-def point_partitions(spark: SparkSession, name: str, column: str, paths: Mapping[str, str]) -> None:
-    """Add or switch the partitions of a table; ``paths`` maps a value of ``column`` to its files."""
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    additions = []
-    for value, path in paths.items():
-        partition = f"PARTITION ({column} = {_quoted(value)})"
-        if f"{column}={value}" in known:
-            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_quoted(path)}")
-        else:
-            additions.append(f"{partition} LOCATION {_quoted(path)}")
-    if additions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+def point_partitions(spark: SparkSession, name: str, column: str, paths: Mapping[str, str], moved: Container[str]) -> None:
+    """Make the partitions of a table those of ``paths``, which maps a value of ``column`` to its files.
+
+    The table stays in the catalog throughout. Of the partitions that it already has, the ``moved`` are switched.
+    """
+    known = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    partition = {value: f"PARTITION ({column} = {_quoted(value)})" for value in known | paths.keys()}
+    for value in known & paths.keys():
+        if value in moved:
+            spark.sql(f"ALTER TABLE {name} {partition[value]} SET LOCATION {_quoted(paths[value])}")
+    if dropped := [partition[value] for value in known - paths.keys()]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(dropped)}")
+    if added := [f"{partition[value]} LOCATION {_quoted(paths[value])}" for value in paths.keys() - known]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
 
 def publish_view(df: DataFrame, name: str, shared: bool = True) -> DataFrame:
@@ -84,7 +86,16 @@ def publish_view(df: DataFrame, name: str, shared: bool = True) -> DataFrame:
 
 def shared_view(spark: SparkSession, name: str) -> DataFrame:
     """A view that some session of this application has published for all."""
-    return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    return spark.table(_shared_name(spark, name))
+
+
+def has_shared_view(spark: SparkSession, name: str) -> bool:
+    """Whether ``shared_view`` would find the view."""
+    return spark.catalog.tableExists(_shared_name(spark, name))
+
+
+def _shared_name(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
 
 
 def _quoted(text: str) -> str:

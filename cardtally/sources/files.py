@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A path, with the few metadata operations that the DataFrame API lacks. It never deletes."""
+    """A path, with the few metadata operations that the DataFrame API lacks."""
 
     spark: SparkSession
     path: str
@@ -55,11 +57,30 @@ class Folder:
 
     def size(self) -> int:
         """The bytes in all files below this folder."""
-        return self._file_system.getContentSummary(self._location).getLength()
+        return self.files_and_size()[1]
 
-    def create(self) -> None:
-        """Make the folder and its parents, unless they exist."""
+    def files_and_size(self) -> tuple[int, int]:
+        """The number of files below this folder, and their bytes."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
+    def create(self) -> Folder:
+        """This folder, after making it and its parents unless they exist."""
         self._file_system.mkdirs(self._location)
+        return self
+
+    def remove(self) -> None:
+        """Delete the folder with all in it. The library does this only to folders that it made in the same run."""
+        self._file_system.delete(self._location, True)
+
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new folder beside this one, from which files can be moved here; what is left of it is removed."""
+        staged = self.parent / f"_staged-{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            staged.remove()
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
@@ -69,8 +90,17 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Put an empty file inside. It appears all at once, so it can stand for "this is finished"."""
-        with closing(self._file_system.create(self._child(name), False)):
-            pass
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small text file inside, in place of any of that name."""
+        with closing(self._file_system.create(self._child(name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file inside."""
+        with closing(self._file_system.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
 
     def _child(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")

@@ -3,8 +3,8 @@
 Every write goes to a new ``version=<n>`` folder and counts only once a marker file is put there, so
 a job that stops half way leaves the table as it was, and a DataFrame that is already open keeps
 reading the rows it started with. The catalog is then pointed at the new files. Nothing is ever
-overwritten or deleted; between writes, ``superseded`` lists what a retention policy may remove. A
-table has one writer at a time.
+overwritten. Between writes, ``superseded`` lists what a retention policy may remove, and ``vacuum``
+removes as much of that as this run wrote itself. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +26,9 @@ from cardtally.sources import catalog
 from cardtally.sources.csv_files import LOSSLESS_READ_OPTIONS, LOSSLESS_WRITE_OPTIONS
 from cardtally.sources.files import Folder
 
+# An append table merges earlier batches so as to keep no more folders than this.
+MAX_BATCH_FOLDERS = 32
+
 
 class Warehouse:
     """A folder of tables and the catalog namespace, created if absent, that names them."""
@@ -33,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).qualified()
         self.namespace = namespace
+        self.own_versions: set[Folder] = set()
         catalog.create_namespace(spark, namespace, self.root.path)
 
     @classmethod
@@ -50,27 +55,38 @@ class Versions:
 
     COLUMN = "version"
     MARKER = "_FINISHED"
+    # A file with the last number given out, which saves listing all versions.
+    LAST_NUMBER = "_LAST_VERSION"
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
 
     def all(self) -> list[Folder]:
-        """Finished and abandoned versions, newest first."""
-        return [self._folder / f"{self.COLUMN}={number}" for number in sorted(self._numbers(), reverse=True)]
+        """Finished and abandoned versions."""
+        return list(self._folder.partitions(self.COLUMN).values())
 
-    def finished(self) -> Iterator[Folder]:
-        """The finished versions, newest first."""
-        return (version for version in self.all() if version.has(self.MARKER))
+    def newest(self) -> Folder | None:
+        """The last finished version, if there is one."""
+        versions = map(self._numbered, range(self._last_number(), 0, -1))
+        return next((version for version in versions if version.has(self.MARKER)), None)
 
     @contextmanager
     def new(self) -> Iterator[Folder]:
         """The next version's folder, marked as finished if the block ends without an error."""
-        version = self._folder / f"{self.COLUMN}={max(self._numbers(), default=0) + 1}"
-        yield version
-        version.mark(self.MARKER)
+        number = self._last_number() + 1
+        self._folder.write_text(self.LAST_NUMBER, str(number))
+        yield self._numbered(number)
+        self._numbered(number).mark(self.MARKER)
+
+    def _numbered(self, number: int) -> Folder:
+        return self._folder / f"{self.COLUMN}={number}"
 
-    def _numbers(self) -> list[int]:
-        return [int(number) for number in self._folder.partitions(self.COLUMN)]
+    def _last_number(self) -> int:
+        if self._folder.has(self.LAST_NUMBER):
+            # The file cannot be read while it is being written, nor if its writer was stopped.
+            with suppress(Py4JJavaError, ValueError):
+                return int(self._folder.read_text(self.LAST_NUMBER))
+        return max(map(int, self._folder.partitions(self.COLUMN)), default=0)
 
 
 class _Table(ABC):
@@ -80,6 +96,32 @@ class _Table(ABC):
         self.folder = warehouse.root / name
         self.schema = schema
         self._versions = Versions(self.folder)
+        self._own_versions = warehouse.own_versions
+
+    def current(self) -> Folder | None:
+        """The folder of the last finished write, or None before the first."""
+        return self._versions.newest()
+
+    def require(self) -> Folder:
+        """The folder of the last finished write; raises if there was none."""
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"table {self.name} has not been written to {self.folder.path}")
+        return version
+
+    def vacuum(self) -> list[Folder]:
+        """Remove the superseded folders that were written through this ``Warehouse`` object; return the others.
+
+        Frames that were opened before the last write can then no longer be read.
+        """
+        for folder in self.superseded():
+            if not self._own_versions.isdisjoint((folder, folder.parent)):
+                folder.remove()
+        return self.superseded()
+
+    @abstractmethod
+    def superseded(self) -> list[Folder]:
+        """The folders of earlier and abandoned writes, which no new reader will open."""
 
     @abstractmethod
     def declare(self) -> None:
@@ -93,6 +135,7 @@ class _Table(ABC):
     def _writing(self) -> Iterator[Folder]:
         declared = catalog.is_declared(self.spark, self.name)
         with self._versions.new() as version:
+            self._own_versions.add(version)
             yield version
         if declared:
             self._repoint(version)
@@ -107,13 +150,9 @@ class SnapshotTable(_Table):
     read_options: dict[str, str] = {}
     write_options: dict[str, str] = {}
 
-    def current(self) -> Folder | None:
-        """The folder that holds the rows, or None before the first write."""
-        return next(self._versions.finished(), None)
-
     def read(self) -> DataFrame:
         """The stored rows; raises if the table was never written."""
-        return self._load(self._written())
+        return self._load(self.require())
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table was never written."""
@@ -136,24 +175,17 @@ class SnapshotTable(_Table):
         return self._writing()
 
     def superseded(self) -> list[Folder]:
-        """Earlier and abandoned versions, which no new reader will open."""
         current = self.current()
         return [version for version in self._versions.all() if version != current]
 
     def declare(self) -> None:
         catalog.declare_external_table(
-            self.spark, self.name, self._written().path, self.schema, self.file_format, self.read_options
+            self.spark, self.name, self.require().path, self.schema, self.file_format, self.read_options
         )
 
     def _repoint(self, version: Folder) -> None:
         catalog.point_table(self.spark, self.name, version.path)
 
-    def _written(self) -> Folder:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"table {self.name} has not been written to {self.folder.path}")
-        return version
-
     def _load(self, version: Folder) -> DataFrame:
         return self.spark.read.load(version.path, self.file_format, self.schema, **self.read_options)
 
@@ -167,10 +199,13 @@ class CsvExport(SnapshotTable):
 
 
 class PartitionedTable(_Table):
-    """A table with one folder per value of a non-null column; a write replaces only some of them."""
+    """A table with one folder per value of a non-null column; a write replaces only some of them.
+
+    Rows are written by the tasks that hold them, without a shuffle.
+    """
 
-    # Marks a version that stands for the whole table, so that no older one counts.
-    _WHOLE = "_WHOLE_TABLE"
+    # The file of a version that names the table's partition folders, its own and those that it inherits.
+    _LISTING = "_PARTITIONS"
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: str) -> None:
         super().__init__(warehouse, name, schema)
@@ -178,13 +213,9 @@ class PartitionedTable(_Table):
 
     def partitions(self) -> dict[str, Folder]:
         """For each value, its folder in the newest version that wrote it."""
-        newest: dict[str, Folder] = {}
-        for version in self._versions.finished():
-            for value, folder in version.partitions(self.partition_by).items():
-                newest.setdefault(value, folder)
-            if version.has(self._WHOLE):
-                break
-        return newest
+        version = self.current()
+        paths = version.read_text(self._LISTING).splitlines() if version else []
+        return {path.rpartition("=")[2]: self.folder / path for path in paths}
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
@@ -199,54 +230,52 @@ class PartitionedTable(_Table):
         stored_in = F.expr("struct(_metadata.file_path AS path, _metadata.file_size AS size) AS stored_in")
         return reader.parquet(*paths).select(*self.schema.names, stored_in)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
-        """Replace the partitions that ``rows`` fall in; those of ``values`` without rows are emptied."""
-        with self._writing() as version:
-            self._write(rows, version)
-            for value in set(map(str, values)) - set(version.partitions(self.partition_by)):
-                (version / f"{self.partition_by}={value}").create()
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        with self._writing() as version:
-            self._write(rows, version)
-            version.mark(self._WHOLE)
+        self.replace_partitions(rows, self.partitions())
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and drop the other partitions among ``values``."""
+        with self.replacing(values) as version:
+            writer = conform(rows, self.schema).write.option("maxRecordsPerFile", 0)
+            writer.partitionBy(self.partition_by).parquet(version.path)
 
-    def clear(self) -> None:
-        """Leave the table without rows."""
+    @contextmanager
+    def replacing(self, values: Iterable[object]) -> Iterator[Folder]:
+        """A new folder for partitions that, if the block ends without an error, also supersede those of ``values``."""
+        dropped = set(map(str, values))
+        inherited = {value: folder for value, folder in self.partitions().items() if value not in dropped}
         with self._writing() as version:
-            version.mark(self._WHOLE)
+            yield version
+            folders = (inherited | version.partitions(self.partition_by)).values()
+            version.write_text(self._LISTING, "\n".join(f"{folder.parent.name}/{folder.name}" for folder in folders))
 
     def superseded(self) -> list[Folder]:
-        """Earlier and abandoned partition folders, which no new reader will open."""
         current = set(self.partitions().values())
-        written = (version.partitions(self.partition_by).values() for version in self._versions.all())
-        return [folder for folders in written for folder in folders if folder not in current]
+        needed, found = {self.current(), *(folder.parent for folder in current)}, []
+        for version in self._versions.all():
+            found += set(version.partitions(self.partition_by).values()) - current if version in needed else [version]
+        return found
 
     def declare(self) -> None:
         catalog.declare_external_table(
             self.spark, self.name, self.folder.path, self.schema, partition_by=self.partition_by
         )
-        self._point_at(self.partitions())
+        self._repoint(self.current())
 
-    def _write(self, rows: DataFrame, version: Folder) -> None:
-        # Rebalancing merges small partitions into few files and splits large ones among tasks.
-        balanced = conform(rows, self.schema).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(version.path)
-
-    def _repoint(self, version: Folder) -> None:
-        if version.has(self._WHOLE):
-            self.declare()
-        else:
-            self._point_at(version.partitions(self.partition_by))
-
-    def _point_at(self, folders: dict[str, Folder]) -> None:
+    def _repoint(self, version: Folder | None) -> None:
+        folders = self.partitions()
+        moved = {value for value, folder in folders.items() if folder.parent == version}
         paths = {value: folder.path for value, folder in folders.items()}
-        catalog.point_partitions(self.spark, self.name, self.partition_by, paths)
+        catalog.point_partitions(self.spark, self.name, self.partition_by, paths, moved)
 
 
 class AppendTable(PartitionedTable):
-    """A table that grows by numbered batches, recorded in its extra column ``batch_no``."""
+    """A table that grows by batches with rising numbers, recorded in its extra column ``batch_no``.
+
+    Earlier batches are merged now and then, under the highest of their numbers, so that reading and
+    writing do not slow down as batches pile up. Only the last batch may be written again.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType) -> None:
         super().__init__(warehouse, name, record(schema, batch_no=LONG), "batch_no")
@@ -256,6 +285,10 @@ class AppendTable(PartitionedTable):
         """The stored rows without their batch number."""
         return self.read().drop(self.partition_by)
 
+    def next_batch_no(self) -> int:
+        """The number after that of the last batch, or 0."""
+        return max(map(int, self.partitions()), default=-1) + 1
+
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Add ``rows`` in the table's types and return them as stored; a repeated batch replaces itself."""
         with self.appending(batch_no) as batch:
@@ -265,5 +298,21 @@ class AppendTable(PartitionedTable):
     @contextmanager
     def appending(self, batch_no: int) -> Iterator[Folder]:
         """A new folder for files that become batch ``batch_no`` if the block ends without an error."""
-        with self._writing() as version:
+        self._merge_batches_before(batch_no)
+        with self.replacing([batch_no]) as version:
             yield version / f"{self.partition_by}={batch_no}"
+
+    def _merge_batches_before(self, batch_no: int) -> None:
+        """Merge the later half of the folders, and each earlier one that is no larger than all after it.
+
+        Folders thus grow geometrically, and a row is rewritten only a logarithmic number of times.
+        """
+        folders = {int(value): folder for value, folder in self.partitions().items() if int(value) < batch_no}
+        if len(folders) < MAX_BATCH_FOLDERS:
+            return
+        numbers = sorted(folders)
+        sizes, first = [folders[number].size() for number in numbers], len(numbers) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self.read().where(F.col("batch_no").between(numbers[first], numbers[-1])).hint("rebalance")
+        self.replace_partitions(rows.withColumn("batch_no", F.lit(numbers[-1])), numbers[first:])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardtally.operators.merge import merge_upsert
-from cardtally.operators.shaping import conform
+from cardtally.operators.merge import merge_upsert, newest_per_key
+from cardtally.operators.shaping import empty_frame
+from cardtally.sources.files import Folder
 from cardtally.sources.tables import AppendTable, SnapshotTable, Warehouse
 
 # Changes are merged into the base once they amount to this share of its bytes, or to this many batches.
@@ -17,7 +18,7 @@ REWRITE_AT_SHARE = 0.25
 REWRITE_AT_BATCHES = 200
 
 # ``merge_upsert`` for readers of the catalog.
-CURRENT_ROWS_VIEW = """CREATE VIEW IF NOT EXISTS {view} AS SELECT * FROM (
+CURRENT_ROWS_VIEW = """CREATE OR REPLACE VIEW {view} AS SELECT * FROM (
     SELECT {columns} FROM {base} LEFT ANTI JOIN {changes} USING ({keys})
     UNION ALL
     SELECT inline(array(max_by(struct({columns}), struct({precedence})))) FROM (
@@ -30,8 +31,9 @@ class UpsertTable:
     """Rows by key, where of two versions of a row the one with the greater ``precedence`` holds.
 
     Random keys put a changed row in nearly every file, so rewriting the touched files would rewrite
-    the table for every batch. Instead, batches go to ``<name>_changes`` and are merged with
-    ``<name>_base`` on reading, until they are worth a new base. Neither their order nor repeating one
+    the table for every batch. Instead, batches are appended to a table of changes and merged with
+    ``<name>_base`` on reading, until they are worth a new base. Each version of the base has its own
+    changes, so a new one replaces both at once. Neither the order of batches nor repeating one
     matters. A row is deleted by a version that is not ``visible``, which stays to outrank older ones.
     Both ``precedence`` and ``visible`` are SQL, and the view ``<name>`` shows the current rows.
     """
@@ -47,10 +49,12 @@ class UpsertTable:
     ) -> None:
         self.name = f"{warehouse.namespace}.{name}"
         self.base = SnapshotTable(warehouse, f"{name}_base", schema)
-        self._changes = AppendTable(warehouse, f"{name}_changes", schema)
-        self._keys = keys
+        self._warehouse = warehouse
+        self._short_name = name
+        self._keys = list(keys)
         self._precedence = precedence
         self._visible = visible
+        self._published: Folder | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
@@ -59,49 +63,59 @@ class UpsertTable:
     def load(self, rows: DataFrame) -> DataFrame:
         """Start afresh from ``rows``, which hold each key at most once, and return them as stored."""
         stored = self.base.replace(rows)
-        self._changes.clear()
-        self._publish()
+        self._publish(self.base.current())
         return stored
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold each key once, or let them replace stored rows of lower precedence."""
-        base, batches = self.base.current(), self._changes.partitions().values()
+        base = self.base.current()
         if base is None:
             self.load(rows)
             return
-        self._changes.append(rows, len(batches))
-        self._publish()
-        earlier_bytes = sum(batch.size() for batch in batches)
-        if len(batches) >= REWRITE_AT_BATCHES or earlier_bytes > REWRITE_AT_SHARE * base.size():
+        self._publish(base)
+        changes = self._changes_to(base)
+        batch_no, earlier_bytes = changes.next_batch_no(), sum(part.size() for part in changes.partitions().values())
+        changes.append(rows, batch_no)
+        if batch_no >= REWRITE_AT_BATCHES or earlier_bytes > REWRITE_AT_SHARE * base.size():
             self.load(self._merged())
 
-    def read(self, incoming: DataFrame | None = None) -> DataFrame:
-        """The current rows, or what they would be after upserting ``incoming``."""
-        return self._merged(incoming).where(self._visible)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged().where(self._visible)
 
-    def all_versions(self) -> DataFrame:
-        """The current rows along with replaced and deleted ones not yet merged away; cheaper than ``read``."""
-        return self.base.read_or_empty().unionByName(self._changes.rows())
+    def latest_versions(self, wanted: DataFrame) -> DataFrame:
+        """The rows, visible or not, that match ``wanted`` in its columns, which are keys. It takes one scan."""
+        base, changes = self._parts()
+        versions = base.unionByName(changes).join(wanted, wanted.columns, "left_semi")
+        return newest_per_key(versions, self._keys, F.expr(self._precedence))
 
-    def _merged(self, incoming: DataFrame | None = None) -> DataFrame:
-        changes = self._changes.rows()
-        if incoming is not None:
-            changes = changes.unionByName(conform(incoming, self.base.schema))
-        return merge_upsert(self.base.read_or_empty(), changes, self._keys, F.expr(self._precedence))
+    def _changes_to(self, base: Folder) -> AppendTable:
+        name = f"{self._short_name}_changes_{base.name.rpartition('=')[2]}"
+        return AppendTable(self._warehouse, name, self.base.schema)
 
-    def _publish(self) -> None:
-        spark = self.base.spark
-        if spark.catalog.tableExists(self.name):
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        spark, schema, base = self.base.spark, self.base.schema, self.base.current()
+        if base is None:
+            return empty_frame(spark, schema), empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(base.path), self._changes_to(base).rows()
+
+    def _merged(self) -> DataFrame:
+        return merge_upsert(*self._parts(), self._keys, F.expr(self._precedence))
+
+    def _publish(self, base: Folder) -> None:
+        if base == self._published:
             return
-        self.base.declare()
-        self._changes.declare()
+        changes = self._changes_to(base)
+        if not self.base.spark.catalog.tableExists(changes.name):
+            changes.declare()
         view = CURRENT_ROWS_VIEW.format(
             view=self.name,
-            base=self.base.name,
-            changes=self._changes.name,
+            base=f"parquet.`{base.path.replace('`', '``')}`",
+            changes=changes.name,
             columns=", ".join(self.base.schema.names),
             keys=", ".join(self._keys),
             precedence=self._precedence,
             visible=self._visible,
         )
-        spark.sql(view)
+        self.base.spark.sql(view)
+        self._published = base

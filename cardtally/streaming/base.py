@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cardtally import schemas
+from cardtally.scratch import releasing_scratch
 from cardtally.sources.tables import Warehouse
 
 # A backlog is worked off in batches of at most this size.
@@ -46,7 +47,7 @@ class StreamJob(ABC):
     def start(self) -> StreamingQuery:
         """Start, or resume from saved progress."""
         stream = self.read(self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES))
-        writer = stream.writeStream.foreachBatch(self.write_batch).trigger(**self._trigger)
+        writer = stream.writeStream.foreachBatch(self._run_batch).trigger(**self._trigger)
         return writer.option("checkpointLocation", (self.folder / "progress").path).start()
 
     def catch_up(self) -> None:
@@ -56,3 +57,7 @@ class StreamJob(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
+
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with releasing_scratch():
+            self.write_batch(batch, batch_no)

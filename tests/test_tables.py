@@ -10,10 +10,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardtally import scratch
+from cardtally.parallel import together
 from cardtally.plans.layers import Layers
 from cardtally.plans.profiling import table_detail
 from cardtally.schemas import INT, STRING, record
-from cardtally.sources import upserts
+from cardtally.sources import catalog, tables, upserts
+from cardtally.sources.files import Folder
 from cardtally.sources.tables import AppendTable, CsvExport, PartitionedTable, SnapshotTable, Warehouse
 from cardtally.sources.upserts import UpsertTable
 from tests.support import assert_rows, frame
@@ -101,12 +103,71 @@ def test_small_upserts_leave_the_base_alone_until_they_add_up(spark, warehouse,
         assert_rows(spark.table(table.name).where("id < 3"), expected)
 
 
+@pytest.mark.parametrize(("step", "expected"), [((Folder, "mark"), [(1, "b"), (2, "b")]), ((catalog, "point_table"), [(1, "a")])])
+def test_a_load_that_stops_leaves_the_old_rows_or_the_new(spark, warehouse, monkeypatch, step, expected):
+    def stop(*_):
+        raise OSError("stopped")
+
+    table = UpsertTable(warehouse, "items", ITEM, ["id"], precedence="label")
+    table.load(frame(spark, ITEM, [(1, "a"), (2, "a")]))
+    table.upsert(frame(spark, ITEM, [(1, "b"), (2, "b")]))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(*step, stop)
+        table.load(frame(spark, ITEM, [(1, "a")]))
+    assert_rows(table.read(), expected)
+    assert_rows(spark.table(table.name), [(1, "b"), (2, "b")])
+    table.upsert(frame(spark, ITEM, [(3, "c")]))
+    assert_rows(spark.table(table.name), [*expected, (3, "c")])
+
+
+def test_many_batches_stay_in_few_folders_and_no_write_lists_them_all(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BATCH_FOLDERS", 4)
+    table, listed, names = AppendTable(warehouse, "items", ITEM), [], Folder.names
+    table.append(frame(spark, ITEM, [(0, "a")]), 0)
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder) or names(folder))
+    for batch_no in [*range(1, 13), 12]:
+        table.append(frame(spark, ITEM, [(batch_no, "a")] * (batch_no % 3 != 1)), batch_no)
+        assert len(table.partitions()) <= 4
+    expected = [(batch_no, "a") for batch_no in range(13) if batch_no % 3 != 1]
+    assert_rows(AppendTable(warehouse, "items", ITEM).rows(), expected)
+    assert_rows(spark.table(table.name).drop("batch_no"), expected)
+    assert table.next_batch_no() == 13 and table.folder not in listed
+
+
+def test_replacing_a_partitioned_table_never_takes_it_out_of_the_catalog(spark, warehouse, monkeypatch):
+    table = PartitionedTable(warehouse, "items", ITEM, "label")
+    table.replace(frame(spark, ITEM, [(1, "a"), (2, "b")]))
+    opened = table.read()
+    monkeypatch.delattr(catalog, "declare_external_table")
+    table.replace(frame(spark, ITEM, [(3, "b"), (4, "c")]))
+    assert_rows(spark.table(table.name), [(3, "b"), (4, "c")])
+    assert_rows(opened, [(1, "a"), (2, "b")])
+
+
+def test_vacuum_removes_only_what_this_run_wrote(spark, warehouse):
+    warehouse.replace_table("items", frame(spark, ITEM, [(1, "a")]))
+    table = SnapshotTable(Warehouse(spark, warehouse.root.path, warehouse.namespace), "items", ITEM)
+    for number in (2, 3):
+        table.replace(frame(spark, ITEM, [(number, "a")]))
+    assert [folder.name for folder in table.vacuum()] == ["version=1"]
+    assert sorted(table.folder.partitions("version")) == ["1", "3"]
+
+
+def test_released_scratch_is_gone_and_other_scratch_stays(spark):
+    kept, shared = scratch.materialize(spark.range(3)), scratch.shared_folder(spark)
+    before = set(shared.names())
+    with scratch.releasing_scratch():
+        frames = together(spark, lambda: scratch.freeze(kept), lambda: scratch.materialize(kept))
+        assert len(set(shared.names()) - before) == len(frames)
+    assert set(shared.names()) <= before and kept.count() == 3
+
+
 def test_table_detail_describes_the_stored_months(spark, awkward_dir, warehouse):
     months = {}
     for row in Layers(spark, awkward_dir).bronze().collect():
         months.setdefault(row.txn_date.isoformat()[:7] if row.txn_date else "unknown", []).append(row.txn_date)
     detail = {row.txn_month: row for row in table_detail(spark, awkward_dir, warehouse).collect()}
-    folders = (warehouse.root / "bronze_txns_by_month" / "version=1").partitions("txn_month")
+    folders = (warehouse.root / "bronze_txns" / "version=1").partitions("txn_month")
 
     assert detail.keys() == months.keys() == folders.keys()
     for month, days in months.items():
