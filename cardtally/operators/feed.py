@@ -33,11 +33,15 @@ def is_late() -> Column:
 
 
 def with_arrival_batch(feed: DataFrame, batch_cnt: int) -> DataFrame:
-    """Add ``batch_no``, from 0, dividing the messages by ``received_at`` into batches of similar size."""
+    """Add ``batch_no``, from 0, dividing the messages by ``received_at`` into batches of similar size.
+
+    Messages that arrived together stay together, and the latest are never in the first batch.
+    """
     arrival = clock_micros(F.col("received_at"))
     shares = [batch_no / batch_cnt for batch_no in range(1, batch_cnt + 1)]
     batch_ends = feed.agg(F.percentile_approx(arrival, shares, 1000)).first()[0] or []
-    return feed.withColumn("batch_no", sum(((arrival > end).cast("int") for end in batch_ends[:-1]), F.lit(0)))
+    cuts = [min(end, batch_ends[-1] - 1) for end in batch_ends[:-1]]
+    return feed.withColumn("batch_no", sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
 
 
 def screen_messages(feed: DataFrame) -> Screened:

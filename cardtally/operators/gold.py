@@ -2,64 +2,82 @@
 
 Copies of a row count once. An id whose rows disagree is rejected with all of them, since nothing says
 which is right. Rows without an id cannot be compared and all stay.
+
+One aggregate settles every id whose rows are all equal. The few others are *doubtful*: their rows are
+fetched again, to be compared once cleaned or to be quarantined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
 from cardtally.operators.delay import DELAY_METHODS
-from cardtally.operators.joins import join_splitting_hot_keys
+from cardtally.operators.joins import behind_bloom_filter, join_splitting_hot_keys
 from cardtally.operators.shaping import conform, without_nulls
 
 GOLD_KEY = ["txn_id"]
 
 
-def _compare_rows(silver: DataFrame) -> DataFrame:
-    """Per id, one ``row`` and whether all ``agree``; an id's rows are combined ahead of the shuffle."""
-    row = F.struct(*(name for name in silver.columns if name != "txn_id"))
-    # Spark cannot tell from a filter that the id is not null, but it can from a coalesce, and then
-    # skips this whole branch when asked for the rows without an id.
-    ids = without_nulls(silver, "txn_id").groupBy(F.coalesce("txn_id", F.lit("")).alias("txn_id"))
-    return ids.agg(F.min(row).alias("row"), (F.min(row) == F.max(row)).alias("agree"))
+class Compared(NamedTuple):
+    """One row of each id whose rows are all equal, and the other ids. Read in one plan, they share a shuffle."""
 
+    settled: DataFrame
+    doubtful_ids: DataFrame
 
-def _agreed_rows(silver: DataFrame) -> DataFrame:
-    return _compare_rows(silver).where("agree").select("txn_id", "row.*")
+
+def compare_rows(rows: DataFrame) -> Compared:
+    """Compare the rows of each id, combining them ahead of the shuffle so that an id may have any number."""
+    row = F.struct(*(name for name in rows.columns if name != "txn_id"))
+    # Spark cannot tell from a filter that the id is not null, but it can from a coalesce, and then
+    # skips this whole branch when asked for the rows without an id.
+    ids = without_nulls(rows, "txn_id").groupBy(F.coalesce("txn_id", F.lit("")).alias("txn_id"))
+    compared = ids.agg(F.min(row).alias("row"), (F.min(row) == F.max(row)).alias("agree"))
+    return Compared(compared.where("agree").select("txn_id", "row.*"), compared.where("NOT agree").select("txn_id"))
 
 
-def _repeated_ids(rows: DataFrame) -> DataFrame:
-    return without_nulls(rows, "txn_id").groupBy("txn_id").count().where(F.col("count") > 1).select("txn_id")
+def unsettled_rows(rows: DataFrame, doubtful_ids: DataFrame) -> DataFrame:
+    """The rows of doubtful ids and those without an id. Few others are shuffled, and no task gets all of one id."""
+    candidates = behind_bloom_filter(rows, doubtful_ids, "txn_id")
+    marked = join_splitting_hot_keys(candidates, doubtful_ids.withColumn("_doubtful", F.lit(True)), "txn_id", how="left")
+    return marked.where("_doubtful OR txn_id IS NULL").drop("_doubtful")
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """The rows that share their id with another, dealt out evenly in case one id has most of them."""
-    return join_splitting_hot_keys(rows, _repeated_ids(rows), "txn_id", how="left_semi").hint("rebalance")
+    named = without_nulls(rows, "txn_id")
+    repeated_ids = named.groupBy("txn_id").count().where(F.col("count") > 1).select("txn_id")
+    candidates = behind_bloom_filter(named, repeated_ids, "txn_id")
+    return join_splitting_hot_keys(candidates, repeated_ids, "txn_id", how="left_semi").hint("rebalance")
 
 
 def one_row_per_id(silver: DataFrame) -> DataFrame:
     """The silver rows that reach gold, in a single shuffle."""
     anonymous = silver.where(F.col("txn_id").isNull()).withColumn("txn_id", F.lit(None).cast("string"))
-    return _agreed_rows(silver).unionByName(anonymous)
+    return compare_rows(silver).settled.unionByName(anonymous)
 
 
-def one_row_per_id_comparing_repeats(silver: DataFrame) -> DataFrame:
-    """The rows of ``one_row_per_id``, for readers that need few of them or not their text.
+def one_cleaned_row_per_id(bronze: DataFrame, cleaned: Column) -> DataFrame:
+    """The rows that ``one_row_per_id`` keeps once descriptions are ``cleaned``, which happens after the shuffle.
 
-    Only rows whose id repeats are compared. The others pass straight through, so later filters reach
-    their scan and they are not cleaned unless the description is asked for.
+    A reader that ignores the text, or filters on other columns, thus pays for cleaning only the doubtful ids.
     """
-    single = join_splitting_hot_keys(silver, _repeated_ids(silver), "txn_id", how="left_anti")
-    return single.unionByName(_agreed_rows(repeated_rows(silver)))
+    settled, doubtful_ids = compare_rows(bronze)
+    # A number of its own lets a row without an id pass through the comparison, which saves a scan for those.
+    numbered = bronze.withColumn("own_no", F.when(F.isnull("txn_id"), F.monotonically_increasing_id()))
+    row = F.struct(*schemas.SILVER.names)
+    rest = unsettled_rows(numbered, doubtful_ids).withColumn("desc_cleaned", cleaned).groupBy("txn_id", "own_no")
+    agreed = rest.agg(F.min(row).alias("row"), F.max(row).alias("other")).where("row = other").select("row.*")
+    return settled.withColumn("desc_cleaned", cleaned).select(schemas.SILVER.names).union(agreed)
 
 
 def conflicting_rows(silver: DataFrame) -> DataFrame:
     """All rows of the ids that do not reach gold, with a ``reject_reason``."""
-    repeated = repeated_rows(silver)
-    conflicts = _compare_rows(repeated).where(~F.col("agree")).select("txn_id")
-    return join_splitting_hot_keys(repeated, conflicts, "txn_id").withColumn("reject_reason", F.lit("conflicting_id"))
+    conflicts = join_splitting_hot_keys(silver, compare_rows(silver).doubtful_ids, "txn_id")
+    return conflicts.withColumn("reject_reason", F.lit("conflicting_id"))
 
 
 def with_delay(silver: DataFrame, calendar: DataFrame, method: str = "seq") -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cardtally.functions.evaluation import once
 
+# A Bloom filter has at most so many 64-bit words. It passes few other rows for up to 30 million keys.
+BLOOM_WORDS = 1 << 22
+
 
 def join_splitting_hot_keys(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``summary`` that holds each key once, so that no task gets all of a hot key.
@@ -19,3 +22,16 @@ def join_splitting_hot_keys(rows: DataFrame, summary: DataFrame, *keys: str, how
     unpartitioned_key = once(F.col(keys[0]))
     joined = rows.join(summary.withColumn(keys[0], unpartitioned_key), list(keys), how)
     return joined.withColumn(keys[0], unpartitioned_key)
+
+
+def behind_bloom_filter(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is null or among ``keys``, and a few more, without shuffling them.
+
+    The filter is broadcast as a table of its non-zero words, so its size is bounded however many keys there are.
+    """
+    digest = f"xxhash64({key})"
+    word_no = F.expr(f"shiftright({digest}, 24) & {BLOOM_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in range(0, 24, 6)))
+    words = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    tested = rows.join(F.broadcast(words), word_no == F.col("_word_no"), "left")
+    return tested.where(F.isnull(key) | (F.col("_word").bitwiseAND(bits) == bits)).select(rows.columns)

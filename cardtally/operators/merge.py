@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtally.operators.shaping import stack, without_nulls
@@ -25,6 +25,13 @@ def _side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str], how
     return old.join(new, list(keys), how)
 
 
+def _refusing_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The check uses the shuffle and the sort that the join needs anyway."""
+    counted = without_nulls(source, *keys).withColumn("_rows", F.count("*").over(Window.partitionBy(*keys)))
+    problem = F.concat(F.lit("the source of a merge repeats the key "), F.to_json(F.struct(*keys)))
+    return counted.where(F.assert_true(F.col("_rows") == 1, problem).isNull()).drop("_rows")
+
+
 def merge_sync(
     target: DataFrame, source: DataFrame, keys: Sequence[str], update: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -32,14 +39,15 @@ def merge_sync(
 
     The action is 'insert', 'update', 'same' or 'delete', and a deleted row shows its old values.
     A matched row takes the source's values, except for the columns in ``update``, whose expressions
-    may use ``old.<column>`` and ``new.<column>``.
+    may use ``old.<column>`` and ``new.<column>``. A key that the source holds twice fails the job.
     """
     old, new = F.col("old"), F.col("new")
     matched = reduce(lambda row, change: row.withField(*change), (update or {}).items(), new)
     row = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(matched)
     on_match = F.when(old == matched, "same").otherwise("update")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise(on_match)
-    keyed = _side_by_side(target, source, keys, "full_outer").select(*keys, row.alias("row"), action.alias(ACTION))
+    paired = _side_by_side(target, _refusing_repeated_keys(source, keys), keys, "full_outer")
+    keyed = paired.select(*keys, row.alias("row"), action.alias(ACTION))
     deleted = _keyless(target, keys).withColumn(ACTION, F.lit("delete"))
     inserted = _keyless(source, keys).withColumn(ACTION, F.lit("insert"))
     return stack([deleted, inserted, keyed.select(*keys, "row.*", ACTION)])

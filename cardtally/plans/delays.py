@@ -42,7 +42,7 @@ def delay_method_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each month how many gold rows post after each number of working days."""
     layers = Layers(spark, data_dir)
-    return delay_reports.delay_distribution(layers.gold_without_text(), layers.calendar)
+    return delay_reports.delay_distribution(layers.gold(), layers.calendar)
 
 
 def merchant_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,17 +54,17 @@ def merchant_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_postings(spark: SparkSession, data_dir: str, as_of: str = "2020-12-31", allowed_days: int = 3) -> DataFrame:
     """List the gold rows that missed a deadline in working days, whether posted late or still pending."""
     layers = Layers(spark, data_dir)
-    return delay_reports.overdue_postings(layers.gold_without_text(), layers.calendar, as_of, allowed_days)
+    return delay_reports.overdue_postings(layers.gold(), layers.calendar, as_of, allowed_days)
 
 
 def unposted_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track for every calendar day the gold rows made but not yet posted, and those over a week old."""
     layers = Layers(spark, data_dir)
-    return delay_reports.unposted_backlog(layers.gold_without_text(), layers.calendar)
+    return delay_reports.unposted_backlog(layers.gold(), layers.calendar)
 
 
 def spend_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the summary of gold rows by month, kind of day and posting speed, with all subtotals."""
     layers = Layers(spark, data_dir)
-    summary = delay_reports.spend_rollup(layers.gold_without_text(), layers.calendar)
+    summary = delay_reports.spend_rollup(layers.gold(), layers.calendar)
     return (warehouse or Warehouse.scratch(spark)).replace_table("spend_rollup", summary)

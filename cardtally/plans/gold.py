@@ -32,8 +32,8 @@ def gold_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     Copies of a row count once, and the rows of an id that disagree go to quarantine.
     """
-    layers = Layers(spark, data_dir)
-    return StoredLayers(warehouse or Warehouse.scratch(spark)).sync_gold(layers.silver(), layers.calendar)
+    layers, stored = Layers(spark, data_dir), StoredLayers(warehouse or Warehouse.scratch(spark))
+    return stored.sync_gold(layers.bronze(), layers.calendar, "seq", layers.clean)
 
 
 def gold_transactions_by_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -41,8 +41,8 @@ def gold_transactions_by_count(spark: SparkSession, data_dir: str, warehouse: Wa
 
     The stored rows are returned with that ``holiday_count``, which the table itself does not keep.
     """
-    layers = Layers(spark, data_dir)
-    gold = StoredLayers(warehouse or Warehouse.scratch(spark)).sync_gold(layers.silver(), layers.calendar, "count")
+    layers, stored = Layers(spark, data_dir), StoredLayers(warehouse or Warehouse.scratch(spark))
+    gold = stored.sync_gold(layers.bronze(), layers.calendar, "count", layers.clean)
     return delay.count_nonworking(gold, layers.calendar)
 
 
@@ -54,7 +54,8 @@ def gold_resync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     stored = StoredLayers(warehouse or Warehouse.scratch(spark))
     stored.gold.read_or_create(Layers(spark, data_dir, "raw_txns_prev").gold)
     layers = Layers(spark, data_dir)
-    return stored.sync_gold_with_log(layers.silver(), layers.calendar)
+    stored.sync_gold(layers.bronze(), layers.calendar, "seq", layers.clean)
+    return stored.merge_log()
 
 
 def extract_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def gold_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def txn_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every version that the feed gave a transaction, with the period in which it was valid."""
     usable, _ = feed.screen_messages(read_input(spark, data_dir, "txn_feed"))
-    return (warehouse or Warehouse.scratch(spark)).replace_table("txn_history", feed.txn_history(usable))
+    return StoredLayers(warehouse or Warehouse.scratch(spark)).txn_history.replace(feed.txn_history(usable))
 
 
 def holiday_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

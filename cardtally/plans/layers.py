@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtally import schemas
+from cardtally.functions.dates import month_label
 from cardtally.operators import gold
 from cardtally.operators.bronze import distinct_descriptions, screen_raw
-from cardtally.operators.calendars import Period, sequence_calendar
-from cardtally.operators.cleaning import clean_by_fold, to_silver
+from cardtally.operators.calendars import Period, one_row_per_day, sequence_calendar
+from cardtally.operators.cleaning import cleaned_text, to_silver
 from cardtally.operators.merchants import merchant_rows
-from cardtally.operators.merge import merge_sync, rows_after
-from cardtally.operators.rules import Rule, RuleBook, check_rules
-from cardtally.operators.shaping import Screened, local_frame
+from cardtally.operators.merge import ACTION, merge_sync
+from cardtally.operators.rules import Rule, check_rules, read_rules
+from cardtally.operators.shaping import Screened, filter_period
 from cardtally.parallel import on_all_cores, together
+from cardtally.schemas import STRING, record
+from cardtally.scratch import materialize, releasing_scratch
 from cardtally.sources.inputs import read_input
-from cardtally.sources.tables import SnapshotTable, Warehouse
+from cardtally.sources.tables import PartitionedTable, SnapshotTable, Warehouse
 
 
 class Layers:
@@ -37,7 +41,12 @@ class Layers:
     @cached_property
     def rules(self) -> list[Rule]:
         """The usable cleaning rules in force."""
-        return check_rules(read_input(self._spark, self._data_dir, "clean_rules")).usable
+        return read_rules(read_input(self._spark, self._data_dir, "clean_rules"))
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """One row per listed day, with its flag."""
+        return one_row_per_day(read_input(self._spark, self._data_dir, "work_calendar"))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -56,50 +65,74 @@ class Layers:
         """The distinct bronze descriptions with their ``txn_cnt``."""
         return on_all_cores(distinct_descriptions(self.bronze()))
 
+    def clean(self, bronze: DataFrame) -> DataFrame:
+        """Any bronze rows as silver rows, under the rules in force."""
+        return to_silver(bronze, self.rules)
+
     def silver(self, period: Period | None = None) -> DataFrame:
         """The bronze rows with cleaned descriptions."""
-        return to_silver(self.bronze(period), self.rules)
-
-    def lazy_silver(self) -> DataFrame:
-        """The silver rows for a reader of just a few descriptions: nothing is prepared, and only those are cleaned."""
-        return clean_by_fold(self.bronze(), self.rules).select(schemas.SILVER.names)
+        return self.clean(self.bronze(period))
 
     def merchant_rows(self, period: Period | None = None) -> DataFrame:
         """The bronze rows that have a ``merchant``, with it."""
         return merchant_rows(self.bronze(period), self.rules)
 
+    def distinct_silver(self) -> DataFrame:
+        """The silver rows that reach gold."""
+        return gold.one_cleaned_row_per_id(self.bronze(), cleaned_text("txn_desc", self.rules))
+
     def gold(self) -> DataFrame:
         """The gold rows."""
-        return gold.with_delay(gold.one_row_per_id(self.silver()), self.calendar)
+        return gold.with_delay(self.distinct_silver(), self.calendar)
 
-    def gold_without_text(self) -> DataFrame:
-        """The gold rows without txn_desc, for which only the few rows with a repeated id are cleaned."""
-        distinct = gold.one_row_per_id_comparing_repeats(self.lazy_silver())
-        return gold.with_delay(distinct, self.calendar).drop("txn_desc")
+
+def by_month(bronze: DataFrame) -> DataFrame:
+    """Add the ``txn_month`` under which a bronze row is stored."""
+    return bronze.withColumn("txn_month", month_label("txn_date"))
 
 
 class StoredLayers:
     """The tables of the daily workflow in one warehouse, and the steps that fill them."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
         self._spark = warehouse.spark
-        self.bronze = SnapshotTable(warehouse, "bronze_txns", schemas.BRONZE)
+        self.bronze = PartitionedTable(warehouse, "bronze_txns", schemas.MONTHLY_BRONZE, "txn_month")
+        self.bronze_quarantine = SnapshotTable(warehouse, "bronze_quarantine", schemas.REJECTED_TXN)
         self.rules = SnapshotTable(warehouse, "cleaning_rules", schemas.RULE)
+        self.rules_quarantine = SnapshotTable(warehouse, "cleaning_rules_quarantine", schemas.REJECTED_RULE)
         self.calendar_flags = SnapshotTable(warehouse, "calendar_flags", schemas.CALENDAR_FLAGS)
         self.calendar_ordinals = SnapshotTable(warehouse, "calendar_ordinals", schemas.CALENDAR_ORDINALS)
         self.gold = SnapshotTable(warehouse, "gold_txns", schemas.GOLD)
+        self.gold_quarantine = SnapshotTable(warehouse, "gold_quarantine", schemas.REJECTED_SILVER)
+        self.gold_deletions = SnapshotTable(warehouse, "gold_deletions", schemas.GOLD)
         self.panel = SnapshotTable(warehouse, "customer_panel", schemas.PANEL)
+        self.panel_history = PartitionedTable(warehouse, "customer_panel_history", schemas.PANEL, "last_day_of_curr_wk")
+        self.txn_history = SnapshotTable(warehouse, "txn_history", schemas.TXN_HISTORY)
 
-    def store_bronze(self, rows: Screened) -> DataFrame:
-        """Replace the bronze table and its quarantine; return the stored bronze rows."""
-        return self._replace_with_quarantine(self.bronze, rows, "bronze_quarantine")
+    def store_bronze(self, rows: Screened) -> None:
+        """Replace the bronze table and its quarantine."""
+        together(
+            self._spark,
+            lambda: self.bronze.replace(by_month(rows.accepted)),
+            lambda: self.bronze_quarantine.replace(rows.rejected),
+        )
 
-    def store_rules(self, book: RuleBook) -> DataFrame:
-        """Replace the rule table and its quarantine; return the stored rules."""
-        usable = local_frame(self._spark, book.usable, schemas.RULE).coalesce(1)
-        rejected = local_frame(self._spark, book.rejected, schemas.REJECTED_RULE).coalesce(1)
-        return self._replace_with_quarantine(self.rules, Screened(usable, rejected), "cleaning_rules_quarantine")
+    def bronze_rows(self, period: Period | None = None) -> DataFrame:
+        """The stored bronze rows, or those of ``period``, for which only its months are opened."""
+        self.bronze.require()
+        rows = self.bronze.read()
+        if period:
+            rows = filter_period(rows, "txn_date", *period)
+            rows = rows.where(F.col("txn_month").between(*(day.isoformat()[:7] for day in period)))
+        return rows.drop("txn_month")
+
+    def store_rules(self, table: DataFrame) -> DataFrame:
+        """Check a table of rules and replace the rule table and its quarantine; return the stored rules."""
+        usable, rejected = check_rules(table)
+        stored, _ = together(
+            self._spark, lambda: self.rules.replace(usable), lambda: self.rules_quarantine.replace(rejected)
+        )
+        return stored
 
     def store_calendar(self, calendar: DataFrame) -> None:
         """Replace both calendar lookup tables."""
@@ -111,26 +144,44 @@ class StoredLayers:
         """The calendar as the two lookup tables hold it."""
         return self.calendar_flags.read().join(self.calendar_ordinals.read(), "cal_day")
 
-    def sync_gold(self, silver: DataFrame, calendar: DataFrame, delay_method: str = "seq") -> DataFrame:
-        """Merge a full set of silver rows into the gold table, creating it if absent; return its rows."""
-        rows = Screened(rows_after(self._merge(silver, calendar, delay_method)), gold.conflicting_rows(silver))
-        return self._replace_with_quarantine(self.gold, rows, "gold_quarantine")
-
-    def sync_gold_with_log(self, silver: DataFrame, calendar: DataFrame, delay_method: str = "seq") -> DataFrame:
-        """Like ``sync_gold``, but store and return every row's ``merge_action``, deleted rows included."""
-        log = self._warehouse.replace_table("gold_merge_log", self._merge(silver, calendar, delay_method))
-        rows = Screened(rows_after(log), gold.conflicting_rows(silver))
-        self._replace_with_quarantine(self.gold, rows, "gold_quarantine")
-        return log
-
-    def _merge(self, silver: DataFrame, calendar: DataFrame, delay_method: str) -> DataFrame:
-        source = gold.with_delay(gold.one_row_per_id(silver), calendar, delay_method)
-        return merge_sync(self.gold.read_or_empty(), source, gold.GOLD_KEY)
+    def sync_gold(
+        self,
+        rows: DataFrame,
+        calendar: DataFrame,
+        delay_method: str = "seq",
+        clean: Callable[[DataFrame], DataFrame] = lambda silver: silver,
+    ) -> DataFrame:
+        """Merge a full set of rows into the gold table, creating it if absent, and return the stored rows.
+
+        ``rows`` are silver, or bronze with a ``clean`` that makes them so. One scan and one shuffle compare
+        and merge nearly all of them. A second scan fetches only those that have no id or a doubtful one, which
+        are then merged with the old rows that found no match. Every new row is written once.
+        """
 
-    def _replace_with_quarantine(self, table: SnapshotTable, rows: Screened, quarantine: str) -> DataFrame:
-        stored, _ = together(
-            self._spark,
-            lambda: table.replace(rows.accepted),
-            lambda: self._warehouse.replace_table(quarantine, rows.rejected),
-        )
-        return stored
+        def merged(target: DataFrame, silver: DataFrame) -> DataFrame:
+            return merge_sync(target, gold.with_delay(silver, calendar, delay_method), gold.GOLD_KEY)
+
+        with releasing_scratch(), self.gold.replacing() as version, version.staging() as staged:
+            settled, doubtful_ids = gold.compare_rows(rows)
+            first = merged(self.gold.read_or_empty(), clean(settled))
+            part = F.when(F.isnull(ACTION), "doubtful").when(F.col(ACTION) == "delete", "unmatched").otherwise("kept")
+            first = first.unionByName(doubtful_ids, allowMissingColumns=True).withColumn("part", part)
+            first.write.partitionBy("part").parquet(staged.path)
+            kept, unmatched, doubtful = ((staged / f"part={name}").create() for name in ("kept", "unmatched", "doubtful"))
+            kept.move_to(version)
+
+            read = self._spark.read.schema(schemas.GOLD).parquet
+            rest = materialize(clean(gold.unsettled_rows(rows, read(doubtful.path).select("txn_id"))))
+            second, deleted = merged(read(unmatched.path), gold.one_row_per_id(rest)), F.col(ACTION) == "delete"
+            together(
+                self._spark,
+                lambda: second.where(~deleted).write.mode("append").parquet(version.path),
+                lambda: self.gold_deletions.replace(second.where(deleted)),
+                lambda: self.gold_quarantine.replace(gold.conflicting_rows(rest)),
+            )
+        return self.gold.read()
+
+    def merge_log(self) -> DataFrame:
+        """What the last ``sync_gold`` did: the gold rows, whose files keep their ``merge_action``, and those deleted."""
+        kept = self._spark.read.schema(record(schemas.GOLD, merge_action=STRING)).parquet(self.gold.require().path)
+        return kept.unionByName(self.gold_deletions.read().withColumn(ACTION, F.lit("delete")))

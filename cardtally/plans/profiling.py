@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtally.functions.dates import month_label
 from cardtally.operators import profiling
-from cardtally.plans.layers import Layers
-from cardtally.sources.tables import PartitionedTable, Warehouse
+from cardtally.plans.layers import Layers, StoredLayers, by_month
+from cardtally.sources.tables import Warehouse
 
 JOBS = (
     "preview_rows",
@@ -39,29 +38,28 @@ def field_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the extract's rows that fail each of ten checks on ids, widths, dates, amounts and customers."""
     layers = Layers(spark, data_dir)
-    return profiling.data_quality_report(layers.raw, layers.calendar)
+    return profiling.data_quality_report(layers.raw, layers.days)
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates in use that the calendar lacks, since they leave delays null or wrong."""
     layers = Layers(spark, data_dir)
-    return profiling.calendar_coverage(layers.bronze(), layers.calendar)
+    return profiling.calendar_coverage(layers.bronze(), layers.days)
 
 
 def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that repeat in silver and where their rows disagree; gold rejects those that do."""
-    return profiling.merge_key_audit(Layers(spark, data_dir).lazy_silver())
+    return profiling.merge_key_audit(Layers(spark, data_dir).silver())
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, month by month, for every raw row: too long, in conflict, a surplus copy, or in gold."""
     layers = Layers(spark, data_dir)
-    return profiling.layer_reconciliation(layers.raw, layers.lazy_silver())
+    return profiling.layer_reconciliation(layers.raw, layers.silver())
 
 
 def table_detail(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the bronze rows in one folder per month, and report each month's rows, files and bytes."""
-    rows = Layers(spark, data_dir).bronze().withColumn("txn_month", month_label("txn_date"))
-    table = PartitionedTable(warehouse or Warehouse.scratch(spark), "bronze_txns_by_month", rows.schema, "txn_month")
-    table.replace(rows)
+    table = StoredLayers(warehouse or Warehouse.scratch(spark)).bronze
+    table.replace(by_month(Layers(spark, data_dir).bronze()))
     return profiling.table_detail(table.read_with_files(), "txn_month")

@@ -38,6 +38,7 @@ MESSAGE = record(record(msg_id=LONG, msg_kind=STRING, sent_at=MOMENT, received_a
 CSV_LINE = record(file_id=LONG, line_no=INT, line_text=STRING)
 MERCHANT_LABEL = record(txn_desc=STRING, category=STRING, labelled_on=DATE)
 RAW_RULE = record(rule_name=STRING, priority=INT, regex=STRING)
+ERASURE_REQUEST = record(request_id=LONG, cust_key=STRING, requested_on=DATE)
 HOLIDAY_NOTICE = record(holiday_date=DATE, holiday_name=STRING)
 
 CALENDAR_FLAGS = record(cal_day=DATE, is_nonworking=STRING)
@@ -46,6 +47,7 @@ CALENDAR = record(CALENDAR_FLAGS, seq=INT, wk_seq=INT)
 RULE = record(record(rule_no=INT), RAW_RULE)
 
 BRONZE = record(txn_id=STRING, txn_date=DATE, post_date=DATE, txn_amt=AMOUNT, txn_desc=STRING, cust_key=STRING)
+MONTHLY_BRONZE = record(BRONZE, txn_month=STRING)
 DELIVERED_BRONZE = record(record(file_id=LONG), BRONZE)
 SILVER = record(txn_id=STRING, txn_date=DATE, post_date=DATE, txn_amt=AMOUNT, desc_cleaned=STRING, cust_key=STRING)
 GOLD = record(txn_id=STRING, txn_date=DATE, post_date=DATE, delay=INT, txn_amt=AMOUNT, txn_desc=STRING, cust_key=STRING)
@@ -53,7 +55,16 @@ LIVE_GOLD = record(GOLD, last_msg_id=LONG, last_msg_kind=STRING)
 PANEL = record(
     cust_key=STRING, n=SHORT, last_day_of_curr_wk=DATE, total_spent_amt=TOTAL, total_active_days=INT, total_txn_cnt=INT
 )
+TXN_HISTORY = record(
+    record(txn_id=STRING, version_no=INT, msg_id=LONG, msg_kind=STRING),
+    BRONZE[1:],
+    valid_from=MOMENT,
+    valid_to=MOMENT,
+    is_current=BOOLEAN,
+)
 
+REJECTED_TXN = record(RAW_TXN, reject_reason=STRING)
+REJECTED_SILVER = record(SILVER, reject_reason=STRING)
 REJECTED_RULE = record(RAW_RULE, reject_reason=STRING)
 REJECTED_LINE = record(file_id=LONG, file_path=STRING, line_text=STRING, reject_reason=STRING)
 REJECTED_MESSAGE = record(MESSAGE, reject_reason=STRING)

@@ -7,10 +7,11 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.operators import gold, merge
+from cardtally.operators import feed, gold, joins, merge
 from cardtally.plans import gold as jobs
 from cardtally.plans import gold_sql
 from cardtally.plans.layers import Layers
@@ -42,8 +43,25 @@ def test_update_expressions_apply_to_matched_rows_only(spark):
 
 
 def test_both_ways_of_keeping_one_row_per_id_agree(cluster_like, awkward_dir):
-    silver = Layers(cluster_like, awkward_dir).lazy_silver()
-    assert bag(gold.one_row_per_id(silver)) == bag(gold.one_row_per_id_comparing_repeats(silver))
+    layers = Layers(cluster_like, awkward_dir)
+    assert bag(gold.one_row_per_id(layers.silver())) == bag(layers.distinct_silver())
+
+
+def test_a_full_bloom_filter_changes_no_result(cluster_like, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 1)
+    assert_matches_sql(Layers(cluster_like, awkward_dir).gold(), awkward_dir, gold_sql.GOLD_TRANSACTIONS)
+
+
+@pytest.mark.parametrize("target_rows", [[], [(1, "a", "b")]])
+def test_a_source_that_repeats_a_key_is_refused(spark, target_rows):
+    source = frame(spark, ROW, [(1, "c", "d"), (1, "e", "f")])
+    with pytest.raises(SparkRuntimeException, match='repeats the key {"id":1}'):
+        merge.merge_sync(frame(spark, ROW, target_rows), source, ["id"]).collect()
+
+
+def test_two_arrival_times_give_two_batches_however_uneven(spark):
+    arrivals = [{"received_at": "2021-01-01 09:00"}] + [{"received_at": "2021-01-02 09:00"}] * 9
+    assert bag(feed.with_arrival_batch(frame(spark, schemas.MESSAGE, arrivals), 2), "batch_no") == {(0,): 1, (1,): 9}
 
 
 @pytest.mark.parametrize("job", [jobs.gold_transactions, jobs.gold_transactions_by_count])

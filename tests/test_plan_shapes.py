@@ -5,15 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardtally import schemas
-from cardtally.operators import delay, gold, merge, panel, panel_reports
+from cardtally.operators import delay, gold, panel, panel_reports
+from cardtally.operators.bronze import screen_raw
 from cardtally.operators.calendars import windows_as_of
-from cardtally.plans import merchants
-from cardtally.plans.layers import Layers
-from cardtally.scratch import materialize
+from cardtally.plans import delays, estimates, learning, merchants
+from cardtally.plans import gold as gold_jobs
+from cardtally.plans.layers import Layers, StoredLayers
+from cardtally.sources.inputs import read_input
+from cardtally.sources.tables import Warehouse
+from cardtally.streaming.live_panel import LivePanel
 from tests.conftest import CLUSTER_LIKE
-from tests.support import final_plan
+from tests.support import day, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +45,20 @@ def layers(large, awkward_dir):
     return Layers(large, awkward_dir)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The final plan and the row count of every frame that is written from now on."""
+    recorded = []
+    for method in ("parquet", "save"):
+
+        def recording(writer, *arguments, write=getattr(DataFrameWriter, method), **options):
+            recorded.append((final_plan(writer._df), len(writer._df.collect())))
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, recording)
+    return recorded
+
+
 def extract_scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "raw_txns.parquet" in line]
 
@@ -82,9 +101,53 @@ def test_delays_need_only_broadcast_lookups(layers, method):
     assert shuffles_of_extract(plan) == [0]
 
 
-def test_the_merge_reuses_the_shuffle_that_removed_the_copies(layers):
-    plan = final_plan(merge.merge_sync(materialize(layers.gold()), layers.gold(), gold.GOLD_KEY))
-    assert shuffles_of_extract(plan) == [0, 1]
+def test_a_whole_resync_scans_the_extract_twice_shuffles_it_once_and_writes_each_row_once(large, data_dir, writes):
+    warehouse = Warehouse.scratch(large)
+    StoredLayers(warehouse).gold.replace(Layers(large, data_dir, "raw_txns_prev").gold())
+    writes.clear()
+    merged_cnt = gold_jobs.gold_resync(large, data_dir, warehouse).count()
+
+    whole, fetched = (plan for plan, _ in writes if extract_scans(plan))
+    assert shuffles_of_extract(whole) == [1]
+    assert len(extract_scans(fetched)) == 1 and is_filtered_before_its_shuffle(fetched)
+    assert sum(row_cnt for _, row_cnt in writes) < 1.1 * merged_cnt
+
+
+def is_filtered_before_its_shuffle(plan):
+    """Whether the last scan of the extract passes the Bloom filter on its way to the nearest shuffle."""
+    above_scan = plan[: plan.rindex(extract_scans(plan)[-1])]
+    return "_word" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_delay_report_scans_the_extract_twice_and_shuffles_it_once(large, awkward_dir):
+    plan = final_plan(delays.delay_distribution(large, awkward_dir))
+    assert len(extract_scans(plan)) == 2 and is_filtered_before_its_shuffle(plan)
+
+
+def test_a_period_of_stored_bronze_opens_only_its_months(large, layers):
+    stored = StoredLayers(Warehouse.scratch(large))
+    stored.store_bronze(screen_raw(layers.raw))
+    period = day("2020-02-29"), day("2020-08-02")
+    assert re.search(r"PartitionFilters: [^]]*>= 2020-02\)[^]]*<= 2020-08\)", final_plan(stored.bronze_rows(period)))
+    assert stored.bronze_rows(period).count() == layers.bronze(period).count()
+
+
+def test_the_lapse_model_and_the_panel_estimate_push_their_periods_to_the_scan(large, awkward_dir, writes):
+    learning.customer_lapse_model(large, awkward_dir)
+    plans = [plan for plan, _ in writes] + [final_plan(estimates.approx_panel_size(large, awkward_dir))]
+    scans = [scan for plan in plans for scan in extract_scans(plan)]
+    assert len(scans) >= 2 and all("GreaterThanOrEqual(txn_date," in scan for scan in scans)
+
+
+def test_a_batch_of_the_live_panel_scans_the_stored_transactions_once(large, layers, awkward_dir, writes):
+    job = LivePanel(Warehouse.scratch(large), layers.rules, layers.calendar, "2021-03-25")
+    job.rebuild(layers.gold())
+    panel_base = job.panel.base.current()
+    writes.clear()
+    job.write_batch(read_input(large, awkward_dir, "txn_feed"), 0)
+    scans = [line for plan, _ in writes for line in plan.splitlines() if "FileScan" in line]
+    assert sum("live_panel_txns_base" in scan for scan in scans) == 1
+    assert job.panel.base.current() == panel_base
 
 
 def test_the_top_merchants_are_chosen_before_a_week_is_brought_together(large, awkward_dir):
@@ -99,8 +162,7 @@ def test_the_rows_of_a_hot_customer_are_split_in_the_panel_join(layers):
     assert "skew=true" in final_plan(panel.keep_customers(layers.bronze(), members))
 
 
-def test_the_rows_of_a_hot_id_are_split_in_every_join(layers):
-    silver = layers.lazy_silver()
-    for rows in (gold.one_row_per_id_comparing_repeats(silver), gold.conflicting_rows(silver)):
-        joins = re.findall(r"\w+Join\S*", final_plan(rows.select(schemas.SILVER.names)))
+def test_the_rows_of_a_hot_id_are_split_in_every_join_that_shuffles_them(layers):
+    for rows in (layers.distinct_silver(), gold.conflicting_rows(layers.silver()), gold.repeated_rows(layers.silver())):
+        joins = re.findall(r"\b(?!Broadcast)\w+Join\S*", final_plan(rows.select(schemas.SILVER.names)))
         assert joins and all("skew=true" in join for join in joins)
