@@ -2,71 +2,115 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.csv_lines import DIALECT, MALFORMED_LINE, is_blank, split_line
+from cardtally.functions.csv_lines import MALFORMED_LINE, is_blank, split_line
 from cardtally.functions.dates import parse_day
 from cardtally.functions.evaluation import once
 from cardtally.functions.money import PLAIN_INTEGER, PLAIN_NUMBER, parse_amount
 from cardtally.operators.bronze import typed, width_violation
 from cardtally.operators.ordering import number_as_stored
+from cardtally.scratch import freeze
 
 FIELD_CNT = len(schemas.RAW_TXN)
 FINGERPRINT_WORDS = 4
 
+# The type in which each inferred kind of field is shown.
+INFERRED_TYPES = {"date": "date", "integer": "decimal(38,0)", "decimal": "double", "string": "string"}
+
+
+class ScannedCsv(NamedTuple):
+    """A profile with one row for each of the ``fields``, and the ``records`` under the inferred names and types."""
+
+    fields: DataFrame
+    records: DataFrame
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Bronze rows with their file_id, from the text fields of delivered lines.
+
+def check_records(lines: DataFrame) -> DataFrame:
+    """Bronze rows with their file_id, from delivered lines whose fields bind by position to ``RAW_TXN``.
 
     A line that cannot be accepted also has a ``reject_reason``, its ``line_text`` and its ``file_path``.
     """
-    reason = F.when(F.col(MALFORMED_LINE).isNotNull(), "wrong_field_count").otherwise(width_violation())
-    rejected = F.col("reject_reason").isNotNull()
-    line = F.coalesce(MALFORMED_LINE, F.to_csv(F.struct(*schemas.RAW_TXN.names), DIALECT))
-    checked = records.withColumn("reject_reason", reason).withColumns(
-        {
-            "file_path": F.when(rejected, F.col("file_path")),
-            "line_text": F.when(rejected, line),
-            "txn_amt": parse_amount(F.col("txn_amt")),
-            # A line cut right after the last field's opening quote is read as a lone quote; that field is empty.
-            "cust_key": F.nullif(F.col("cust_key"), F.lit('"')),
-        }
-    )
-    return typed(checked).drop(MALFORMED_LINE)
+    named = {name: F.col(f"fields.c{position}") for position, name in enumerate(schemas.RAW_TXN.names)}
+    reason = F.when(_is_complete(), width_violation()).otherwise("wrong_field_count")
+    checked = _with_fields(lines, FIELD_CNT).withColumns(named).withColumn("reject_reason", reason)
+    evidence = {name: F.when(F.isnotnull("reject_reason"), F.col(name)) for name in ("file_path", "line_text")}
+    return typed(checked.withColumns(evidence | {"txn_amt": parse_amount(F.col("txn_amt"))})).drop("fields")
 
 
-def _one_row_per_field(lines: DataFrame) -> DataFrame:
-    split = lines.withColumn("fields", once(split_line(F.col("line_text"), FIELD_CNT)))
-    values = F.posexplode(F.array(*(f"fields.c{position}" for position in range(FIELD_CNT)))).alias("place", "value")
-    fields = split.select("file_id", F.col(f"fields.{MALFORMED_LINE}").isNull().alias("is_complete"), values)
-    return fields.withColumn("field_no", F.col("place") + 1)
+def _with_fields(lines: DataFrame, field_cnt: int) -> DataFrame:
+    return lines.withColumn("fields", once(split_line(F.col("line_text"), field_cnt)))
 
 
-def infer_field_types(lines: DataFrame) -> DataFrame:
-    """Per file and field, the header's name for it, the narrowest type that fits and the nulls."""
-    filled = lines.where(~is_blank(F.col("line_text")))
-    headers = filled.groupBy("file_id").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    headers = headers.select("file_id", "first.*")
-    records = _one_row_per_field(filled.join(headers, ["file_id", "line_no"], "left_anti")).where("is_complete")
+def _is_complete() -> Column:
+    return F.isnull(f"fields.{MALFORMED_LINE}")
+
 
+def _one_row_per_field(lines: DataFrame, key: str, field_cnt: int = FIELD_CNT) -> DataFrame:
+    values = F.posexplode(F.array(*(f"fields.c{position}" for position in range(field_cnt)))).alias("place", "value")
+    fields = _with_fields(lines, field_cnt).select(key, _is_complete().alias("is_complete"), values)
+    return fields.withColumn("field_no", F.col("place") + 1)
+
+
+def _narrowest_type() -> Column:
     value = F.col("value")
-    inferred_type = (
+    return (
         F.when(F.bool_and(F.when(value.isNotNull(), parse_day("value").isNotNull())), "date")
         .when(F.bool_and(value.rlike(PLAIN_INTEGER)), "integer")
         .when(F.bool_and(value.rlike(PLAIN_NUMBER)), "decimal")
+        .otherwise("string")
     )
-    profile = records.groupBy("file_id", "field_no").agg(
-        inferred_type.alias("inferred_type"),
+
+
+def infer_field_types(lines: DataFrame) -> DataFrame:
+    """Per file and field, the header's name for it, the narrowest type that fits and the nulls."""
+    filled = lines.where(~is_blank(F.col("line_text")))
+    headers = filled.groupBy("file_id").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+    headers = headers.select("file_id", "first.*")
+    records = _one_row_per_field(filled.join(headers, ["file_id", "line_no"], "left_anti"), "file_id")
+    profile = records.where("is_complete").groupBy("file_id", "field_no")
+    profile = profile.agg(
+        _narrowest_type().alias("inferred_type"),
         F.count("*").alias("record_cnt"),
-        F.count_if(value.isNull()).alias("null_cnt"),
+        F.count_if(F.isnull("value")).alias("null_cnt"),
     )
-    names = _one_row_per_field(headers).select("file_id", "field_no", value.alias("header_name"))
+    names = _one_row_per_field(headers, "file_id").select("file_id", "field_no", F.col("value").alias("header_name"))
     defaults = {"inferred_type": "string", "record_cnt": 0, "null_cnt": 0}
     return names.join(profile, ["file_id", "field_no"], "left").fillna(defaults)
 
 
+def infer_layout(lines: DataFrame, field_cnt: int) -> ScannedCsv:
+    """Profile non-blank lines, some of which are marked ``is_header``, as one source of ``field_cnt`` fields."""
+    value, is_record = F.col("value"), ~F.col("is_header") & F.col("is_complete")
+    number = F.when(value.rlike(PLAIN_NUMBER), value.cast("double"))
+    every_field = lines.sparkSession.range(1, field_cnt + 1, numPartitions=1).selectExpr("int(id) AS field_no")
+    cells = _one_row_per_field(lines, "is_header", field_cnt).unionByName(every_field, allowMissingColumns=True)
+    cells = cells.withColumns({"name": F.when(F.col("is_header"), value), "value": F.when(is_record, value)})
+    fields = freeze(
+        cells.groupBy("field_no").agg(
+            F.mode("name", deterministic=True).alias("header_name"),
+            _narrowest_type().alias("inferred_type"),
+            F.count_if(is_record).alias("record_cnt"),
+            F.count_if(~F.col("is_header") & ~F.col("is_complete")).alias("malformed_cnt"),
+            F.count_if(is_record & value.isNull()).alias("null_cnt"),
+            F.count(parse_day("value")).alias("date_cnt"),
+            F.count(number).alias("number_cnt"),
+            F.max(F.length(value)).alias("max_length"),
+            F.max(number).alias("largest_number"),
+        )
+    )
+    columns = [
+        F.col(f"fields.c{place}").try_cast(INFERRED_TYPES[field.inferred_type]).alias(field.header_name or f"c{place}")
+        for place, field in enumerate(sorted(fields.collect()))
+    ]
+    records = _with_fields(lines.where("NOT is_header"), field_cnt).where(_is_complete())
+    return ScannedCsv(fields, records.select(columns))
+
+
 def body_fingerprints(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file_id of ``files``, a 256-bit ``fingerprint`` of its non-blank lines after the header, in order.
 
@@ -74,7 +118,8 @@ def body_fingerprints(files: DataFrame, lines: DataFrame) -> DataFrame:
     size is shared among tasks. A file without such lines has the empty fingerprint.
     """
     digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
-    digests = lines.where(~is_blank(F.col("line_text"))).select("file_id", "file_split", digest)
+    file_split = F.struct(F.substring_index("file_path", "/", -1), "split_start").alias("file_split")
+    digests = lines.where(~is_blank(F.col("line_text"))).select("file_id", file_split, digest)
     body = number_as_stored(digests, F.col("file_split"), "place", keys=["file_id"]).where(F.col("place") > 1)
     words = [F.hex(F.bit_xor(F.xxhash64(F.lit(word), "place", "digest"))) for word in range(FINGERPRINT_WORDS)]
     fingerprints = body.groupBy("file_id").agg(F.concat_ws("-", *words).alias("fingerprint"))

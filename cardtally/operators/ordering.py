@@ -24,7 +24,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], into: str) -> Data
     # The source partition breaks ties, so that even a flood of identical rows is shared among tasks.
     tagged = df.withColumn("_origin", F.spark_partition_id())
     in_order = tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
-    return number_as_stored(in_order, F.spark_partition_id(), into)
+    marked, shifts = _places_and_shifts(in_order, F.spark_partition_id(), [])
+    return marked.join(F.broadcast(shifts), _BLOCK).select(F.expr("_place + _shift").alias(into), *df.columns)
 
 
 def number_as_stored(df: DataFrame, block: Column, into: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -32,12 +33,16 @@ def number_as_stored(df: DataFrame, block: Column, into: str, keys: Sequence[str
 
     The rows of a block must be adjacent in one partition, like those of a file split.
     """
+    marked, shifts = _places_and_shifts(df, block, keys)
+    return marked.join(shifts, [*keys, _BLOCK]).select(F.expr("_place + _shift").alias(into), *df.columns)
+
+
+def _places_and_shifts(df: DataFrame, block: Column, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their places, and for each block what must be added to a place to make it a row number."""
     marked = freeze(df.withColumns({_BLOCK: block, "_place": F.monotonically_increasing_id()}))
     blocks = marked.groupBy(*keys, _BLOCK).agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
     last_number = F.sum("size").over(Window.partitionBy(*keys).orderBy(_BLOCK))
-    shifts = blocks.select(*keys, _BLOCK, (last_number - F.col("last_place")).alias("_shift"))
-    numbered = marked.join(F.broadcast(shifts), [*keys, _BLOCK])
-    return numbered.select((F.col("_place") + F.col("_shift")).alias(into), *df.columns)
+    return marked, blocks.select(*keys, _BLOCK, (last_number - F.col("last_place")).alias("_shift"))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,6 @@ from cardtally.functions.money import total
 from cardtally.operators import deliveries
 from cardtally.operators.bronze import screen_raw
 from cardtally.operators.shaping import local_frame
-from cardtally.parallel import spread
 from cardtally.plans.layers import StoredLayers
 from cardtally.schemas import LONG, STRING, TOTAL, record
 from cardtally.scratch import freeze, new_folder
@@ -22,7 +21,14 @@ from cardtally.sources.inputs import read_input, read_verified_input
 from cardtally.sources.quarantine import write_apart
 from cardtally.sources.tables import AppendTable, SnapshotTable, Warehouse
 
-JOBS = ("ingest_bronze", "ingest_csv_files", "append_deliveries", "csv_raw_scan", "csv_type_inference")
+JOBS = (
+    "ingest_bronze",
+    "ingest_csv_files",
+    "append_deliveries",
+    "csv_raw_scan",
+    "csv_type_inference",
+    "csv_inspection",
+)
 
 DELIVERY_LOG = record(
     file_id=LONG,
@@ -41,13 +47,14 @@ def land_csv_files(spark: SparkSession, data_dir: str) -> Folder:
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the bronze table with the typed rows of the extract.
+    """Replace the bronze table, which has a folder per month, with the typed rows of the extract.
 
     Dates that are not a real yyyy-MM-dd become null and descriptions lose their trailing spaces. A row
     whose id, description or customer is too long for its column goes to quarantine instead of being cut.
     """
-    rows = screen_raw(read_verified_input(spark, data_dir, "raw_txns"))
-    return StoredLayers(warehouse or Warehouse.scratch(spark)).store_bronze(rows)
+    stored = StoredLayers(warehouse or Warehouse.scratch(spark))
+    stored.store_bronze(screen_raw(read_verified_input(spark, data_dir, "raw_txns")))
+    return stored.bronze_rows()
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -68,7 +75,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 class DeliveryLoader:
     """Appends landed files to a bronze table, each body of lines only once.
 
-    A run writes its rows and then its log under one batch number, the count of runs already logged. If
+    A run writes its rows and then its log under one batch number, the next one after those logged. If
     it fails before the log, the next run takes the same number and so replaces what it left.
     """
 
@@ -82,7 +89,7 @@ class DeliveryLoader:
     def run(self, file_ids: Sequence[int] | None = None) -> None:
         """Load those of ``file_ids``, by default all landed files, that the log does not have."""
         landed = csv_files.landed_file_ids(self._landing) if file_ids is None else file_ids
-        seen, batch_no = self.log.rows(), len(self.log.partitions())
+        seen, batch_no = self.log.rows(), self.log.next_batch_no()
         new_ids = _file_ids(self._files(landed).join(seen, "file_id", "left_anti"))
         if not new_ids:
             return
@@ -90,7 +97,8 @@ class DeliveryLoader:
         lines = csv_files.read_landed_lines(self._landing, new_ids)
         arrived = freeze(deliveries.mark_resent(deliveries.body_fingerprints(self._files(new_ids), lines), seen))
         originals = _file_ids(arrived.where(F.col("load_status") == "loaded"))
-        rows = deliveries.check_records(csv_files.read_landed_records(self._landing, originals))
+        records = csv_files.lines_after_headers(csv_files.read_landed_lines(self._landing, originals))
+        rows = deliveries.check_records(records)
         write_apart(rows, self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
 
         stored = self.bronze.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
@@ -136,4 +144,22 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field is a 'date', 'integer' or 'decimal' if all its values are, and otherwise a 'string'.
     """
-    return deliveries.infer_field_types(spread(read_input(spark, data_dir, "txn_csv_lines")))
+    return deliveries.infer_field_types(read_input(spark, data_dir, "txn_csv_lines"))
+
+
+def inspect_csv(spark: SparkSession, path: str, records: int = 5, amounts: int = 20) -> DataFrame:
+    """Look at the CSV files below ``path`` without loading them or declaring their names and types.
+
+    Shows the first ``records`` and the largest ``amounts`` of the fourth field. Returns per field its name and
+    narrowest type, its nulls, dates and numbers, and its longest and greatest value, by which to size a column.
+    """
+    fields, rows = csv_files.scan_csv_inferred(spark, path)
+    rows.show(records, truncate=False)
+    numbers = rows.toDF(*schemas.RAW_TXN.names).selectExpr("try_cast(string(txn_amt) AS double) AS amount")
+    numbers.dropna().orderBy(F.desc("amount")).show(amounts)
+    return fields
+
+
+def csv_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered files and inspect them as one source: counts, inferred types, sizes and largest amounts."""
+    return inspect_csv(spark, land_csv_files(spark, data_dir).path)

@@ -1,7 +1,9 @@
 """CSV files: delivered transaction files, hand-kept lookup files and lossless exports.
 
 A landing folder holds one subfolder ``file_id=<number>`` per delivered file. Delivered records never
-span lines, so Spark splits a large file among many tasks.
+span lines, so Spark splits a large file among many tasks. They are read as plain lines, and every reader
+takes its blank lines, header and fields from the same definitions: Spark's own CSV reader would skip some
+lines without a trace.
 """
 
 from __future__ import annotations
@@ -10,21 +12,24 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardtally import schemas
-from cardtally.functions.csv_lines import DIALECT, KEEP_MALFORMED, MALFORMED_LINE, is_blank, split_line
+from cardtally.functions.csv_lines import DIALECT, KEEP_MALFORMED, is_blank, split_line
+from cardtally.operators.deliveries import ScannedCsv, infer_layout
 from cardtally.schemas import LONG, STRING, record
 from cardtally.sources.catalog import declare_external_table
 from cardtally.sources.files import Folder
 
 FILE_ID = "file_id"
 
-DELIVERY_OPTIONS = {**DIALECT, **KEEP_MALFORMED, "header": "true"}
-DELIVERY_FIELDS = record(**dict.fromkeys([*schemas.RAW_TXN.names, MALFORMED_LINE], STRING))
-DELIVERY_SCHEMA = record(DELIVERY_FIELDS, file_id=LONG)
+LINE = record(line_text=STRING)
+LANDED_LINE = record(LINE, file_id=LONG)
+
+# For up to this many files, the three numbers that locate each header are broadcast.
+MAX_BROADCAST_FILES = 1_000_000
 
 # A null is written as nothing and an empty text as "". The reader keeps the two apart only if its
 # own stand-in for null is a text that no field holds.
@@ -38,9 +43,10 @@ LOSSLESS_READ_OPTIONS = {
 }
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Files of unknown layout, with column names from the header and types inferred from all values."""
-    return spark.read.options(**DIALECT, header=True, inferSchema=True).csv(path)
+def scan_csv_inferred(spark: SparkSession, path: str, field_cnt: int = len(schemas.RAW_TXN)) -> ScannedCsv:
+    """All files below ``path`` as one source, with names from a header and types inferred from all values."""
+    lines = spark.read.schema(LINE).text(path, recursiveFileLookup=True)
+    return infer_layout(mark_headers(with_origin(lines)), field_cnt)
 
 
 def scan_csv_raw(spark: SparkSession, path: str, field_cnt: int = len(schemas.RAW_TXN)) -> DataFrame:
@@ -52,23 +58,49 @@ def scan_csv_raw(spark: SparkSession, path: str, field_cnt: int = len(schemas.RA
     )
 
 
-def with_file_path(scan: DataFrame) -> DataFrame:
-    """Add the ``file_path`` that each row was read from, by which a rejected line can be traced."""
-    return scan.withColumn("file_path", F.col("_metadata.file_path"))
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add each line's ``file_path`` and ``split_start``. The lines of one split are adjacent and in file order."""
+    origin = {"file_path": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
+    return scan.withColumns(origin)
+
+
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of a scan ``with_origin``; the first of each file ``is_header``.
+
+    A first pass, which parses nothing, finds where the headers lie. Should Spark split the files differently
+    for the second pass, the job fails instead of taking a record for a header.
+    """
+    place = F.col("_place")
+    filled = lines.where(~is_blank(F.col("line_text"))).withColumns(
+        {"_split": F.xxhash64("file_path", "split_start"), "_place": F.monotonically_increasing_id()}
+    )
+    splits = filled.groupBy("file_path", "split_start", "_split").agg(F.min(place).alias("a"), F.max(place).alias("z"))
+    firsts = splits.groupBy("file_path").agg(F.min_by(F.struct("_split", "a", "z"), "split_start").alias("first"))
+    firsts = firsts.select("first.*").toDF("_split", "_first", "_last")
+    few_files = len(lines.inputFiles()) <= MAX_BROADCAST_FILES
+    located = filled.join(F.broadcast(firsts) if few_files else firsts, "_split", "left")
+    moved = F.raise_error("the files were split differently between two passes; run the job again")
+    is_header = F.when(~place.between(F.col("_first"), F.col("_last")), moved).otherwise(F.expr("_place <=> _first"))
+    return located.select(*lines.columns, is_header.alias("is_header"))
+
+
+def lines_after_headers(lines: DataFrame) -> DataFrame:
+    """The lines of a scan ``with_origin`` that are neither blank nor a header."""
+    return mark_headers(lines).where("NOT is_header").drop("is_header", "split_start")
 
 
-def external_csv_table(spark: SparkSession, name: str, path: str, schema: StructType = DELIVERY_FIELDS) -> DataFrame:
-    """Drop and redeclare a table over CSV files in place; headers are skipped and fields bind by position.
+def external_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Drop and redeclare a table over the lines of CSV files in place, and read those after the headers.
 
     ``path`` is a landing folder, or a plain file or folder, whose rows then have a null file_id.
     """
     folder = Folder(spark, path).qualified()
     if not folder.partitions(FILE_ID):
-        declare_external_table(spark, name, folder.path, schema, "csv", DELIVERY_OPTIONS)
-        return with_file_path(spark.table(name)).withColumn(FILE_ID, F.lit(None).cast(LONG))
-    declare_external_table(spark, name, folder.path, record(schema, file_id=LONG), "csv", DELIVERY_OPTIONS, FILE_ID)
+        declare_external_table(spark, name, folder.path, LINE, "text")
+        return lines_after_headers(with_origin(spark.table(name))).withColumn(FILE_ID, F.lit(None).cast(LONG))
+    declare_external_table(spark, name, folder.path, LANDED_LINE, "text", partition_by=FILE_ID)
     spark.catalog.recoverPartitions(name)
-    return with_file_path(spark.table(name))
+    return lines_after_headers(with_origin(spark.table(name)))
 
 
 def land_lines(lines: DataFrame, landing: Folder) -> Folder:
@@ -92,36 +124,24 @@ def in_deliveries(file_ids: list[int], deliveries: int) -> list[list[int]]:
     return [file_ids[start : start + size] for start in range(0, len(file_ids), size)]
 
 
-def read_landed_records(landing: Folder, file_ids: Sequence[int]) -> DataFrame:
-    """The lines after the header of some landed files, as the external table would give them."""
-    reader = landing.spark.read.format("csv").schema(DELIVERY_SCHEMA).options(**DELIVERY_OPTIONS)
-    return with_file_path(_load_files(reader, landing, file_ids))
-
-
 def read_landed_lines(landing: Folder, file_ids: Sequence[int]) -> DataFrame:
-    """All lines of some landed files; those of one ``file_split`` are adjacent and in file order."""
-    reader = landing.spark.read.format("text").schema(record(line_text=STRING, file_id=LONG))
-    file_split = F.struct("_metadata.file_name", "_metadata.file_block_start")
-    return _load_files(reader, landing, file_ids).withColumn("file_split", file_split)
+    """All lines of some landed files, ``with_origin``."""
+    paths = [(landing / f"{FILE_ID}={file_id}").path for file_id in file_ids]
+    return with_origin(landing.spark.read.schema(LANDED_LINE).option("basePath", landing.path).text(paths))
 
 
 def write_lookup_file(rows: DataFrame, folder: Folder) -> Folder:
     """Write a hand-sized table, such as the rules or a calendar, as one CSV file with a header."""
-    rows.coalesce(1).write.options(**LOSSLESS_WRITE_OPTIONS).csv(folder.path)
+    rows.repartition(1).write.options(**LOSSLESS_WRITE_OPTIONS).csv(folder.path)
     return folder
 
 
 def read_lookup_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV file with a header, bound by position to ``schema``; a malformed line fails the read."""
-    return spark.read.schema(schema).options(**LOSSLESS_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**LOSSLESS_READ_OPTIONS).csv(path, multiLine=False)
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file of cleaning rules. A line that does not fit is kept whole in ``malformed_line``."""
     reader = spark.read.schema(record(schemas.RAW_RULE, malformed_line=STRING))
     return reader.options(**{**LOSSLESS_READ_OPTIONS, **KEEP_MALFORMED}).csv(path)
-
-
-def _load_files(reader: DataFrameReader, landing: Folder, file_ids: Sequence[int]) -> DataFrame:
-    paths = [(landing / f"{FILE_ID}={file_id}").path for file_id in file_ids]
-    return reader.option("basePath", landing.path).load(paths)

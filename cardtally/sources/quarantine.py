@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
@@ -13,16 +12,15 @@ from cardtally.sources.files import Folder
 TableWrite = AbstractContextManager[Folder]
 
 
-def write_apart(rows: DataFrame, accepted: TableWrite, rejected: TableWrite) -> None:
-    """Write the rows without a ``reject_reason`` to one table and the others to a second.
+def write_apart(rows: DataFrame, accepted: TableWrite, rejected: TableWrite, partition_by: str | None = None) -> None:
+    """Write the rows without a ``reject_reason`` to one table, perhaps partitioned, and the others to a second.
 
     ``rows`` have the columns of both tables in their types; each table reads only its own. The
     quarantine takes effect first, so stored rows never lack the account of those left out.
     """
-    with accepted as accepted_folder, rejected as rejected_folder:
-        staged = rejected_folder.parent / f"_staged-{uuid.uuid4().hex}"
-        marked = rows.withColumn("rejected", F.col("reject_reason").isNotNull())
-        marked.write.partitionBy("rejected").parquet(staged.path)
-        for part, folder in ((staged / "rejected=false", accepted_folder), (staged / "rejected=true", rejected_folder)):
-            part.create()
-            part.move_to(folder)
+    column = partition_by or "outcome"
+    outcome = F.when(F.isnull("reject_reason"), F.col(column) if partition_by else "accepted").otherwise("rejected")
+    with accepted as accepted_folder, rejected as rejected_folder, rejected_folder.staging() as staged:
+        rows.withColumn(column, outcome).write.partitionBy(column).parquet(staged.path)
+        (staged / f"{column}=rejected").create().move_to(rejected_folder)
+        (staged if partition_by else staged / f"{column}=accepted").create().move_to(accepted_folder)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cardtally import schemas
 from cardtally.operators.deliveries import check_records
-from cardtally.sources.csv_files import DELIVERY_OPTIONS, DELIVERY_SCHEMA, with_file_path
+from cardtally.sources.csv_files import LANDED_LINE, lines_after_headers, with_origin
 from cardtally.sources.quarantine import write_apart
 from cardtally.sources.tables import AppendTable, Warehouse
 from cardtally.streaming.base import StreamJob
@@ -24,10 +24,11 @@ class CsvIngest(StreamJob):
         self.quarantine = AppendTable(warehouse, "streamed_bronze_quarantine", schemas.REJECTED_LINE)
 
     def read(self, reader: DataStreamReader) -> DataFrame:
-        return with_file_path(reader.schema(DELIVERY_SCHEMA).options(**DELIVERY_OPTIONS).csv(self.inbox.path))
+        return with_origin(reader.schema(LANDED_LINE).text(self.inbox.path))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        write_apart(check_records(batch), self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
+        rows = check_records(lines_after_headers(batch))
+        write_apart(rows, self.bronze.appending(batch_no), self.quarantine.appending(batch_no))
 
     def rows(self) -> DataFrame:
         return self.bronze.rows()

@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.plans import ingest, ingest_sql
+from cardtally.plans import ingest, ingest_sql, streams, workflow
 from cardtally.sources import csv_files
 from cardtally.sources.inputs import read_input
-from tests.awkward_data import CSV_FILES
+from cardtally.sources.tables import Warehouse
+from tests.awkward_data import CSV_FILES, write_tables
 from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 
@@ -62,11 +63,63 @@ def test_every_short_well_formed_line_splits_as_the_standard_library_says(spark)
         assert ([first, second], malformed is None) == ([*fields, None][:2], len(fields) == 2), line
 
 
+RECORD = "id,2020-08-20,2020-08-21,1.00,SHOP,"
+RARE_FILES = {
+    1: ["header", f"{RECORD}A", "\x1a", " \t", f'{RECORD}""""', f'{RECORD}"', "header"],
+    2: ["\x0c", f"{RECORD}B", f"{RECORD}C"],
+    3: [" " * 99] * 300 + [f"{RECORD}HEADER", "", f"{RECORD}D", "\x00"],
+}
+# Each way of loading CSV files, with its bronze table and its quarantine.
+LOADERS = {
+    ingest.ingest_csv_files: ("delivered_bronze_txns", "delivered_bronze_quarantine"),
+    ingest.append_deliveries: ("appended_bronze_txns", "appended_bronze_quarantine"),
+    streams.stream_csv_ingest: ("streamed_bronze_txns", "streamed_bronze_quarantine"),
+    workflow.full_workflow: ("bronze_txns", "bronze_line_quarantine"),
+}
+
+
+@pytest.mark.parametrize("job", LOADERS)
+def test_every_line_is_blank_a_header_accepted_or_rejected(cluster_like, tmp_path, job):
+    lines = [(file_id, nth, line) for file_id, lines in RARE_FILES.items() for nth, line in enumerate(lines, 1)]
+    warehouse = Warehouse.scratch(cluster_like)
+    job(cluster_like, write_tables(tmp_path, {"txn_csv_lines": lines, "work_calendar": [("2020-08-27", "N")]}), warehouse)
+    accepted, rejected = (cluster_like.table(f"{warehouse.namespace}.{table}") for table in LOADERS[job])
+
+    assert_rows(accepted.select("cust_key"), [("A",), ('"',), (None,), ("B",), ("C",), ("D",)])
+    assert_rows(rejected.select("file_id", "line_text"), [(1, "\x1a"), (1, "header"), (3, "\x00")])
+    blank_cnt = sum(not line.strip(" \t") for _, _, line in lines)
+    assert blank_cnt + len(RARE_FILES) + accepted.count() + rejected.count() == len(lines)
+
+
 def test_types_are_inferred_for_a_file_of_unknown_layout(spark, tmp_path):
     (tmp_path / "new.csv").write_text('made,count,note\n2020-01-31,3," a ""b"""\n')
-    scanned = csv_files.scan_csv_inferred(spark, str(tmp_path))
-    assert scanned.dtypes == [("made", "date"), ("count", "int"), ("note", "string")]
-    assert_rows(scanned, [("2020-01-31", 3, ' a "b"')])
+    scanned = csv_files.scan_csv_inferred(spark, str(tmp_path), field_cnt=3).records
+    assert scanned.dtypes == [("made", "date"), ("count", "decimal(38,0)"), ("note", "string")]
+    assert_rows(scanned, [("2020-01-31", "3", ' a "b"')])
+
+
+def test_inspection_treats_all_files_as_one_source(spark, tmp_path, capsys):
+    files = {
+        1: ["", "id,made,posted,amount,text,", "1,2020-01-31,,1.005,é😀,-7", "2,2020-02-29,,n/a,2020-01-01,3", "cut,short"],
+        2: ["id,made,posted,amount,text,", "30,2020-03-01,,123456789012.5,12,0.5", "a,b,c,d,e,f,g"],
+        3: [" "],
+    }
+    lines = [(file_id, nth, line) for file_id, lines in files.items() for nth, line in enumerate(lines, 1)]
+    expected = [
+        (1, "id", "integer", 3, 2, 0, 0, 3, 2, 30.0),
+        (2, "made", "date", 3, 2, 0, 3, 0, 10, None),
+        (3, "posted", "string", 3, 2, 3, 0, 0, None, None),
+        (4, "amount", "string", 3, 2, 0, 0, 2, 14, 123456789012.5),
+        (5, "text", "string", 3, 2, 0, 1, 1, 10, 12.0),
+        (6, None, "decimal", 3, 2, 0, 0, 3, 3, 3.0),
+    ]
+    assert_rows(ingest.csv_inspection(spark, write_tables(tmp_path, {"txn_csv_lines": lines})), expected)
+    assert re.search(r"n/a.*1\.234567890125E11\|\n\| *1\.005", capsys.readouterr().out, re.DOTALL)
+
+
+def test_inspection_of_no_files_still_lists_the_fields(spark, empty_dir):
+    expected = [(field_no, None, "string", 0, 0, 0, 0, 0, None, None) for field_no in range(1, 7)]
+    assert_rows(ingest.csv_inspection(spark, empty_dir), expected)
 
 
 def test_a_resent_file_is_recognised_across_file_splits(cluster_like, tmp_path):
