@@ -1,8 +1,7 @@
 """The bank calendar and the reporting periods that follow from it. Weeks run Monday to Sunday.
 
 ``one_row_per_day`` admits only the years 1 to 9999, so a calendar has fewer than 3.7 million narrow
-rows however large the transactions grow. That bound is why calendars are broadcast and may be sorted
-in one task.
+rows however large the transactions grow. That bound is why calendars are broadcast.
 """
 
 from __future__ import annotations
@@ -60,14 +59,25 @@ def one_row_per_day(listing: DataFrame) -> DataFrame:
 
 
 def sequence_calendar(listing: DataFrame) -> DataFrame:
-    """The calendar: one row per day with ``seq``, the working days so far, and ``wk_seq``, its week from 1."""
-    so_far = Window.orderBy("cal_day")
-    days_since_first_monday = F.datediff("cal_day", week_start(F.min("cal_day").over(so_far)))
-    ordinals = {
-        "seq": F.count_if(~is_nonworking()).over(so_far).cast("int"),
-        "wk_seq": (F.floor(days_since_first_monday / 7) + 1).cast("int"),
-    }
-    return one_row_per_day(listing).coalesce(1).withColumns(ordinals)
+    """The calendar: one row per day with ``seq``, the working days so far, and ``wk_seq``, its week from 1.
+
+    Each year is numbered on its own, and one row per year carries the count over.
+    """
+    days = one_row_per_day(listing).withColumn("year", F.year("cal_day"))
+    working_days, so_far = F.count_if(~is_nonworking()), Window.orderBy("year")
+    years = days.groupBy("year").agg(working_days.alias("working"), F.min("cal_day").alias("first_day")).coalesce(1)
+    carried = years.select(
+        "year",
+        (F.sum("working").over(so_far) - F.col("working")).alias("earlier"),
+        week_start(F.min("first_day").over(so_far)).alias("first_monday"),
+    )
+    within_year = days.withColumn("within", working_days.over(Window.partitionBy("year").orderBy("cal_day")))
+    return within_year.join(F.broadcast(carried), "year").selectExpr(
+        "cal_day",
+        "is_nonworking",
+        "int(earlier + within) AS seq",
+        "int(datediff(cal_day, first_monday) DIV 7 + 1) AS wk_seq",
+    )
 
 
 def nonworking_days(calendar: DataFrame) -> DataFrame:
@@ -132,12 +142,15 @@ def period_bounds(df: DataFrame, week_end: str = "week_end", weeks: Sequence[int
 
 
 def windows_as_of(calendar: DataFrame, today: dt.date | str, weeks: Sequence[int] = PANEL_WEEKS) -> list[PanelWindow]:
-    """The panel's windows for the week of ``today``, shortest first; raises outside the calendar."""
+    """The panel's windows, shortest first, that end on the earliest week end on or within six days after ``today``.
+
+    That day need not be listed. This raises if it precedes the calendar or has no such week end.
+    """
     day = as_day(today)
-    in_week = week_start("cal_day") == week_start(F.lit(day))
-    around = calendar.agg(
-        F.lit(day).between(F.min("cal_day"), F.max("cal_day")).alias("covered"),
-        F.max(F.when(in_week, F.col("cal_day"))).alias("week_end"),
+    weeks_listed = calendar.groupBy(week_start("cal_day")).agg(F.min("cal_day"), F.max("cal_day"))
+    around = weeks_listed.toDF("monday", "first_day", "last_day").agg(
+        (F.min("first_day") <= day).alias("covered"),
+        F.min(F.when(F.datediff("last_day", F.lit(day)).between(0, 6), F.col("last_day"))).alias("week_end"),
     )
     windows = _collect_windows(around.where(F.col("covered") & F.col("week_end").isNotNull()), weeks)
     if not windows:

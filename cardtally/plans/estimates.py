@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtally.operators import sketches
 from cardtally.operators.calendars import weekly_windows
+from cardtally.operators.panel import span_of
 from cardtally.plans.layers import Layers
 from cardtally.plans.panel import YEAR_END, YEAR_START
 from cardtally.sources.tables import Warehouse
@@ -18,7 +19,7 @@ PERCENTS = (1, 25, 50, 75, 90, 99)
 def approx_window_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a small summary per week, and estimate from those the customers of every trailing window."""
     layers = Layers(spark, data_dir)
-    windows = weekly_windows(layers.calendar)
+    windows = weekly_windows(layers.days)
     summaries = sketches.customer_summaries(layers.bronze(), [window.current for window in windows])
     stored = (warehouse or Warehouse.scratch(spark)).replace_table("weekly_customer_summaries", summaries)
     return sketches.window_customers(stored, windows)
@@ -29,9 +30,10 @@ def approx_panel_size(
 ) -> DataFrame:
     """Estimate how many customers the panel would hold in each week and window, without building it."""
     layers = Layers(spark, data_dir)
-    windows = weekly_windows(layers.calendar, first_day, last_day)
+    windows = weekly_windows(layers.days, first_day, last_day)
     periods = [period for window in windows for period in (window.current, window.previous)]
-    return sketches.panel_size(sketches.customer_summaries(layers.bronze(), periods), windows)
+    bronze = layers.bronze(span_of(windows) if windows else None)
+    return sketches.panel_size(sketches.customer_summaries(bronze, periods), windows)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

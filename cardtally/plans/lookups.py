@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtally import schemas
 from cardtally.operators import calendars
-from cardtally.operators.rules import check_rules
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.scratch import new_folder
 from cardtally.sources import csv_files
@@ -23,7 +22,7 @@ def land_lookup_file(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def load_rule_file(warehouse: Warehouse, path: str) -> DataFrame:
     """Check a CSV file of name, priority and regex, and replace the rule table with its usable rules."""
-    return StoredLayers(warehouse).store_rules(check_rules(csv_files.read_rule_file(warehouse.spark, path)))
+    return StoredLayers(warehouse).store_rules(csv_files.read_rule_file(warehouse.spark, path))
 
 
 def load_calendar_file(warehouse: Warehouse, path: str) -> DataFrame:
@@ -69,12 +68,12 @@ def build_calendar(
     """Write the coming years' calendar, from weekends and announced holidays, as a calendar CSV file."""
     calendar = calendars.build_calendar(spark, first_day, last_day, read_input(spark, data_dir, "holiday_notices"))
     export = CsvExport(warehouse or Warehouse.scratch(spark), "next_calendar", schemas.CALENDAR_FLAGS)
-    return export.replace(calendar.coalesce(1).sortWithinPartitions("cal_day"))
+    return export.replace(calendar.repartition(1).sortWithinPartitions("cal_day"))
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for every possible run date, the panel's windows of this year and of the year before."""
-    days = calendars.with_week_end(Layers(spark, data_dir).calendar)
+    days = calendars.with_week_end(Layers(spark, data_dir).days)
     return calendars.period_bounds(days).selectExpr(
         "cal_day AS run_date",
         "n",

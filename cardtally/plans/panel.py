@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtally import schemas
 from cardtally.operators import panel, panel_history, panel_reports
 from cardtally.operators.calendars import PanelWindow, weekly_windows, windows_as_of
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.sources.reports import ordered_report
-from cardtally.sources.tables import PartitionedTable, Warehouse
+from cardtally.sources.tables import Warehouse
 
 JOBS = (
     "periodic_panel",
@@ -42,21 +41,21 @@ def periodic_panel(
     The windows end with the week of ``today``, which must lie in the calendar.
     """
     layers = Layers(spark, data_dir)
-    rows = _panel_of(layers, windows_as_of(layers.calendar, today))
+    rows = _panel_of(layers, windows_as_of(layers.days, today))
     return StoredLayers(warehouse or Warehouse.scratch(spark)).panel.replace(rows)
 
 
 def window_panel(spark: SparkSession, data_dir: str, today: str = TODAY, weeks: int = 78) -> DataFrame:
     """Compute the panel for one window of any length, even one that overlaps its previous year."""
     layers = Layers(spark, data_dir)
-    [window] = windows_as_of(layers.calendar, today, [weeks])
+    [window] = windows_as_of(layers.days, today, [weeks])
     return panel.window_panel(layers.bronze(panel.span_of([window])), window)
 
 
 def active_customers(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
     """List the panel's customers, each with the shortest window in which they were active in both years."""
     layers = Layers(spark, data_dir)
-    windows = windows_as_of(layers.calendar, today)
+    windows = windows_as_of(layers.days, today)
     return panel.active_customers(layers.bronze(panel.span_of(windows)), windows)
 
 
@@ -65,14 +64,14 @@ def ordered_panel_report(
 ) -> DataFrame:
     """Export the panel, numbered by window and customer, as CSV files whose names follow that order."""
     layers = Layers(spark, data_dir)
-    rows = _panel_of(layers, windows_as_of(layers.calendar, today))
+    rows = _panel_of(layers, windows_as_of(layers.days, today))
     return ordered_report(warehouse or Warehouse.scratch(spark), "panel_report", rows, ["n", "cust_key"])
 
 
 def panel_transactions(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
     """Drill through from each row of the panel to the cleaned transactions that it counts."""
     layers = Layers(spark, data_dir)
-    windows = windows_as_of(layers.calendar, today)
+    windows = windows_as_of(layers.days, today)
     members = panel.active_customers(layers.bronze(panel.span_of(windows)), windows)
     return panel_reports.panel_transactions(layers.silver(max(windows).current), members, windows)
 
@@ -80,27 +79,27 @@ def panel_transactions(spark: SparkSession, data_dir: str, today: str = TODAY) -
 def panel_year_on_year(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
     """Set each panel customer's figures beside those of a year earlier, with the growth in spend."""
     layers = Layers(spark, data_dir)
-    windows = windows_as_of(layers.calendar, today)
+    windows = windows_as_of(layers.days, today)
     return panel_reports.year_on_year(layers.bronze(panel.span_of(windows)), windows)
 
 
 def panel_spend_deciles(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
     """Rank the panel's customers by spend within each window, and band them into deciles from the top."""
     layers = Layers(spark, data_dir)
-    return panel_reports.spend_deciles(_panel_of(layers, windows_as_of(layers.calendar, today)))
+    return panel_reports.spend_deciles(_panel_of(layers, windows_as_of(layers.days, today)))
 
 
 def panel_restatement(spark: SparkSession, data_dir: str, today: str = "2020-08-13") -> DataFrame:
     """Show how the new extract changes a panel that was already published from the earlier one."""
     earlier, latest = Layers(spark, data_dir, "raw_txns_prev"), Layers(spark, data_dir)
-    windows = windows_as_of(latest.calendar, today)
+    windows = windows_as_of(latest.days, today)
     return panel_reports.restatement(_panel_of(earlier, windows), _panel_of(latest, windows))
 
 
 def merchant_panel(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
     """Compare each merchant's sales with a year earlier, like for like, over the panel's customers only."""
     layers = Layers(spark, data_dir)
-    windows = windows_as_of(layers.calendar, today)
+    windows = windows_as_of(layers.days, today)
     members = panel.active_customers(layers.bronze(panel.span_of(windows)), windows)
     return panel_reports.merchant_panel(layers.merchant_rows(panel.span_of(windows)), members, windows)
 
@@ -117,13 +116,11 @@ def panel_backfill(
     Weeks outside the period keep their stored rows. The whole history is returned.
     """
     layers = Layers(spark, data_dir)
-    windows = weekly_windows(layers.calendar, first_day, last_day)
-    history = PartitionedTable(
-        warehouse or Warehouse.scratch(spark), "customer_panel_history", schemas.PANEL, "last_day_of_curr_wk"
-    )
+    windows = weekly_windows(layers.days, first_day, last_day)
+    history = StoredLayers(warehouse or Warehouse.scratch(spark)).panel_history
     if windows:
         rows = panel_history.weekly_panels(layers.bronze(panel.span_of(windows)), windows)
-        history.replace_partitions(rows, {window.curr_end for window in windows})
+        history.replace_partitions(rows.hint("rebalance", history.partition_by), {window.curr_end for window in windows})
     return history.read()
 
 
@@ -132,7 +129,7 @@ def panel_customer_flows(
 ) -> DataFrame:
     """Count, week by week, the customers kept, gained and lost against a year earlier, with their spend."""
     layers = Layers(spark, data_dir)
-    windows = weekly_windows(layers.calendar, first_day, last_day)
+    windows = weekly_windows(layers.days, first_day, last_day)
     return panel_history.customer_flows(layers.bronze(panel.span_of(windows) if windows else None), windows)
 
 
@@ -141,5 +138,5 @@ def panel_growth_index(
 ) -> DataFrame:
     """Track, week by week, like-for-like growth in spend beside the growth that joiners and leavers distort."""
     layers = Layers(spark, data_dir)
-    windows = weekly_windows(layers.calendar, first_day, last_day)
+    windows = weekly_windows(layers.days, first_day, last_day)
     return panel_history.growth_index(layers.bronze(panel.span_of(windows) if windows else None), windows)
