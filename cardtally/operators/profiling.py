@@ -177,13 +177,15 @@ def table_detail(stored: DataFrame, by: str, date_column: str = "txn_date") -> D
     )
 
 
-def control_totals(table: DataFrame, amount: str, text: str | None = None, days: str | None = None) -> DataFrame:
-    """One row of sums by which two copies of a table can be compared at a glance."""
+def control_totals(
+    table: DataFrame, amount: str, text: str | None = None, days: str | None = None, by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Sums by which two copies of a table can be compared at a glance: one row, or one per value of ``by``."""
 
     def whole_total(value: Column | None) -> Column:
         return (F.lit(0) if value is None else F.coalesce(F.sum(value), F.lit(0))).cast("long")
 
-    return table.agg(
+    return table.groupBy(*by).agg(
         F.count("*").alias("row_cnt"),
         F.count_distinct("cust_key").alias("customer_cnt"),
         total(amount).alias("amount_total"),

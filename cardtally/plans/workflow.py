@@ -14,19 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtally import schemas
-from cardtally.functions.dates import as_day
+from cardtally.functions.dates import as_day, month_label
 from cardtally.operators.bronze import screen_raw
-from cardtally.operators.calendars import windows_as_of
-from cardtally.operators.cleaning import CLEANING_METHODS, to_silver
+from cardtally.operators.cleaning import CLEANING_METHODS
 from cardtally.operators.delay import DELAY_METHODS
 from cardtally.operators.deliveries import check_records
-from cardtally.operators.panel import periodic_panel
 from cardtally.operators.profiling import control_totals
-from cardtally.operators.rules import check_rules
 from cardtally.operators.shaping import stack
 from cardtally.parallel import together
+from cardtally.plans import stages
 from cardtally.plans.ingest import land_csv_files
-from cardtally.plans.layers import Layers, StoredLayers
+from cardtally.plans.layers import Layers, StoredLayers, by_month
 from cardtally.plans.lookups import land_lookup_file, load_calendar_file, load_rule_file
 from cardtally.scratch import freeze
 from cardtally.sources import catalog
@@ -35,7 +33,7 @@ from cardtally.sources.inputs import read_input, read_verified_input
 from cardtally.sources.quarantine import write_apart
 from cardtally.sources.tables import SnapshotTable, Warehouse
 
-JOBS = ("full_workflow", "workflow_restart")
+JOBS = ("full_workflow", "workflow_restart", "rerun_stored_stages")
 
 logger = logging.getLogger(__name__)
 
@@ -57,11 +55,11 @@ class CsvSources:
 
     def load(self, warehouse: Warehouse) -> None:
         records = external_csv_table(warehouse.spark, f"{warehouse.namespace}.delivered_csv", self.transactions)
-        bronze = StoredLayers(warehouse).bronze
+        rows, bronze = by_month(check_records(records)), StoredLayers(warehouse).bronze
         quarantine = SnapshotTable(warehouse, "bronze_line_quarantine", schemas.REJECTED_LINE)
         together(
             warehouse.spark,
-            lambda: write_apart(check_records(records), bronze.replacing(), quarantine.replacing()),
+            lambda: write_apart(rows, bronze.replacing(bronze.partitions()), quarantine.replacing(), bronze.partition_by),
             lambda: load_rule_file(warehouse, self.rules),
             lambda: load_calendar_file(warehouse, self.calendar),
         )
@@ -79,7 +77,7 @@ class ExtractSources:
         together(
             spark,
             lambda: stored.store_bronze(screen_raw(read_verified_input(spark, self.data_dir, self.extract))),
-            lambda: stored.store_rules(check_rules(read_input(spark, self.data_dir, "clean_rules"))),
+            lambda: stored.store_rules(read_input(spark, self.data_dir, "clean_rules")),
             lambda: stored.store_calendar(Layers(spark, self.data_dir).calendar),
         )
 
@@ -103,7 +101,7 @@ class Workflow:
             if method not in known:
                 raise ValueError(f"unknown method {method!r}; choose from {', '.join(known)}")
         self.tables = StoredLayers(warehouse)
-        self.silver_view = f"{warehouse.namespace}_silver_txns"
+        self.silver_view = stages.silver_view(warehouse)
         self._warehouse = warehouse
         self._sources = sources
         self._today = as_day(today)
@@ -115,8 +113,8 @@ class Workflow:
         run_id = catalog.checked_name(run_id or uuid.uuid4().hex)
         self._run_task(run_id, "setup", lambda: self._sources.load(self._warehouse))
         # A view dies with its application, so it is published whether or not the run is new.
-        silver, calendar = self._publish_silver(), self.tables.calendar()
-        self._run_task(run_id, "gold", lambda: self.tables.sync_gold(silver, calendar, self._delay_method))
+        stages.silver(self._warehouse, self._cleaning_method)
+        self._run_task(run_id, "gold", lambda: stages.gold(self._warehouse, self._delay_method))
         self._run_task(run_id, "panel", self._store_panel)
 
     def finished_tasks(self, run_id: str) -> list[str]:
@@ -125,12 +123,7 @@ class Workflow:
 
     def control_totals(self) -> DataFrame:
         """One row of totals for each of the stored tables 'bronze', 'gold' and 'panel'."""
-        totals = {
-            "bronze": control_totals(self.tables.bronze.read(), "txn_amt", text="txn_desc"),
-            "gold": control_totals(self.tables.gold.read(), "txn_amt", text="txn_desc", days="delay"),
-            "panel": control_totals(self.tables.panel.read(), "total_spent_amt", days="total_active_days"),
-        }
-        return stack(row.select(F.lit(name).alias("table_name"), "*") for name, row in totals.items())
+        return _named(_table_totals(self.tables))
 
     def _run_task(self, run_id: str, task: str, work: Callable[[], object]) -> None:
         if task in self.finished_tasks(run_id):
@@ -140,17 +133,22 @@ class Workflow:
         (self._warehouse.root / "_runs" / run_id).mark(task)
         logger.info("run %s: %s finished", run_id, task)
 
-    def _publish_silver(self) -> DataFrame:
-        rules = check_rules(self.tables.rules.read()).usable
-        silver = to_silver(self.tables.bronze.read(), rules, self._cleaning_method)
-        return catalog.publish_view(silver, self.silver_view)
-
     def _store_panel(self) -> None:
-        self.tables.panel.replace(self._panel_rows())
+        stages.panel(self._warehouse, self._today)
+
+
+def _table_totals(tables: StoredLayers, sliced: bool = False) -> dict[str, DataFrame]:
+    """Control totals by table: of all its rows, or of each month or window as a ``slice_name``."""
+    month, window = ([label.alias("slice_name")] * sliced for label in (month_label("txn_date"), F.expr("string(n)")))
+    return {
+        "bronze": control_totals(tables.bronze_rows(), "txn_amt", text="txn_desc", by=month),
+        "gold": control_totals(tables.gold.read(), "txn_amt", text="txn_desc", days="delay", by=month),
+        "panel": control_totals(tables.panel.read(), "total_spent_amt", days="total_active_days", by=window),
+    }
 
-    def _panel_rows(self) -> DataFrame:
-        windows = windows_as_of(self.tables.calendar_ordinals.read(), self._today)
-        return periodic_panel(self.tables.bronze.read(), windows)
+
+def _named(totals: dict[str, DataFrame]) -> DataFrame:
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in totals.items())
 
 
 def full_workflow(
@@ -178,11 +176,11 @@ class _DrillStop(Exception):
 
 
 class _StoppedInPanel(Workflow):
-    """A workflow that dies at the worst moment: the new panel's files are written but not yet published."""
+    """A workflow that dies at the worst moment: files of a new panel are written but not yet published."""
 
     def _store_panel(self) -> None:
         with self.tables.panel.replacing() as folder:
-            self._panel_rows().write.parquet(folder.path)
+            self.tables.panel.read().limit(1).write.parquet(folder.path)
             # The view would be lost along with the application.
             self._warehouse.spark.catalog.dropGlobalTempView(self.silver_view)
             raise _DrillStop
@@ -210,3 +208,27 @@ def workflow_restart(
             workflow.run(attempt_id)
         totals.append(freeze(workflow.control_totals().select(F.lit(moment).alias("moment"), "*")))
     return stack(totals)
+
+
+def rerun_stored_stages(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_today: str = "2020-08-27",
+    today: str = "2020-12-24",
+) -> DataFrame:
+    """Run the workflow once, then each later stage alone from the stored tables, by other methods and for a new date.
+
+    Returns the control totals of every month of bronze, gold and the delay report, and of every window of the panel.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    Workflow(warehouse, ExtractSources(data_dir), first_today, "fold", "count").run()
+
+    stages.silver(warehouse, "checkpoint")
+    stages.gold(warehouse, "seq")
+    stages.panel(warehouse, today)
+    report = stages.delay_distribution(warehouse).selectExpr(
+        "txn_month AS slice_name", "string(NULL) AS cust_key", "total_amt", "delay * txn_cnt AS days"
+    )
+    report_totals = control_totals(report, "total_amt", days="days", by=["slice_name"])
+    return _named(_table_totals(StoredLayers(warehouse), sliced=True) | {"delay_report": report_totals})

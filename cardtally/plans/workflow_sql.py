@@ -10,10 +10,12 @@ from cardtally.plans.layers_sql import (
     bronze,
     calendar,
     gold,
+    month,
     panel,
     rules,
     silver,
     total,
+    week_of,
 )
 
 
@@ -44,3 +46,17 @@ old_counted AS (SELECT * REPLACE ({DELAY_BY_COUNT} AS delay) FROM old_gold)
 SELECT 'before' AS moment, * FROM ({_control_totals("old_bronze", "old_counted", "old_panel")})
 UNION ALL SELECT 'stopped', * FROM ({_control_totals("bronze", "counted", "old_panel")})
 UNION ALL SELECT 'resumed', * FROM ({_control_totals("bronze", "counted", "panel")})"""
+
+RERUN_STORED_STAGES = f"""WITH RECURSIVE {bronze()}, {rules()}, {calendar()}, {DESCRIPTIONS}, {CHECKPOINT_WALK},
+silver AS (SELECT * FROM bronze LEFT JOIN walked USING (txn_desc)), {gold()}, {WINDOWS}, {panel(week_of("2020-12-24"))},
+stored (table_name, slice_name, cust_key, amount, chars, days) AS (
+    SELECT 'bronze', {month("txn_date")}, cust_key, txn_amt, length(txn_desc), 0 FROM bronze
+    UNION ALL SELECT 'gold', {month("txn_date")}, cust_key, txn_amt, length(txn_desc), delay FROM gold
+    UNION ALL SELECT 'panel', n::VARCHAR, cust_key, total_spent_amt, 0, total_active_days FROM panel
+    UNION ALL SELECT 'delay_report', {month("txn_date")} AS txn_month, NULL, sum(txn_amt), 0, sum(delay)
+    FROM gold WHERE delay IS NOT NULL GROUP BY txn_month, delay
+)
+SELECT table_name, slice_name, count(*) AS row_cnt, count(DISTINCT cust_key) AS customer_cnt,
+    {total("amount")} AS amount_total, coalesce(sum(chars), 0)::BIGINT AS desc_chars,
+    coalesce(sum(days), 0)::BIGINT AS day_total
+FROM stored GROUP BY table_name, slice_name"""

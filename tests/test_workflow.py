@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import dataclasses
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from cardtally import cli
+from cardtally.plans import stages
 from cardtally.plans.workflow import CsvSources, Workflow
 from cardtally.sources.catalog import shared_view
 from tests.support import assert_rows
@@ -80,6 +82,32 @@ def test_a_resumed_run_skips_its_finished_tasks_and_a_new_one_does_not(spark, wa
     assert_rows(resumed.tables.gold.read(), GOLD)
 
 
+def test_stages_and_reports_run_from_the_warehouse_without_the_sources(spark, warehouse, sources):
+    workflow = Workflow(warehouse, sources, "2020-08-21")
+    workflow.run()
+    for path in dataclasses.astuple(sources):
+        Path(path).unlink()
+    spark.catalog.dropGlobalTempView(workflow.silver_view)
+    untouched = workflow.tables.bronze.current(), workflow.tables.gold.current()
+
+    place = [f"--warehouse={warehouse.root.path}", f"--namespace={warehouse.namespace}"]
+    cli.main(["stage", "panel", "--today=2020-08-24", *place])
+    assert_rows(workflow.tables.panel.read().where("n = 4"), [("CUST1", 4, "2020-08-24", "2.00", 1, 1)])
+    report = stages.delay_distribution(warehouse)
+    assert_rows(report, [("2019-08", 1, 1, "7.80", 0, 1.0), ("2020-08", 1, 1, "2.00", 0, 1.0)])
+    assert stages.overdue_postings(warehouse, "2020-08-24").isEmpty()
+    assert stages.unposted_backlog(warehouse).where("open_cnt = 1").count() == 7
+    assert stages.spend_rollup(warehouse).count() == 12
+    assert (workflow.tables.bronze.current(), workflow.tables.gold.current()) == untouched
+    assert_rows(stages.gold(warehouse, "count"), GOLD)
+
+
+@pytest.mark.parametrize("stage", [stages.silver, stages.gold, stages.delay_distribution])
+def test_a_stage_names_the_table_that_it_misses(warehouse, stage):
+    with pytest.raises(FileNotFoundError, match="_txns has not been written"):
+        stage(warehouse)
+
+
 def test_unknown_methods_are_refused_before_anything_runs(warehouse, sources):
     with pytest.raises(ValueError, match="choose from count, seq"):
         Workflow(warehouse, sources, "2020-08-21", delay_method="guess")
