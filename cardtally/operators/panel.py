@@ -25,7 +25,7 @@ def span_of(windows: Sequence[PanelWindow]) -> Period:
     return min(window.prev_start for window in windows), max(window.curr_end for window in windows)
 
 
-def _trailing_measures(age: str, lengths: Sequence[int]) -> dict[str, Column]:
+def _trailing_measures(age: str, lengths: Sequence[int], txn_cnt: str) -> dict[str, Column]:
     """Aggregates with one element per window, for rows that lie ``age`` days before the windows' end.
 
     Active days are kept as a bit per day, which unlike a distinct count needs no shuffle of its own.
@@ -42,16 +42,16 @@ def _trailing_measures(age: str, lengths: Sequence[int]) -> dict[str, Column]:
     measures = {
         "spent_amt": [f"sum(IF({test}, txn_amt, NULL))" for test in inside],
         "active_days": [active_days(length) for length in lengths],
-        "txn_cnt": [f"CAST(count_if({test}) AS INT)" for test in inside],
+        "txn_cnt": [f"int(sum(IF({test}, {txn_cnt}, 0)))" for test in inside],
     }
     return {name: F.expr(f"array({', '.join(parts)})") for name, parts in measures.items()}
 
 
-def panel_with_previous_year(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+def panel_with_previous_year(txns: DataFrame, windows: Sequence[PanelWindow], txn_cnt: str = "1") -> DataFrame:
     """Per panel customer and ``n``, the spend, active days and rows of both years.
 
     All windows come from one scan and one shuffle, combined per customer ahead of it. Measures that
-    the caller does not select are not computed.
+    the caller does not select are not computed. A row stands for ``txn_cnt`` transactions.
     """
     curr_end, prev_end = windows[0].curr_end, windows[0].prev_end
     if any(window.curr_end != curr_end for window in windows):
@@ -60,8 +60,8 @@ def panel_with_previous_year(txns: DataFrame, windows: Sequence[PanelWindow]) ->
         {"age": F.datediff(F.lit(curr_end), "txn_date"), "prev_age": F.datediff(F.lit(prev_end), "txn_date")}
     )
     years = {
-        "total": _trailing_measures("age", [(curr_end - window.curr_start).days + 1 for window in windows]),
-        "prev": _trailing_measures("prev_age", [(prev_end - window.prev_start).days + 1 for window in windows]),
+        "total": _trailing_measures("age", [(curr_end - window.curr_start).days + 1 for window in windows], txn_cnt),
+        "prev": _trailing_measures("prev_age", [(prev_end - window.prev_start).days + 1 for window in windows], txn_cnt),
     }
     measures = {f"{year}_{name}": value for year, values in years.items() for name, value in values.items()}
     customers = rows.groupBy("cust_key").agg(*(value.alias(name) for name, value in measures.items()))
@@ -73,9 +73,9 @@ def panel_with_previous_year(txns: DataFrame, windows: Sequence[PanelWindow]) ->
     )
 
 
-def periodic_panel(txns: DataFrame, windows: Sequence[PanelWindow]) -> DataFrame:
+def periodic_panel(txns: DataFrame, windows: Sequence[PanelWindow], txn_cnt: str = "1") -> DataFrame:
     """The panel: per customer and ``n``, the spend, active days and rows of the current window."""
-    both_years = panel_with_previous_year(txns, windows)
+    both_years = panel_with_previous_year(txns, windows, txn_cnt)
     return conform(both_years, schemas.PANEL, constants={"last_day_of_curr_wk": windows[0].curr_end})
 
 

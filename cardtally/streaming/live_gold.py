@@ -16,6 +16,8 @@ from cardtally.sources.tables import AppendTable, Warehouse
 from cardtally.sources.upserts import UpsertTable
 from cardtally.streaming.base import StreamJob
 
+STANDS = f"last_msg_kind IS DISTINCT FROM '{WITHDRAWN}'"
+
 
 class LiveGold:
     """Gold rows with the ``last_msg_id`` and ``last_msg_kind`` that set them, null for a loaded row.
@@ -25,8 +27,7 @@ class LiveGold:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, rules: Sequence[Rule], calendar: DataFrame) -> None:
-        stands = f"last_msg_kind IS DISTINCT FROM '{WITHDRAWN}'"
-        self.table = UpsertTable(warehouse, name, schemas.LIVE_GOLD, GOLD_KEY, "last_msg_id", visible=stands)
+        self.table = UpsertTable(warehouse, name, schemas.LIVE_GOLD, GOLD_KEY, "last_msg_id", visible=STANDS)
         self.quarantine = AppendTable(warehouse, f"{name}_quarantine", schemas.REJECTED_MESSAGE)
         self._spark = warehouse.spark
         self._rules = rules

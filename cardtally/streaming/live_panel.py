@@ -6,21 +6,34 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardtally import schemas
 from cardtally.operators.calendars import windows_as_of
 from cardtally.operators.gold import GOLD_KEY
-from cardtally.operators.panel import keep_customers, periodic_panel, span_of, stack_panels
+from cardtally.operators.merge import newest_per_key
+from cardtally.operators.panel import periodic_panel, span_of, stack_panels
 from cardtally.operators.rules import Rule
-from cardtally.operators.shaping import Screened, filter_period
+from cardtally.operators.shaping import Screened, conform, filter_period, without_nulls
+from cardtally.parallel import together
+from cardtally.schemas import DATE, LONG, STRING, TOTAL, record
 from cardtally.scratch import materialize
-from cardtally.sources.tables import SnapshotTable, Warehouse
+from cardtally.sources.tables import Warehouse
+from cardtally.sources.upserts import UpsertTable
 from cardtally.streaming.base import StreamJob
-from cardtally.streaming.live_gold import LiveGold
+from cardtally.streaming.live_gold import STANDS, LiveGold
+
+DAY = record(cust_key=STRING, txn_date=DATE)
+MEASURES = record(txn_cnt=LONG, amount_cnt=LONG, txn_amt=TOTAL)
+BATCH = "as_of_batch"
 
 
 class LivePanel(StreamJob):
-    """After each batch, recomputes the panel rows of just the customers whose transactions changed."""
+    """Keeps totals per customer and day, and applies each batch's differences to them.
+
+    A batch scans the stored transactions once, for the versions that it replaces. It writes only the days
+    that it changes and the panel rows of their customers.
+    """
 
     name = "live_panel"
 
@@ -34,7 +47,10 @@ class LivePanel(StreamJob):
     ) -> None:
         super().__init__(warehouse, interval)
         self.gold = LiveGold(warehouse, "live_panel_txns", rules, calendar)
-        self.panel = SnapshotTable(warehouse, "live_panel", schemas.PANEL)
+        self.days = UpsertTable(warehouse, "live_panel_days", record(DAY, MEASURES, as_of_batch=LONG), DAY.names, BATCH)
+        self.panel = UpsertTable(
+            warehouse, "live_panel", record(schemas.PANEL, as_of_batch=LONG), ["cust_key", "n"], BATCH, "total_txn_cnt > 0"
+        )
         self._windows = windows_as_of(calendar, today)
 
     def rebuild(self, extract: DataFrame) -> None:
@@ -43,23 +59,56 @@ class LivePanel(StreamJob):
         The gold rows of ``extract`` are loaded only the first time, so no applied message is lost.
         """
         txns = self.gold.rows() if self.gold.table.exists() else self.gold.load(extract)
-        self.panel.replace(periodic_panel(txns, self._windows))
+        days = self.days.load(_summed(self._counted(txns, 1)).withColumn(BATCH, F.lit(-1)))
+        self.panel.load(self._panel_of(days).withColumn(BATCH, F.lit(-1)))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Update the panel, then the transactions.
+        """Update the totals and the panel, and then the transactions.
 
-        In that order, a batch that is repeated after a failure still finds the customers from whom it
-        takes a transaction away.
+        A batch that is repeated after a failure either finds the same differences, and skips the days that
+        name it already, or finds none because all was done.
         """
         changes, rejected = self.gold.changes(batch)
         changes = materialize(changes)
-        replaced = self.gold.table.all_versions().join(changes.select(GOLD_KEY), GOLD_KEY, "left_semi")
-        touched = filter_period(replaced.unionByName(changes), "txn_date", *span_of(self._windows))
-        customers = materialize(touched.select("cust_key").distinct())
+        before = materialize(self.gold.table.latest_versions(changes.select(GOLD_KEY)))
+        after = newest_per_key(before.unionByName(changes), GOLD_KEY, F.col("last_msg_id"))
+        differences = materialize(_summed(self._counted(after, 1).union(self._counted(before, -1))))
 
-        recomputed = periodic_panel(keep_customers(self.gold.table.read(changes), customers), self._windows)
-        self.panel.replace(stack_panels(self.panel.read().join(customers, "cust_key", "left_anti"), recomputed))
+        customers = differences.select("cust_key").distinct()
+        days = materialize(_applied(self.days.latest_versions(customers), differences, batch_no))
+        together(
+            self.spark,
+            lambda: self.days.upsert(days.where(F.col(BATCH) == batch_no)),
+            lambda: self.panel.upsert(self._panel_or_absence(days, customers).withColumn(BATCH, F.lit(batch_no))),
+        )
         self.gold.store(Screened(changes, rejected), batch_no)
 
     def rows(self) -> DataFrame:
-        return self.panel.read()
+        return self.panel.read().drop(BATCH)
+
+    def _counted(self, txns: DataFrame, sign: int) -> DataFrame:
+        rows = filter_period(without_nulls(txns.where(STANDS), "cust_key"), "txn_date", *span_of(self._windows))
+        measures = F.lit(1), F.isnotnull("txn_amt").cast("int"), F.col("txn_amt")
+        return rows.select(*DAY.names, *(sign * measure for measure in measures)).toDF(*DAY.names, *MEASURES.names)
+
+    def _panel_of(self, days: DataFrame) -> DataFrame:
+        active = days.where("txn_cnt > 0").withColumn("txn_amt", F.when(F.col("amount_cnt") > 0, F.col("txn_amt")))
+        return periodic_panel(active, self._windows, txn_cnt="txn_cnt")
+
+    def _panel_or_absence(self, days: DataFrame, customers: DataFrame) -> DataFrame:
+        """A row for each of ``customers`` and each window; one without transactions takes them off the panel."""
+        nothing = dict.fromkeys(schemas.PANEL.names[3:], 0) | {"last_day_of_curr_wk": self._windows[0].curr_end}
+        places = customers.withColumn("n", F.explode(F.lit([window.n for window in self._windows])))
+        rows = stack_panels(self._panel_of(days), conform(places, schemas.PANEL, constants=nothing))
+        return newest_per_key(rows, ["cust_key", "n"], F.col("total_txn_cnt"))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(DAY.names).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MEASURES.names))
+
+
+def _applied(days: DataFrame, differences: DataFrame, batch_no: int) -> DataFrame:
+    paired = days.join(differences.select(*DAY.names, F.struct(*MEASURES.names).alias("change")), DAY.names, "full")
+    due = f"change IS NOT NULL AND nvl({BATCH}, -1) < {batch_no}"
+    sums = (f"nvl({name}, 0) + IF({due}, change.{name}, 0) AS {name}" for name in MEASURES.names)
+    return paired.selectExpr(*DAY.names, *sums, f"IF({due}, {batch_no}, {BATCH}) AS {BATCH}")
