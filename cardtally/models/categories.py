@@ -1,66 +1,68 @@
 """Spending categories from the words of a cleaned description, by naive Bayes.
 
 Naive Bayes is fitted in one aggregation, takes wrong and contradictory labels in its stride, and falls
-back on the commonest category for a text without known words.
+back on the commonest category for a text without known words. The model is a table of every word's weight
+in each category and is applied by a join, so the vocabulary may have any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtally.functions.evaluation import once
 from cardtally.functions.text import trim_trailing
 from cardtally.operators.cleaning import clean_by_fold
 from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.rules import Rule
 from cardtally.operators.shaping import without_nulls
-from cardtally.scratch import freeze
 
-# The model keeps the commonest words only, which bounds what is sent to every executor.
-VOCABULARY_SIZE = 2**19
 WORD = r"[^\p{Z}\s\p{Punct}0-9]+"
-# Stands in for a text of digits and punctuation, so that the vocabulary is never empty.
-NO_WORDS = "<none>"
+# Every text has this word, so its weight is that of the whole category.
+ANY_TEXT = ""
+SMOOTHING = 0.1
 
 
-def _with_words(cleaned: DataFrame) -> DataFrame:
-    split = cleaned.withColumn("words", F.regexp_extract_all(F.upper("desc_cleaned"), F.lit(WORD), 0))
-    return split.withColumn("words", F.when(F.size("words") > 0, F.col("words")).otherwise(F.lit([NO_WORDS])))
+def _each_word() -> Column:
+    words = F.regexp_extract_all(F.upper("desc_cleaned"), F.lit(WORD), 0)
+    return F.explode(F.array_union(words, F.lit([ANY_TEXT]))).alias("word")
 
 
 def _usable(labels: DataFrame) -> DataFrame:
     return without_nulls(labels, "txn_desc", "category").select(trim_trailing("txn_desc").alias("txn_desc"), "category")
 
 
-def train(labels: DataFrame, rules: Sequence[Rule]) -> PipelineModel:
-    """Fit the model to rows of raw ``txn_desc`` and ``category``."""
+def train(labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rows of ``word``, ``category`` and ``weight`` from rows of raw ``txn_desc`` and ``category``."""
+    if _usable(labels).isEmpty():
+        raise ValueError("there are no labelled descriptions to learn from")
     votes = clean_by_fold(_usable(labels), rules).groupBy("desc_cleaned", "category")
     # Damping the votes keeps the largest chains from lending their category to words like LTD.
-    examples = freeze(_with_words(votes.agg(F.sqrt(F.count("*")).alias("weight"))))
-    if examples.isEmpty():
-        raise ValueError("there are no labelled descriptions to learn from")
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(weightCol="weight", smoothing=0.1),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    examples = votes.agg(F.sqrt(F.count("*")).alias("weight"))
+    return examples.select("*", _each_word()).groupBy("word", "category").agg(F.sum("weight").alias("weight"))
 
 
-def predict(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
+def predict(model: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add the likeliest ``category`` of each ``desc_cleaned`` and its probability as ``confidence``."""
-    categories = F.lit(list(model.stages[0].labelsArray[0]))
-    return model.transform(_with_words(cleaned)).select(
-        *cleaned.columns,
-        categories[F.col("prediction").cast("int")].alias("category"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    is_word = F.col("word") != ANY_TEXT
+    gains = F.map_from_entries(F.collect_list(F.struct("category", F.log1p(F.col("weight") / SMOOTHING))))
+    evidence = model.where(is_word).groupBy("word").agg(gains.alias("gains"))
+    mass = F.sum(F.when(is_word, F.col("weight")).otherwise(0)) + SMOOTHING * (evidence.count() + 1)
+    prior = F.sum(F.when(~is_word, F.col("weight")))
+    totals = model.groupBy("category").agg(F.log(prior).alias("prior"), F.log(SMOOTHING / mass).alias("per_word"))
+
+    words = cleaned.select("desc_cleaned").distinct().select("*", _each_word())
+    texts = join_splitting_hot_keys(words, evidence, "word", how="left").groupBy("desc_cleaned")
+    texts = texts.agg(F.collect_list("gains").alias("found"))
+    texts = texts.withColumn("categories", totals.agg(F.collect_list(F.struct(*totals.columns))).scalar())
+    score = "aggregate(found, c.prior, (so_far, gains) -> so_far + c.per_word + nvl(gains[c.category], 0))"
+    scored = texts.withColumn("scores", once(F.expr(f"transform(categories, c -> ({score} AS score, c.category))")))
+    predictions = scored.withColumn("best", F.array_max("scores")).selectExpr(
+        "desc_cleaned", "best.category", "1 / aggregate(scores, 0D, (odds, s) -> odds + exp(s.score - best.score)) AS confidence"
     )
+    return join_splitting_hot_keys(cleaned, predictions, "desc_cleaned").select(*cleaned.columns, "category", "confidence")
 
 
 def evaluate(predictions: DataFrame, training: DataFrame, held_out: DataFrame) -> DataFrame:

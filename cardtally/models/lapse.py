@@ -2,6 +2,7 @@
 
 The model learns from the last quarter whose outcome is known: customers are described as of one
 quarter before the cut-off and labelled by what they did up to it. Later rows cannot affect a score.
+A portfolio under half a year old is described from the first half of its history and labelled by the second.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtally.operators.calendars import Period
 from cardtally.operators.shaping import filter_period, without_nulls
 
 HISTORY_DAYS = 364
@@ -21,9 +23,14 @@ RECENT_DAYS = (28, 91, 182)
 SCORE_DIGITS = 6
 
 
-def _customers(txns: DataFrame, as_of: dt.date) -> DataFrame:
+def period_read(cut_off: dt.date) -> Period:
+    """The first and last day of the transactions that training, scoring and evaluation use."""
+    return cut_off - dt.timedelta(HORIZON_DAYS + HISTORY_DAYS - 1), cut_off + dt.timedelta(HORIZON_DAYS)
+
+
+def _customers(txns: DataFrame, as_of: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per customer active in the history before ``as_of``, with ``features`` and ``lapsed``."""
-    first, last = as_of - dt.timedelta(HISTORY_DAYS - 1), as_of + dt.timedelta(HORIZON_DAYS)
+    first, last = as_of - dt.timedelta(HISTORY_DAYS - 1), as_of + dt.timedelta(horizon_days)
     rows = filter_period(without_nulls(txns, "cust_key"), "txn_date", first, last)
     age = F.when(F.col("txn_date") <= as_of, F.datediff(F.lit(as_of), "txn_date"))
     summary = rows.groupBy("cust_key").agg(
@@ -41,22 +48,24 @@ def _customers(txns: DataFrame, as_of: dt.date) -> DataFrame:
 
 def training_examples(txns: DataFrame, cut_off: dt.date) -> DataFrame:
     """Rows of ``features`` and ``label`` that use no transaction after ``cut_off``."""
-    customers = _customers(txns, cut_off - dt.timedelta(HORIZON_DAYS))
+    (first_day,) = without_nulls(txns, "cust_key").agg(F.least(F.min("txn_date"), F.lit(cut_off))).first()
+    horizon_days = max(1, min(HORIZON_DAYS, ((cut_off - first_day).days + 1) // 2))
+    customers = _customers(txns, cut_off - dt.timedelta(horizon_days), horizon_days)
     return customers.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(lapsed) AS label"))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to ``training_examples``."""
+    """Fit the model to ``training_examples``; raises if there are none."""
+    if examples.isEmpty():
+        raise ValueError("no customer has a transaction before the cut-off, so there is nothing to learn from")
     return LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
 
 
-def predict(model: LogisticRegressionModel | None, txns: DataFrame, cut_off: dt.date) -> DataFrame:
-    """Each customer's ``lapse_score`` as of ``cut_off``, and whether they ``lapsed``; even odds without a model."""
-    scored, score = _customers(txns, cut_off), F.lit(0.5)
-    if model:
-        scored = model.transform(scored.withColumn("features", array_to_vector(F.col("features"))))
-        # The last digits depend on the order in which partial sums happened to be added.
-        score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
+def predict(model: LogisticRegressionModel, txns: DataFrame, cut_off: dt.date) -> DataFrame:
+    """Each customer's ``lapse_score`` as of ``cut_off``, and whether they ``lapsed``."""
+    scored = model.transform(_customers(txns, cut_off).withColumn("features", array_to_vector(F.col("features"))))
+    # The last digits depend on the order in which partial sums happened to be added.
+    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
     return scored.select("cust_key", "txn_cnt_52w", "lapsed", score.alias("lapse_score"))
 
 

@@ -40,7 +40,8 @@ def train(gold: DataFrame) -> DataFrame:
 
 
 def _overall_median(model: DataFrame) -> Column:
-    return F.coalesce(model.where(F.col("level") == OVERALL).select("median_delay").scalar(), F.lit(0))
+    median = model.where(F.col("level") == OVERALL).select("median_delay").scalar()
+    return F.coalesce(median, F.raise_error("there was no posted transaction to learn delays from"))
 
 
 def predict(model: DataFrame, gold: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Daily postings forecast by a linear regression of their logarithm on the calendar.
 
 The counts follow the weekday, holidays and the catching-up after them, the month and a steady growth.
-On a logarithmic scale these effects add up, and one freak day cannot dominate the fit. Once the
-transactions are counted per day, everything here is the size of the calendar.
+On a logarithmic scale these effects add up, and one freak day cannot dominate the fit. All history
+counts, recent days more. Once the transactions are counted per day, everything here is the
+size of the calendar.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from cardtally.operators.calendars import is_nonworking
 from cardtally.operators.shaping import filter_period
 from cardtally.scratch import freeze
 
-HISTORY_DAYS = 104 * 7
-# With fewer days of history, their mean is the forecast.
-MIN_HISTORY_DAYS = 28
+HALF_LIFE_DAYS = 728
+# Days before the first posting say next to nothing about a portfolio that is in business.
+IDLE_WEIGHT = 1e-6
 
 
 def daily_postings(txns: DataFrame, calendar: DataFrame, cut_off: dt.date, horizon_days: int) -> DataFrame:
-    """Each day's ``actual_cnt`` around ``cut_off``; ``is_nonworking`` is null for an unlisted day."""
-    first, last = cut_off - dt.timedelta(HISTORY_DAYS - 1), cut_off + dt.timedelta(horizon_days)
+    """Each day's ``actual_cnt`` up to the horizon; ``is_nonworking`` is null for an unlisted day."""
+    first, last = dt.date.min, cut_off + dt.timedelta(horizon_days)
     days = filter_period(txns, "post_date", first, last).groupBy(F.col("post_date").alias("cal_day"))
     listed = filter_period(calendar.select("cal_day", "is_nonworking"), "cal_day", first, last)
     return freeze(listed.join(days.agg(F.count("*").alias("actual_cnt")), "cal_day", "full_outer").fillna(0))
@@ -45,16 +46,16 @@ def _with_features(daily: DataFrame, cut_off: dt.date) -> DataFrame:
 
 
 def forecast(daily: DataFrame, cut_off: dt.date) -> DataFrame:
-    """The listed days after ``cut_off`` with a ``forecast_cnt`` learned from the days up to it."""
-    days = _with_features(daily, cut_off)
-    in_business = days.withColumn("posted_so_far", F.sum("actual_cnt").over(Window.orderBy("cal_day")))
-    history = freeze(in_business.where((F.col("cal_day") <= cut_off) & (F.col("posted_so_far") > 0)))
-    future = days.where(F.col("cal_day") > cut_off)
-
-    day_cnt, mean = history.agg(F.count("*"), F.avg("actual_cnt")).first()
-    if day_cnt < MIN_HISTORY_DAYS:
-        return future.select("cal_day", "actual_cnt", F.lit(mean or 0.0).alias("forecast_cnt"))
-    model = LinearRegression(regParam=0.001, solver="normal").fit(history.withColumn("label", F.log1p("actual_cnt")))
+    """The listed days after ``cut_off`` with a ``forecast_cnt`` learned from all days up to it; raises if none are."""
+    days = freeze(_with_features(daily, cut_off))
+    history, future = days.where(F.col("cal_day") <= cut_off), days.where(F.col("cal_day") > cut_off)
+    if history.isEmpty():
+        raise ValueError(f"the calendar has no day up to {cut_off} to learn from")
+    in_business = F.sum("actual_cnt").over(Window.orderBy("cal_day")) > 0
+    recency = F.pow(0.5, F.datediff(F.lit(cut_off), "cal_day") / HALF_LIFE_DAYS)
+    weight = F.when(in_business, recency).otherwise(IDLE_WEIGHT)
+    examples = history.withColumns({"label": F.log1p("actual_cnt"), "weight": weight})
+    model = LinearRegression(regParam=0.001, solver="normal", weightCol="weight", standardization=False).fit(examples)
     expected = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return model.transform(future).select("cal_day", "actual_cnt", expected.alias("forecast_cnt"))
 

@@ -5,18 +5,18 @@ Those that predict also store, as ``<model>_metrics``, and log how well they did
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtally.functions.dates import as_day
-from cardtally.models import categories, lapse, posting_delay, segments, volume
+from cardtally.models import categories, completeness, lapse, posting_delay, segments, volume
 from cardtally.models.store import load_model, report_metrics, save_model
+from cardtally.operators.calendars import week_ends
 from cardtally.operators.cleaning import clean_by_fold
 from cardtally.parallel import together
 from cardtally.plans.layers import Layers
-from cardtally.plans.panel import TODAY, window_panel
+from cardtally.plans.panel import TODAY, YEAR_END, YEAR_START, window_panel
 from cardtally.scratch import freeze, materialize
 from cardtally.sources.inputs import read_input
 from cardtally.sources.tables import Warehouse
@@ -27,6 +27,7 @@ JOBS = (
     "customer_lapse_model",
     "customer_segments",
     "posting_volume_forecast",
+    "posting_completeness",
 )
 
 
@@ -38,10 +39,10 @@ def merchant_category_model(
     layers, labels = Layers(spark, data_dir), read_input(spark, data_dir, "merchant_labels")
     is_early = F.col("labelled_on") < as_day(test_from)
     training, held_out = labels.where(is_early), labels.where(~is_early)
-    save_model(warehouse, "category", categories.train(training, layers.rules))
+    model = warehouse.replace_table("category_model", categories.train(training, layers.rules))
 
-    texts = clean_by_fold(layers.descriptions().select("txn_desc"), layers.rules)
-    predicted = categories.predict(load_model(warehouse, "category", PipelineModel), texts)
+    texts = materialize(clean_by_fold(layers.descriptions().select("txn_desc"), layers.rules))
+    predicted = categories.predict(model, texts)
     stored = warehouse.replace_table("description_categories", predicted)
     report_metrics(warehouse, "category", categories.evaluate(stored, training, held_out))
     return stored
@@ -68,11 +69,9 @@ def customer_lapse_model(
 ) -> DataFrame:
     """Score each customer of the year up to ``cut_off`` by the chance that they stay away for 13 weeks."""
     warehouse, day = warehouse or Warehouse.scratch(spark), as_day(cut_off)
-    bronze = Layers(spark, data_dir).bronze()
-    examples, model = freeze(lapse.training_examples(bronze, day)), None
-    if not examples.isEmpty():
-        save_model(warehouse, "lapse", lapse.train(examples))
-        model = load_model(warehouse, "lapse", LogisticRegressionModel)
+    bronze = Layers(spark, data_dir).bronze(lapse.period_read(day))
+    save_model(warehouse, "lapse", lapse.train(freeze(lapse.training_examples(bronze, day))))
+    model = load_model(warehouse, "lapse", LogisticRegressionModel)
 
     stored = warehouse.replace_table("lapse_scores", lapse.predict(model, bronze, day))
     report_metrics(warehouse, "lapse", lapse.evaluate(stored))
@@ -109,7 +108,23 @@ def posting_volume_forecast(
     """Forecast the postings of each calendar day after ``cut_off``, beside the number that really came."""
     warehouse, day = warehouse or Warehouse.scratch(spark), as_day(cut_off)
     layers = Layers(spark, data_dir)
-    daily = volume.daily_postings(layers.bronze(), layers.calendar, day, horizon_days)
+    daily = volume.daily_postings(layers.bronze(), layers.days, day, horizon_days)
     stored = warehouse.replace_table("posting_volume_forecast", volume.forecast(daily, day))
     report_metrics(warehouse, "posting_volume", volume.evaluate(stored, daily, day, horizon_days))
     return stored
+
+
+def posting_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_day: str = YEAR_START,
+    last_day: str = YEAR_END,
+) -> DataFrame:
+    """Estimate for every week end in a period how much spend was not yet posted, so a fresh panel can be grossed up."""
+    warehouse, layers = warehouse or Warehouse.scratch(spark), Layers(spark, data_dir)
+    ends = week_ends(layers.days).where(F.col("week_end").between(as_day(first_day), as_day(last_day)))
+    estimates = completeness.estimate_unposted(layers.gold(), layers.calendar, ends)
+    stored = warehouse.replace_table("posting_completeness", estimates)
+    report_metrics(warehouse, "posting_completeness", completeness.evaluate(stored))
+    return stored

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardtally import schemas
-from cardtally.models import posting_delay, segments, volume
+from cardtally.models import categories, posting_delay, segments, volume
 from cardtally.plans import learning
 from cardtally.plans.layers import Layers
 from cardtally.sources.inputs import read_input
@@ -28,7 +28,8 @@ def metrics(spark, warehouse, model):
 
 
 def without_later_rows(data_dir, folder, date_column):
-    shutil.copy(f"{data_dir}/work_calendar.parquet", folder)
+    for table in ("work_calendar", "clean_rules"):
+        shutil.copy(f"{data_dir}/{table}.parquet", folder)
     raw = pq.read_table(f"{data_dir}/raw_txns.parquet")
     pq.write_table(raw.filter(pc.field(date_column) <= str(CUT_OFF)), folder / "raw_txns.parquet")
     return str(folder)
@@ -148,7 +149,9 @@ def test_every_awkward_row_gets_a_prediction(spark, awkward_dir, job):
     assert job(spark, awkward_dir).selectExpr(PREDICTIONS[job]).distinct().collect() == [(True,)]
 
 
-@pytest.mark.parametrize("job", list(PREDICTIONS)[1:])
+@pytest.mark.parametrize(
+    "job", [learning.posting_delay_model, learning.customer_segments, learning.posting_volume_forecast]
+)
 def test_models_cope_without_transactions(spark, empty_dir, job):
     assert job(spark, empty_dir).where(f"({PREDICTIONS[job]}) IS NOT TRUE").isEmpty()
 
@@ -161,3 +164,60 @@ def test_categories_can_be_learned_from_texts_without_words(spark, tmp_path):
 def test_categories_cannot_be_learned_without_labels(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled descriptions"):
         learning.merchant_category_model(spark, empty_dir)
+
+
+def test_no_word_of_a_label_is_dropped_however_many_there_are(spark):
+    word = "translate(string(id * 8 + nth), '0123456789', 'ABCDEFGHIJ')"
+    text = f"array_join(transform(sequence(0, 7), nth -> {word}), ' ') AS txn_desc"
+    labels = spark.range(70_000).selectExpr(text, "IF(id % 2 = 0, 'fuel', 'home') AS category")
+    model = categories.train(labels, []).cache()
+    texts = frame(spark, "desc_cleaned string", [("A",), ("FFJJJJ",)])
+    assert model.where("word <> ''").count() == 560_000
+    assert dict(categories.predict(model, texts).drop("confidence").collect()) == {"A": "fuel", "FFJJJJ": "home"}
+
+
+def test_postings_of_years_ago_affect_the_forecast(spark):
+    def forecast(old_count):
+        count = f"IF(id < 200, {old_count}, 50) AS actual_cnt"
+        days = spark.range(1010).selectExpr(f"DATE '{CUT_OFF}' + int(id - 999) AS cal_day", count, "'N' AS is_nonworking")
+        return min(volume.forecast(days, CUT_OFF).collect()).forecast_cnt
+
+    assert forecast(50) == pytest.approx(50) and forecast(10) > 55
+
+
+def test_two_weeks_of_history_are_enough_to_learn_the_weekdays(spark):
+    days = spark.range(21).selectExpr(f"DATE '{CUT_OFF}' + int(id - 13) AS cal_day", "'N' AS is_nonworking")
+    forecast = volume.forecast(days.selectExpr("*", "IF(weekday(cal_day) = 0, 90, 10) AS actual_cnt"), CUT_OFF)
+    assert [row.forecast_cnt for row in sorted(forecast.collect())] == pytest.approx([90, *[10] * 6], rel=0.05)
+
+
+def test_lapses_are_learned_from_a_short_history(spark, tmp_path):
+    visits = {"loyal": range(0, 60, 3), "gone": [59, 55], "also gone": [58], "steady": range(1, 60, 7)}
+    rows = [{"cust_key": key, "txn_date": str(CUT_OFF - dt.timedelta(age))} for key in visits for age in visits[key]]
+    scored = learning.customer_lapse_model(spark, write_tables(tmp_path, {"raw_txns": rows})).collect()
+    assert {row.cust_key for row in scored if row.lapse_score > 0.5} == {"gone", "also gone"}
+
+
+def test_lapses_cannot_be_learned_without_history(spark, empty_dir):
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        learning.customer_lapse_model(spark, empty_dir)
+
+
+def test_unposted_spend_is_estimated_without_seeing_the_future(spark, data_dir, warehouse, tmp_path):
+    estimates = sorted(learning.posting_completeness(spark, data_dir, warehouse).collect())
+    gold = Layers(spark, data_dir).gold().where("delay >= 0").collect()
+    assert len(estimates) == 52 * 5
+    for row in estimates[::13]:
+        inside = [txn for txn in gold if 0 <= (row.week_end - txn.txn_date).days < 7 * row.n]
+        for late, found in ((False, row[2:4]), (True, row[4:6])):
+            amounts = [txn.txn_amt for txn in inside if (txn.post_date > row.week_end) == late]
+            assert found == (len(amounts), sum(amount for amount in amounts if amount and abs(amount) < 10**6))
+        assert row.gross_up == pytest.approx(1 + row.amt_estimate / float(row.posted_amt))
+
+    actual, estimated = (np.array([row[first : first + 2] for row in estimates], float) for first in (4, 6))
+    errors = abs(estimated - actual).sum(axis=0) / actual.sum(axis=0)
+    assert max(errors) <= 0.08 + 2.5 / actual[:, 0].mean() ** 0.5
+    assert metrics(spark, warehouse, "posting_completeness") == pytest.approx(tuple(errors))
+    blind = learning.posting_completeness(spark, without_later_rows(data_dir, tmp_path, "post_date"), last_day=str(CUT_OFF))
+    known = np.array([row[6:8] for row in sorted(blind.collect())])
+    assert known == pytest.approx(estimated[: len(known)])
