@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and ``workflow`` for the daily run on CSV files."""
+"""The command line: one subcommand per job, ``workflow`` and ``inspect`` for CSV files, and ``stage`` for stored tables."""
 
 from __future__ import annotations
 
@@ -20,9 +20,12 @@ from cardtally.plans import (
     ingest,
     learning,
     lookups,
+    maintenance,
+    mart,
     merchants,
     panel,
     profiling,
+    stages,
     streams,
     workflow,
 )
@@ -38,6 +41,8 @@ AREAS = (
     delays,
     panel,
     workflow,
+    mart,
+    maintenance,
     customers,
     merchants,
     streams,
@@ -75,31 +80,41 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--delay-method", choices=DELAY_METHODS, default="seq")
     daily.add_argument("--run-id", help="repeat the id of a failed run to resume it")
 
+    _add_command(commands, shared, "inspect", ingest.inspect_csv)
+    stored = commands.add_parser("stage", help="Run one stage or report on the tables of a warehouse.")
+    stage_commands = stored.add_subparsers(required=True, metavar="stage")
+    for name in stages.STAGES:
+        _add_command(stage_commands, shared, name, getattr(stages, name))
     for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        for parameter, default in _parameters(job).items():
-            option = f"--{parameter.replace('_', '-')}"
-            command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+        command = _add_command(commands, shared, name, job)
+        command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
     return parser
 
 
+def _add_command(
+    commands: argparse.Action, shared: argparse.ArgumentParser, name: str, job: Callable[..., DataFrame]
+) -> argparse.ArgumentParser:
+    about = inspect.getdoc(job)
+    command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+    command.set_defaults(job=job)
+    for parameter, default in _parameters(job).items():
+        option = f"--{parameter.replace('_', '-')}"
+        if default is inspect.Parameter.empty:
+            command.add_argument(option, required=True)
+        else:
+            command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+    return command
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, options.warehouse, options.namespace) if options.warehouse else None
+    warehouse = Warehouse(spark, options.warehouse, options.namespace) if options.warehouse else Warehouse.scratch(spark)
     if options.command == "workflow":
         sources = workflow.CsvSources(options.transactions, options.rules, options.calendar)
-        daily = workflow.Workflow(
-            warehouse or Warehouse.scratch(spark), sources, options.today, options.cleaning_method, options.delay_method
-        )
+        daily = workflow.Workflow(warehouse, sources, options.today, options.cleaning_method, options.delay_method)
         daily.run(options.run_id)
         return daily.control_totals()
-
-    job = all_jobs()[options.command]
-    arguments = {name: getattr(options, name) for name in _parameters(job)}
-    if "warehouse" in inspect.signature(job).parameters:
-        arguments["warehouse"] = warehouse
-    return job(spark, options.data, **arguments)
+    arguments = vars(options) | {"spark": spark, "warehouse": warehouse}
+    return options.job(**{name: arguments[name] for name in inspect.signature(options.job).parameters})
 
 
 def main(argv: Sequence[str] | None = None) -> None:

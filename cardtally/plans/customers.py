@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtally.operators import customers, payments
-from cardtally.operators.gold import one_row_per_id
-from cardtally.operators.merchants import with_merchant
+from cardtally.operators import customers, payments, subscriptions
+from cardtally.operators.merchants import merchant_rows, with_merchant
 from cardtally.plans.layers import Layers
 from cardtally.sources.tables import Warehouse
 
@@ -17,6 +16,7 @@ JOBS = (
     "cohort_retention",
     "customer_sample",
     "recurring_payments",
+    "subscription_price_changes",
     "double_charges",
     "refund_matching",
 )
@@ -40,7 +40,7 @@ def unusual_spend_days(spark: SparkSession, data_dir: str, factor: int = 10, min
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow customers by the month of their first transaction, and show how many stay active."""
     layers = Layers(spark, data_dir)
-    return customers.cohort_retention(layers.bronze(), layers.calendar)
+    return customers.cohort_retention(layers.bronze(), layers.days)
 
 
 def customer_sample(
@@ -56,6 +56,13 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.recurring_payments(Layers(spark, data_dir).merchant_rows())
 
 
+def subscription_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find subscriptions that go on at a new amount, in the extract and the charges under standing mandates."""
+    layers = Layers(spark, data_dir)
+    rows = merchant_rows(layers.bronze().union(Layers(spark, data_dir, "mandate_txns").bronze()), layers.rules)
+    return subscriptions.price_changes(payments.recurring_payments(rows))
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely double charges: one customer, merchant, amount and day under different ids."""
     return payments.double_charges(Layers(spark, data_dir).merchant_rows())
@@ -63,5 +70,5 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_matching(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
     """Tie each refund in gold to the latest earlier purchase of that amount, customer and merchant."""
-    rows = with_merchant(one_row_per_id(Layers(spark, data_dir).silver()), "desc_cleaned")
+    rows = with_merchant(Layers(spark, data_dir).distinct_silver(), "desc_cleaned")
     return payments.match_refunds(rows, within_days)

@@ -1,6 +1,6 @@
 """What the jobs of ``customers`` must return, as DuckDB SQL."""
 
-from cardtally.plans.layers_sql import THROUGH_GOLD, THROUGH_SILVER, bronze, merchant, month, total
+from cardtally.plans.layers_sql import THROUGH_GOLD, THROUGH_SILVER, bronze, merchant, month, rules, silver, total
 
 CUSTOMER_ACTIVITY = f"""WITH {bronze()}, days AS (
     SELECT *, txn_date - lag(txn_date) OVER by_day AS gap, txn_date - (row_number() OVER by_day)::INT AS island
@@ -46,22 +46,45 @@ SELECT cohort_month, months_since, count(DISTINCT cust_key) AS active_cnt, cohor
     count(DISTINCT cust_key) / cohort_size AS retention, {total("txn_amt")} AS total_amt
 FROM dated JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size"""
 
-_CHARGES = f"""{THROUGH_SILVER}, charges AS (
+_CHARGES = """charges AS (
     SELECT * FROM silver WHERE cust_key IS NOT NULL AND merchant IS NOT NULL AND txn_date IS NOT NULL AND txn_amt > 0
 )"""
 
-RECURRING_PAYMENTS = f"""WITH {_CHARGES}, gaps AS (
+_RUNS = f"""{_CHARGES}, gaps AS (
     SELECT *, txn_date - lag(txn_date) OVER (PARTITION BY cust_key, merchant, txn_amt ORDER BY txn_date) AS gap
     FROM (SELECT DISTINCT cust_key, merchant, txn_amt, txn_date FROM charges)
-), runs AS (
+), numbered AS (
     SELECT *, count(*) FILTER (gap < 27 OR gap > 33)
         OVER (PARTITION BY cust_key, merchant, txn_amt ORDER BY txn_date) AS run_no
     FROM gaps
+), runs AS (
+    SELECT cust_key, merchant, txn_amt,
+        min(txn_date) AS first_date, max(txn_date) AS last_date, count(*)::INT AS charge_cnt
+    FROM numbered GROUP BY cust_key, merchant, txn_amt, run_no HAVING count(*) >= 3
+)"""
+
+RECURRING_PAYMENTS = f"WITH {THROUGH_SILVER}, {_RUNS} SELECT * FROM runs"
+
+SUBSCRIPTION_PRICE_CHANGES = f"""WITH RECURSIVE {rules()},
+{bronze("(FROM raw_txns UNION ALL FROM mandate_txns)")}, {silver()}, {_RUNS}, links AS (
+    SELECT cust_key, merchant, a.txn_amt AS old_amt, a.first_date AS old_first_date, a.last_date AS old_last_date,
+        b.txn_amt AS new_amt, b.first_date AS change_date, b.last_date, b.charge_cnt
+    FROM runs a JOIN runs b USING (cust_key, merchant)
+    WHERE a.txn_amt <> b.txn_amt AND b.first_date - a.last_date BETWEEN 27 AND 33
+    QUALIFY row_number()
+        OVER (PARTITION BY cust_key, merchant, new_amt, change_date ORDER BY abs(new_amt - old_amt), old_amt) = 1
+), walks AS (
+    SELECT *, 1 AS steps, old_amt AS reached_amt, old_first_date AS reached_date FROM links
+    UNION ALL
+    SELECT w.* REPLACE (steps + 1 AS steps, l.old_amt AS reached_amt, l.old_first_date AS reached_date)
+    FROM walks w JOIN links l
+    ON (l.cust_key, l.merchant, l.new_amt, l.change_date) = (w.cust_key, w.merchant, reached_amt, reached_date)
 )
-SELECT cust_key, merchant, txn_amt, min(txn_date) AS first_date, max(txn_date) AS last_date, count(*)::INT AS charge_cnt
-FROM runs GROUP BY cust_key, merchant, txn_amt, run_no HAVING count(*) >= 3"""
+SELECT cust_key, merchant, min(reached_date) AS started_on, max(steps) AS change_no,
+    old_amt, old_last_date, new_amt, change_date, last_date, charge_cnt
+FROM walks GROUP BY ALL"""
 
-DOUBLE_CHARGES = f"""WITH {_CHARGES}
+DOUBLE_CHARGES = f"""WITH {THROUGH_SILVER}, {_CHARGES}
 SELECT cust_key, txn_date, merchant, txn_amt, count(DISTINCT txn_id) AS charge_cnt, min(txn_id) AS first_txn_id,
     (txn_amt * (charge_cnt - 1))::DECIMAL(20, 2) AS excess_amt
 FROM charges GROUP BY cust_key, txn_date, merchant, txn_amt HAVING charge_cnt > 1"""

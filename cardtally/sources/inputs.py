@@ -9,9 +9,11 @@ from cardtally import schemas
 INPUT_SCHEMAS = {
     "raw_txns": schemas.RAW_TXN,
     "raw_txns_prev": schemas.RAW_TXN,
+    "mandate_txns": schemas.RAW_TXN,
     "txn_feed": schemas.MESSAGE,
     "txn_csv_lines": schemas.CSV_LINE,
     "merchant_labels": schemas.MERCHANT_LABEL,
+    "erasure_requests": schemas.ERASURE_REQUEST,
     "clean_rules": schemas.RAW_RULE,
     "clean_rules_next": schemas.RAW_RULE,
     "work_calendar": schemas.CALENDAR_FLAGS,

@@ -76,6 +76,9 @@ EDGE_DAYS = ["2019-02-28", "2019-03-01", "2020-02-29", "2019-08-02", "2019-08-03
 EDGE_DAYS += ["2020-08-02", "2020-08-03", "2020-08-30", "2020-08-31", "2020-12-28", "2021-04-05", "2021-04-09"]
 AMOUNTS = [None, "0.00", "0.50", "-0.50", "9.99", "9.99", "-9.99", "120.00", "99999999.99", "-99999999.99"]
 
+ERASED_KEYS = ["CUST999999999999", "CUST999999999999", "cust000000000004", "CUST000000000005 ", "", None, "UNKNOWN"]
+ERASED_KEYS += [f"CUST{number:012}0" for number in range(15)]
+
 GOOD_LINES = [
     "a1,2020-08-20,2020-08-24,1.005,SHOP GBR  ,CUST000000000001",
     '"a2","2019-08-20","","-1.005","SAY ""HI"", THERE","CUST000000000001"',
@@ -150,6 +153,18 @@ def _extract(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _mandates(rng: random.Random) -> list[tuple]:
+    """Many overlapping plans of two customers with one merchant, whose prices keep changing."""
+    rows = []
+    for plan in range(16):
+        charged = day("2019-01-01") + dt.timedelta(rng.randrange(12))
+        for amount in rng.choices(range(1, 60), k=6):
+            for _ in range(rng.choice([2, 3, 3, 3, 3, 4])):
+                charged += dt.timedelta(rng.choice([26, 34, *[27, 30, 30, 33] * 6]))
+                rows.append((f"M{len(rows)}", str(charged), None, f"{amount}.00", "STREAM CLUB GBR", f"CUST{plan % 2:012}"))
+    return rows
+
+
 def _feed(rng: random.Random) -> list[tuple]:
     tick = dt.timedelta(microseconds=1)
     lags = [dt.timedelta(0), dt.timedelta(seconds=5), dt.timedelta(hours=72), dt.timedelta(hours=72) + tick]
@@ -178,11 +193,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     return {
         "raw_txns": extract,
         "raw_txns_prev": earlier + [_transaction(rng, f"GONE{number}") for number in range(20)],
+        "mandate_txns": _mandates(random.Random(seed)),
         "txn_feed": _feed(rng),
         "txn_csv_lines": [
             (file_id, 3 * place + 1, line) for file_id, lines in CSV_FILES.items() for place, line in enumerate(lines)
         ][::-1],
         "merchant_labels": [label for label in labels if label[0] is not None],
+        "erasure_requests": [(number, key, "2021-04-01") for number, key in enumerate(ERASED_KEYS)],
         "clean_rules": RULES,
         "clean_rules_next": NEXT_RULES,
         "work_calendar": _calendar(rng),
