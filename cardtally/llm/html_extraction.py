@@ -32,7 +32,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*
 class TemplateRule:
     """When a subtree is part of its host's template.
 
-    It must be on at least ``min_pages`` pages and on a ``share`` of the host's pages. A plain paragraph or
+    It must be on at least ``min_pages`` pages and on a ``share`` of the host's pages. A paragraph, list or
     heading must be on ``min_prose_pages`` and a ``prose_share`` of them.
     """
 
@@ -96,6 +96,8 @@ def _extract(rule: TemplateRule, buckets: Buckets, pack: pa.Table, answers: pa.T
     page_counts, texts = buckets.answers_for(keys, answers), []
     for page in pages:
         counts = page_counts[np.searchsorted(keys, page.keys)]
+        # Other copies of this very page are no evidence of a template.
+        counts = counts - counts[page.digests == page.tree.elements[0].digest] + 1
         shares = counts / counts[:1]
         frequent = page.digests[(counts >= rule.min_pages) & (shares >= rule.share)]
         ubiquitous = page.digests[(counts >= rule.min_prose_pages) & (shares >= rule.prose_share)]

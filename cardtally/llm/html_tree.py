@@ -37,6 +37,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INNER_CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 
 
 @dataclass(slots=True)
@@ -53,8 +54,9 @@ class Element:
     content: list[str] = field(default_factory=list)
 
     def attributes(self) -> dict[str, str]:
-        """The attributes, in lower case."""
-        return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(self.markup.lower())}
+        """The attributes in lower case, with a hyphen before each inner capital of a value, as in "adBox"."""
+        found = _ATTRIBUTE.findall(self.markup)
+        return {name.lower(): _INNER_CAPITAL.sub("-", "".join(value)).lower() for name, *value in found}
 
 
 class Page:

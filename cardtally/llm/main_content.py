@@ -2,13 +2,15 @@
 
 Recurrence alone cannot find adverts and reader comments, which differ on every page, nor anything on a site
 with a single page. Those are recognised by their markup. The article is then the element that the page
-declares as such, or else the smallest one that holds most of the remaining text.
+declares as such, or else the one in which running text follows the title, or else the smallest one that holds
+most of the remaining text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections import Counter
+from collections.abc import Set
 from itertools import accumulate
 
 from cardtally.llm.html_tree import BLOCKS, HEADINGS, Element, Page
@@ -21,9 +23,10 @@ SURROUNDING_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 SURROUNDING_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment comments
+    consent cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 # First words of a class that describes a state or a topic, such as "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has is no tag with".split())
@@ -31,10 +34,12 @@ QUALIFIERS = frozenset("category has is no tag with".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
 
 MAIN_SHARE = 0.7
+# A title with so much running text beside it heads the article, however much else the page has.
+MIN_ARTICLE_CHARS = 150
 MENU_LINK_SHARE = 0.7
 
 
-def main_text(page: Page, frequent: Container[int], ubiquitous: Container[int]) -> str:
+def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int]) -> str:
     """The blocks of the article, one on each line.
 
     ``frequent`` holds the digests of subtrees that many pages of the site have, and ``ubiquitous`` of those
@@ -45,11 +50,13 @@ def main_text(page: Page, frequent: Container[int], ubiquitous: Container[int])
     pruning.delete_surroundings()
     declared = pruning.declared_article()
     if declared is None:
-        pruning.delete_recurring(0, frequent, ubiquitous)
+        # If all of a page recurs, it is a much-copied article or an empty one. Only the latter is all ubiquitous.
+        pruning.delete_recurring(0, frequent, ubiquitous, keep_chars=1 if ubiquitous else 0)
+        pruning.delete_recurring(0, ubiquitous, ubiquitous)
     elif page.elements[declared].digest not in frequent:
-        pruning.delete_recurring(declared, frequent, ubiquitous, keep_share=1 - MAIN_SHARE)
+        pruning.delete_recurring(declared, frequent, ubiquitous, keep_chars=(1 - MAIN_SHARE) * pruning.size_of(declared))
     pruning.delete_menus()
-    return pruning.render(pruning.densest() if declared is None else declared)
+    return pruning.render(pruning.titled_article() or pruning.densest() if declared is None else declared)
 
 
 def _is_marked(element: Element) -> bool:
@@ -105,18 +112,18 @@ class _Pruning:
         siblings = [self._elements[number] for number in articles if self._elements[number].parent == parent]
         return largest if 2 * self._size(self._elements[largest]) > sum(map(self._size, siblings)) else parent
 
-    def delete_recurring(
-        self, root: int, frequent: Container[int], ubiquitous: Container[int], keep_share: float = 0
-    ) -> None:
-        """Delete the recurring blocks below ``root``, unless less than ``keep_share`` of its text would be left."""
+    def size_of(self, number: int) -> int:
+        """The characters that remain in an element."""
+        return self._size(self._elements[number])
+
+    def delete_recurring(self, root: int, frequent: Set[int], ubiquitous: Set[int], keep_chars: float = 0) -> None:
+        """Delete the recurring blocks below ``root``, unless fewer than ``keep_chars`` of it would be left."""
         container, before = self._elements[root], list(self._texts)
-        needed = keep_share * self._size(container)
         for element in self._elements[root + 1 : container.after]:
-            plain_prose = element.tag in PROSE_TAGS and not element.markup
-            if element.tag in BLOCKS and element.digest in (ubiquitous if plain_prose else frequent):
+            if element.tag in BLOCKS and element.digest in (ubiquitous if element.tag in PROSE_TAGS else frequent):
                 self._delete(element)
         self._measure()
-        if self._size(container) < needed:
+        if self._size(container) < keep_chars:
             self._texts = before
             self._measure()
 
@@ -134,10 +141,24 @@ class _Pruning:
                     self._delete(element)
         self._measure()
 
+    def titled_article(self) -> int | None:
+        """The innermost container of the title that has running text of its own."""
+        title = self._title()
+        if title is None:
+            return None
+        own_text = Counter()
+        for element in self._elements:
+            if element.tag in ("blockquote", "p", "pre"):
+                own_text[element.parent] += self._size(element)
+        container = title.parent
+        while container > 0 and own_text[container] < MIN_ARTICLE_CHARS:
+            container = self._elements[container].parent
+        return container or None
+
     def densest(self) -> int:
         """The innermost container with most of the remaining text and with the title, if one remains."""
         elements, needed = self._elements, MAIN_SHARE * self._size(self._elements[0])
-        title = next((element for element in elements if element.tag == "h1" and self._size(element)), None)
+        title = self._title()
         for number in reversed(range(len(elements))):
             element = elements[number]
             if element.tag in ("body", "div", "section", "td") and self._size(element) >= needed:
@@ -155,6 +176,9 @@ class _Pruning:
         lines = (" ".join("".join(self._texts[start:end]).split()) for start, end in zip(edges, edges[1:]))
         return "\n".join(filter(None, lines))
 
+    def _title(self) -> Element | None:
+        return next((element for element in self._elements if element.tag == "h1" and self._size(element)), None)
+
     def _wraps_content(self, number: int) -> bool:
         element = self._elements[number]
         if element.tag not in ("article", "div", "form", "section"):

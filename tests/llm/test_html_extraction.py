@@ -37,16 +37,18 @@ def texts_of(spark, rows) -> Counter:
         ("<p hidden>no</p><p style='display: none'>no<p>yes</div></span>", "yes"),
         ("<header><h1>Site</h1></header><nav>m</nav><main><p>yes</main><aside>s</aside><footer>f</footer>", "yes"),
         ("<article><header><h1>Title</h1>by me</header><p>text<form>mail</form></article>after", "Title\ntext"),
-        ("<article><p>a<div class='inline-ad'>buy</div><p class=lead>b<div id=comments><p>first!</div></article>", "a\nb"),
+        ("<article><p>a<div class='inline-ad'>buy</div><p class=lead>b<div id=comments>no</div></article>", "a\nb"),
         (f"<article><p>short</article><section class=comments><article>{BODY}</article></section>", "short"),
         (f"<form><div class='has-sidebar'><h1>Title</h1><p>{BODY}</div></form>", f"Title\n{BODY}"),
-        (f"<div><a href=/>Home</a> | <a href=/a>About</a></div><div><h1>T</h1><p>{BODY}</div><div>x</div>", f"T\n{BODY}"),
+        (f"<div><a href=/>Home</a> | <a href=a>Us</a></div><div><h1>T</h1><p>{BODY}</div><div>x</div>", f"T\n{BODY}"),
         ("<main><article>one</article><article>two</article><article>six</article></main>", "one\ntwo\nsix"),
+        (f"<div><div><h1>T</h1></div><p>{BODY}</div><div><div><p>{BODY}</div><p>{BODY}</div>", f"T\n{BODY}"),
+        ("<main><p>yes<div class='commentList'>no</div></main>", "yes"),
         ("plain text", "plain text"),
     ],
 )
 def test_single_pages(source, expected):
-    assert main_text(Page(source), (), ()) == expected
+    assert main_text(Page(source), set(), set()) == expected
 
 
 def test_unmarked_templates_go_only_where_they_recur(cluster_like):
@@ -77,10 +79,22 @@ def test_copied_articles_and_quoted_passages_are_no_template(spark):
     assert texts_of(spark, rows) == Counter(expected)
 
 
+def test_undeclared_articles_survive_copying_and_an_empty_one_stays_empty(spark):
+    def row(page_id: int, host: str, text: str) -> tuple:
+        advert = f"<div class=ad>{page_id}</div>" if host == "mixed" else ""
+        return page_id, f"https://{host}.example/", f"{advert}<nav>Menu</nav><div><p>{text}</div>"
+
+    texts = [BODY] * 12 + [prose(seed, 30) for seed in range(12, 19)] + [""]
+    rows = [row(page_id, "mixed", f"{text}</div><div>About us") for page_id, text in enumerate(texts)]
+    rows += [row(page_id, "mirror", BODY) for page_id in range(20, 30)]
+    assert texts_of(spark, rows) == Counter(enumerate(texts + [BODY] * 10))
+
+
 def test_odd_pages(spark):
     long = [prose(seed, 30) for seed in range(4000)]
     rows = [(1, None, None), (2, "", ""), (3, "//a", "<nav>x</nav>"), (None, "//b", "<p>x"), (4, "//c", "<p>y")]
-    rows += [rows[-1], (5, "//d", "<div>" * 20_000 + "deep"), (6, "//e", "<p>".join(long)), (7, "//f", "<a x='" * 20_000)]
+    rows += [rows[-1], (5, "//d", "<div>" * 20_000 + "deep"), (6, "//e", "<p>".join(long))]
+    rows += [(7, "//f", "<a x='" * 20_000)]
     expected = [(1, ""), (2, ""), (3, ""), (None, "x"), (4, "y"), (4, "y"), (5, "deep"), (6, "\n".join(long)), (7, "")]
     assert texts_of(spark, rows) == Counter(expected)
     assert not texts_of(spark, [])
