@@ -34,7 +34,8 @@ def read_vocabulary(path: str) -> Vocabulary:
     to_latin1 = {0x100 + nth: byte for nth, byte in enumerate(others)}
     specials = {token["content"]: token["id"] for token in config["added_tokens"]}
     ordinary = {token: rank for token, rank in config["model"]["vocab"].items() if token not in specials}
-    return Vocabulary({token.translate(to_latin1).encode("latin-1"): rank for token, rank in ordinary.items()}, specials)
+    ranks = {token.translate(to_latin1).encode("latin-1"): rank for token, rank in ordinary.items()}
+    return Vocabulary(ranks, specials)
 
 
 def _unsupported(config: dict) -> str | None:
@@ -80,4 +81,6 @@ class Codec:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._specials)
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._specials
+        )

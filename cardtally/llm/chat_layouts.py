@@ -71,7 +71,7 @@ LAYOUTS = (
 def canonical_turns(
     records: DataFrame, id_column: str = "conv_id", order_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """One row per turn: ``conv_id``, the record's ``position``, the turn's ``step`` in it, ``role``, ``text``, ``layout``.
+    """One row per turn: ``conv_id``, its record's ``position``, its ``step`` there, ``role``, ``text``, ``layout``.
 
     A conversation may be one record, or several that ``order_column`` puts in order. A null role or text of a
     message is empty. A record that fills no known path is read by the fingerprint of the table's schema, and
@@ -128,8 +128,8 @@ class _PathReader:
                 for filled in combinations(present, count):
                     names.setdefault(filled, layout.name)
         names[()] = names.get(tuple(self._paths), self._layouts[0].name)
-        entries = (entry for filled, name in names.items() for entry in (_hash([F.lit("\n".join(filled))]), F.lit(name)))
-        return F.try_element_at(F.create_map(*entries), self.fingerprint())
+        fingerprints = F.array(*(_hash([F.lit(path) for path in filled]) for filled in names))
+        return F.try_element_at(F.map_from_arrays(fingerprints, F.lit(list(names.values()))), self.fingerprint())
 
     def turns(self, part: Fields | Messages) -> Column:
         """The array of turns that one part of a layout reads from a record."""

@@ -60,7 +60,8 @@ def split_records(records: DataFrame) -> DataFrame:
     fields = F.substr("record", F.lit(1), "_fields_end")
     http_end = F.position(F.lit(BLANK_LINE.decode()), text, F.col("_fields_end") + 1) + 3
     is_http = F.lower(warc_field(fields, "Content-Type")).startswith("application/http")
-    records = records.withColumn("_end", F.when(is_http, F.least(http_end, "_block_end")).otherwise(F.col("_fields_end")))
+    header_end = F.when(is_http & (http_end > 3), F.least(http_end, "_block_end")).otherwise(F.col("_fields_end"))
+    records = records.withColumn("_end", header_end)
     parts = {
         "header": F.substr("record", F.lit(1), "_end"),
         "payload": F.substr("record", F.col("_end") + 1, F.col("_block_end") - F.col("_end")),

@@ -20,7 +20,9 @@ from cardtally.llm.chunks import ChunkedTexts
 from tests.llm.corpus import documents, prose
 from tests.support import frame
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.1é語😀\0", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>", "<|end", "aaaa"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.1é語😀\0"]
+TRICKY += ["  ", "'s", "'ll", "the", "ing", "<|endoftext|>", "<|end", "aaaa"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,7 @@ def codec(vocabulary):
 
 
 @settings(database=None, deadline=None, max_examples=600)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), max_size=4), st.sampled_from([1, 2, 5, 16]))
+@given(st.lists(TRICKY_TEXTS, max_size=4), st.sampled_from([1, 2, 5, 16]))
 def test_repaired_chunks_equal_the_whole_encoding(tokenizer, codec, texts, mean_bytes):
     chunked = ChunkedTexts([text.encode() for text in texts], mean_bytes)
     ids, offsets = chunked.join(codec.encode(chunked.chunks()), codec)
@@ -57,8 +59,8 @@ def test_a_passage_is_cut_alike_wherever_it_occurs():
 @pytest.mark.parametrize("chunk_bytes", [16, 256])
 def test_odd_and_repeated_documents_are_encoded_and_decoded_exactly(cluster_like, tokenizer, vocabulary, chunk_bytes):
     rows = [(seed, f"{prose(seed, seed)} {prose(0, 300)} {prose(seed + 50, 20)}") for seed in range(40)]
-    rows += [(50, None), (51, ""), (52, " " * 3000), (53, "語" * 3000), (54, "".join(TRICKY) * 40), (55, prose(5, 90_000))]
-    rows += [(None, "no id"), rows[3]]
+    rows += [(50, None), (51, ""), (52, " " * 3000), (53, "語" * 3000), (54, "".join(TRICKY) * 40)]
+    rows += [(55, prose(5, 90_000)), (None, "no id"), rows[3]]
     encoded = encode_documents(documents(cluster_like, rows), vocabulary, chunk_bytes)
     found = encoded.withColumn("text", decoded_text(cluster_like, F.col("ids"), vocabulary)).collect()
     expected = [(doc_id, tuple(tokenizer.encode(text or "").ids), text or "") for doc_id, text in rows]

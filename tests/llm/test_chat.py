@@ -103,8 +103,8 @@ def test_texts_full_of_markers_survive_the_round_trip(cluster_like, template):
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
-    chats = formatted(spark, [*rows, (None, 0, "user", None)])
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    chats = formatted(spark, [*rows, (1, 1, None, None), (None, 0, "user", None)])
     assert dict(chats.select("conv_id", ChatTemplate().read_turns(F.col("formatted"))).collect()) == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("user", "")],

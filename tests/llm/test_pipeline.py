@@ -27,7 +27,8 @@ def data_folder(spark, tmp_path, rows) -> str:
 
 def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     texts = CLEAN | JUNK | COPIES | LEAKS
-    folder = data_folder(spark, tmp_path, [*texts.items(), (7, CLEAN[7]), (600, None), (601, ""), (None, prose(602, 90))])
+    odd_rows = [(7, CLEAN[7]), (600, None), (601, ""), (None, prose(602, 90))]
+    folder = data_folder(spark, tmp_path, [*texts.items(), *odd_rows])
     docs = given = spark.read.parquet(f"{folder}/documents.parquet")
     for (_, stage), faults in zip(corpus_pipeline.STAGES[:-1], (JUNK, COPIES, LEAKS), strict=True):
         docs = materialize(stage(spark, docs, folder))

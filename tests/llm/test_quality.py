@@ -84,6 +84,7 @@ def test_features_of_a_text_worked_by_hand(spark):
 
 
 def test_held_out_labels_of_both_classes_are_predicted(spark, data_dir):
-    judged = jobs.quality_scores(spark, data_dir).where("held_out").join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+    labels = jobs.read_table(spark, data_dir, "labels")
+    judged = jobs.quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     recall = dict(judged.groupBy("quality").agg(F.avg(F.expr("int(predicted = quality)"))).collect())
     assert recall[1] >= 0.97 and recall[0] >= 0.9

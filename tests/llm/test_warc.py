@@ -102,7 +102,8 @@ def test_an_altered_payload_is_noticed(spark, tmp_path):
 
 
 def test_an_archive_may_be_empty_but_is_never_overwritten_or_read_unfinished(spark, tmp_path):
-    stored, nothing = WarcArchive(spark, str(tmp_path)), frame(spark, "record_id long, header binary, payload binary", [])
+    stored = WarcArchive(spark, str(tmp_path))
+    nothing = frame(spark, "record_id long, header binary, payload binary", [])
     with pytest.raises(FileNotFoundError):
         stored.original_records()
     stored.write(nothing)
