@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, ``workflow`` and ``inspect`` for CSV files, and ``stage`` for stored tables."""
+"""The command line: a subcommand per job, ``workflow`` and ``inspect`` for CSV files, ``stage`` for stored tables."""
 
 from __future__ import annotations
 
@@ -107,7 +107,8 @@ def _add_command(
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, options.warehouse, options.namespace) if options.warehouse else Warehouse.scratch(spark)
+    root = options.warehouse
+    warehouse = Warehouse(spark, root, options.namespace) if root else Warehouse.scratch(spark)
     if options.command == "workflow":
         sources = workflow.CsvSources(options.transactions, options.rules, options.calendar)
         daily = workflow.Workflow(warehouse, sources, options.today, options.cleaning_method, options.delay_method)

@@ -59,10 +59,11 @@ def predict(model: DataFrame, cleaned: DataFrame) -> DataFrame:
     texts = texts.withColumn("categories", totals.agg(F.collect_list(F.struct(*totals.columns))).scalar())
     score = "aggregate(found, c.prior, (so_far, gains) -> so_far + c.per_word + nvl(gains[c.category], 0))"
     scored = texts.withColumn("scores", once(F.expr(f"transform(categories, c -> ({score} AS score, c.category))")))
-    predictions = scored.withColumn("best", F.array_max("scores")).selectExpr(
-        "desc_cleaned", "best.category", "1 / aggregate(scores, 0D, (odds, s) -> odds + exp(s.score - best.score)) AS confidence"
-    )
-    return join_splitting_hot_keys(cleaned, predictions, "desc_cleaned").select(*cleaned.columns, "category", "confidence")
+    confidence = F.expr("1 / aggregate(scores, 0D, (odds, other) -> odds + exp(other.score - best.score))")
+    best = scored.withColumn("best", F.array_max("scores"))
+    predictions = best.select("desc_cleaned", "best.category", confidence.alias("confidence"))
+    joined = join_splitting_hot_keys(cleaned, predictions, "desc_cleaned")
+    return joined.select(*cleaned.columns, "category", "confidence")
 
 
 def evaluate(predictions: DataFrame, training: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -64,10 +64,9 @@ def _posted_shares(seen: DataFrame) -> DataFrame:
     Of the known transactions at least k days old that posted within k, some took exactly k. The share is the
     product of the remainders over all k above the age.
     """
-    marks = seen.withColumn("known_cnt", F.expr("IF(known, cnt, 0)")).selectExpr(
-        "week_end", "idle", "stack(2, IF(known, delay, age), known_cnt, 0L, age, 0L, known_cnt) AS (age, posting, ending)"
-    )
-    steps = marks.groupBy("week_end", "idle", "age").agg(F.sum("posting").alias("posting"), F.sum("ending").alias("ending"))
+    events = "stack(2, IF(known, delay, age), known_cnt, 0L, age, 0L, known_cnt) AS (age, posting, ending)"
+    marks = seen.withColumn("known_cnt", F.expr("IF(known, cnt, 0)")).selectExpr("week_end", "idle", events)
+    steps = marks.groupBy("week_end", "idle", "age").agg(*(F.sum(name).alias(name) for name in ("posting", "ending")))
     by_age = Window.partitionBy("week_end", "idle").orderBy("age")
     observed = F.sum(F.expr("posting - ending")).over(by_age) + F.col("ending")
     steps = steps.withColumn("remainder", 1 - F.col("posting") / (observed + 1))
@@ -77,8 +76,9 @@ def _posted_shares(seen: DataFrame) -> DataFrame:
 
 def _with_estimates(days: DataFrame) -> DataFrame:
     def recent_ratio(above: str, below: str, half_life: int, *keys: Column) -> Column:
-        weight, alike = F.pow(0.5, F.datediff("week_end", "txn_date") / half_life), Window.partitionBy("week_end", *keys)
-        return F.coalesce(F.try_divide(*(F.sum(weight * F.expr(part)).over(alike) for part in (above, below))), F.lit(0))
+        weight = F.pow(0.5, F.datediff("week_end", "txn_date") / half_life)
+        sums = (F.sum(weight * F.expr(part)).over(Window.partitionBy("week_end", *keys)) for part in (above, below))
+        return F.coalesce(F.try_divide(*sums), F.lit(0))
 
     days = days.withColumn("profile", recent_ratio("posted_cnt", "share", AMOUNT_HALF_LIFE_DAYS, F.weekday("txn_date")))
     usual_cnt = F.col("profile") * recent_ratio("posted_cnt", "share * profile", VOLUME_HALF_LIFE_DAYS)

@@ -118,7 +118,9 @@ def attach_cleaned(bronze: DataFrame, cleaned: DataFrame, key: str = "txn_desc")
     return join_splitting_hot_keys(bronze, texts, key, how="left").select(schemas.SILVER.names)
 
 
-def first_matching_rule(df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc", after: str | int = 0) -> DataFrame:
+def first_matching_rule(
+    df: DataFrame, rules: Sequence[Rule], column: str = "txn_desc", after: str | int = 0
+) -> DataFrame:
     """Add the ``rule_no`` of the first matching rule with a priority above the column or number ``after``, or null."""
     tests = [f"IF({after} < {rule.priority} AND {matches(column, rule)}, {rule.rule_no}, NULL)" for rule in rules]
     return df.withColumn("rule_no", F.expr(f"coalesce({', '.join([*tests, 'int(NULL)'])})"))

@@ -42,7 +42,8 @@ def compare_rows(rows: DataFrame) -> Compared:
 def unsettled_rows(rows: DataFrame, doubtful_ids: DataFrame) -> DataFrame:
     """The rows of doubtful ids and those without an id. Few others are shuffled, and no task gets all of one id."""
     candidates = behind_bloom_filter(rows, doubtful_ids, "txn_id")
-    marked = join_splitting_hot_keys(candidates, doubtful_ids.withColumn("_doubtful", F.lit(True)), "txn_id", how="left")
+    marks = doubtful_ids.withColumn("_doubtful", F.lit(True))
+    marked = join_splitting_hot_keys(candidates, marks, "txn_id", how="left")
     return marked.where("_doubtful OR txn_id IS NULL").drop("_doubtful")
 
 

@@ -59,9 +59,11 @@ def panel_with_previous_year(txns: DataFrame, windows: Sequence[PanelWindow], tx
     rows = filter_period(without_nulls(txns, "cust_key"), "txn_date", *span_of(windows)).withColumns(
         {"age": F.datediff(F.lit(curr_end), "txn_date"), "prev_age": F.datediff(F.lit(prev_end), "txn_date")}
     )
+    curr_lengths = [(curr_end - window.curr_start).days + 1 for window in windows]
+    prev_lengths = [(prev_end - window.prev_start).days + 1 for window in windows]
     years = {
-        "total": _trailing_measures("age", [(curr_end - window.curr_start).days + 1 for window in windows], txn_cnt),
-        "prev": _trailing_measures("prev_age", [(prev_end - window.prev_start).days + 1 for window in windows], txn_cnt),
+        "total": _trailing_measures("age", curr_lengths, txn_cnt),
+        "prev": _trailing_measures("prev_age", prev_lengths, txn_cnt),
     }
     measures = {f"{year}_{name}": value for year, values in years.items() for name, value in values.items()}
     customers = rows.groupBy("cust_key").agg(*(value.alias(name) for name, value in measures.items()))

@@ -167,8 +167,8 @@ class StoredLayers:
             part = F.when(F.isnull(ACTION), "doubtful").when(F.col(ACTION) == "delete", "unmatched").otherwise("kept")
             first = first.unionByName(doubtful_ids, allowMissingColumns=True).withColumn("part", part)
             first.write.partitionBy("part").parquet(staged.path)
-            kept, unmatched, doubtful = ((staged / f"part={name}").create() for name in ("kept", "unmatched", "doubtful"))
-            kept.move_to(version)
+            (staged / "part=kept").create().move_to(version)
+            unmatched, doubtful = (staged / "part=unmatched").create(), (staged / "part=doubtful").create()
 
             read = self._spark.read.schema(schemas.GOLD).parquet
             rest = materialize(clean(gold.unsettled_rows(rows, read(doubtful.path).select("txn_id"))))
@@ -182,6 +182,6 @@ class StoredLayers:
         return self.gold.read()
 
     def merge_log(self) -> DataFrame:
-        """What the last ``sync_gold`` did: the gold rows, whose files keep their ``merge_action``, and those deleted."""
+        """The outcome of the last ``sync_gold``: gold rows, whose files keep the ``merge_action``, and deletions."""
         kept = self._spark.read.schema(record(schemas.GOLD, merge_action=STRING)).parquet(self.gold.require().path)
         return kept.unionByName(self.gold_deletions.read().withColumn(ACTION, F.lit("delete")))

@@ -110,10 +110,13 @@ def table_compaction(
         for batch_no in range(8):
             table.append(rows.where(F.col("batch_no") == batch_no), batch_no)
 
-    before = freeze(table_detail(table.read_with_files(), "txn_month").selectExpr("txn_month", "file_cnt AS files_before"))
+    before = table_detail(table.read_with_files(), "txn_month")
+    before = freeze(before.selectExpr("txn_month", "file_cnt AS files_before"))
     _log_leftovers(table.compact(target_bytes))
+
     stored = table.read_with_files()
     batches = stored.groupBy("txn_month").agg(F.count_distinct("batch_no").cast("int").alias("batch_cnt"))
     totals = control_totals(stored, "txn_amt", text="txn_desc", by=["txn_month"]).drop("day_total")
-    after = table_detail(stored, "txn_month").selectExpr("txn_month", "file_cnt AS files_after", "size_bytes AS bytes_after")
+    after = table_detail(stored, "txn_month")
+    after = after.selectExpr("txn_month", "file_cnt AS files_after", "size_bytes AS bytes_after")
     return batches.join(totals, "txn_month").join(before, "txn_month").join(after, "txn_month")

@@ -15,10 +15,11 @@ _STORED_ROWS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, cust_key, false AS linked, {rest}" for name, rest in _STORED.items()
 )
 
-CUSTOMER_ERASURE = f"""WITH {THROUGH_GOLD}, {WINDOWS}, {panel()}, {panel("year(curr_end) = 2020", name="panel_history")},
-history AS ({TXN_HISTORY}), stored AS (
+CUSTOMER_ERASURE = f"""WITH {THROUGH_GOLD}, {WINDOWS}, {panel()},
+{panel("year(curr_end) = 2020", name="panel_history")}, history AS ({TXN_HISTORY}), stored AS (
     {_STORED_ROWS} UNION ALL
-    SELECT 'txn_history', cust_key, txn_id IN (SELECT txn_id FROM history JOIN erasure_requests USING (cust_key)), txn_amt
+    SELECT 'txn_history', cust_key,
+        txn_id IN (SELECT txn_id FROM history JOIN erasure_requests USING (cust_key)), txn_amt
     FROM history
 ), marked AS (
     SELECT *, IF(cust_key IS NULL, linked, cust_key IN (SELECT cust_key FROM erasure_requests)) IS TRUE AS erased

@@ -120,7 +120,9 @@ def panel_backfill(
     history = StoredLayers(warehouse or Warehouse.scratch(spark)).panel_history
     if windows:
         rows = panel_history.weekly_panels(layers.bronze(panel.span_of(windows)), windows)
-        history.replace_partitions(rows.hint("rebalance", history.partition_by), {window.curr_end for window in windows})
+        # Rebalancing merges small weeks into few files and splits large ones among tasks.
+        by_week = rows.hint("rebalance", history.partition_by)
+        history.replace_partitions(by_week, {window.curr_end for window in windows})
     return history.read()
 
 

@@ -59,7 +59,7 @@ class CsvSources:
         quarantine = SnapshotTable(warehouse, "bronze_line_quarantine", schemas.REJECTED_LINE)
         together(
             warehouse.spark,
-            lambda: write_apart(rows, bronze.replacing(bronze.partitions()), quarantine.replacing(), bronze.partition_by),
+            lambda: write_apart(rows, bronze.replacing(bronze.partitions()), quarantine.replacing(), "txn_month"),
             lambda: load_rule_file(warehouse, self.rules),
             lambda: load_calendar_file(warehouse, self.calendar),
         )

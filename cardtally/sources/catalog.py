@@ -58,7 +58,9 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
 
 
-def point_partitions(spark: SparkSession, name: str, column: str, paths: Mapping[str, str], moved: Container[str]) -> None:
+def point_partitions(
+    spark: SparkSession, name: str, column: str, paths: Mapping[str, str], moved: Container[str]
+) -> None:
     """Make the partitions of a table those of ``paths``, which maps a value of ``column`` to its files.
 
     The table stays in the catalog throughout. Of the partitions that it already has, the ``moved`` are switched.

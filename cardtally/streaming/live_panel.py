@@ -25,6 +25,7 @@ from cardtally.streaming.live_gold import STANDS, LiveGold
 
 DAY = record(cust_key=STRING, txn_date=DATE)
 MEASURES = record(txn_cnt=LONG, amount_cnt=LONG, txn_amt=TOTAL)
+PANEL = record(schemas.PANEL, as_of_batch=LONG)
 BATCH = "as_of_batch"
 
 
@@ -48,9 +49,7 @@ class LivePanel(StreamJob):
         super().__init__(warehouse, interval)
         self.gold = LiveGold(warehouse, "live_panel_txns", rules, calendar)
         self.days = UpsertTable(warehouse, "live_panel_days", record(DAY, MEASURES, as_of_batch=LONG), DAY.names, BATCH)
-        self.panel = UpsertTable(
-            warehouse, "live_panel", record(schemas.PANEL, as_of_batch=LONG), ["cust_key", "n"], BATCH, "total_txn_cnt > 0"
-        )
+        self.panel = UpsertTable(warehouse, "live_panel", PANEL, ["cust_key", "n"], BATCH, visible="total_txn_cnt > 0")
         self._windows = windows_as_of(calendar, today)
 
     def rebuild(self, extract: DataFrame) -> None:

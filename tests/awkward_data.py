@@ -161,7 +161,7 @@ def _mandates(rng: random.Random) -> list[tuple]:
         for amount in rng.choices(range(1, 60), k=6):
             for _ in range(rng.choice([2, 3, 3, 3, 3, 4])):
                 charged += dt.timedelta(rng.choice([26, 34, *[27, 30, 30, 33] * 6]))
-                rows.append((f"M{len(rows)}", str(charged), None, f"{amount}.00", "STREAM CLUB GBR", f"CUST{plan % 2:012}"))
+                rows.append((f"M{len(rows)}", str(charged), None, f"{amount}.00", "GYM GBR", f"CUST{plan % 2:012}"))
     return rows
 
 

@@ -82,7 +82,8 @@ LOADERS = {
 def test_every_line_is_blank_a_header_accepted_or_rejected(cluster_like, tmp_path, job):
     lines = [(file_id, nth, line) for file_id, lines in RARE_FILES.items() for nth, line in enumerate(lines, 1)]
     warehouse = Warehouse.scratch(cluster_like)
-    job(cluster_like, write_tables(tmp_path, {"txn_csv_lines": lines, "work_calendar": [("2020-08-27", "N")]}), warehouse)
+    tables = {"txn_csv_lines": lines, "work_calendar": [("2020-08-27", "N")]}
+    job(cluster_like, write_tables(tmp_path, tables), warehouse)
     accepted, rejected = (cluster_like.table(f"{warehouse.namespace}.{table}") for table in LOADERS[job])
 
     assert_rows(accepted.select("cust_key"), [("A",), ('"',), (None,), ("B",), ("C",), ("D",)])
@@ -100,7 +101,7 @@ def test_types_are_inferred_for_a_file_of_unknown_layout(spark, tmp_path):
 
 def test_inspection_treats_all_files_as_one_source(spark, tmp_path, capsys):
     files = {
-        1: ["", "id,made,posted,amount,text,", "1,2020-01-31,,1.005,é😀,-7", "2,2020-02-29,,n/a,2020-01-01,3", "cut,short"],
+        1: ["", "id,made,posted,amount,text,", "1,2020-01-31,,1.005,é😀,-7", "2,2020-02-29,,n/a,2020-01-01,3", "cut"],
         2: ["id,made,posted,amount,text,", "30,2020-03-01,,123456789012.5,12,0.5", "a,b,c,d,e,f,g"],
         3: [" "],
     }

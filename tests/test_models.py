@@ -178,8 +178,8 @@ def test_no_word_of_a_label_is_dropped_however_many_there_are(spark):
 
 def test_postings_of_years_ago_affect_the_forecast(spark):
     def forecast(old_count):
-        count = f"IF(id < 200, {old_count}, 50) AS actual_cnt"
-        days = spark.range(1010).selectExpr(f"DATE '{CUT_OFF}' + int(id - 999) AS cal_day", count, "'N' AS is_nonworking")
+        columns = f"IF(id < 200, {old_count}, 50) AS actual_cnt", "'N' AS is_nonworking"
+        days = spark.range(1010).selectExpr(f"DATE '{CUT_OFF}' + int(id - 999) AS cal_day", *columns)
         return min(volume.forecast(days, CUT_OFF).collect()).forecast_cnt
 
     assert forecast(50) == pytest.approx(50) and forecast(10) > 55
@@ -218,6 +218,7 @@ def test_unposted_spend_is_estimated_without_seeing_the_future(spark, data_dir,
     errors = abs(estimated - actual).sum(axis=0) / actual.sum(axis=0)
     assert max(errors) <= 0.08 + 2.5 / actual[:, 0].mean() ** 0.5
     assert metrics(spark, warehouse, "posting_completeness") == pytest.approx(tuple(errors))
-    blind = learning.posting_completeness(spark, without_later_rows(data_dir, tmp_path, "post_date"), last_day=str(CUT_OFF))
+    earlier_rows = without_later_rows(data_dir, tmp_path, "post_date")
+    blind = learning.posting_completeness(spark, earlier_rows, last_day=str(CUT_OFF))
     known = np.array([row[6:8] for row in sorted(blind.collect())])
     assert known == pytest.approx(estimated[: len(known)])

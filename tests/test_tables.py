@@ -103,7 +103,9 @@ def test_small_upserts_leave_the_base_alone_until_they_add_up(spark, warehouse,
         assert_rows(spark.table(table.name).where("id < 3"), expected)
 
 
-@pytest.mark.parametrize(("step", "expected"), [((Folder, "mark"), [(1, "b"), (2, "b")]), ((catalog, "point_table"), [(1, "a")])])
+@pytest.mark.parametrize(
+    ("step", "expected"), [((Folder, "mark"), [(1, "b"), (2, "b")]), ((catalog, "point_table"), [(1, "a")])]
+)
 def test_a_load_that_stops_leaves_the_old_rows_or_the_new(spark, warehouse, monkeypatch, step, expected):
     def stop(*_):
         raise OSError("stopped")

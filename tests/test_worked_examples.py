@@ -59,13 +59,16 @@ def test_a_refund_finds_its_purchase_for_ninety_days(run):
 def test_gaps_of_27_and_33_days_continue_a_run_and_26_and_34_end_it(run):
     days = ["01-01", "01-28", "03-01", "03-27", "04-26", "05-26", "05-26", "06-25", "07-29", "08-28"]
     rows = [txn(made=f"2020-{one}", amount="9.99") for one in days]
-    expected = [("C", "SHOP", "9.99", "2020-01-01", "2020-03-01", 3), ("C", "SHOP", "9.99", "2020-03-27", "2020-06-25", 4)]
+    expected = [
+        ("C", "SHOP", "9.99", "2020-01-01", "2020-03-01", 3),
+        ("C", "SHOP", "9.99", "2020-03-27", "2020-06-25", 4),
+    ]
     assert_rows(run(customers.recurring_payments, raw_txns=rows), expected)
 
 
 def test_a_new_price_continues_the_nearest_and_then_the_cheaper_run(run):
     starts = {"8.00": 0, "12.00": 0, "10.00": 87, "13.00": 93, "9.00": 94, "7.00": 177}
-    rows = [txn(made=after("2020-01-01", start + n), amount=amount) for amount, start in starts.items() for n in (0, 30, 60)]
+    rows = [txn(made=after("2020-01-01", starts[price] + n), amount=price) for price in starts for n in (0, 30, 60)]
     expected = [
         ("C", "SHOP", "2020-01-01", 1, "8.00", "2020-03-01", "10.00", "2020-03-28", "2020-05-27", 3),
         ("C", "SHOP", "2020-01-01", 1, "12.00", "2020-03-01", "13.00", "2020-04-03", "2020-06-02", 3),
@@ -84,7 +87,8 @@ def test_a_posting_is_overdue_after_its_third_working_day(run):
         txn("due today", "2020-12-28"),
         txn("unlisted", "2020-11-02"),
     ]
-    overdue = run(delays.overdue_postings, raw_txns=rows, work_calendar=calendar("2020-12-14", "2021-01-10", "2020-12-25"))
+    days = calendar("2020-12-14", "2021-01-10", "2020-12-25")
+    overdue = run(delays.overdue_postings, raw_txns=rows, work_calendar=days)
     expected = [
         ("a day late", "2020-12-28", "posted", 1),
         ("saturday", "2020-12-18", "posted", 0),
@@ -108,7 +112,8 @@ def test_the_backlog_holds_a_row_until_the_day_it_posts_and_ages_it_after_seven(
         ("2020-06-10", 2, "-10.00", 0),
         ("2020-06-11", 1, "-10.00", 0),
     ]
-    assert_rows(run(delays.unposted_backlog, raw_txns=rows, work_calendar=calendar("2020-06-08", "2020-06-11")), expected)
+    days = calendar("2020-06-08", "2020-06-11")
+    assert_rows(run(delays.unposted_backlog, raw_txns=rows, work_calendar=days), expected)
 
 
 def test_history_keeps_only_messages_that_change_something(run):
@@ -154,7 +159,8 @@ def test_gaps_and_streaks_of_a_customer(run):
 
 
 def test_a_cohort_starts_in_the_calendar_and_counts_returners(run):
-    visits = {"A": ["2019-12-31", "2020-01-01"], "B": ["2019-12-01", "2020-02-01", "2020-02-02"], "C": ["1999-01-01", "2020-01-31"]}
+    visits = {"A": ["2019-12-31", "2020-01-01"], "B": ["2019-12-01", "2020-02-01", "2020-02-02"]}
+    visits["C"] = ["1999-01-01", "2020-01-31"]
     rows = [txn(made=one, amount="1.00", customer=key) for key, days in visits.items() for one in days]
     expected = [
         ("2019-12", 0, 2, 2, 1.0, "2.00"),
@@ -162,7 +168,8 @@ def test_a_cohort_starts_in_the_calendar_and_counts_returners(run):
         ("2019-12", 2, 1, 2, 0.5, "2.00"),
         ("2020-01", 0, 1, 1, 1.0, "1.00"),
     ]
-    assert_rows(run(customers.cohort_retention, raw_txns=rows, work_calendar=calendar("2019-12-01", "2020-02-29")), expected)
+    days = calendar("2019-12-01", "2020-02-29")
+    assert_rows(run(customers.cohort_retention, raw_txns=rows, work_calendar=days), expected)
 
 
 def test_deciles_rank_by_spend_then_key_with_nulls_last(run):
@@ -194,6 +201,7 @@ def test_like_for_like_growth_leaves_out_joiners_and_leavers(run):
 
 def test_a_day_is_unusual_from_ten_times_the_mean_of_enough_earlier_days(run):
     spend = {"exactly": ["1.00", "3.00", "20.00"], "nearly": ["1.00", "3.00", "19.99"], "new": ["1.00", "500.00"]}
-    rows = [txn(made=after("2020-01-01", n), amount=amount, customer=key) for key in spend for n, amount in enumerate(spend[key])]
+    days = [(key, after("2020-01-01", nth), amount) for key in spend for nth, amount in enumerate(spend[key])]
+    rows = [txn(made=made, amount=amount, customer=key) for key, made, amount in days]
     unusual = run(customers.unusual_spend_days, {"min_days": 2}, raw_txns=rows)
     assert_rows(unusual, [("exactly", "2020-01-03", "20.00", 2, 2.0)])
