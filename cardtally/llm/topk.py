@@ -7,7 +7,8 @@ dimensions are cut into m slices, so a score is a sum of m partial scores, and e
    that the true k-th best cannot fall below.
 2. The cutoffs are broadcast. A row can reach one only with a partial score of at least cutoff / m, and the lists
    report just those entries. They bound each row's score from above, which rules out most rows.
-3. The rows that remain are joined with their vectors and scored exactly.
+3. The rows that remain are scored exactly. All slices of a row lie in one task, so that happens in place, and
+   only the scores that reach their cutoff are shuffled to be ranked.
 
 Queries are broadcast in parts of bounded size, and each part is searched in turn.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtally.llm.arrays import from_lists, owners, ranges, run_offsets, to_lists
+from cardtally.llm.arrays import from_lists, owners, ranges
 from cardtally.llm.parts import bounded_parts
 from cardtally.operators.shaping import stack
 from cardtally.scratch import materialize
@@ -32,7 +34,7 @@ SCORES_AT_ONCE = 1 << 20
 QUERY_PART_BYTES = 32 << 20
 
 _NO_SCORE = -(1 << 62)
-_SCORES = "query int, vec_id long, score long"
+_SCORES = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -62,7 +64,7 @@ def top_k(
     nth_copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     corpus = materialize(_usable(corpus).withColumn("copy", nth_copy).where(F.col("copy") <= k + 1).drop("copy"))
     parts = bounded_parts(_usable(queries), 8 * F.size("vector") + 16, part_bytes)
-    return stack(materialize(_search(part, corpus, k, exclude_own_id, slices)) for part in parts)
+    return stack(materialize(_search(part.sort_by("vec_id"), corpus, k, exclude_own_id, slices)) for part in parts)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -74,25 +76,41 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _search(queries: pa.Table, corpus: DataFrame, k: int, exclude_own_id: bool, slices: int) -> DataFrame:
     context = corpus.sparkSession.sparkContext
     lists = _ScoreLists(context.broadcast(queries), k, exclude_own_id, slices)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
 
     named = corpus.mapInArrow(lists.best_rows, _SCORES)
     kth = named.withColumn("rank", rank).where(F.col("rank") == k).toArrow()
     cutoffs = np.full((2, len(queries)), _NO_SCORE)
-    cutoffs[:, np.asarray(kth["query"])] = np.asarray(kth["score"]), np.asarray(kth["vec_id"])
+    places = np.searchsorted(np.asarray(queries["vec_id"]), np.asarray(kth["query_id"]))
+    cutoffs[:, places] = np.asarray(kth["score"]), np.asarray(kth["vec_id"])
     shared_cutoffs = context.broadcast(cutoffs)
 
-    remaining = corpus.mapInArrow(
-        lambda batches: lists.rows_reaching(shared_cutoffs.value, batches), "vec_id long, queries array<int>"
-    )
-    resolved = remaining.join(corpus, "vec_id").mapInArrow(lists.resolve, "query long, vec_id long, score long")
+    resolved = corpus.mapInArrow(lambda batches: lists.scores_reaching(shared_cutoffs.value, batches), _SCORES)
     ranked = resolved.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+class _Tile(NamedTuple):
+    """Some queries against some rows in id order: the ``partial`` scores by slice, and the ``allowed`` pairs."""
+
+    chosen: slice
+    query_ids: np.ndarray
+    queries: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+    partial: np.ndarray
+    allowed: np.ndarray
+
+    def resolve(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The query, the row's id and the exact score of the ``wanted`` pairs, a bounded number at a time."""
+        pairs = np.array(np.nonzero(wanted & self.allowed))
+        for query, row in np.array_split(pairs, pairs.shape[1] * self.queries.shape[1] // SCORES_AT_ONCE + 1, axis=1):
+            yield query, self.ids[row], np.einsum("ij,ij->i", self.queries[query], self.vectors[row])
 
 
 @dataclass(frozen=True)
 class _ScoreLists:
-    """The work of one task in each phase. Until the last, a query is known by its number in the part."""
+    """The work of one task in each phase."""
 
     queries: Broadcast
     k: int
@@ -100,54 +118,44 @@ class _ScoreLists:
     slices: int
 
     def best_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phase 1: the rows that lead a list, each with the sum of its partial scores."""
-        for first, ids, partial, allowed in self._lists(batches):
-            depth = min(self.k, len(ids))
-            listed = np.where(allowed, partial, _NO_SCORE)
+        """Phase 1: the rows that lead a list, with their scores."""
+        for tile in self._tiles(batches):
+            depth = min(self.k, len(tile.ids))
+            listed = np.where(tile.allowed, tile.partial, _NO_SCORE)
             kth = np.partition(listed, -depth)[..., -depth, None]
             above, tied = listed > kth, listed == kth
             leading = above | tied & (tied.cumsum(axis=-1) <= depth - above.sum(axis=-1, keepdims=True))
-            query, row = np.nonzero(leading.any(axis=0) & allowed)
-            scores = partial[:, query, row].sum(axis=0)
-            yield pa.record_batch({"query": (first + query).astype(np.int32), "vec_id": ids[row], "score": scores})
-
-    def rows_reaching(self, cutoffs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phase 2: each row with the queries for which its upper bound is no worse than the cutoff."""
-        for first, ids, partial, allowed in self._lists(batches):
-            cutoff, cutoff_id = cutoffs[:, first : first + len(allowed), None]
-            threshold = -(-cutoff // self.slices)
-            bound = np.where(partial >= threshold, partial, threshold - 1).sum(axis=0)
-            row, query = np.nonzero((allowed & ((bound > cutoff) | (bound == cutoff) & (ids <= cutoff_id))).T)
-            runs = run_offsets(row)
-            yield pa.record_batch({"vec_id": ids[row[runs[:-1]]], "queries": to_lists(np.int32(first + query), runs)})
-
-    def resolve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phase 3: the exact score of each remaining pair, with the query's id."""
+            for query, ids, scores in tile.resolve(leading.any(axis=0)):
+                yield pa.record_batch({"query_id": tile.query_ids[query], "vec_id": ids, "score": scores})
+
+    def scores_reaching(self, cutoffs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Phases 2 and 3: bound each score by the entries above the threshold, and resolve those that may suffice."""
+        for tile in self._tiles(batches):
+            cutoff, cutoff_id = cutoffs[:, tile.chosen]
+            threshold = -(-cutoff[:, None] // self.slices)
+            bounds = np.where(tile.partial >= threshold, tile.partial, threshold - 1).sum(axis=0)
+            for query, ids, scores in tile.resolve(_reaches(bounds, tile.ids, cutoff[:, None], cutoff_id[:, None])):
+                resolved = pa.record_batch({"query_id": tile.query_ids[query], "vec_id": ids, "score": scores})
+                yield resolved.filter(_reaches(scores, ids, cutoff[query], cutoff_id[query]))
+
+    def _tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
         query_ids, queries = np.asarray(self.queries.value["vec_id"]), _matrix(self.queries.value["vector"])
-        at_once = max(1, SCORES_AT_ONCE // max(1, queries.shape[1]))
         for batch in batches:
-            ids, vectors = np.asarray(batch["vec_id"]), _matrix(batch["vector"], queries.shape[1])
-            asked, offsets = from_lists(batch["queries"])
-            rows = owners(offsets)
-            for start in range(0, len(asked), at_once):
-                query, row = asked[start : start + at_once], rows[start : start + at_once]
-                scores = np.einsum("ij,ij->i", queries[query], vectors[row])
-                yield pa.record_batch({"query": query_ids[query], "vec_id": ids[row], "score": scores})
-
-    def _lists(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Tile by tile: the first query, the rows' ids, the partial scores by slice, and the allowed pairs."""
-        query_ids, queries = np.asarray(self.queries.value["vec_id"]), _matrix(self.queries.value["vector"])
-        for batch in batches:
-            ids, vectors = np.asarray(batch["vec_id"]), _matrix(batch["vector"], queries.shape[1])
-            order = np.argsort(ids)
+            rows = batch.sort_by("vec_id")
+            ids, vectors = np.asarray(rows["vec_id"]), _matrix(rows["vector"], queries.shape[1])
             exact = _exact_type(queries, vectors)
-            ids, columns = ids[order], np.array_split(vectors[order].T.astype(exact), self.slices)
+            columns = np.array_split(vectors.T.astype(exact), self.slices)
             at_once = max(1, SCORES_AT_ONCE // (self.slices * len(ids)))
             for first in range(0, len(queries), at_once):
                 chosen = slice(first, first + at_once)
                 pieces = np.array_split(queries[chosen].astype(exact), self.slices, axis=1)
                 partial = np.array(list(map(np.matmul, pieces, columns))).astype(np.int64)
-                yield first, ids, partial, (query_ids[chosen, None] != ids) | (not self.exclude_own_id)
+                allowed = (query_ids[chosen, None] != ids) | (not self.exclude_own_id)
+                yield _Tile(chosen, query_ids[chosen], queries[chosen], ids, vectors, partial, allowed)
+
+
+def _reaches(scores: np.ndarray, ids: np.ndarray, cutoff: np.ndarray, cutoff_id: np.ndarray) -> np.ndarray:
+    return (scores > cutoff) | (scores == cutoff) & (ids <= cutoff_id)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
