@@ -13,7 +13,7 @@ from cardtally.llm.bpe import encode_documents
 from cardtally.llm.decontamination import drop_contaminated
 from cardtally.llm.jaccard import drop_near_duplicates
 from cardtally.llm.quality import keep_good_documents, train_quality_model
-from cardtally.scratch import materialize
+from cardtally.scratch import new_folder, releasing_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,6 +48,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, storing each result as Parquet in the shared folder."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result_path = new_folder(spark, name).path
+        with releasing_scratch():
+            stage(spark, docs, sf_dir).write.parquet(result_path)
+        docs = spark.read.parquet(result_path)
     return docs
