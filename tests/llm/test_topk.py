@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cardtally.llm import jobs, jobs_sql
 from cardtally.llm.topk import quantize, top_k
-from tests.llm.corpus import assert_matches_sql, with_clashing_columns
-from tests.support import bag, frame
+from tests.llm.corpus import with_clashing_columns
+from tests.support import assert_matches_sql, bag, frame
 
 
 def vectors(spark, rows):

@@ -15,8 +15,8 @@ from cardtally.llm import jobs, jobs_sql
 from cardtally.llm.warc_archive import WarcArchive
 from cardtally.llm.warc_files import read_warc_files, write_warc_files
 from cardtally.llm.warc_records import response_records, split_records, warc_field, whole_record
-from tests.llm.corpus import assert_matches_sql, prose, with_clashing_columns
-from tests.support import bag, frame
+from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import assert_matches_sql, bag, frame
 
 PAGES = [
     (1, "https://a.example/", "x" * 99),
