@@ -8,6 +8,7 @@ A portfolio under half a year old is described from the first half of its histor
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,34 +24,49 @@ RECENT_DAYS = (28, 91, 182)
 SCORE_DIGITS = 6
 
 
+class Spans(NamedTuple):
+    """The days by which a customer is described, in training and scoring alike, and those that label them."""
+
+    back: int
+    ahead: int
+
+
 def period_read(cut_off: dt.date) -> Period:
     """The first and last day of the transactions that training, scoring and evaluation use."""
     return cut_off - dt.timedelta(HORIZON_DAYS + HISTORY_DAYS - 1), cut_off + dt.timedelta(HORIZON_DAYS)
 
 
-def _customers(txns: DataFrame, as_of: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """One row per customer active in the history before ``as_of``, with ``features`` and ``lapsed``."""
-    first, last = as_of - dt.timedelta(HISTORY_DAYS - 1), as_of + dt.timedelta(horizon_days)
+def spans_for(txns: DataFrame, cut_off: dt.date) -> Spans:
+    """A year to look back and a quarter to look ahead, or as much of both as the history allows."""
+    (first_day,) = without_nulls(txns, "cust_key").agg(F.least(F.min("txn_date"), F.lit(cut_off))).first()
+    known_days = (cut_off - first_day).days + 1
+    ahead = max(1, min(HORIZON_DAYS, known_days // 2))
+    return Spans(min(HISTORY_DAYS, known_days - ahead), ahead)
+
+
+def _customers(txns: DataFrame, as_of: dt.date, spans: Spans) -> DataFrame:
+    """One row per customer active in the year up to ``as_of``, with ``features`` and ``lapsed``."""
+    first, last = as_of - dt.timedelta(HISTORY_DAYS - 1), as_of + dt.timedelta(spans.ahead)
     rows = filter_period(without_nulls(txns, "cust_key"), "txn_date", first, last)
-    age = F.when(F.col("txn_date") <= as_of, F.datediff(F.lit(as_of), "txn_date"))
+    days_ago = F.datediff(F.lit(as_of), "txn_date")
+    age = F.when(days_ago.between(0, spans.back - 1), days_ago)
     summary = rows.groupBy("cust_key").agg(
-        F.count(age).alias("txn_cnt_52w"),
-        F.min(age).alias("idle_days"),
-        F.max(age).alias("known_days"),
+        F.count_if(days_ago >= 0).alias("txn_cnt_52w"),
+        F.count(age).alias("txn_cnt"),
+        F.coalesce(F.min(age), F.lit(spans.back)).alias("idle_days"),
+        F.coalesce(F.max(age), F.lit(spans.back)).alias("known_days"),
         *(F.count_if(age < days).alias(f"txn_cnt_{days}d") for days in RECENT_DAYS),
-        F.bool_and(age.isNotNull()).alias("lapsed"),
+        F.bool_and(days_ago >= 0).alias("lapsed"),
     )
-    missed_txns = F.expr("idle_days * txn_cnt_52w / (known_days - idle_days + 28)")
-    measures = ["txn_cnt_52w", "idle_days", "known_days", *(f"txn_cnt_{days}d" for days in RECENT_DAYS), missed_txns]
+    missed_txns = F.expr("idle_days * greatest(txn_cnt, 1) / (known_days - idle_days + 28)")
+    measures = ["txn_cnt", "idle_days", "known_days", *(f"txn_cnt_{days}d" for days in RECENT_DAYS), missed_txns]
     features = F.array(*(F.log1p(measure) for measure in measures)).alias("features")
     return summary.where("txn_cnt_52w > 0").select("cust_key", "txn_cnt_52w", "lapsed", features)
 
 
-def training_examples(txns: DataFrame, cut_off: dt.date) -> DataFrame:
+def training_examples(txns: DataFrame, cut_off: dt.date, spans: Spans) -> DataFrame:
     """Rows of ``features`` and ``label`` that use no transaction after ``cut_off``."""
-    (first_day,) = without_nulls(txns, "cust_key").agg(F.least(F.min("txn_date"), F.lit(cut_off))).first()
-    horizon_days = max(1, min(HORIZON_DAYS, ((cut_off - first_day).days + 1) // 2))
-    customers = _customers(txns, cut_off - dt.timedelta(horizon_days), horizon_days)
+    customers = _customers(txns, cut_off - dt.timedelta(spans.ahead), spans)
     return customers.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(lapsed) AS label"))
 
 
@@ -61,9 +77,10 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
 
 
-def predict(model: LogisticRegressionModel, txns: DataFrame, cut_off: dt.date) -> DataFrame:
+def predict(model: LogisticRegressionModel, txns: DataFrame, cut_off: dt.date, spans: Spans) -> DataFrame:
     """Each customer's ``lapse_score`` as of ``cut_off``, and whether they ``lapsed``."""
-    scored = model.transform(_customers(txns, cut_off).withColumn("features", array_to_vector(F.col("features"))))
+    customers = _customers(txns, cut_off, spans._replace(ahead=HORIZON_DAYS))
+    scored = model.transform(customers.withColumn("features", array_to_vector(F.col("features"))))
     # The last digits depend on the order in which partial sums happened to be added.
     score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
     return scored.select("cust_key", "txn_cnt_52w", "lapsed", score.alias("lapse_score"))

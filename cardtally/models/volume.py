@@ -26,9 +26,9 @@ IDLE_WEIGHT = 1e-6
 
 def daily_postings(txns: DataFrame, calendar: DataFrame, cut_off: dt.date, horizon_days: int) -> DataFrame:
     """Each day's ``actual_cnt`` up to the horizon; ``is_nonworking`` is null for an unlisted day."""
-    first, last = dt.date.min, cut_off + dt.timedelta(horizon_days)
-    days = filter_period(txns, "post_date", first, last).groupBy(F.col("post_date").alias("cal_day"))
-    listed = filter_period(calendar.select("cal_day", "is_nonworking"), "cal_day", first, last)
+    last = cut_off + dt.timedelta(horizon_days)
+    days = txns.where(F.col("post_date") <= last).groupBy(F.col("post_date").alias("cal_day"))
+    listed = calendar.select("cal_day", "is_nonworking").where(F.col("cal_day") <= last)
     return freeze(listed.join(days.agg(F.count("*").alias("actual_cnt")), "cal_day", "full_outer").fillna(0))
 
 

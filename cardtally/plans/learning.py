@@ -70,10 +70,11 @@ def customer_lapse_model(
     """Score each customer of the year up to ``cut_off`` by the chance that they stay away for 13 weeks."""
     warehouse, day = warehouse or Warehouse.scratch(spark), as_day(cut_off)
     bronze = Layers(spark, data_dir).bronze(lapse.period_read(day))
-    save_model(warehouse, "lapse", lapse.train(freeze(lapse.training_examples(bronze, day))))
+    spans = lapse.spans_for(bronze, day)
+    save_model(warehouse, "lapse", lapse.train(freeze(lapse.training_examples(bronze, day, spans))))
     model = load_model(warehouse, "lapse", LogisticRegressionModel)
 
-    stored = warehouse.replace_table("lapse_scores", lapse.predict(model, bronze, day))
+    stored = warehouse.replace_table("lapse_scores", lapse.predict(model, bronze, day, spans))
     report_metrics(warehouse, "lapse", lapse.evaluate(stored))
     return stored
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cardtally import schemas
 from cardtally.functions.csv_lines import DIALECT, KEEP_MALFORMED, is_blank, split_line
 from cardtally.operators.deliveries import ScannedCsv, infer_layout
+from cardtally.operators.shaping import empty_frame
 from cardtally.schemas import LONG, STRING, record
 from cardtally.sources.catalog import declare_external_table
 from cardtally.sources.files import Folder
@@ -126,6 +127,8 @@ def in_deliveries(file_ids: list[int], deliveries: int) -> list[list[int]]:
 
 def read_landed_lines(landing: Folder, file_ids: Sequence[int]) -> DataFrame:
     """All lines of some landed files, ``with_origin``."""
+    if not file_ids:
+        return empty_frame(landing.spark, record(LANDED_LINE, file_path=STRING, split_start=LONG))
     paths = [(landing / f"{FILE_ID}={file_id}").path for file_id in file_ids]
     return with_origin(landing.spark.read.schema(LANDED_LINE).option("basePath", landing.path).text(paths))
 

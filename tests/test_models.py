@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardtally import schemas
-from cardtally.models import categories, posting_delay, segments, volume
+from cardtally.models import categories, completeness, posting_delay, segments, volume
 from cardtally.plans import learning
 from cardtally.plans.layers import Layers
 from cardtally.sources.inputs import read_input
@@ -28,8 +28,7 @@ def metrics(spark, warehouse, model):
 
 
 def without_later_rows(data_dir, folder, date_column):
-    for table in ("work_calendar", "clean_rules"):
-        shutil.copy(f"{data_dir}/{table}.parquet", folder)
+    shutil.copy(f"{data_dir}/work_calendar.parquet", folder)
     raw = pq.read_table(f"{data_dir}/raw_txns.parquet")
     pq.write_table(raw.filter(pc.field(date_column) <= str(CUT_OFF)), folder / "raw_txns.parquet")
     return str(folder)
@@ -203,7 +202,7 @@ def test_lapses_cannot_be_learned_without_history(spark, empty_dir):
         learning.customer_lapse_model(spark, empty_dir)
 
 
-def test_unposted_spend_is_estimated_without_seeing_the_future(spark, data_dir, warehouse, tmp_path):
+def test_unposted_spend_is_estimated_without_seeing_the_future(spark, data_dir, warehouse):
     estimates = sorted(learning.posting_completeness(spark, data_dir, warehouse).collect())
     gold = Layers(spark, data_dir).gold().where("delay >= 0").collect()
     assert len(estimates) == 52 * 5
@@ -218,7 +217,8 @@ def test_unposted_spend_is_estimated_without_seeing_the_future(spark, data_dir,
     errors = abs(estimated - actual).sum(axis=0) / actual.sum(axis=0)
     assert max(errors) <= 0.08 + 2.5 / actual[:, 0].mean() ** 0.5
     assert metrics(spark, warehouse, "posting_completeness") == pytest.approx(tuple(errors))
-    earlier_rows = without_later_rows(data_dir, tmp_path, "post_date")
-    blind = learning.posting_completeness(spark, earlier_rows, last_day=str(CUT_OFF))
+    posted = frame(spark, schemas.GOLD, [txn for txn in gold if txn.post_date <= CUT_OFF])
+    ends = frame(spark, "week_end date", {(row.week_end,) for row in estimates if row.week_end <= CUT_OFF})
+    blind = completeness.estimate_unposted(posted, Layers(spark, data_dir).calendar, ends)
     known = np.array([row[6:8] for row in sorted(blind.collect())])
     assert known == pytest.approx(estimated[: len(known)])

@@ -11,6 +11,7 @@ from cardtally import schemas
 from cardtally.operators import delay, gold, panel, panel_reports
 from cardtally.operators.bronze import screen_raw
 from cardtally.operators.calendars import windows_as_of
+from cardtally.operators.shaping import filter_period
 from cardtally.plans import delays, estimates, learning, merchants
 from cardtally.plans import gold as gold_jobs
 from cardtally.plans.layers import Layers, StoredLayers
@@ -129,7 +130,7 @@ def test_a_period_of_stored_bronze_opens_only_its_months(large, layers):
     stored.store_bronze(screen_raw(layers.raw))
     period = day("2020-02-29"), day("2020-08-02")
     assert re.search(r"PartitionFilters: [^]]*>= 2020-02\)[^]]*<= 2020-08\)", final_plan(stored.bronze_rows(period)))
-    assert stored.bronze_rows(period).count() == layers.bronze(period).count()
+    assert stored.bronze_rows(period).count() == filter_period(layers.bronze(), "txn_date", *period).count()
 
 
 def test_the_lapse_model_and_the_panel_estimate_push_their_periods_to_the_scan(large, awkward_dir, writes):
