@@ -1,7 +1,7 @@
 """A quality classifier that needs no examples of bad text.
 
 It learns what sets some trusted documents apart from the corpus at large, by positive-unlabelled learning
-on measures of how a text is written. Every document takes part; nothing is sampled. Only the text enters a
+on how a text is written and which words it uses. Every document takes part, and only the text enters a
 score. A null text counts as empty, long texts are measured whole, and repeated rows each count.
 """
 
@@ -11,11 +11,13 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.llm.pu_learning import LinearModel, estimate_prior, fit_pu
 from cardtally.llm.text_features import FEATURES, text_features
+from cardtally.llm.word_evidence import EVIDENCE_FEATURES, evidence_features, learn_evidence, word_buckets
 from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.scratch import materialize
 
@@ -24,8 +26,9 @@ KEEP_FROM = 0.3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``typical`` features of trusted texts, a classifier of departures from them, and the share of good texts."""
+    """What words say, the ``typical`` features of trusted texts, a classifier of departures, and the good share."""
 
+    word_evidence: np.ndarray
     typical: Sequence[float]
     classifier: LinearModel
     prior: float
@@ -47,7 +50,7 @@ def train_quality_model(
     ``prior`` is the share of good documents; it is estimated unless given. Null, repeated and unknown
     trusted ids have no effect. If no document is trusted, this warns and the model scores every text 0.5.
     """
-    return _fit(_examples(docs, trusted_ids, id_column, text_column), prior)
+    return _fit(*_examples(docs, trusted_ids, id_column, text_column), prior)
 
 
 def score_quality(
@@ -61,8 +64,8 @@ def score_quality(
 
     The texts are read only once. Rows without an id are scored too, and other columns are ignored.
     """
-    examples = _examples(docs, trusted_ids, id_column, text_column)
-    model = _fit(examples, prior)
+    examples, evidence = _examples(docs, trusted_ids, id_column, text_column)
+    model = _fit(examples, evidence, prior)
     score = model.probability(F.col("features"))
     return examples.select(F.col("id").alias(id_column), score.alias("score"), F.lit(model.prior).alias("prior"))
 
@@ -71,12 +74,14 @@ def keep_good_documents(
     docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM, text_column: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, that ``model`` scores ``keep_from`` or higher. Nothing is shuffled."""
-    return docs.where(model.probability(_features(text_column)) >= keep_from)
+    text = F.col(text_column)
+    features = _features(text_features(text), word_buckets(text), model.word_evidence)
+    return docs.where(model.probability(features) >= keep_from)
 
 
-def _features(text_column: str) -> Column:
+def _features(shares: Column, buckets: Column, evidence: np.ndarray) -> Column:
     """Square roots give rare and common shares a like variance, so that one penalty suits all weights."""
-    return F.transform(text_features(F.col(text_column)), F.sqrt)
+    return F.concat(F.transform(shares, F.sqrt), evidence_features(buckets, evidence))
 
 
 def _departures(features: Column, typical: Sequence[float]) -> Column:
@@ -85,18 +90,25 @@ def _departures(features: Column, typical: Sequence[float]) -> Column:
     return F.transform(F.flatten(differences), lambda difference: F.greatest(difference, F.lit(0.0)))
 
 
-def _examples(docs: DataFrame, trusted_ids: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    measured = docs.select(F.col(id_column).alias("id"), _features(text_column).alias("features"))
+def _examples(
+    docs: DataFrame, trusted_ids: DataFrame, id_column: str, text_column: str
+) -> tuple[DataFrame, np.ndarray]:
+    """Each document's id, features and whether it is trusted, and the word evidence that went into the features."""
+    text = F.col(text_column)
+    measured = docs.select(id_column, text_features(text), word_buckets(text)).toDF("id", "shares", "buckets")
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted")).distinct()
-    return materialize(join_splitting_hot_keys(measured, trusted, "id", how="left").fillna({"trusted": False}))
+    measured = materialize(join_splitting_hot_keys(measured, trusted, "id", how="left").fillna({"trusted": False}))
+    evidence = learn_evidence(measured)
+    features = _features(F.col("shares"), F.col("buckets"), evidence).alias("features")
+    return materialize(measured.select("id", features, "trusted")), evidence
 
 
-def _fit(examples: DataFrame, prior: float | None) -> QualityModel:
-    size = len(FEATURES)
+def _fit(examples: DataFrame, evidence: np.ndarray, prior: float | None) -> QualityModel:
+    size = len(FEATURES + EVIDENCE_FEATURES)
     typical = tuple(examples.where("trusted").selectExpr(*(f"avg(features[{nth}])" for nth in range(size))).first())
     if None in typical:
         warnings.warn("no document is trusted, so nothing was learned and every score is 0.5", stacklevel=3)
-        return QualityModel((0.0,) * size, LinearModel((0.0,) * 2 * size, bias=0.0), prior=0.5)
+        return QualityModel(evidence, (0.0,) * size, LinearModel((0.0,) * 2 * size, bias=0.0), prior=0.5)
     prior = estimate_prior(examples, size) if prior is None else prior
     departures = examples.withColumn("features", _departures(F.col("features"), typical))
-    return QualityModel(typical, fit_pu(departures, 2 * size, prior), prior)
+    return QualityModel(evidence, typical, fit_pu(departures, 2 * size, prior), prior)

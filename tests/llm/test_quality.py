@@ -32,6 +32,12 @@ def test_junk_is_rejected_without_any_example_of_it(cluster_like):
     assert sorted(bag(kept, "doc_id").elements()) == [(seed,) for seed in range(120, 600)]
 
 
+def test_well_written_spam_is_rejected_by_its_vocabulary(spark):
+    rows = [(seed, f"{prose(seed, 60)} {'jackpot' if seed < 120 else 'garden'}") for seed in range(600)]
+    scored = score_quality(documents(spark, rows), frame(spark, "doc_id long", TRUSTED)).collect()
+    assert sorted(row.doc_id for row in scored if row.score < 0.3) == list(range(120))
+
+
 def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark):
     odd = [(700, None), (701, ""), (702, prose(1, 60_000)), (None, ROWS[200][1]), ROWS[200]]
     scored = score_quality(documents(spark, ROWS + odd), frame(spark, "doc_id long", TRUSTED)).collect()
