@@ -47,10 +47,11 @@ logger = logging.getLogger(__name__)
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame, cleaning_method: str = "fold") -> DataFrame:
-    """Remove the customers of ``requests`` from the stored layers, histories and quarantines, and report on each.
+    """Remove the customers of ``requests`` from the tables of ``StoredLayers``, and report on the main seven.
 
     Other rows stay as they are; nothing is recomputed. Each table changes all at once, so an erasure that
-    was stopped is finished by running it again.
+    was stopped is finished by running it again. Rejected CSV lines, which have no key, and the tables of
+    other jobs, such as the mart and the streams, are not covered.
     """
     stored = StoredLayers(warehouse)
     names = ("bronze", "bronze_quarantine", "gold", "gold_quarantine", "panel", "panel_history", "txn_history")

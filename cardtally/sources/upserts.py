@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardtally.operators.merge import merge_upsert, newest_per_key
 from cardtally.operators.shaping import empty_frame
+from cardtally.sources.catalog import is_declared
 from cardtally.sources.files import Folder
 from cardtally.sources.tables import AppendTable, SnapshotTable, Warehouse
 
@@ -89,6 +90,10 @@ class UpsertTable:
         versions = base.unionByName(changes).join(wanted, wanted.columns, "left_semi")
         return newest_per_key(versions, self._keys, F.expr(self._precedence))
 
+    def superseded(self) -> list[Folder]:
+        """Earlier and abandoned bases with their changes, which no new reader will open."""
+        return [folder for base in self.base.superseded() for folder in (base, self._changes_to(base).folder)]
+
     def _changes_to(self, base: Folder) -> AppendTable:
         name = f"{self._short_name}_changes_{base.name.rpartition('=')[2]}"
         return AppendTable(self._warehouse, name, self.base.schema)
@@ -106,7 +111,7 @@ class UpsertTable:
         if base == self._published:
             return
         changes = self._changes_to(base)
-        if not self.base.spark.catalog.tableExists(changes.name):
+        if not is_declared(self.base.spark, changes.name):
             changes.declare()
         view = CURRENT_ROWS_VIEW.format(
             view=self.name,
@@ -118,4 +123,6 @@ class UpsertTable:
             visible=self._visible,
         )
         self.base.spark.sql(view)
+        if self._published:
+            self.base.spark.sql(f"DROP TABLE IF EXISTS {self._changes_to(self._published).name}")
         self._published = base

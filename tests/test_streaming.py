@@ -77,6 +77,20 @@ def test_disorder_redelivery_and_a_failure_change_nothing(spark, awkward_dir, fe
     assert not spark.streams.active
 
 
+def test_the_live_panel_counts_nothing_twice_after_a_failure_between_its_writes(spark, awkward_dir, feed, make_job):
+    def fail(*_):
+        raise OSError("power cut")
+
+    job = make_job(LivePanel)
+    job.rebuild(Layers(spark, awkward_dir).gold())
+    job.gold.store = fail
+    with pytest.raises(OSError):
+        job.write_batch(feed, 0)
+    resumed = make_job(LivePanel)
+    resumed.write_batch(feed, 0)
+    assert_matches_sql(resumed.rows(), awkward_dir, FINAL_TABLES[LivePanel])
+
+
 def test_a_batch_opens_only_the_archived_weeks_within_its_reach(spark, warehouse):
     def sent_on(*days):
         return frame(spark, schemas.MESSAGE, [{"msg_id": day, "sent_at": f"2021-03-{day:02}"} for day in days])
