@@ -49,6 +49,13 @@ def test_packs_are_bounded_and_a_common_key_is_sent_once_by_each(cluster_like):
     assert max(bag(requests.select(F.explode("keys"))).values()) == len({row.pack for row in reports})
 
 
+def test_a_repeated_task_builds_the_same_packs_from_rows_in_another_order(spark):
+    rows = [(seed // 2, prose(seed, 30)) for seed in range(60)]
+    first, again = (documents(spark, order, 1).select("doc_id", "text") for order in (rows, rows[::-1]))
+    packs = bag(Packs.of(first, pack_bytes=2000).frame)
+    assert len(packs) > 3 and bag(Packs.of(again, pack_bytes=2000).frame) == packs
+
+
 def test_parts_are_bounded_and_hold_every_row_once(spark):
     parts = [part["id"].to_pylist() for part in bounded_parts(spark.range(60), F.lit(10), 200)]
     assert sorted(sum(parts, [])) == list(range(60)) and max(map(len, parts)) <= 20
