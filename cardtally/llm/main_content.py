@@ -2,16 +2,18 @@
 
 Recurrence alone cannot find adverts and reader comments, which differ on every page, nor anything on a site
 with a single page. Those are recognised by their markup. The article is then the element that the page
-declares as such, or else the one in which running text follows the title, or else the smallest one that holds
-most of the remaining text.
+declares as such, or else the one in which running text follows the title, or else the stretch from the
+last heading through the largest body of running text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Set
-from itertools import accumulate
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 from cardtally.llm.html_tree import BLOCKS, HEADINGS, Element, Page
 
@@ -28,12 +30,19 @@ SURROUNDING_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+# Captions with which such a part begins.
+SURROUNDING_CAPTION = re.compile(
+    r"(\d+ |reader )?(comments|replies|responses)( \(\d+\))?|advertisement|sponsored|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 # First words of a class that describes a state or a topic, such as "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has is no tag with".split())
 # The elements that running text is made of.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
+CONTAINER_TAGS = frozenset("article body center div form html main section td".split())
 
-MAIN_SHARE = 0.7
+# If less of a declared article is its own, it is a near copy of others rather than full of template.
+MIN_OWN_SHARE = 0.3
 # A title with so much running text beside it heads the article, however much else the page has.
 MIN_ARTICLE_CHARS = 150
 MENU_LINK_SHARE = 0.7
@@ -48,15 +57,15 @@ def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int]) -> str:
     """
     pruning = _Pruning(page)
     pruning.delete_surroundings()
-    declared = pruning.declared_article()
-    if declared is None:
+    article = pruning.declared_article()
+    if article is None:
         # If all of a page recurs, it is a much-copied article or an empty one. Only the latter is all ubiquitous.
         pruning.delete_recurring(0, frequent, ubiquitous, keep_chars=1 if ubiquitous else 0)
         pruning.delete_recurring(0, ubiquitous, ubiquitous)
-    elif page.elements[declared].digest not in frequent:
-        pruning.delete_recurring(declared, frequent, ubiquitous, keep_chars=(1 - MAIN_SHARE) * pruning.size_of(declared))
+    elif page.elements[article].digest not in frequent:
+        pruning.delete_recurring(article, frequent, ubiquitous, keep_chars=MIN_OWN_SHARE * pruning.size_of(article))
     pruning.delete_menus()
-    return pruning.render(pruning.titled_article() or pruning.densest() if declared is None else declared)
+    return pruning.render(*pruning.likeliest_stretch() if article is None else pruning.stretch_of(article))
 
 
 def _is_marked(element: Element) -> bool:
@@ -77,6 +86,10 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or "main" in element.markup and element.attributes().get("role") == "main"
 
 
+def _any_between(ordered: list[int], first: int, after: int) -> bool:
+    return bisect_left(ordered, first) < bisect_left(ordered, after)
+
+
 class _Pruning:
     """A page from which subtrees are deleted step by step. Elements are known by their numbers."""
 
@@ -89,7 +102,8 @@ class _Pruning:
         elements, number, article_end = self._elements, 1, 0
         while number < len(elements):
             element = elements[number]
-            if not element.digest or not _is_marked(element) or self._wraps_content(number):
+            marked = element.digest and (_is_marked(element) or self._is_captioned(element))
+            if not marked or self._wraps_content(number):
                 article_end = max(article_end, element.after if element.tag == "article" or _is_main(element) else 0)
                 number += 1
                 continue
@@ -102,15 +116,40 @@ class _Pruning:
         self._measure()
 
     def declared_article(self) -> int | None:
-        """The largest article, or the parent of several that are alike, or else the main element."""
-        filled = [number for number, element in enumerate(self._elements) if self._size(element)]
-        articles = [number for number in filled if self._elements[number].tag == "article"]
-        if not articles:
-            return next((number for number in filled if _is_main(self._elements[number])), None)
-        largest = max(articles, key=lambda number: self._size(self._elements[number]))
-        parent = self._elements[largest].parent
-        siblings = [self._elements[number] for number in articles if self._elements[number].parent == parent]
-        return largest if 2 * self._size(self._elements[largest]) > sum(map(self._size, siblings)) else parent
+        """The largest article, titled ones first, or the parent of several alike. Untitled ones yield to a title."""
+        elements = self._elements
+        articles = [number for number, one in enumerate(elements) if one.tag == "article" and self._size(one)]
+        titles = self._headings({"h1"})
+        titled = [number for number in articles if _any_between(titles, number, elements[number].after)]
+        if not titled and (not articles or self._titled_container(self._running_text()) is not None):
+            return None
+        largest = max(titled or articles, key=self.size_of)
+        siblings = [number for number in titled or articles if elements[number].parent == elements[largest].parent]
+        return largest if 2 * self.size_of(largest) > sum(map(self.size_of, siblings)) else elements[largest].parent
+
+    def likeliest_stretch(self) -> tuple[int, int]:
+        """The texts that make up an article that the page does not declare; within its main element, if it has one."""
+        elements = self._elements
+        main = next((one for one in elements if _is_main(one) and self._size(one)), elements[0])
+        self._texts = [text if main.start <= nth < main.end else "" for nth, text in enumerate(self._texts)]
+        self._measure()
+
+        running = self._running_text()
+        titled, first_title = self._titled_container(running), min(self._headings({"h1"}), default=0)
+        running = {number: size for number, size in running.items() if elements[number].after > first_title}
+        most = max(running.values(), default=0)
+        if titled is not None or not most:
+            return self.stretch_of(titled or 0)
+        body = elements[min(number for number, size in running.items() if 2 * size >= most)]
+        kind = body.tag, body.markup
+        alike = [number for number in running if (elements[number].tag, elements[number].markup) == kind]
+        titles = [number for number in self._headings({"h1"}) or self._headings(HEADINGS) if number < body.after]
+        first = min([*alike, *titles[-1:]])
+        return elements[first].start, max(elements[number].end for number in alike)
+
+    def stretch_of(self, number: int) -> tuple[int, int]:
+        """The texts of an element."""
+        return self._elements[number].start, self._elements[number].end
 
     def size_of(self, number: int) -> int:
         """The characters that remain in an element."""
@@ -141,43 +180,54 @@ class _Pruning:
                     self._delete(element)
         self._measure()
 
-    def titled_article(self) -> int | None:
-        """The innermost container of the title that has running text of its own."""
-        title = self._title()
-        if title is None:
-            return None
-        own_text = Counter()
-        for element in self._elements:
-            if element.tag in ("blockquote", "p", "pre"):
-                own_text[element.parent] += self._size(element)
-        container = title.parent
-        while container > 0 and own_text[container] < MIN_ARTICLE_CHARS:
-            container = self._elements[container].parent
-        return container or None
-
-    def densest(self) -> int:
-        """The innermost container with most of the remaining text and with the title, if one remains."""
-        elements, needed = self._elements, MAIN_SHARE * self._size(self._elements[0])
-        title = self._title()
-        for number in reversed(range(len(elements))):
-            element = elements[number]
-            if element.tag in ("body", "div", "section", "td") and self._size(element) >= needed:
-                holds_title = title is None or element.start <= title.start and title.end <= element.end
-                blocks = sum(inner.tag in BLOCKS for inner in elements[number + 1 : element.after])
-                if holds_title and blocks > 1:
-                    return number
-        return 0
-
-    def render(self, root: int) -> str:
-        """The remaining text below ``root``."""
-        subtree = self._elements[root : self._elements[root].after]
-        blocks = [subtree[0], *(element for element in subtree if element.tag in BLOCKS)]
-        edges = sorted({edge for block in blocks for edge in (block.start, block.end)})
-        lines = (" ".join("".join(self._texts[start:end]).split()) for start, end in zip(edges, edges[1:]))
+    def render(self, first: int, after: int) -> str:
+        """What remains of a stretch of the texts."""
+        edges = {edge for block in self._elements if block.tag in BLOCKS for edge in (block.start, block.end)}
+        edges = sorted({first, after, *(edge for edge in edges if first < edge < after)})
+        lines = (" ".join("".join(self._texts[start:end]).split()) for start, end in pairwise(edges))
         return "\n".join(filter(None, lines))
 
-    def _title(self) -> Element | None:
-        return next((element for element in self._elements if element.tag == "h1" and self._size(element)), None)
+    def _headings(self, tags: Set[str]) -> list[int]:
+        return [number for number, element in enumerate(self._elements) if element.tag in tags and self._size(element)]
+
+    def _running_text(self) -> Counter:
+        """Per container, the characters that are in no heading and in no container within it."""
+        running = Counter({0: self.size_of(0)})
+        for number, element in enumerate(self._elements[1:], 1):
+            if self._containers[number] == number:
+                running[number] += self._size(element)
+            if self._containers[number] == number or element.tag in HEADINGS:
+                running[self._containers[element.parent]] -= self._size(element)
+        return +running
+
+    @cached_property
+    def _containers(self) -> list[int]:
+        """For each element, itself or its nearest ancestor that groups blocks. A division of text alone does not."""
+        grouping, containers = {element.parent for element in self._elements if element.tag in BLOCKS}, [0]
+        for number, element in enumerate(self._elements[1:], 1):
+            groups = element.tag in CONTAINER_TAGS and number in grouping
+            containers.append(number if groups else containers[element.parent])
+        return containers
+
+    def _titled_container(self, running: Counter) -> int | None:
+        """Of the innermost containers with running text around each title, the largest, if it has enough."""
+        nearest = [0]
+        for number, element in enumerate(self._elements[1:], 1):
+            nearest.append(number if running[number] >= MIN_ARTICLE_CHARS else nearest[element.parent])
+        largest = max((nearest[title] for title in self._headings({"h1"})), key=running.__getitem__, default=None)
+        return largest if running[largest] >= MIN_ARTICLE_CHARS else None
+
+    def _is_captioned(self, element: Element) -> bool:
+        """Whether an element is the innermost box that begins with a telling caption and goes on after it."""
+        if element.tag not in ("div", "section") or not self._size(element):
+            return False
+        first = bisect_right(self._size_before, self._size_before[element.start]) - 1
+        if not SURROUNDING_CAPTION.fullmatch(self._texts[first].strip().rstrip(":")):
+            return False
+        boxes = (one for one in reversed(self._elements) if one.tag in BLOCKS and one.start <= first < one.end)
+        box = next((one for one in boxes if self._size_before[one.end] > self._size_before[first + 1]), None)
+        titles = (self._elements[number] for number in self._headings({"h1"}))
+        return box is element and not any(element.start <= title.start < element.end for title in titles)
 
     def _wraps_content(self, number: int) -> bool:
         element = self._elements[number]

@@ -44,6 +44,12 @@ def texts_of(spark, rows) -> Counter:
         ("<main><article>one</article><article>two</article><article>six</article></main>", "one\ntwo\nsix"),
         (f"<div><div><h1>T</h1></div><p>{BODY}</div><div><div><p>{BODY}</div><p>{BODY}</div>", f"T\n{BODY}"),
         ("<main><p>yes<div class='commentList'>no</div></main>", "yes"),
+        (f"<article><h1>T</h1><p>short</article><article><p>{BODY}</article>", "T\nshort"),
+        (f"<main><div><h1>T</h1>{BODY}<br>end</div><div><article>a reply</article></div></main>", f"T\n{BODY}\nend"),
+        (f"<p>hello<div><h2>T</h2></div><div class=a><p>{BODY}</div><div class=b><p>a reply</div>", f"T\n{BODY}"),
+        (f"<h1>T</h1><section><p>{BODY}</section><section><p>end</section><div><p>a reply</div>", f"T\n{BODY}\nend"),
+        ("<article><p>a<div><b>Sponsored</b><p>no</div><p>b<div><h3>2 Comments</h3><p>no</div></article>", "a\nb"),
+        ("<div><div><i>Advertisement</i><p>no</div><p>yes</div>", "yes"),
         ("plain text", "plain text"),
     ],
 )
