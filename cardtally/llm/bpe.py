@@ -34,6 +34,7 @@ def encode_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     chunk_bytes: int = CHUNK_BYTES,
+    round_trip: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -41,18 +42,20 @@ def encode_documents(
 
     The text of a special token becomes that token. A null or empty text has no ids, and bytes that are not
     UTF-8 count as U+FFFD. Every row is returned, even if it is repeated or has no id; other columns are ignored.
+    With ``round_trip`` the ids are also ``decoded`` on the spot, which saves a second Python worker for each task.
     """
     named = docs.select(F.col(id_column).cast("long"), F.make_valid_utf8(text_column)).toDF("id", "text")
     packs = Packs.of(named, pack_bytes=PACK_BYTES)
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(tuple(vocabulary)), chunk_bytes)
+    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(tuple(vocabulary)), chunk_bytes, round_trip)
 
     # Ending in a shuffle lets both readers of this frame share one computation of it.
     held = packs.map(encoder.list_chunks, "chunk long").where("chunk IS NOT NULL").repartition("chunk")
     chosen = F.min_by("pack", F.xxhash64("pack", "chunk"))
     duties = held.groupBy("chunk").agg(chosen.alias("pack"), F.count("*").alias("holders")).where("holders > 1")
     shared = packs.map_with(duties, encoder.encode_shared, "chunk long, ids array<int>").drop("pack")
-    encoded = packs.map_with(join_splitting_hot_keys(held, shared, "chunk"), encoder.encode, "id long, ids array<int>")
-    return encoded.select(F.col("id").alias(id_column), "ids")
+    schema = "id long, ids array<int>, decoded string" if round_trip else "id long, ids array<int>"
+    encoded = packs.map_with(join_splitting_hot_keys(held, shared, "chunk"), encoder.encode, schema)
+    return encoded.drop("pack").withColumnRenamed("id", id_column)
 
 
 def decoded_text(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
@@ -78,6 +81,7 @@ class _Encoder:
 
     vocabulary: Broadcast
     chunk_bytes: int
+    round_trip: bool
 
     def list_chunks(self, pack: pa.Table) -> Columns:
         """The distinct chunks of the pack."""
@@ -97,13 +101,17 @@ class _Encoder:
         ids, offsets = from_lists(shared["ids"])
         # Shared ids are filed under the text that they decode to, so a clash of hashes cannot mislead.
         known = dict(zip(map(str.encode, codec.decode(ids, offsets)), np.split(ids, offsets[1:-1])))
-        documents = []
+        documents, decoded = [], []
         for texts in self._cut(pack):
             chunks = texts.chunks()
             new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in known]
             known.update(zip(new, codec.encode(new), strict=True))
-            documents.append(to_lists(*texts.join([known[chunk] for chunk in chunks], codec)))
-        return {"id": pack["id"], "ids": pa.chunked_array(documents)}
+            joined = texts.join([known[chunk] for chunk in chunks], codec)
+            documents.append(to_lists(*joined))
+            if self.round_trip:
+                decoded.append(pa.array(codec.decode(*joined), pa.string()))
+        columns = {"id": pack["id"], "ids": pa.chunked_array(documents)}
+        return columns | {"decoded": pa.chunked_array(decoded)} if self.round_trip else columns
 
     def _cut(self, pack: pa.Table) -> Iterator[ChunkedTexts]:
         return (ChunkedTexts(words.as_bytes(texts), self.chunk_bytes) for texts in words.in_slices(pack["text"]))

@@ -35,6 +35,8 @@ from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.ordering import GroupOrder
 from cardtally.scratch import materialize
 
+# Nearly all shingles are distinct, so larger packs would cost memory and save no shuffling.
+PACK_BYTES = 8 << 20
 BLOCK_ROWS = 512
 # A row with more columns than this takes up the room of several in its block.
 COLUMNS_PER_ROW = 512
@@ -62,7 +64,7 @@ def jaccard_join(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    packs = Packs.of(named.where("id IS NOT NULL"))
+    packs = Packs.of(named.where("id IS NOT NULL"), pack_bytes=PACK_BYTES)
     matrix = _Matrix(Fraction(threshold).limit_denominator(10_000), width, packs.buckets)
 
     frequencies = answer_with_totals(packs.ask(matrix.tally_columns, short_keys=True))

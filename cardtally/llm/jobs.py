@@ -17,7 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtally.llm.bpe import decoded_text, encode_documents
+from cardtally.llm.bpe import encode_documents
 from cardtally.llm.byte_bpe import Vocabulary, read_vocabulary
 from cardtally.llm.chat_layouts import canonical_turns
 from cardtally.llm.chat_template import ChatTemplate, format_chats
@@ -129,23 +129,23 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
-def with_token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the number of ``ids``, a digest of them as decimals between commas, and one of the text they decode to."""
+def tokens_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each document's ``ids``, their number, a digest of them as decimals between commas, and one of their decoding."""
     ids = F.col("ids")
-    return encoded.withColumns(
+    digested = encode_documents(docs, vocabulary, round_trip=True).withColumns(
         {
             "n_tokens": F.size(ids).cast("long"),
             "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(decoded_text(encoded.sparkSession, ids, vocabulary), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
         }
     )
+    return digested.drop("decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests by which two runs or two tokenizers can be compared."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return with_token_digests(encoded, vocabulary).drop("ids")
+    docs = read_table(spark, data_dir, "documents")
+    return tokens_with_digests(docs, standard_vocabulary(tokenizer_dir)).drop("ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

@@ -185,6 +185,8 @@ def _output(ddl: str) -> tuple[Callable[[pa.Table, Columns], pa.Table], str]:
 
     def to_table(pack: pa.Table, columns: Columns) -> pa.Table:
         table = pa.table(dict(columns), schema)
+        # A worker outlives its task, and would otherwise keep the memory of its largest pack.
+        pa.default_memory_pool().release_unused()
         return table.append_column("pack", pa.repeat(pack["pack"][0], len(table)))
 
     return to_table, f"{ddl}, pack long"

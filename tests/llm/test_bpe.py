@@ -61,10 +61,11 @@ def test_odd_and_repeated_documents_are_encoded_and_decoded_exactly(cluster_like
     rows = [(seed, f"{prose(seed, seed)} {prose(0, 300)} {prose(seed + 50, 20)}") for seed in range(40)]
     rows += [(50, None), (51, ""), (52, " " * 3000), (53, "語" * 3000), (54, "".join(TRICKY) * 40)]
     rows += [(55, prose(5, 90_000)), (None, "no id"), rows[3]]
-    encoded = encode_documents(documents(cluster_like, rows), vocabulary, chunk_bytes)
+    encoded = encode_documents(documents(cluster_like, rows), vocabulary, chunk_bytes, round_trip=True)
     found = encoded.withColumn("text", decoded_text(cluster_like, F.col("ids"), vocabulary)).collect()
     expected = [(doc_id, tuple(tokenizer.encode(text or "").ids), text or "") for doc_id, text in rows]
     assert Counter((row.doc_id, tuple(row.ids), row.text) for row in found) == Counter(expected)
+    assert all(row.decoded == row.text for row in found)
 
 
 def test_decoding_of_broken_characters_and_unknown_ids(spark, tokenizer, vocabulary):
@@ -76,7 +77,7 @@ def test_decoding_of_broken_characters_and_unknown_ids(spark, tokenizer, vocabul
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):
-    assert jobs.with_token_digests(encode_documents(documents(spark, []), vocabulary), vocabulary).collect() == []
+    assert jobs.tokens_with_digests(documents(spark, []), vocabulary).collect() == []
 
 
 def test_another_kind_of_tokenizer_is_refused():
