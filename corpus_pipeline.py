@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardtally.llm import jobs
-from cardtally.llm.bpe import encode_documents
 from cardtally.llm.decontamination import drop_contaminated
 from cardtally.llm.jaccard import drop_near_duplicates
 from cardtally.llm.quality import keep_good_documents, train_quality_model
@@ -33,8 +32,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, none for a null text, with digests of them and of the text they decode to."""
-    vocabulary = jobs.standard_vocabulary()
-    return jobs.with_token_digests(encode_documents(docs, vocabulary), vocabulary)
+    return jobs.tokens_with_digests(docs, jobs.standard_vocabulary())
 
 
 STAGES = [
