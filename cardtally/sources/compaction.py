@@ -22,7 +22,7 @@ class MonthlyTable(PartitionedTable):
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch. Until the next compaction, writing it again replaces it."""
         earlier_attempt = [value for value in self.partitions() if value.endswith(f"_{batch_no}")]
-        self.replace_partitions(self._as_part(rows, str(batch_no)), earlier_attempt)
+        self.replace_partitions(self._as_part(rows, str(batch_no)), dropped=earlier_attempt)
 
     def compact(self, target_bytes: int) -> list[Folder]:
         """Rewrite the months that have more files than their bytes need, and then ``vacuum``, whose result this is.
@@ -37,7 +37,7 @@ class MonthlyTable(PartitionedTable):
             rows = self.read().where(F.col(self.partition_by).isin(parts))
             dealt = rows.withColumn("file_no", F.monotonically_increasing_id() % file_cnt)
             files = dealt.repartition(sum(file_cnts.values()), "txn_month", "file_no")
-            self.replace_partitions(self._as_part(files, "all"), parts)
+            self.replace_partitions(self._as_part(files, "all"), dropped=parts)
         return self.vacuum()
 
     def _as_part(self, rows: DataFrame, part: str) -> DataFrame:

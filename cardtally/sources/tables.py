@@ -232,13 +232,15 @@ class PartitionedTable(_Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace_partitions(rows, self.partitions())
+        self.replace_partitions(rows, dropped=self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and drop the other partitions among ``values``."""
-        with self.replacing(values) as version:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = (), dropped: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in. Of the others, empty ``values`` and remove ``dropped``."""
+        with self.replacing(dropped) as version:
             writer = conform(rows, self.schema).write.option("maxRecordsPerFile", 0)
             writer.partitionBy(self.partition_by).parquet(version.path)
+            for value in values:
+                (version / f"{self.partition_by}={value}").create()
 
     @contextmanager
     def replacing(self, values: Iterable[object]) -> Iterator[Folder]:
@@ -315,4 +317,4 @@ class AppendTable(PartitionedTable):
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
         rows = self.read().where(F.col("batch_no").between(numbers[first], numbers[-1])).hint("rebalance")
-        self.replace_partitions(rows.withColumn("batch_no", F.lit(numbers[-1])), numbers[first:])
+        self.replace_partitions(rows.withColumn("batch_no", F.lit(numbers[-1])), dropped=numbers[first:])
