@@ -37,8 +37,11 @@ SURROUNDING_CAPTION = re.compile(
 )
 # First words of a class that describes a state or a topic, such as "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has is no tag with".split())
+# Classes of the box around an article's own title.
+TITLE_BOXES = frozenset("article-header entry-header post-header".split())
 # The elements that running text is made of.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
+MENU_TAGS = frozenset("div dl ol section table td ul".split())
 CONTAINER_TAGS = frozenset("article body center div form html main section td".split())
 
 # If less of a declared article is its own, it is a near copy of others rather than full of template.
@@ -64,7 +67,7 @@ def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int]) -> str:
         pruning.delete_recurring(0, ubiquitous, ubiquitous)
     elif page.elements[article].digest not in frequent:
         pruning.delete_recurring(article, frequent, ubiquitous, keep_chars=MIN_OWN_SHARE * pruning.size_of(article))
-    pruning.delete_menus()
+    pruning.delete_menus(article or 0)
     return pruning.render(*pruning.likeliest_stretch() if article is None else pruning.stretch_of(article))
 
 
@@ -78,7 +81,8 @@ def _is_marked(element: Element) -> bool:
         return True
     if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attributes.get("style", "")):
         return True
-    names = (re.split(r"[^a-z]+", name) for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
+    labels = set(f"{attributes.get('class', '')} {attributes.get('id', '')}".split()) - TITLE_BOXES
+    names = (re.split(r"[^a-z]+", label) for label in labels)
     return any(name[0] not in QUALIFIERS and not SURROUNDING_WORDS.isdisjoint(name) for name in names)
 
 
@@ -166,18 +170,20 @@ class _Pruning:
             self._texts = before
             self._measure()
 
-    def delete_menus(self) -> None:
-        """Delete the blocks, other than headings and paragraphs, whose text is mostly that of links."""
+    def delete_menus(self, root: int) -> None:
+        """Delete the lists and boxes below ``root`` that have no title and little text besides that of links."""
         in_link, covered = [0] * len(self._texts), 0
         for link in self._elements:
             if link.tag == "a" and link.start >= covered and "href" in link.markup.lower():
                 in_link[link.start : link.end] = (len(text.strip()) for text in self._texts[link.start : link.end])
                 covered = link.end
-        linked = [0, *accumulate(in_link)]
-        for element in self._elements if linked[-1] else ():
-            if element.tag in ("div", "dl", "ol", "section", "table", "td", "ul"):
-                if linked[element.end] - linked[element.start] > MENU_LINK_SHARE * self._size(element):
-                    self._delete(element)
+        linked, titles = [0, *accumulate(in_link)], self._headings({"h1"})
+        for number in range(root + 1, self._elements[root].after) if linked[-1] else ():
+            element = self._elements[number]
+            unlinked = self._size(element) - (linked[element.end] - linked[element.start])
+            is_menu = unlinked < min((1 - MENU_LINK_SHARE) * self._size(element), MIN_ARTICLE_CHARS)
+            if is_menu and element.tag in MENU_TAGS and not _any_between(titles, number, element.after):
+                self._delete(element)
         self._measure()
 
     def render(self, first: int, after: int) -> str:

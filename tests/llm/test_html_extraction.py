@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cardtally.llm import jobs
 from cardtally.llm.html_extraction import extract_main_text
@@ -50,6 +52,8 @@ def texts_of(spark, rows) -> Counter:
         (f"<h1>T</h1><section><p>{BODY}</section><section><p>end</section><div><p>a reply</div>", f"T\n{BODY}\nend"),
         ("<article><p>a<div><b>Sponsored</b><p>no</div><p>b<div><h3>2 Comments</h3><p>no</div></article>", "a\nb"),
         ("<div><div><i>Advertisement</i><p>no</div><p>yes</div>", "yes"),
+        (f"<div><ul><li><a href=/>{BODY}</a></ul><article><p>short</article></div>", "short"),
+        (f"<div><ul><li><a href=/>{BODY}</a></ul><div class=post-header><h1>T</h1></div><p>short</div>", "T\nshort"),
         ("plain text", "plain text"),
     ],
 )
@@ -57,6 +61,18 @@ def test_single_pages(source, expected):
     assert main_text(Page(source), set(), set()) == expected
 
 
+TAGS = "a href=x|article|b|body|br|div|div class=ad|form|h1|h2|header|html|li|main|p|script|section|td|ul".split("|")
+SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<", "<!--", "-->", "&#0;", " ", "Comments", BODY]
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP), max_size=30), st.integers(1, 4))
+def test_any_tag_soup_gives_trimmed_lines(pieces, every):
+    page = Page("".join(pieces))
+    recurring = {element.digest for element in page.elements[1::every]}
+    assert all(line == " ".join(line.split()) != "" for line in main_text(page, recurring, recurring).splitlines())
+
+
 def test_unmarked_templates_go_only_where_they_recur(cluster_like):
     blurb, offer = prose(900, 80), prose(901, 15)
 
