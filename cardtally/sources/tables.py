@@ -234,7 +234,9 @@ class PartitionedTable(_Table):
         """Make ``rows`` the whole content of the table."""
         self.replace_partitions(rows, dropped=self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = (), dropped: Iterable[object] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[object] = (), dropped: Iterable[object] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` fall in. Of the others, empty ``values`` and remove ``dropped``."""
         with self.replacing(dropped) as version:
             writer = conform(rows, self.schema).write.option("maxRecordsPerFile", 0)
