@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardtally.llm.pu_learning import LinearModel, estimate_prior, fit_pu
 from cardtally.llm.text_features import FEATURES, text_features
 from cardtally.llm.word_evidence import EVIDENCE_FEATURES, evidence_features, learn_evidence, word_buckets
-from cardtally.operators.joins import join_splitting_hot_keys
+from cardtally.operators.joins import behind_bloom_filter, join_splitting_hot_keys
 from cardtally.scratch import materialize
 
 KEEP_FROM = 0.3
@@ -96,11 +96,15 @@ def _examples(
     """Each document's id, features and whether it is trusted, and the word evidence that went into the features."""
     text = F.col(text_column)
     measured = docs.select(id_column, text_features(text), word_buckets(text)).toDF("id", "shares", "buckets")
-    trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(True).alias("trusted")).distinct()
-    measured = materialize(join_splitting_hot_keys(measured, trusted, "id", how="left").fillna({"trusted": False}))
-    evidence = learn_evidence(measured)
-    features = _features(F.col("shares"), F.col("buckets"), evidence).alias("features")
-    return materialize(measured.select("id", features, "trusted")), evidence
+    measured = materialize(measured)
+    trusted = trusted_ids.select(F.col(id_column).cast(measured.schema["id"].dataType).alias("id")).distinct()
+    # Word buckets are bulky, so only those of trusted documents are shuffled.
+    likely_trusted = behind_bloom_filter(measured, trusted, "id")
+    evidence = learn_evidence(measured, join_splitting_hot_keys(likely_trusted, trusted, "id", how="left_semi"))
+
+    features = measured.select("id", _features(F.col("shares"), F.col("buckets"), evidence).alias("features"))
+    marked = join_splitting_hot_keys(features, trusted.withColumn("trusted", F.lit(True)), "id", how="left")
+    return materialize(marked.fillna({"trusted": False})), evidence
 
 
 def _fit(examples: DataFrame, evidence: np.ndarray, prior: float | None) -> QualityModel:

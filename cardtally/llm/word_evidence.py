@@ -31,20 +31,26 @@ def word_buckets(text: Column) -> Column:
     return hash_words(text)
 
 
-def learn_evidence(examples: DataFrame) -> np.ndarray:
-    """From texts' ``buckets`` and whether they are ``trusted``, each bucket's log ratio of found to expected trust.
+def learn_evidence(texts: DataFrame, trusted_texts: DataFrame) -> np.ndarray:
+    """From the ``buckets`` of all texts and of the trusted among them, each one's log ratio of found to expected trust.
 
     It is 0 unless the difference is large, and beyond what chance would give in any of the buckets.
     """
-    rate = examples.agg(F.avg(F.col("trusted").cast("int"))).first()[0] or 0
-    per_bucket = examples.select(F.explode("buckets").alias("bucket"), "trusted").groupBy("bucket")
-    bucket, holders, trusted = map(np.asarray, per_bucket.agg(F.count("*"), F.count_if("trusted")).toArrow())
+    (text_cnt, holders), (trusted_cnt, trusted) = map(_count_holders, (texts, trusted_texts))
+    rate = trusted_cnt / max(text_cnt, 1)
     expected = rate * holders
     log_ratio = np.log((trusted + 1) / (expected + 1))
     significant = (trusted - expected) ** 2 >= 2 * np.log(BUCKETS) * (expected + 2) * (1 - rate)
-    evidence = np.zeros(BUCKETS, np.float32)
-    evidence[bucket] = np.where(significant & (abs(log_ratio) >= np.log(MIN_RATIO)), log_ratio, 0)
-    return evidence
+    return np.where(significant & (abs(log_ratio) >= np.log(MIN_RATIO)), log_ratio, 0).astype(np.float32)
+
+
+def _count_holders(texts: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of texts, counted as the holders of a null bucket, and the number that have each real one."""
+    with_null = F.array_append("buckets", F.lit(None).cast("smallint"))
+    counts = dict(texts.select(F.explode(with_null).alias("bucket")).groupBy("bucket").count().collect())
+    text_cnt, holders = counts.pop(None, 0), np.zeros(BUCKETS)
+    holders[list(counts)] = list(counts.values())
+    return text_cnt, holders
 
 
 def evidence_features(buckets: Column, evidence: np.ndarray) -> Column:
