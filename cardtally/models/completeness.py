@@ -29,7 +29,7 @@ def estimate_unposted(gold: DataFrame, calendar: DataFrame, week_ends: DataFrame
     amount = F.when(F.abs("txn_amt") < KEYING_ERROR_FROM, F.col("txn_amt"))
     cells = gold.where("delay >= 0").groupBy("txn_date", "post_date", "delay")
     cells = materialize(cells.agg(F.count("*").alias("cnt"), total(amount).alias("amt")))
-    calendar, each_end = materialize(calendar), F.explode(week_ends.agg(F.collect_list("week_end")).scalar())
+    each_end = F.explode(week_ends.agg(F.collect_list("week_end")).scalar())
 
     days = calendar.select(F.col("cal_day").alias("txn_date"), "seq", is_nonworking().alias("idle"))
     days = days.withColumn("week_end", each_end).where("txn_date <= week_end")

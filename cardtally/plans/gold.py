@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardtally.operators import calendars, delay, feed, merge
 from cardtally.operators.gold import GOLD_KEY
+from cardtally.parallel import together
 from cardtally.plans.layers import Layers, StoredLayers
 from cardtally.sources.inputs import read_input
 from cardtally.sources.reports import ordered_report
@@ -32,7 +33,7 @@ def gold_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     Copies of a row count once, and the rows of an id that disagree go to quarantine.
     """
-    layers, stored = Layers(spark, data_dir), StoredLayers(warehouse or Warehouse.scratch(spark))
+    layers, stored = Layers(spark, data_dir).with_lookups(), StoredLayers(warehouse or Warehouse.scratch(spark))
     return stored.sync_gold(layers.bronze(), layers.calendar, "seq", layers.clean)
 
 
@@ -41,7 +42,7 @@ def gold_transactions_by_count(spark: SparkSession, data_dir: str, warehouse: Wa
 
     The stored rows are returned with that ``holiday_count``, which the table itself does not keep.
     """
-    layers, stored = Layers(spark, data_dir), StoredLayers(warehouse or Warehouse.scratch(spark))
+    layers, stored = Layers(spark, data_dir).with_lookups(), StoredLayers(warehouse or Warehouse.scratch(spark))
     gold = stored.sync_gold(layers.bronze(), layers.calendar, "count", layers.clean)
     return delay.count_nonworking(gold, layers.calendar)
 
@@ -52,8 +53,8 @@ def gold_resync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     The earlier extract is loaded only if the warehouse has no gold table yet.
     """
     stored = StoredLayers(warehouse or Warehouse.scratch(spark))
-    stored.gold.read_or_create(Layers(spark, data_dir, "raw_txns_prev").gold)
-    layers = Layers(spark, data_dir)
+    earlier, layers = Layers(spark, data_dir, "raw_txns_prev"), Layers(spark, data_dir)
+    together(spark, lambda: stored.gold.read_or_create(earlier.gold), layers.with_lookups)
     stored.sync_gold(layers.bronze(), layers.calendar, "seq", layers.clean)
     return stored.merge_log()
 
@@ -90,7 +91,7 @@ def holiday_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     A warehouse without a gold table first gets one under the old calendar.
     """
     layers, stored = Layers(spark, data_dir), StoredLayers(warehouse or Warehouse.scratch(spark))
-    announced = calendars.add_holidays(layers.calendar, read_input(spark, data_dir, "holiday_notices"))
+    announced = calendars.add_holidays(layers.days, read_input(spark, data_dir, "holiday_notices"))
     before = stored.gold.read_or_create(layers.gold)
     stored.store_calendar(calendars.sequence_calendar(announced))
     measured = delay.delay_by_seq(before.withColumnRenamed("delay", "old_delay"), stored.calendar())

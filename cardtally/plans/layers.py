@@ -50,8 +50,13 @@ class Layers:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """One row per listed day, with its flag and ordinals."""
-        return sequence_calendar(read_input(self._spark, self._data_dir, "work_calendar"))
+        """One row per listed day, with its flag and ordinals. It is stored, as a plan looks it up many times."""
+        return materialize(sequence_calendar(self.days))
+
+    def with_lookups(self) -> Layers:
+        """These layers, after reading the rules and numbering the calendar side by side."""
+        together(self._spark, lambda: self.rules, lambda: self.calendar)
+        return self
 
     def bronze(self, period: Period | None = None) -> DataFrame:
         """The bronze rows, or those whose txn_date lies in ``period``.
@@ -83,7 +88,7 @@ class Layers:
 
     def gold(self) -> DataFrame:
         """The gold rows."""
-        return gold.with_delay(self.distinct_silver(), self.calendar)
+        return gold.with_delay(self.with_lookups().distinct_silver(), self.calendar)
 
 
 def by_month(bronze: DataFrame) -> DataFrame:
@@ -158,12 +163,12 @@ class StoredLayers:
         are then merged with the old rows that found no match. Every new row is written once.
         """
 
-        def merged(target: DataFrame, silver: DataFrame) -> DataFrame:
-            return merge_sync(target, gold.with_delay(silver, calendar, delay_method), gold.GOLD_KEY)
+        def measured(some_rows: DataFrame) -> DataFrame:
+            return gold.with_delay(clean(some_rows), calendar, delay_method)
 
         with releasing_scratch(), self.gold.replacing() as version, version.staging() as staged:
             settled, doubtful_ids = gold.compare_rows(rows)
-            first = merged(self.gold.read_or_empty(), clean(settled))
+            first = merge_sync(self.gold.read_or_empty(), measured(settled), gold.GOLD_KEY)
             part = F.when(F.isnull(ACTION), "doubtful").when(F.col(ACTION) == "delete", "unmatched").otherwise("kept")
             first = first.unionByName(doubtful_ids, allowMissingColumns=True).withColumn("part", part)
             first.write.partitionBy("part").parquet(staged.path)
@@ -171,13 +176,14 @@ class StoredLayers:
             unmatched, doubtful = (staged / "part=unmatched").create(), (staged / "part=doubtful").create()
 
             read = self._spark.read.schema(schemas.GOLD).parquet
-            rest = materialize(clean(gold.unsettled_rows(rows, read(doubtful.path).select("txn_id"))))
-            second, deleted = merged(read(unmatched.path), gold.one_row_per_id(rest)), F.col(ACTION) == "delete"
+            rest = materialize(measured(gold.unsettled_rows(rows, read(doubtful.path).select("txn_id"))))
+            second = merge_sync(read(unmatched.path), gold.one_row_per_id(rest), gold.GOLD_KEY)
+            deleted, as_silver = F.col(ACTION) == "delete", rest.withColumnRenamed("txn_desc", "desc_cleaned")
             together(
                 self._spark,
                 lambda: second.where(~deleted).write.mode("append").parquet(version.path),
                 lambda: self.gold_deletions.replace(second.where(deleted)),
-                lambda: self.gold_quarantine.replace(gold.conflicting_rows(rest)),
+                lambda: self.gold_quarantine.replace(gold.conflicting_rows(as_silver)),
             )
         return self.gold.read()
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardtally.plans.layers import Layers
-from cardtally.scratch import materialize
 from cardtally.sources.inputs import read_input
 from cardtally.sources.tables import Warehouse
 from cardtally.streaming.csv_ingest import CsvIngest
@@ -45,7 +44,7 @@ def stream_enrich(
 ) -> DataFrame:
     """Clean and measure each posted message as it arrives, dropping redeliveries and flagging late ones."""
     layers = Layers(spark, data_dir)
-    job = Enrichment(warehouse or Warehouse.scratch(spark), layers.rules, materialize(layers.calendar))
+    job = Enrichment(warehouse or Warehouse.scratch(spark), layers.rules, layers.calendar)
     return replay_feed(job, read_input(spark, data_dir, "txn_feed"), deliveries)
 
 
@@ -54,7 +53,7 @@ def stream_gold_upsert(
 ) -> DataFrame:
     """Build a gold table from the feed alone, although messages come late, twice or out of order."""
     layers = Layers(spark, data_dir)
-    job = GoldUpsert(warehouse or Warehouse.scratch(spark), layers.rules, materialize(layers.calendar))
+    job = GoldUpsert(warehouse or Warehouse.scratch(spark), layers.rules, layers.calendar)
     return replay_feed(job, read_input(spark, data_dir, "txn_feed"), deliveries)
 
 
@@ -75,7 +74,7 @@ def stream_panel(
 ) -> DataFrame:
     """Store the panel of the extract's gold rows, and keep it current as the feed changes them."""
     layers = Layers(spark, data_dir)
-    job = LivePanel(warehouse or Warehouse.scratch(spark), layers.rules, materialize(layers.calendar), today)
+    job = LivePanel(warehouse or Warehouse.scratch(spark), layers.rules, layers.calendar, today)
     job.rebuild(layers.gold())
     return replay_feed(job, read_input(spark, data_dir, "txn_feed"), deliveries)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardtally import schemas
 from cardtally.functions.dates import as_day, month_label
 from cardtally.operators.bronze import screen_raw
+from cardtally.operators.calendars import sequence_calendar
 from cardtally.operators.cleaning import CLEANING_METHODS
 from cardtally.operators.delay import DELAY_METHODS
 from cardtally.operators.deliveries import check_records
@@ -24,7 +25,7 @@ from cardtally.operators.shaping import stack
 from cardtally.parallel import together
 from cardtally.plans import stages
 from cardtally.plans.ingest import land_csv_files
-from cardtally.plans.layers import Layers, StoredLayers, by_month
+from cardtally.plans.layers import StoredLayers, by_month
 from cardtally.plans.lookups import land_lookup_file, load_calendar_file, load_rule_file
 from cardtally.scratch import freeze
 from cardtally.sources import catalog
@@ -78,7 +79,7 @@ class ExtractSources:
             spark,
             lambda: stored.store_bronze(screen_raw(read_verified_input(spark, self.data_dir, self.extract))),
             lambda: stored.store_rules(read_input(spark, self.data_dir, "clean_rules")),
-            lambda: stored.store_calendar(Layers(spark, self.data_dir).calendar),
+            lambda: stored.store_calendar(sequence_calendar(read_input(spark, self.data_dir, "work_calendar"))),
         )
 
 
