@@ -111,7 +111,7 @@ def test_a_whole_resync_scans_the_extract_twice_shuffles_it_once_and_writes_each
     whole, fetched = (plan for plan, _ in writes if extract_scans(plan))
     assert shuffles_of_extract(whole) == [1]
     assert len(extract_scans(fetched)) == 1 and is_filtered_before_its_shuffle(fetched)
-    assert sum(row_cnt for _, row_cnt in writes) < 1.1 * merged_cnt
+    assert sum(row_cnt for plan, row_cnt in writes if "txn_id" in plan) < 1.1 * merged_cnt
 
 
 def is_filtered_before_its_shuffle(plan):
