@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtally.functions.dates import week_start
 from cardtally.functions.money import total, total_if
 from cardtally.operators.calendars import PANEL_WEEKS, is_nonworking, look_up_day
 from cardtally.scratch import materialize
@@ -31,19 +32,22 @@ def estimate_unposted(gold: DataFrame, calendar: DataFrame, week_ends: DataFrame
     cells = materialize(cells.agg(F.count("*").alias("cnt"), total(amount).alias("amt")))
     each_end = F.explode(week_ends.agg(F.collect_list("week_end")).scalar())
 
-    days = calendar.select(F.col("cal_day").alias("txn_date"), "seq", is_nonworking().alias("idle"))
+    # Some merchants settle once a week, so delays depend on the working days that are left in it.
+    days_left = F.max("seq").over(Window.partitionBy(week_start("cal_day"))) - F.col("seq")
+    day_kind = F.struct(is_nonworking().alias("nonworking"), days_left.alias("days_left")).alias("day_kind")
+    days = calendar.select(F.col("cal_day").alias("txn_date"), "seq", day_kind)
     days = days.withColumn("week_end", each_end).where("txn_date <= week_end")
     days = look_up_day(days, calendar, "week_end", end_seq=F.col("seq")).withColumn("age", F.expr("end_seq - seq"))
     seen = materialize(days.join(cells, "txn_date", "left").withColumn("known", F.expr("post_date <= week_end")))
 
     known = F.col("known")
-    per_day = seen.groupBy("week_end", "txn_date", "idle", "age").agg(
+    per_day = seen.groupBy("week_end", "txn_date", "day_kind", "age").agg(
         _count_if(known).alias("posted_cnt"),
         total_if(known, "amt").alias("posted_amt"),
         _count_if(~known).alias("late_cnt"),
         total_if(~known, "amt").alias("late_amt"),
     )
-    return _per_window(_with_estimates(per_day.join(_posted_shares(seen), ["week_end", "idle", "age"])))
+    return _per_window(_with_estimates(per_day.join(_posted_shares(seen), ["week_end", "day_kind", "age"])))
 
 
 def evaluate(estimates: DataFrame) -> DataFrame:
@@ -65,13 +69,13 @@ def _posted_shares(seen: DataFrame) -> DataFrame:
     product of the remainders over all k above the age.
     """
     events = "stack(2, IF(known, delay, age), known_cnt, 0L, age, 0L, known_cnt) AS (age, posting, ending)"
-    marks = seen.withColumn("known_cnt", F.expr("IF(known, cnt, 0)")).selectExpr("week_end", "idle", events)
-    steps = marks.groupBy("week_end", "idle", "age").agg(*(F.sum(name).alias(name) for name in ("posting", "ending")))
-    by_age = Window.partitionBy("week_end", "idle").orderBy("age")
+    marks = seen.withColumn("known_cnt", F.expr("IF(known, cnt, 0)")).selectExpr("week_end", "day_kind", events)
+    steps = marks.groupBy("week_end", "day_kind", "age").agg(*(F.sum(name).alias(name) for name in ("posting", "ending")))
+    by_age = Window.partitionBy("week_end", "day_kind").orderBy("age")
     observed = F.sum(F.expr("posting - ending")).over(by_age) + F.col("ending")
     steps = steps.withColumn("remainder", 1 - F.col("posting") / (observed + 1))
     share = F.coalesce(F.product("remainder").over(by_age.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0))
-    return steps.select("week_end", "idle", "age", share.alias("share"))
+    return steps.select("week_end", "day_kind", "age", share.alias("share"))
 
 
 def _with_estimates(days: DataFrame) -> DataFrame:
