@@ -101,8 +101,8 @@ def test_types_are_inferred_for_a_file_of_unknown_layout(spark, tmp_path):
 
 def test_inspection_treats_all_files_as_one_source(spark, tmp_path, capsys):
     files = {
-        1: ["", "id,made,posted,amount,text,", "1,2020-01-31,,1.005,é😀,-7", "2,2020-02-29,,n/a,2020-01-01,3", "cut"],
-        2: ["id,made,posted,amount,text,", "30,2020-03-01,,123456789012.5,12,0.5", "a,b,c,d,e,f,g"],
+        1: ["", "id,made,posted,amount,text,", "1,2020-01-31,,1.005,é😀,-7", "2,2020-02-29,,n/a,2020-01-01,3"],
+        2: ["id,made,posted,amount,text,", "cut", "30,2020-03-01,,123456789012.5,12,0.5", "a,b,c,d,e,f,g"],
         3: [" "],
     }
     lines = [(file_id, nth, line) for file_id, lines in files.items() for nth, line in enumerate(lines, 1)]
