@@ -70,7 +70,8 @@ def _posted_shares(seen: DataFrame) -> DataFrame:
     """
     events = "stack(2, IF(known, delay, age), known_cnt, 0L, age, 0L, known_cnt) AS (age, posting, ending)"
     marks = seen.withColumn("known_cnt", F.expr("IF(known, cnt, 0)")).selectExpr("week_end", "day_kind", events)
-    steps = marks.groupBy("week_end", "day_kind", "age").agg(*(F.sum(name).alias(name) for name in ("posting", "ending")))
+    sums = (F.sum(name).alias(name) for name in ("posting", "ending"))
+    steps = marks.groupBy("week_end", "day_kind", "age").agg(*sums)
     by_age = Window.partitionBy("week_end", "day_kind").orderBy("age")
     observed = F.sum(F.expr("posting - ending")).over(by_age) + F.col("ending")
     steps = steps.withColumn("remainder", 1 - F.col("posting") / (observed + 1))
