@@ -38,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INNER_CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
+# Python refuses to read a number of thousands of digits, and eight already lie beyond every character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -84,7 +86,7 @@ class Page:
         self._close_through(0)
 
     def _add_text(self, source: str) -> None:
-        text = html.unescape(source)
+        text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
         self.texts.append(text)
         if squeezed := " ".join(text.split()):
             self.elements[self._open[-1]].content.append(squeezed)

@@ -104,9 +104,10 @@ class _Pruning:
     def delete_surroundings(self) -> None:
         """Delete the marked subtrees, except for an article's title and for wrappers of the whole content."""
         elements, number, article_end = self._elements, 1, 0
+        title_starts = [elements[title].start for title in self._headings({"h1"})]
         while number < len(elements):
             element = elements[number]
-            marked = element.digest and (_is_marked(element) or self._is_captioned(element))
+            marked = element.digest and (_is_marked(element) or self._is_captioned(element, title_starts))
             if not marked or self._wraps_content(number):
                 article_end = max(article_end, element.after if element.tag == "article" or _is_main(element) else 0)
                 number += 1
@@ -223,25 +224,29 @@ class _Pruning:
         largest = max((nearest[title] for title in self._headings({"h1"})), key=running.__getitem__, default=None)
         return largest if running[largest] >= MIN_ARTICLE_CHARS else None
 
-    def _is_captioned(self, element: Element) -> bool:
+    def _is_captioned(self, element: Element, title_starts: list[int]) -> bool:
         """Whether an element is the innermost box that begins with a telling caption and goes on after it."""
         if element.tag not in ("div", "section") or not self._size(element):
             return False
         first = bisect_right(self._size_before, self._size_before[element.start]) - 1
         if not SURROUNDING_CAPTION.fullmatch(self._texts[first].strip().rstrip(":")):
             return False
-        boxes = (one for one in reversed(self._elements) if one.tag in BLOCKS and one.start <= first < one.end)
-        box = next((one for one in boxes if self._size_before[one.end] > self._size_before[first + 1]), None)
-        titles = (self._elements[number] for number in self._headings({"h1"}))
-        return box is element and not any(element.start <= title.start < element.end for title in titles)
+        box = self._elements[bisect_right(self._elements, first, key=lambda one: one.start) - 1]
+        while box.parent >= 0 and not (box.tag in BLOCKS and self._size_before[box.end] > self._size_before[first + 1]):
+            box = self._elements[box.parent]
+        return box is element and not _any_between(title_starts, element.start, element.end)
 
     def _wraps_content(self, number: int) -> bool:
         element = self._elements[number]
         if element.tag not in ("article", "div", "form", "section"):
             return False
-        inside = self._elements[number + 1 : element.after]
-        holds_most = 2 * self._size(element) > self._size(self._elements[0])
-        return any(_is_main(inner) or holds_most and inner.tag == "h1" for inner in inside)
+        holds_main, holds_title = (_any_between(found, number + 1, element.after) for found in self._mains_and_titles)
+        return holds_main or holds_title and 2 * self._size(element) > self._size(self._elements[0])
+
+    @cached_property
+    def _mains_and_titles(self) -> tuple[list[int], list[int]]:
+        mains = [number for number, element in enumerate(self._elements) if _is_main(element)]
+        return mains, [number for number, element in enumerate(self._elements) if element.tag == "h1"]
 
     def _delete(self, element: Element) -> None:
         self._texts[element.start : element.end] = [""] * (element.end - element.start)

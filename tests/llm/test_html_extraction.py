@@ -122,6 +122,21 @@ def test_odd_pages(spark):
     assert not texts_of(spark, [])
 
 
+@pytest.mark.parametrize(
+    ("digits", "character"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000 + "233", "é"), ("0" * 5000, "\ufffd")],
+    ids=["too large", "padded", "zero"],
+)
+def test_a_character_reference_may_have_any_number_of_digits(digits, character):
+    assert main_text(Page(f"<p>a&#{digits};b"), set(), set()) == f"a{character}b"
+
+
+def test_pages_with_thousands_of_adverts_or_marked_wrappers():
+    adverts = "<h1>Title</h1>" + "<div><p>Advertisement</p><p>Buy now</p></div><p>Text</p>" * 10_000
+    assert main_text(Page(adverts), set(), set()) == "Title" + "\nText" * 10_000
+    assert main_text(Page("<div class=ad>" * 20_000 + "<main>Text</main>"), set(), set()) == "Text"
+
+
 def test_the_job_returns_the_whole_article_of_every_page(spark, data_dir):
     def article(source: str) -> str:
         blocks = re.split(r"<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
