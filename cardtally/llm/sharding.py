@@ -4,8 +4,9 @@ Equal texts form a group that is never parted, and groups lie in the order of th
 end they cover a line of bytes, and a shard is a stretch of that line. A capacity is feasible if filling one
 shard after the other with as many groups as fit reaches the end. The least feasible one is found by bisection.
 
-The groups stay in a table: filling a shard is a join that looks up the group lying across its limit. Since such
-a join costs the same for one capacity as for a thousand, each pass checks ten levels of the bisection at once.
+The groups stay in a sorted table: filling a shard is a join that looks up the group lying across its limit, and
+reads only the row groups near it. Since such a join costs little more for a thousand capacities than for one,
+each pass checks ten levels of the bisection at once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from cardtally.operators.joins import join_splitting_hot_keys
 from cardtally.operators.ordering import GroupOrder
 from cardtally.scratch import materialize
 
-CAPACITIES_PER_PASS = 1023
+CAPACITIES_PER_PASS = 1024
 STRETCHES = 4096
 
 
@@ -73,44 +74,52 @@ class _Line:
     """The groups as stretches of bytes, each filed under the ``STRETCHES`` equal parts of the line that it touches."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._groups = materialize(rows.groupBy("digest").agg(F.min("start"), F.sum("size")).toDF("_", "start", "size"))
-        self._length, self._largest = self._groups.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first()
+        groups = rows.groupBy("digest").agg(F.min("start").alias("start"), F.max(F.expr("start + size")).alias("end"))
+        self._groups = materialize(groups.select("start", "end").orderBy("start"))
+        self._length, self._largest = self._groups.selectExpr("nvl(max(end), 0)", "nvl(max(end - start), 0)").first()
         self._width = self._length // STRETCHES + 1
-        touched = f"explode(sequence(start DIV {self._width}, (start + size - 1) DIV {self._width})) AS stretch"
-        self._filed = self._groups.selectExpr("start", "start + size AS end", touched)
 
     def shard_starts(self, shards: int) -> list[int]:
         """The first byte of each shard that is not empty."""
-        greedy = [0, *(ends[0] for ends in self._fill([self._least_capacity(shards)], shards - 1))]
+        greedy = self._starts_under_least_capacity(shards)
         last_groups = self._groups.orderBy(F.desc("start")).limit(shards).collect()
         # A shard starts earlier than it must where that leaves a group for each later one.
         return [min(start, latest.start) for start, latest in zip(greedy, reversed(last_groups))] or [0]
 
-    def _least_capacity(self, shards: int) -> int:
+    def _starts_under_least_capacity(self, shards: int) -> Sequence[int]:
         even_share = -(-self._length // shards)
         too_small, feasible = max(even_share, self._largest) - 1, even_share + self._largest
-        while feasible - too_small > 1:
-            step = -(-(feasible - too_small) // (CAPACITIES_PER_PASS + 1))
-            capacities = range(too_small + step, feasible, step)
-            *_, last_starts = [0] * len(capacities), *self._fill(capacities, shards - 1)
-            for capacity, start in zip(capacities, last_starts, strict=True):
-                if start + capacity >= self._length:
+        while True:
+            step = -(-(feasible - too_small) // CAPACITIES_PER_PASS)
+            capacities = [*range(too_small + step, feasible, step), feasible]
+            for capacity, *starts in zip(capacities, *self._fill(capacities, shards), strict=True):
+                if starts[-1] + capacity >= self._length:
                     feasible = capacity
                     break
                 too_small = capacity
-        return feasible
+            if feasible == too_small + 1:
+                return starts
 
     def _fill(self, capacities: Sequence[int], shards: int) -> Iterator[list[int]]:
-        """Shard after shard, where it ends under each of the ``capacities``."""
-        ends = [0] * len(capacities)
-        for _ in range(shards):
-            limits = [end + capacity for end, capacity in zip(ends, capacities, strict=True)]
-            asked = self._filed.sparkSession.range(1, numPartitions=1).select(F.explode(_longs(limits)).alias("limit"))
-            asked = F.broadcast(asked.withColumn("stretch", F.expr(f"limit DIV {self._width}")))
-            across = self._filed.join(asked, "stretch").where("start <= limit AND limit < end")
-            found = dict(across.select("limit", "start").collect())
-            ends = [found.get(limit, self._length) for limit in limits]
-            yield ends
+        """Shard after shard, where it starts under each of the ``capacities``."""
+        starts = [0] * len(capacities)
+        yield starts
+        for _ in range(shards - 1):
+            limits = [start + capacity for start, capacity in zip(starts, capacities, strict=True)]
+            found = self._starts_across([limit for limit in limits if limit < self._length])
+            starts = [found.get(limit, self._length) for limit in limits]
+            yield starts
+
+    def _starts_across(self, limits: Sequence[int]) -> dict[int, int]:
+        """For each of some bytes of the line, the start of the group that holds it."""
+        if not limits:
+            return {}
+        near = self._groups.where((F.col("start") <= max(limits)) & (F.col("end") > min(limits)))
+        touched = F.expr(f"explode(sequence(start DIV {self._width}, (end - 1) DIV {self._width}))")
+        asked = near.sparkSession.range(1, numPartitions=1).select(F.explode(_longs(limits)).alias("limit"))
+        asked = F.broadcast(asked.withColumn("stretch", F.expr(f"limit DIV {self._width}")))
+        across = near.withColumn("stretch", touched).join(asked, "stretch").where("start <= limit AND limit < end")
+        return dict(across.select("limit", "start").collect())
 
 
 def _longs(values: Sequence[int]) -> Column:
