@@ -1,9 +1,9 @@
 """Finding benchmark items inside training documents.
 
-Over each document slide windows with as many words as an item has. A window's SimHash fingerprint is looked
-up among those of the items of its size, and every item within the Hamming radius is then compared with the
-window exactly, by the weighted Jaccard similarity of their shingles. A shingle weighs less the more items
-have it, so that wording which a benchmark repeats in its items proves little.
+Over each document slide windows with as many words as an item has; a shorter document is one window. A window's
+SimHash fingerprint is looked up among those of the items of its size, and every item within the Hamming radius is
+then compared with the window exactly, by the weighted Jaccard similarity of their shingles. A shingle weighs less
+the more items of the whole benchmark have it, so that wording which a benchmark repeats proves little.
 
 A window cannot reach the similarity t unless shingles that items of its size have make up a share t of its
 weight. Running sums find the windows for which they do, and only those are fingerprinted.
@@ -21,17 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.llm import words
-from cardtally.llm.arrays import distinct_per_segment, equal_pairs, offsets_of, owners, ranges, tally
+from cardtally.llm.arrays import distinct_per_segment, equal_pairs, offsets_of, ranges, tally, to_lists
 from cardtally.llm.parts import bounded_parts
 from cardtally.llm.simhash import HammingIndex, fingerprints
 from cardtally.operators.shaping import stack
 from cardtally.scratch import materialize
 
-FILTER_BITS = 24
+# A shingle's *slot* is so many bits of its hash. Weights are kept by slot, which bounds their table.
+SLOT_BITS = 24
 # Weights are whole numbers of this unit, so that sums are exact and equal windows get equal fingerprints.
 WEIGHT_UNIT = 1 / 64
 
@@ -58,7 +60,7 @@ class Matching:
     Words are runs of letters and digits, whatever their case. Shingles have ``width`` words; a shorter item
     is a single shingle and must occur exactly. The default radius takes in about 97 in 100 windows that just
     reach the default threshold, nearly all closer ones, and every exact copy. The benchmark is broadcast
-    ``part_bytes`` at a time, and weights are taken within each part.
+    ``part_bytes`` at a time, which changes no result.
     """
 
     threshold: float = 0.8
@@ -78,37 +80,48 @@ def find_benchmark_leaks(
 
     The row has the document's id, the ``item_id``, and of the most similar window (the first, on a tie) the
     ``first_word`` from 0, ``n_words``, Hamming ``distance`` and ``similarity``. Texts of any length are searched
-    whole. Null texts and texts without words match nothing, nor does a document with fewer words than the item.
+    whole, and one shorter than the item is compared as it is. Null texts and those without words match nothing.
     Ids may be null, a repeated document is reported each time and a repeated item once. Other columns are ignored.
     """
-    scans = (
-        docs.select(id_column, F.inline(_matches(F.col(text_column), docs, items, matching)))
-        for items in _benchmark_parts(benchmark, matching)
-    )
-    return stack(map(materialize, scans))
+    parts = _matches_by_part(F.col(text_column), benchmark, matching)
+    return stack(materialize(docs.select(id_column, F.inline(matches))) for matches in parts)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text_column: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_benchmark_leaks`` finds nothing."""
-    for nth, items in enumerate(_benchmark_parts(benchmark, matching)):
+    for nth, matches in enumerate(_matches_by_part(F.col(text_column), benchmark, matching)):
         docs = materialize(docs) if nth else docs
-        docs = docs.where(F.size(_matches(F.col(text_column), docs, items, matching)) == 0)
+        docs = docs.where(F.size(matches) == 0)
     return docs
 
 
-def _benchmark_parts(benchmark: DataFrame, matching: Matching) -> Iterator[pa.Table]:
+def _matches_by_part(text: Column, benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
+    """For each part of the benchmark, the array of its items that ``text`` contains."""
     items = benchmark.selectExpr("CAST(item_id AS long)", "text").where("text IS NOT NULL").distinct()
-    return bounded_parts(items, F.octet_length("text") + 8, matching.part_bytes)
+    context = benchmark.sparkSession.sparkContext
+    counts = context.broadcast((items.count(), _repeated_slots(items, matching.width)))
+    for part in bounded_parts(items, F.octet_length("text") + 8, matching.part_bytes):
+        yield _matches(text, context.broadcast(part), counts, matching)
 
 
-def _matches(text: Column, docs: DataFrame, items: pa.Table, matching: Matching) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _repeated_slots(items: DataFrame, width: int) -> pa.Table:
+    """Each ``slot`` with a shingle that several items have, and the ``holders`` of its commonest one."""
 
+    @F.arrow_udf("array<long>")
+    def shingle_set(texts: pa.Array) -> pa.Array:
+        return to_lists(*distinct_per_segment(*words.shingles(_plain_words(texts), width)))
+
+    repeated = items.select(F.explode(shingle_set("text")).alias("hash")).groupBy("hash").count().where("count > 1")
+    slots = repeated.groupBy(F.shiftright("hash", 64 - SLOT_BITS).cast("int").alias("slot"))
+    return slots.agg(F.max("count").alias("holders")).toArrow().sort_by("slot")
+
+
+def _matches(text: Column, items: Broadcast, counts: Broadcast, matching: Matching) -> Column:
     @F.arrow_udf(_MATCHES)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexes = _index_by_width(shared.value, matching)
+        indexes = _index_by_width(items.value, _Weights(*counts.value), matching)
         for batch in batches:
             found = []
             for texts in words.in_slices(batch):
@@ -129,78 +142,92 @@ def _plain_words(batch: pa.Array | pa.ChunkedArray) -> words.Words:
     return words.find_words(texts, np.frombuffer(spaced.translate(_WORD_BYTES), bool))
 
 
-def _index_by_width(items: pa.Table, matching: Matching) -> list[_ItemIndex]:
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> (64 - SLOT_BITS)).astype(np.int32)
+
+
+def _index_by_width(items: pa.Table, weights: _Weights, matching: Matching) -> list[_ItemIndex]:
     widths = np.minimum(np.diff(_plain_words(items["text"]).offsets), matching.width)
-    return [_ItemIndex(items.filter(widths == width), int(width), matching) for width in np.unique(widths) if width]
+    occurring = np.unique(widths[widths > 0]).tolist()
+    return [_ItemIndex(items.filter(widths == width), width, weights, matching) for width in occurring]
+
+
+class _Weights:
+    """What shingles weigh in a benchmark of ``n_items``. One that at most a single item has is ``rare``."""
+
+    def __init__(self, n_items: int, repeated: pa.Table) -> None:
+        self.repeated_slots = np.asarray(repeated["slot"])
+        holders = np.append(np.asarray(repeated["holders"]), 1)
+        self._weights = np.rint(np.log1p(n_items / holders) / WEIGHT_UNIT).astype(np.int32)
+        self.rare = self._weights[-1]
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The weight of each shingle."""
+        weights = np.full(len(shingles), self.rare)
+        repeated, entry = equal_pairs(_slots(shingles), self.repeated_slots)
+        weights[repeated] = self._weights[entry]
+        return weights
 
 
 class _ItemIndex:
     """Benchmark items whose shingles have ``width`` words. The size of an item or window is its shingle count."""
 
-    def __init__(self, items: pa.Table, width: int, matching: Matching) -> None:
+    def __init__(self, items: pa.Table, width: int, weighing: _Weights, matching: Matching) -> None:
         self._ids, self._width, self._matching = items["item_id"].to_pylist(), width, matching
         self._shingles, self._offsets = words.shingles(_plain_words(items["text"]), width)
-        self._known, self._holders = tally(distinct_per_segment(self._shingles, self._offsets)[0])
-        self._weights = self._weigh(self._shingles)
-        self._filter = np.zeros(1 << FILTER_BITS, bool)
-        self._filter[self._known >> (64 - FILTER_BITS)] = True
+        self._weighing, self._weights = weighing, weighing.of(self._shingles)
+        self._filter = np.zeros(1 << SLOT_BITS, bool)
+        self._filter[_slots(self._shingles)] = self._filter[weighing.repeated_slots] = True
 
         sizes = np.diff(self._offsets)
         self._prints = HammingIndex(fingerprints(self._shingles, self._weights, self._offsets[:-1], sizes), sizes)
-        sized = tally(np.searchsorted(self._known, self._shingles) << 32 | np.repeat(sizes, sizes))[0]
-        self._sized_shingles, self._shingle_sizes = self._known[sized >> 32], sized & 0xFFFFFFFF
+        known, known_no = np.unique(self._shingles, return_inverse=True)
+        sized = tally(known_no << 32 | np.repeat(sizes, sizes))[0]
+        self._sized_shingles, self._shingle_sizes = known[sized >> 32], sized & 0xFFFFFFFF
 
     def search(self, document_words: words.Words) -> Iterator[tuple[int, tuple]]:
         """The number of a document and its best match, for each item that it contains."""
         shingles, offsets = words.shingles(document_words, self._width)
-        maybe_known = np.flatnonzero(self._filter[shingles >> (64 - FILTER_BITS)])
-        weights = np.full(len(shingles), self._weight_for(1))
-        weights[maybe_known] = self._weigh(shingles[maybe_known])
-        documents = owners(offsets)
-        starts, sizes = self._promising_windows(shingles, weights, documents, maybe_known)
+        maybe_known = np.flatnonzero(self._filter[_slots(shingles)])
+        weights = np.full(len(shingles), self._weighing.rare)
+        weights[maybe_known] = self._weighing.of(shingles[maybe_known])
+        documents, starts, ends, sizes = self._promising_windows(shingles, weights, offsets, maybe_known)
 
         @functools.cache
         def item_bag(item: int) -> Counter:
             return _bag(self._shingles, self._weights, slice(*self._offsets[item : item + 2]))
 
         best = {}
-        prints = fingerprints(shingles, weights, starts, sizes)
+        prints = fingerprints(shingles, weights, starts, ends - starts)
         for window, item, distance in self._prints.within(prints, sizes, self._matching.radius):
-            start, size = int(starts[window]), int(sizes[window])
-            similarity = _similarity(_bag(shingles, weights, slice(start, start + size)), item_bag(item))
-            pair = int(documents[start]), item
+            start, end = int(starts[window]), int(ends[window])
+            similarity = _similarity(_bag(shingles, weights, slice(start, end)), item_bag(item))
+            pair = int(documents[window]), item
             if similarity >= self._matching.threshold and (pair not in best or similarity > best[pair][-1]):
                 first_word = start - int(offsets[pair[0]])
-                best[pair] = self._ids[item], first_word, size + self._width - 1, distance, similarity
+                best[pair] = self._ids[item], first_word, end - start + self._width - 1, distance, similarity
         return ((document, match) for (document, _), match in best.items())
 
     def _promising_windows(
-        self, shingles: np.ndarray, weights: np.ndarray, documents: np.ndarray, maybe_known: np.ndarray
+        self, shingles: np.ndarray, weights: np.ndarray, offsets: np.ndarray, maybe_known: np.ndarray
     ) -> np.ndarray:
-        """The starts and the sizes of the windows with enough weight in shingles from items of their size."""
+        """The document, start, end and item size of each window with enough weight from items of that size."""
         hit, entry = equal_pairs(shingles[maybe_known], self._sized_shingles)
         hit_places, hit_sizes, weight_so_far = maybe_known[hit], self._shingle_sizes[entry], offsets_of(weights)
-        windows = [np.empty((2, 0), np.int64)]
+        windows = [np.empty((4, 0), np.int64)]
         for size in np.unique(hit_sizes):
             places = hit_places[hit_sizes == size]
             new_starts = np.minimum(np.diff(places, prepend=-1), size)
             starts = ranges(places + 1 - new_starts, new_starts)
-            starts = starts[starts + size <= len(shingles)]
+            documents = np.searchsorted(offsets, starts, side="right") - 1
+            ends = np.minimum(starts + size, offsets[documents + 1])
             hit_so_far = offsets_of(weights[places])
-            known = hit_so_far[np.searchsorted(places, starts + size)] - hit_so_far[np.searchsorted(places, starts)]
-            enough = known / (weight_so_far[starts + size] - weight_so_far[starts]) >= self._matching.threshold
-            starts = starts[enough & (documents[starts] == documents[starts + size - 1])]
-            windows.append(np.stack([starts, np.full(len(starts), size)]))
+            known = hit_so_far[np.searchsorted(places, ends)] - hit_so_far[np.searchsorted(places, starts)]
+            enough = known / (weight_so_far[ends] - weight_so_far[starts]) >= self._matching.threshold
+            complete = (ends - starts == size) | (starts == offsets[documents])
+            windows.append(np.stack([documents, starts, ends, np.full(len(starts), size)])[:, enough & complete])
         return np.concatenate(windows, axis=1)
 
-    def _weigh(self, shingles: np.ndarray) -> np.ndarray:
-        """A shingle that no item has weighs as much as one that a single item has."""
-        place = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
-        return self._weight_for(np.where(self._known[place] == shingles, self._holders[place], 1))
-
-    def _weight_for(self, holders: np.ndarray | int) -> np.ndarray:
-        return np.rint(np.log1p(len(self._ids) / holders) / WEIGHT_UNIT).astype(np.int32)
-
 
 def _bag(shingles: np.ndarray, weights: np.ndarray, window: slice) -> Counter:
     bag = Counter()

@@ -35,7 +35,7 @@ def by_all_windows(rows, threshold: float) -> dict:
     for doc_id, text in rows:
         for item_id, item in ITEMS:
             own, wanted = shingles(text), Counter(shingles(item))
-            windows = (Counter(own[at : at + wanted.total()]) for at in range(len(own) - wanted.total() + 1))
+            windows = (Counter(own[at : at + wanted.total()]) for at in range(max(len(own) - wanted.total(), 0) + 1))
             similarities = [weight(window & wanted) / weight(window | wanted) for window in windows]
             if (best := max(similarities, default=0)) >= threshold:
                 found[doc_id, item_id] = similarities.index(best), best
@@ -84,6 +84,21 @@ def test_a_benchmark_in_several_parts_misses_no_item(spark):
     assert list(bag(drop_contaminated(docs, benchmark(spark), in_parts), "doc_id")) == [(9,)]
 
 
+def test_dividing_the_benchmark_changes_no_weight(spark):
+    rows, in_parts = planted_corpus(), Matching(0.5, radius=64, part_bytes=1200)
+    leaks = find_benchmark_leaks(documents(spark, rows), benchmark(spark), in_parts)
+    found = {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks.collect()}
+    assert found == by_all_windows(rows, 0.5)
+
+
+def test_a_document_that_is_most_of_an_item_leaks_it(spark):
+    item = ITEMS[4][1].split()
+    rows = list(enumerate(map(" ".join, [item[:-1], item[11:], item[:50] + item[51:], item[:60], item[60:]])))
+    leaks = find_benchmark_leaks(documents(spark, rows, partitions=1), benchmark(spark)).collect()
+    assert {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks} == by_all_windows(rows, 0.8)
+    assert sorted((row.doc_id, row.n_words) for row in leaks) == [(0, 100), (1, 90), (2, 100)]
+
+
 def test_empty_tables(spark):
     assert find_benchmark_leaks(documents(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
