@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-# How byte-level tokenizers split a text into the words that are encoded separately.
-WORD_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# How byte-level tokenizers split a text into the words that are encoded separately. Taking white space in strides
+# changes no match, but keeps a run of any length within the million steps that the matcher can go back.
+WORD_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{2200})*\s+(?!\S)|\s+"
 # The bytes that a vocabulary file writes as themselves. The others are written, in order, from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 

@@ -49,6 +49,13 @@ def test_repaired_chunks_equal_the_whole_encoding(tokenizer, codec, texts, mean_
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("length", [2199, 2200, 2201, 2202, 4400, 4401, 1_100_000])
+def test_runs_of_white_space_of_any_length_are_encoded_exactly(tokenizer, codec, length):
+    texts = ["a" + "\n" * length + "b", "a" + "\n" * (length - 1) + " b", "\n" * length]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in codec.encode(map(str.encode, texts))] == expected
+
+
 def test_a_passage_is_cut_alike_wherever_it_occurs():
     passage = prose(1, 2000)
     first, second = (ChunkedTexts([f"{prose(seed, seed)} {passage}".encode()], 256).chunks() for seed in (31, 77))
