@@ -49,11 +49,15 @@ class ChatTemplate:
 
     def read_loss_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The array of unescaped texts under the loss mask."""
-        data = formatted.cast("binary")
-        return F.transform(
-            loss_spans,
-            lambda span: self.unescape(F.substr(data, span["byte_start"] + 1, span["byte_length"]).cast("string")),
-        )
+
+        def read(data: Column) -> Column:
+            return F.transform(
+                loss_spans,
+                lambda span: self.unescape(F.substr(data, span["byte_start"] + 1, span["byte_length"]).cast("string")),
+            )
+
+        # As the element of an array, the text is copied to bytes once and not for every span.
+        return F.transform(F.array(formatted.cast("binary")), read)[0]
 
     @property
     def _escapes(self) -> list[tuple[str, str]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,14 @@ def test_nulls_ties_and_repeats(spark):
     assert formatted(spark, []).isEmpty()
 
 
+def test_the_mask_of_a_conversation_with_very_many_turns_is_read_in_seconds(spark):
+    rows = spark.range(60_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "lpad(id, 100) AS text")
+    chats, started = format_chats(canonical_turns(rows, order_column="turn")), time.monotonic()
+    (texts,) = chats.select(ChatTemplate().read_loss_texts(F.col("formatted"), F.col("loss_spans"))).first()
+    assert time.monotonic() - started < 30
+    assert texts == [f"{turn:100}" for turn in range(60_000)]
+
+
 def test_an_endless_conversation_can_be_divided(spark):
     rows = [(1, turn, "assistant", str(turn)) for turn in range(25)]
     parts = formatted(spark, rows, positions_per_part=10).orderBy("part").collect()
