@@ -6,7 +6,8 @@ then compared with the window exactly, by the weighted Jaccard similarity of the
 the more items of the whole benchmark have it, so that wording which a benchmark repeats proves little.
 
 A window cannot reach the similarity t unless shingles that items of its size have make up a share t of its
-weight. Running sums find the windows for which they do, and only those are fingerprinted.
+weight. Running sums find the windows for which they do, and only those are fingerprinted. Of a document's windows
+with the same shingles the first stands for all, so a text that repeats itself costs no more than another.
 
 The corpus is never shuffled. The benchmark is broadcast in parts of bounded size, one scan for each part.
 """
@@ -191,7 +192,8 @@ class _ItemIndex:
         maybe_known = np.flatnonzero(self._filter[_slots(shingles)])
         weights = np.full(len(shingles), self._weighing.rare)
         weights[maybe_known] = self._weighing.of(shingles[maybe_known])
-        documents, starts, ends, sizes = self._promising_windows(shingles, weights, offsets, maybe_known)
+        promising = self._promising_windows(shingles, weights, offsets, maybe_known)
+        documents, starts, ends, sizes = _without_repeats(promising, shingles)
 
         @functools.cache
         def item_bag(item: int) -> Counter:
@@ -229,6 +231,14 @@ class _ItemIndex:
         return np.concatenate(windows, axis=1)
 
 
+def _without_repeats(windows: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """The first of each document's windows with the same shingles, which the wrapping sum of their hashes shows."""
+    documents, starts, ends, sizes = windows
+    hashes_so_far = offsets_of(shingles)
+    contents = np.column_stack([documents, sizes, hashes_so_far[ends] - hashes_so_far[starts]])
+    return windows[:, np.sort(np.unique(contents, axis=0, return_index=True)[1])]
+
+
 def _bag(shingles: np.ndarray, weights: np.ndarray, window: slice) -> Counter:
     bag = Counter()
     for shingle, weight in zip(shingles[window].tolist(), weights[window].tolist(), strict=True):

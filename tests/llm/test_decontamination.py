@@ -99,6 +99,13 @@ def test_a_document_that_is_most_of_an_item_leaks_it(spark):
     assert sorted((row.doc_id, row.n_words) for row in leaks) == [(0, 100), (1, 90), (2, 100)]
 
 
+def test_a_document_that_repeats_an_item_over_and_over_is_reported_at_the_first_place(spark):
+    items = [(1, "ha " * 200), (2, ITEMS[3][1])]
+    rows = [(item_id, f"first three words {f'{text} ' * 3000}") for item_id, text in items] * 2
+    leaks = find_benchmark_leaks(documents(spark, rows, partitions=1), benchmark(spark, items))
+    assert bag(leaks, "doc_id", "item_id", "first_word", "similarity") == Counter([(1, 1, 3, 1.0), (2, 2, 3, 1.0)] * 2)
+
+
 def test_empty_tables(spark):
     assert find_benchmark_leaks(documents(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
