@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Sequence, Set
 from functools import cached_property
 from itertools import accumulate, pairwise
 
@@ -72,8 +72,10 @@ def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int]) -> str:
 
 
 def _is_marked(element: Element) -> bool:
-    if element.tag in SURROUNDING_TAGS:
-        return True
+    return element.tag in SURROUNDING_TAGS or _has_marking_attributes(element)
+
+
+def _has_marking_attributes(element: Element) -> bool:
     if not element.markup or element.tag in ("html", "body", "main"):
         return False
     attributes = element.attributes()
@@ -86,6 +88,14 @@ def _is_marked(element: Element) -> bool:
     return any(name[0] not in QUALIFIERS and not SURROUNDING_WORDS.isdisjoint(name) for name in names)
 
 
+def _own_titles(box: Element, inside: Sequence[Element]) -> list[Element]:
+    """What stays of a marked box within an article: its titles, or the first heading of a plain header."""
+    titles = [element for element in inside if element.tag == "h1"]
+    if titles or box.tag != "header" or _has_marking_attributes(box):
+        return titles
+    return [element for element in inside if element.tag in HEADINGS and not _is_marked(element)][:1]
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or "main" in element.markup and element.attributes().get("role") == "main"
 
@@ -102,18 +112,20 @@ class _Pruning:
         self._measure()
 
     def delete_surroundings(self) -> None:
-        """Delete the marked subtrees, except for an article's title and for wrappers of the whole content."""
-        elements, number, article_end = self._elements, 1, 0
+        """Delete the marked subtrees, except for an article's headings, highlighted code and wrappers of content."""
+        elements, number, article_end, code_end = self._elements, 1, 0, 0
         title_starts = [elements[title].start for title in self._headings({"h1"})]
         while number < len(elements):
             element = elements[number]
             marked = element.digest and (_is_marked(element) or self._is_captioned(element, title_starts))
-            if not marked or self._wraps_content(number):
+            highlights = element.tag == "span" and number < code_end
+            if not marked or highlights or self._is_named_after_itself(element) or self._wraps_content(number):
+                code_end = max(code_end, element.after if element.tag in ("code", "pre") else 0)
                 article_end = max(article_end, element.after if element.tag == "article" or _is_main(element) else 0)
                 number += 1
                 continue
             inside = elements[number : element.after] if number < article_end else ()
-            titles = [(title, self._texts[title.start : title.end]) for title in inside if title.tag == "h1"]
+            titles = [(title, self._texts[title.start : title.end]) for title in _own_titles(element, inside)]
             self._delete(element)
             for title, texts in titles:
                 self._texts[title.start : title.end] = texts
@@ -236,6 +248,14 @@ class _Pruning:
             box = self._elements[box.parent]
         return box is element and not _any_between(title_starts, element.start, element.end)
 
+    def _is_named_after_itself(self, element: Element) -> bool:
+        """Whether a heading has just an id that repeats its several words, such as "related-work", for links to it."""
+        if element.tag not in HEADINGS or element.attributes().keys() != {"id"}:
+            return False
+        text = "".join(self._texts[element.start : element.end]).lower()
+        said, named = (re.findall("[a-z]+", words) for words in (text, element.attributes()["id"]))
+        return said == named and len(said) > 1 and not SURROUNDING_CAPTION.fullmatch(" ".join(said))
+
     def _wraps_content(self, number: int) -> bool:
         element = self._elements[number]
         if element.tag not in ("article", "div", "form", "section"):

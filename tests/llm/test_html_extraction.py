@@ -112,6 +112,23 @@ def test_undeclared_articles_survive_copying_and_an_empty_one_stays_empty(spark)
     assert texts_of(spark, rows) == Counter(enumerate(texts + [BODY] * 10))
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ("<pre><button>Copy</button><code>f() <span class='token comment'># one</span></code></pre>", ["f() # one"]),
+        ("<p><code>x</code> <span class=share>Share</span>", ["x"]),
+        ("<h2 id=related-work>Related <em>work</em></h2><p>Some", ["Related work", "Some"]),
+        ("<h2 id=related-posts>Related posts</h2><h2 id=reply-title>Your say</h2><h2 id=share>Share</h2>", []),
+        ("<h2 id=social-life hidden>Social life</h2>", []),
+        ("<section><header><h2>Part</h2><h3>By us</h3><p>Today</header><p>Some</section>", ["Part", "Some"]),
+        ("<header hidden><h2>Part</h2></header><aside><header><h2>Elsewhere</h2></header></aside>", []),
+    ],
+)
+def test_code_and_headings_of_an_article_are_told_from_its_surroundings(markup, lines):
+    page = Page(f"<header><h2>Site</h2></header><article><h1>Title</h1><p>{BODY}</p>{markup}</article>")
+    assert main_text(page, set(), set()).split("\n") == ["Title", BODY, *lines]
+
+
 def test_odd_pages(spark):
     long = [prose(seed, 30) for seed in range(4000)]
     rows = [(1, None, None), (2, "", ""), (3, "//a", "<nav>x</nav>"), (None, "//b", "<p>x"), (4, "//c", "<p>y")]
