@@ -10,7 +10,7 @@ dimensions are cut into m slices, so a score is a sum of m partial scores, and e
 3. The rows that remain are scored exactly. All slices of a row lie in one task, so that happens in place, and
    only the scores that reach their cutoff are shuffled to be ranked.
 
-Queries are broadcast in parts of bounded size, and each part is searched in turn.
+Queries are broadcast in parts of bounded size. Each part is searched in turn and released before the next.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def top_k(
     nth_copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     corpus = materialize(_usable(corpus).withColumn("copy", nth_copy).where(F.col("copy") <= k + 1).drop("copy"))
     parts = bounded_parts(_usable(queries), 8 * F.size("vector") + 16, part_bytes)
-    return stack(materialize(_search(part.sort_by("vec_id"), corpus, k, exclude_own_id, slices)) for part in parts)
+    return stack(_search(part.sort_by("vec_id"), corpus, k, exclude_own_id, slices) for part in parts)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -87,7 +87,10 @@ def _search(queries: pa.Table, corpus: DataFrame, k: int, exclude_own_id: bool,
 
     resolved = corpus.mapInArrow(lambda batches: lists.scores_reaching(shared_cutoffs.value, batches), _SCORES)
     ranked = resolved.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = materialize(ranked.select("query_id", "rank", "vec_id", "score"))
+    lists.queries.destroy()
+    shared_cutoffs.destroy()
+    return found
 
 
 class _Tile(NamedTuple):
