@@ -9,6 +9,10 @@ A window cannot reach the similarity t unless shingles that items of its size ha
 weight. Running sums find the windows for which they do, and only those are fingerprinted. Of a document's windows
 with the same shingles the first stands for all, so a text that repeats itself costs no more than another.
 
+Fingerprints of similar texts can lie beyond any radius. Those windows are therefore also compared with every item
+of which they have a *key* shingle, unless they cannot beat the match already found. An item's keys are its rarest
+shingles, so many that the others weigh less than a share t of it: no match can do without one.
+
 The corpus is never shuffled. The benchmark is broadcast in parts of bounded size, one scan for each part.
 """
 
@@ -19,6 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.llm import words
-from cardtally.llm.arrays import distinct_per_segment, equal_pairs, offsets_of, ranges, tally, to_lists
+from cardtally.llm.arrays import distinct_per_segment, equal_pairs, offsets_of, owners, ranges, tally, to_lists
 from cardtally.llm.parts import bounded_parts
 from cardtally.llm.simhash import HammingIndex, fingerprints
 from cardtally.operators.shaping import stack
@@ -56,12 +61,11 @@ _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, distanc
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item if it is within ``radius`` bits and has a similarity of ``threshold`` or more.
+    """A window matches an item if it has a similarity of ``threshold`` or more.
 
     Words are runs of letters and digits, whatever their case. Shingles have ``width`` words; a shorter item
-    is a single shingle and must occur exactly. The default radius takes in about 97 in 100 windows that just
-    reach the default threshold, nearly all closer ones, and every exact copy. The benchmark is broadcast
-    ``part_bytes`` at a time, which changes no result.
+    is a single shingle and must occur exactly. Windows within ``radius`` bits of an item are compared first, and
+    the benchmark is broadcast ``part_bytes`` at a time. Neither changes any result.
     """
 
     threshold: float = 0.8
@@ -181,10 +185,13 @@ class _ItemIndex:
         self._filter[_slots(self._shingles)] = self._filter[weighing.repeated_slots] = True
 
         sizes = np.diff(self._offsets)
-        self._prints = HammingIndex(fingerprints(self._shingles, self._weights, self._offsets[:-1], sizes), sizes)
-        known, known_no = np.unique(self._shingles, return_inverse=True)
+        self._prints = fingerprints(self._shingles, self._weights, self._offsets[:-1], sizes)
+        self._by_print = HammingIndex(self._prints, sizes)
+        known, known_no, counts = np.unique(self._shingles, return_inverse=True, return_counts=True)
         sized = tally(known_no << 32 | np.repeat(sizes, sizes))[0]
         self._sized_shingles, self._shingle_sizes = known[sized >> 32], sized & 0xFFFFFFFF
+        self._totals = np.diff(offsets_of(self._weights)[self._offsets])
+        self._keys, self._key_items = self._key_shingles(counts[known_no], sizes)
 
     def search(self, document_words: words.Words) -> Iterator[tuple[int, tuple]]:
         """The number of a document and its best match, for each item that it contains."""
@@ -193,7 +200,7 @@ class _ItemIndex:
         weights = np.full(len(shingles), self._weighing.rare)
         weights[maybe_known] = self._weighing.of(shingles[maybe_known])
         promising = self._promising_windows(shingles, weights, offsets, maybe_known)
-        documents, starts, ends, sizes = _without_repeats(promising, shingles)
+        documents, starts, ends, sizes, known = _without_repeats(promising, shingles)
 
         @functools.cache
         def item_bag(item: int) -> Counter:
@@ -201,22 +208,47 @@ class _ItemIndex:
 
         best = {}
         prints = fingerprints(shingles, weights, starts, ends - starts)
-        for window, item, distance in self._prints.within(prints, sizes, self._matching.radius):
-            start, end = int(starts[window]), int(ends[window])
-            similarity = _similarity(_bag(shingles, weights, slice(start, end)), item_bag(item))
-            pair = int(documents[window]), item
-            if similarity >= self._matching.threshold and (pair not in best or similarity > best[pair][-1]):
-                first_word = start - int(offsets[pair[0]])
-                best[pair] = self._ids[item], first_word, end - start + self._width - 1, distance, similarity
-        return ((document, match) for (document, _), match in best.items())
+        near = ((window, item) for window, item, _ in self._by_print.within(prints, sizes, self._matching.radius))
+        for window, item in chain(near, self._sharing_a_key(shingles, starts, ends, sizes)):
+            pair, start, end = (int(documents[window]), item), int(starts[window]), int(ends[window])
+            to_beat = best[pair][:2] if pair in best else (self._matching.threshold, -np.inf)
+            if (min(known[window] / self._totals[item], 1), -start) > to_beat:
+                similarity = _similarity(_bag(shingles, weights, slice(start, end)), item_bag(item))
+                if (similarity, -start) > to_beat:
+                    best[pair] = similarity, -start, slice(start, end)
+
+        for (document, item), (similarity, _, found) in best.items():
+            first_word, size = found.start - int(offsets[document]), found.stop - found.start
+            own_print = fingerprints(shingles, weights, np.array([found.start]), np.array([size]))
+            distance = int(np.unpackbits(own_print ^ self._prints[item]).sum())
+            yield document, (self._ids[item], first_word, size + self._width - 1, distance, similarity)
+
+    def _key_shingles(self, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key shingles, each combined with its item's size, in ascending order; and their items."""
+        items = owners(self._offsets)
+        rarest_first = np.lexsort((counts, items))
+        weight_so_far = offsets_of(self._weights[rarest_first])
+        from_here_on = weight_so_far[self._offsets[items + 1]] - weight_so_far[:-1]
+        places = rarest_first[from_here_on / self._totals[items] >= self._matching.threshold]
+        keys = self._shingles[places] ^ sizes[items[places]]
+        order = np.argsort(keys)
+        return keys[order], items[places][order]
+
+    def _sharing_a_key(
+        self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The number of each window with that of every item of its size of which it has a key shingle."""
+        for window, (start, end, size) in enumerate(zip(starts, ends, sizes, strict=True)):
+            _, entries = equal_pairs(np.unique(shingles[start:end]) ^ size, self._keys)
+            yield from ((window, item) for item in set(self._key_items[entries].tolist()))
 
     def _promising_windows(
         self, shingles: np.ndarray, weights: np.ndarray, offsets: np.ndarray, maybe_known: np.ndarray
     ) -> np.ndarray:
-        """The document, start, end and item size of each window with enough weight from items of that size."""
+        """The document, start, end, item size and weight from items of that size of each window that has enough."""
         hit, entry = equal_pairs(shingles[maybe_known], self._sized_shingles)
         hit_places, hit_sizes, weight_so_far = maybe_known[hit], self._shingle_sizes[entry], offsets_of(weights)
-        windows = [np.empty((4, 0), np.int64)]
+        windows = [np.empty((5, 0), np.int64)]
         for size in np.unique(hit_sizes):
             places = hit_places[hit_sizes == size]
             new_starts = np.minimum(np.diff(places, prepend=-1), size)
@@ -227,13 +259,13 @@ class _ItemIndex:
             known = hit_so_far[np.searchsorted(places, ends)] - hit_so_far[np.searchsorted(places, starts)]
             enough = known / (weight_so_far[ends] - weight_so_far[starts]) >= self._matching.threshold
             complete = (ends - starts == size) | (starts == offsets[documents])
-            windows.append(np.stack([documents, starts, ends, np.full(len(starts), size)])[:, enough & complete])
+            windows.append(np.stack([documents, starts, ends, np.full(len(starts), size), known])[:, enough & complete])
         return np.concatenate(windows, axis=1)
 
 
 def _without_repeats(windows: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """The first of each document's windows with the same shingles, which the wrapping sum of their hashes shows."""
-    documents, starts, ends, sizes = windows
+    documents, starts, ends, sizes, _ = windows
     hashes_so_far = offsets_of(shingles)
     contents = np.column_stack([documents, sizes, hashes_so_far[ends] - hashes_so_far[starts]])
     return windows[:, np.sort(np.unique(contents, axis=0, return_index=True)[1])]

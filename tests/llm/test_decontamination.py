@@ -23,18 +23,20 @@ def benchmark(spark, items=ITEMS):
     return with_clashing_columns(frame(spark, "item_id long, text string", items))
 
 
-def by_all_windows(rows, threshold: float) -> dict:
+def by_all_windows(rows, threshold: float, items=ITEMS) -> dict:
     def shingles(text):
         words = re.findall(r"\w+", text.casefold())
         return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
 
     def weight(counts):
-        return sum(n * round(64 * math.log1p(len(ITEMS) / max(holders[shingle], 1))) for shingle, n in counts.items())
+        return sum(n * round(64 * math.log1p(len(items) / max(holders[shingle], 1))) for shingle, n in counts.items())
 
-    holders, found = Counter(shingle for _, text in ITEMS for shingle in set(shingles(text))), {}
+    holders, found = Counter(shingle for _, text in items for shingle in set(shingles(text))), {}
     for doc_id, text in rows:
-        for item_id, item in ITEMS:
+        for item_id, item in items:
             own, wanted = shingles(text), Counter(shingles(item))
+            if wanted.keys().isdisjoint(own):
+                continue
             windows = (Counter(own[at : at + wanted.total()]) for at in range(max(len(own) - wanted.total(), 0) + 1))
             similarities = [weight(window & wanted) / weight(window | wanted) for window in windows]
             if (best := max(similarities, default=0)) >= threshold:
@@ -56,11 +58,24 @@ def test_with_the_widest_radius_every_similar_window_is_found(cluster_like, thre
     assert found == by_all_windows(rows, threshold)
 
 
-def test_the_default_radius_finds_nearly_all_near_copies(spark):
+def test_the_default_settings_find_all_near_copies(spark):
     rows = [(place, f"{prose(place + 50, 9)} {altered(ITEMS[3][1], place)} and so on") for place in range(61)]
     leaks = find_benchmark_leaks(documents(spark, rows), benchmark(spark))
     found, expected = set(bag(leaks, "doc_id", "item_id")), set(by_all_windows(rows, 0.8))
-    assert found <= expected and len(found) >= 0.95 * len(expected) > 50
+    assert found == expected and len(expected) > 52
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0)], ids=["default", "no radius"])
+def test_copies_that_just_reach_the_threshold_are_found_beyond_the_radius(spark, matching):
+    # Made-up items, two of each length, copied with one word deliberately changed.
+    items = [(item, prose(400 + item, 49 + item // 2)) for item in range(22)]
+    copies = [altered(text, place) for _, text in items for place in range(4, 44, 2)]
+    rows = [(nth, f"{prose(nth, 3)} {copy} and so on") for nth, copy in enumerate(copies)]
+    leaks = find_benchmark_leaks(documents(spark, rows), benchmark(spark, items), matching).collect()
+    assert len(leaks) == len(rows)
+    found = {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks}
+    assert found == by_all_windows(rows, 0.8, items)
+    assert any(row.distance > matching.radius for row in leaks)
 
 
 def test_odd_documents_and_items(spark):
