@@ -5,9 +5,12 @@ SimHash fingerprint is looked up among those of the items of its size, and every
 then compared with the window exactly, by the weighted Jaccard similarity of their shingles. A shingle weighs less
 the more items of the whole benchmark have it, so that wording which a benchmark repeats proves little.
 
-A window cannot reach the similarity t unless shingles that items of its size have make up a share t of its
-weight. Running sums find the windows for which they do, and only those are fingerprinted. Of a document's windows
-with the same shingles the first stands for all, so a text that repeats itself costs no more than another.
+A window is trimmed to the passage most like the item, so a quotation scores the same whatever surrounds it.
+
+No passage can reach the similarity t unless it has a share t of the item's weight. Running sums find the windows in
+which the shingles of items of their size weigh enough for the lightest of them, and only those are fingerprinted. Of
+a document's windows with the same wording the first stands for all, so a text that repeats itself costs no more than
+another.
 
 Fingerprints of similar texts can lie beyond any radius. Those windows are therefore also compared with every item
 of which they have a *key* shingle, unless they cannot beat the match already found. An item's keys are its rarest
@@ -32,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.llm import words
-from cardtally.llm.arrays import distinct_per_segment, equal_pairs, offsets_of, owners, ranges, tally, to_lists
+from cardtally.llm.arrays import GOLDEN, distinct_per_segment, equal_pairs, offsets_of, owners, ranges, tally, to_lists
 from cardtally.llm.parts import bounded_parts
 from cardtally.llm.simhash import HammingIndex, fingerprints
 from cardtally.operators.shaping import stack
@@ -61,7 +64,7 @@ _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, distanc
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item if it has a similarity of ``threshold`` or more.
+    """A passage matches an item if it is no longer and has a similarity of ``threshold`` or more.
 
     Words are runs of letters and digits, whatever their case. Shingles have ``width`` words; a shorter item
     is a single shingle and must occur exactly. Windows within ``radius`` bits of an item are compared first, and
@@ -83,7 +86,7 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
-    The row has the document's id, the ``item_id``, and of the most similar window (the first, on a tie) the
+    The row has the document's id, the ``item_id``, and of the most similar passage (the first, on a tie) the
     ``first_word`` from 0, ``n_words``, Hamming ``distance`` and ``similarity``. Texts of any length are searched
     whole, and one shorter than the item is compared as it is. Null texts and those without words match nothing.
     Ids may be null, a repeated document is reported each time and a repeated item once. Other columns are ignored.
@@ -191,6 +194,8 @@ class _ItemIndex:
         sized = tally(known_no << 32 | np.repeat(sizes, sizes))[0]
         self._sized_shingles, self._shingle_sizes = known[sized >> 32], sized & 0xFFFFFFFF
         self._totals = np.diff(offsets_of(self._weights)[self._offsets])
+        self._lightest = np.full(sizes.max() + 1, self._totals.max())
+        np.minimum.at(self._lightest, sizes, self._totals)
         self._keys, self._key_items = self._key_shingles(counts[known_no], sizes)
 
     def search(self, document_words: words.Words) -> Iterator[tuple[int, tuple]]:
@@ -212,10 +217,11 @@ class _ItemIndex:
         for window, item in chain(near, self._sharing_a_key(shingles, starts, ends, sizes)):
             pair, start, end = (int(documents[window]), item), int(starts[window]), int(ends[window])
             to_beat = best[pair][:2] if pair in best else (self._matching.threshold, -np.inf)
-            if (min(known[window] / self._totals[item], 1), -start) > to_beat:
-                similarity = _similarity(_bag(shingles, weights, slice(start, end)), item_bag(item))
+            # A passage gains by losing a first shingle that the item lacks, and then begins a later window.
+            if (min(known[window] / self._totals[item], 1), -start) > to_beat and shingles[start] in item_bag(item):
+                similarity, size = _best_beginning(shingles[start:end], weights[start:end], item_bag(item))
                 if (similarity, -start) > to_beat:
-                    best[pair] = similarity, -start, slice(start, end)
+                    best[pair] = similarity, -start, slice(start, start + size)
 
         for (document, item), (similarity, _, found) in best.items():
             first_word, size = found.start - int(offsets[document]), found.stop - found.start
@@ -247,27 +253,25 @@ class _ItemIndex:
     ) -> np.ndarray:
         """The document, start, end, item size and weight from items of that size of each window that has enough."""
         hit, entry = equal_pairs(shingles[maybe_known], self._sized_shingles)
-        hit_places, hit_sizes, weight_so_far = maybe_known[hit], self._shingle_sizes[entry], offsets_of(weights)
+        hit_places, hit_sizes = maybe_known[hit], self._shingle_sizes[entry]
         windows = [np.empty((5, 0), np.int64)]
         for size in np.unique(hit_sizes):
-            places = hit_places[hit_sizes == size]
-            new_starts = np.minimum(np.diff(places, prepend=-1), size)
-            starts = ranges(places + 1 - new_starts, new_starts)
+            starts = hit_places[hit_sizes == size]
             documents = np.searchsorted(offsets, starts, side="right") - 1
             ends = np.minimum(starts + size, offsets[documents + 1])
-            hit_so_far = offsets_of(weights[places])
-            known = hit_so_far[np.searchsorted(places, ends)] - hit_so_far[np.searchsorted(places, starts)]
-            enough = known / (weight_so_far[ends] - weight_so_far[starts]) >= self._matching.threshold
-            complete = (ends - starts == size) | (starts == offsets[documents])
-            windows.append(np.stack([documents, starts, ends, np.full(len(starts), size), known])[:, enough & complete])
+            hit_so_far = offsets_of(weights[starts])
+            known = hit_so_far[np.searchsorted(starts, ends)] - hit_so_far[:-1]
+            enough = known / self._lightest[size] >= self._matching.threshold
+            windows.append(np.stack([documents, starts, ends, np.full(len(starts), size), known])[:, enough])
         return np.concatenate(windows, axis=1)
 
 
 def _without_repeats(windows: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """The first of each document's windows with the same shingles, which the wrapping sum of their hashes shows."""
+    """The first of each document's windows with the same shingles in the same order, by a rolling hash."""
     documents, starts, ends, sizes, _ = windows
-    hashes_so_far = offsets_of(shingles)
-    contents = np.column_stack([documents, sizes, hashes_so_far[ends] - hashes_so_far[starts]])
+    powers = np.cumprod(np.full(len(shingles), GOLDEN)).view(np.int64)
+    hashes_so_far = offsets_of(shingles * powers)
+    contents = np.column_stack([documents, sizes, (hashes_so_far[ends] - hashes_so_far[starts]) * powers[::-1][starts]])
     return windows[:, np.sort(np.unique(contents, axis=0, return_index=True)[1])]
 
 
@@ -278,6 +282,15 @@ def _bag(shingles: np.ndarray, weights: np.ndarray, window: slice) -> Counter:
     return bag
 
 
-def _similarity(first: Counter, second: Counter) -> float:
-    shared = (first & second).total()
-    return shared / (first.total() + second.total() - shared)
+def _best_beginning(shingles: np.ndarray, weights: np.ndarray, item: Counter) -> tuple[float, int]:
+    """The highest similarity with ``item`` that a window reaches if it is cut off anywhere, and its size then."""
+    unmatched, shared, either, best = dict(item), 0, item.total(), (0.0, 0)
+    for size, (shingle, weight) in enumerate(zip(shingles.tolist(), weights.tolist(), strict=True), 1):
+        if unmatched.get(shingle):
+            unmatched[shingle] -= weight
+            shared += weight
+            if shared / either > best[0]:
+                best = shared / either, size
+        else:
+            either += weight
+    return best

@@ -1,4 +1,4 @@
-"""Benchmark search against a comparison of every window with every item."""
+"""Benchmark search against a comparison of every item with every window of its size or less."""
 
 from __future__ import annotations
 
@@ -28,8 +28,8 @@ def by_all_windows(rows, threshold: float, items=ITEMS) -> dict:
         words = re.findall(r"\w+", text.casefold())
         return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
 
-    def weight(counts):
-        return sum(n * round(64 * math.log1p(len(items) / max(holders[shingle], 1))) for shingle, n in counts.items())
+    def weight(shingle):
+        return round(64 * math.log1p(len(items) / max(holders[shingle], 1)))
 
     holders, found = Counter(shingle for _, text in items for shingle in set(shingles(text))), {}
     for doc_id, text in rows:
@@ -37,8 +37,12 @@ def by_all_windows(rows, threshold: float, items=ITEMS) -> dict:
             own, wanted = shingles(text), Counter(shingles(item))
             if wanted.keys().isdisjoint(own):
                 continue
-            windows = (Counter(own[at : at + wanted.total()]) for at in range(max(len(own) - wanted.total(), 0) + 1))
-            similarities = [weight(window & wanted) / weight(window | wanted) for window in windows]
+            kinds = list({*own, *wanted})
+            weights = np.array([weight(kind) for kind in kinds])
+            occurrences = np.array([[shingle == kind for kind in kinds] for shingle in own])
+            counts = np.array([wanted[kind] for kind in kinds])
+            windows = (occurrences[at : at + wanted.total()].cumsum(axis=0) for at in range(len(own)))
+            similarities = [max(np.minimum(n, counts) @ weights / (np.maximum(n, counts) @ weights)) for n in windows]
             if (best := max(similarities, default=0)) >= threshold:
                 found[doc_id, item_id] = similarities.index(best), best
     return found
@@ -114,6 +118,31 @@ def test_a_document_that_is_most_of_an_item_leaks_it(spark):
     assert sorted((row.doc_id, row.n_words) for row in leaks) == [(0, 100), (1, 90), (2, 100)]
 
 
+def test_a_partial_quotation_scores_the_same_alone_and_within_other_text(spark):
+    item = prose(500, 59)
+    item_words = item.split()
+    parts = [item_words[:50], item_words[4:54], item_words[9:], item_words[:47]]
+    settings = [(0, 0), (0, 30), (30, 0), (30, 30), (2, 2)]
+    cases = list(enumerate((part, *setting) for part in parts for setting in settings))
+    rows = [(nth, f"{prose(501, before)} {' '.join(part)} {prose(502, after)}") for nth, (part, before, after) in cases]
+    docs, items = documents(spark, rows, partitions=1), benchmark(spark, [(1, item)])
+    expected = [(nth, before, 50, 46 / 55) for nth, (part, before, _) in cases if len(part) == 50]
+    assert bag(find_benchmark_leaks(docs, items), "doc_id", "first_word", "n_words", "similarity") == Counter(expected)
+    assert drop_contaminated(docs, items).count() == len(settings)
+
+
+def test_quotations_of_items_that_overlap_and_repeat_themselves_are_all_found(spark):
+    # Made-up texts of two words, whose shingles recur and weigh far less than those of the prose around them.
+    rng = np.random.default_rng(0)
+    items = [(item, " ".join(rng.choice(["tick", "tock"], 30 + item // 2))) for item in range(8)]
+    parts = [" ".join(text.split()[cut:]) for _, text in items for cut in range(8)]
+    quoted = [f"{part} " * (1 + nth % 3) for nth, part in enumerate(parts)]
+    rows = [(nth, f"{prose(nth, 9)} {text} {prose(nth, nth % 5)}") for nth, text in enumerate(quoted)]
+    leaks = find_benchmark_leaks(documents(spark, rows, partitions=1), benchmark(spark, items)).collect()
+    found = {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks}
+    assert found and found == by_all_windows(rows, 0.8, items)
+
+
 def test_a_document_that_repeats_an_item_over_and_over_is_reported_at_the_first_place(spark):
     items = [(1, "ha " * 200), (2, ITEMS[3][1])]
     rows = [(item_id, f"first three words {f'{text} ' * 3000}") for item_id, text in items] * 2
