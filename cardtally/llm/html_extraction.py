@@ -3,6 +3,9 @@
 Every block subtree of every page is hashed, and the pages that have each hash are counted per host over the
 whole crawl. Subtrees that recur on many pages of their host are its template. Counts are combined within packs
 of pages before they are shuffled, and pages are never grouped by host, so one host may hold most of the crawl.
+
+A host with several layouts or editions has no template that most of its pages share. Boxes are therefore also
+counted by the different pages that have them, whatever the size of the host.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardtally.llm.arrays import tally
 from cardtally.llm.html_tree import BLOCKS, Page
-from cardtally.llm.main_content import main_text
+from cardtally.llm.main_content import BOX_TAGS, main_text
 from cardtally.llm.packs import Buckets, Columns, Packs, answer_with_totals
 
 PACK_BYTES = 4 << 20
@@ -33,13 +36,15 @@ class TemplateRule:
     """When a subtree is part of its host's template.
 
     It must be on at least ``min_pages`` pages and on a ``share`` of the host's pages. A paragraph, list or
-    heading must be on ``min_prose_pages`` and a ``prose_share`` of them.
+    heading must be on ``min_prose_pages`` and a ``prose_share`` of them. Any other block, a *box*, needs no
+    share if it is on ``many_pages`` pages that are no copies of each other.
     """
 
     min_pages: int = 3
     share: float = 0.5
     min_prose_pages: int = 8
     prose_share: float = 0.9
+    many_pages: int = 100
 
 
 def host_of(url: Column) -> Column:
@@ -65,7 +70,8 @@ def extract_main_text(
     named = pages.select(F.col(id_column).cast("long"), url, host_of(url), F.make_valid_utf8(html_column))
     packs = Packs.of(named.toDF("id", "url", "host", "html"), "html", PACK_BYTES)
     counts = answer_with_totals(packs.ask(lambda pack: tally(np.concatenate([page.keys for page in _parse(pack)]))))
-    extracted = packs.map_with(counts, partial(_extract, rule, packs.buckets), "id long, url string, text string")
+    answers = counts.unionByName(_widespread_boxes(packs, rule.many_pages), allowMissingColumns=True)
+    extracted = packs.map_with(answers, partial(_extract, rule, packs.buckets), "id long, url string, text string")
     n_chars = F.length("text").cast("long")
     return extracted.select("id", "url", "text", n_chars).toDF(id_column, url_column, "text", "n_chars")
 
@@ -90,10 +96,28 @@ def _parse(pack: pa.Table) -> Iterator[_SitePage]:
         yield _SitePage(tree, digests, (digests ^ site).view(np.int64))
 
 
+def _widespread_boxes(packs: Packs, many_pages: int) -> DataFrame:
+    """The key of each ``box`` that so many different pages have, once for every ``pack`` with such a page."""
+    boxes = packs.map(_boxes, "page long, boxes array<long>").select("pack", "page", F.explode("boxes").alias("box"))
+    counted = boxes.groupBy("box").agg(F.count_distinct("page").alias("pages"), F.collect_set("pack").alias("packs"))
+    return counted.where(F.col("pages") >= many_pages).select(F.explode("packs").alias("pack"), "box")
+
+
+def _boxes(pack: pa.Table) -> Columns:
+    boxes = {}
+    for page in _parse(pack):
+        key_of, elements = dict(zip(page.digests.tolist(), page.keys.tolist(), strict=True)), page.tree.elements
+        if key_of:
+            found = {key_of[element.digest] for element in elements if element.digest and element.tag in BOX_TAGS}
+            boxes[key_of[elements[0].digest]] = list(found)
+    return {"page": list(boxes), "boxes": list(boxes.values())}
+
+
 def _extract(rule: TemplateRule, buckets: Buckets, pack: pa.Table, answers: pa.Table) -> Columns:
     pages = list(_parse(pack))
     keys, _ = tally(np.concatenate([page.keys for page in pages]))
     page_counts, texts = buckets.answers_for(keys, answers), []
+    boxes = set(answers["box"].drop_null().to_pylist())
     for page in pages:
         counts = page_counts[np.searchsorted(keys, page.keys)]
         # Other copies of this very page are no evidence of a template.
@@ -101,5 +125,6 @@ def _extract(rule: TemplateRule, buckets: Buckets, pack: pa.Table, answers: pa.T
         shares = counts / counts[:1]
         frequent = page.digests[(counts >= rule.min_pages) & (shares >= rule.share)]
         ubiquitous = page.digests[(counts >= rule.min_prose_pages) & (shares >= rule.prose_share)]
-        texts.append(main_text(page.tree, set(frequent.tolist()) - {0}, set(ubiquitous.tolist()) - {0}))
+        widespread = page.digests[[key in boxes for key in page.keys.tolist()]]
+        texts.append(main_text(page.tree, *(set(found.tolist()) - {0} for found in (frequent, ubiquitous, widespread))))
     return {"id": pack["id"], "url": pack["url"], "text": texts}

@@ -41,6 +41,7 @@ QUALIFIERS = frozenset("category has is no tag with".split())
 TITLE_BOXES = frozenset("article-header entry-header post-header".split())
 # The elements that running text is made of.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
+BOX_TAGS = BLOCKS - PROSE_TAGS - {"body", "html"}
 MENU_TAGS = frozenset("div dl ol section table td ul".split())
 CONTAINER_TAGS = frozenset("article body center div form html main section td".split())
 
@@ -51,12 +52,15 @@ MIN_ARTICLE_CHARS = 150
 MENU_LINK_SHARE = 0.7
 
 
-def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int]) -> str:
+def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int], widespread: Set[int] = frozenset()) -> str:
     """The blocks of the article, one on each line.
 
     ``frequent`` holds the digests of subtrees that many pages of the site have, and ``ubiquitous`` of those
     that nearly all have. Running text inside the article must be ubiquitous to be deleted, since articles quote
     each other. A declared article that recurs as a whole is a copy and not a template, and stays.
+
+    ``widespread`` holds the digests of boxes that a large number of pages have, however small their share of the
+    site. These are deleted from the article once it is chosen, unless they have its title or most of its text.
     """
     pruning = _Pruning(page)
     pruning.delete_surroundings()
@@ -68,7 +72,9 @@ def main_text(page: Page, frequent: Set[int], ubiquitous: Set[int]) -> str:
     elif page.elements[article].digest not in frequent:
         pruning.delete_recurring(article, frequent, ubiquitous, keep_chars=MIN_OWN_SHARE * pruning.size_of(article))
     pruning.delete_menus(article or 0)
-    return pruning.render(*pruning.likeliest_stretch() if article is None else pruning.stretch_of(article))
+    stretch = pruning.likeliest_stretch() if article is None else pruning.stretch_of(article)
+    pruning.delete_boxes(*stretch, widespread)
+    return pruning.render(*stretch)
 
 
 def _is_marked(element: Element) -> bool:
@@ -183,6 +189,25 @@ class _Pruning:
             self._texts = before
             self._measure()
 
+    def delete_boxes(self, first: int, after: int, digests: Set[int]) -> None:
+        """Delete the minor, untitled boxes with ``digests`` from a stretch, unless too little of it is its own."""
+        size = self._size_before[after] - self._size_before[first]
+        boxes = [
+            (number, box)
+            for number, box in enumerate(self._elements)
+            if box.digest in digests and first <= box.start and box.end <= after and 0 < 2 * self._size(box) <= size
+        ]
+        if not boxes:
+            return
+        titles, before = self._headings({"h1"}), list(self._texts)
+        for number, box in boxes:
+            if not _any_between(titles, number, box.after):
+                self._delete(box)
+        self._measure()
+        if self._size_before[after] - self._size_before[first] < MIN_OWN_SHARE * size:
+            self._texts = before
+            self._measure()
+
     def delete_menus(self, root: int) -> None:
         """Delete the lists and boxes below ``root`` that have no title and little text besides that of links."""
         in_link, covered = [0] * len(self._texts), 0

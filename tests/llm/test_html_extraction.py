@@ -90,6 +90,27 @@ def test_unmarked_templates_go_only_where_they_recur(cluster_like):
     assert texts_of(cluster_like, rows) == Counter(expected)
 
 
+def test_each_of_three_layouts_of_a_large_host_loses_its_own_notice(cluster_like):
+    def page(seed: int) -> str:
+        tag, notice = ("article", "main", "div")[seed % 3], prose(900 + seed % 3, 15)
+        return f"<{tag}><h1>Title {seed}</h1><p>{prose(seed, 40)}<div><p>{notice}</div><p>Edition {seed % 3}</{tag}>"
+
+    rows = [(seed, f"https://big.example/{seed}", page(seed)) for seed in range(300)]
+    expected = [(seed, f"Title {seed}\n{prose(seed, 40)}\nEdition {seed % 3}") for seed in range(300)]
+    assert texts_of(cluster_like, rows) == Counter(expected)
+
+
+def test_copies_and_the_title_of_a_series_are_no_layout_of_a_large_host(spark):
+    def page(title: str, boxed: str, own: str) -> tuple[str, str]:
+        return f"<main><div><h1>{title}</h1></div><div><p>{boxed}</div><p>{own}</main>", f"{title}\n{boxed}\n{own}"
+
+    pages = [page("Copied", "A caption", prose(seed % 2, 40)) for seed in range(220)]
+    pages += [page("Reprinted", BODY, prose(seed, 35)) for seed in range(150)]
+    pages += [page("Daily notes", f"Day {seed}", prose(seed, 40)) for seed in range(150)]
+    rows = [(nth, "https://big.example/", source) for nth, (source, _) in enumerate(pages)]
+    assert texts_of(spark, rows) == Counter(enumerate(text for _, text in pages))
+
+
 def test_copied_articles_and_quoted_passages_are_no_template(spark):
     def row(page_id: int, host: str, *paragraphs: str) -> tuple:
         return page_id, f"https://{host}/", f"<div>Menu</div><article><p>{'<p>'.join(paragraphs)}</article>"
