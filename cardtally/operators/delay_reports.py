@@ -7,6 +7,7 @@ than the span of dates.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ from cardtally.operators.shaping import without_nulls
 
 NORMAL_DELAY_DAYS = 3
 ROLLUP_LABELS = ("txn_month", "day_kind", "posting_speed")
+ALL = "all"
+DAY_KINDS = ("working", "nonworking", UNKNOWN, ALL)
+POSTING_SPEEDS = ("backward", "same_day", "normal", "slow", UNKNOWN, ALL)
+# The lines that the rollup can have for one month, each under the bit that stands for it.
+MONTH_LINES = {
+    1 << line_no: {"day_kind": kind, "posting_speed": speed}
+    for line_no, (kind, speed) in enumerate(product(DAY_KINDS, POSTING_SPEEDS))
+}
 
 
 def delay_method_diff(bronze: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -126,30 +135,54 @@ def unposted_backlog(gold: DataFrame, calendar: DataFrame, aged_after_days: int
     return backlog.where("listed > 0").select("cal_day", "open_cnt", or_zero("open_amt").alias("open_amt"), "aged_cnt")
 
 
+def _lines_with(label: str, value: str) -> Column:
+    """The bits of the ``MONTH_LINES`` whose ``label`` is ``value`` or 'all'."""
+    return F.lit(sum(bit for bit, line in MONTH_LINES.items() if line[label] in (value, ALL)))
+
+
+def _with_month_lines(gold: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``lines``: the bits of the four ``MONTH_LINES`` in which a transaction counts."""
+    delay = F.col("delay")
+    by_speed = (
+        F.when(delay < 0, _lines_with("posting_speed", "backward"))
+        .when(delay == 0, _lines_with("posting_speed", "same_day"))
+        .when(delay <= NORMAL_DELAY_DAYS, _lines_with("posting_speed", "normal"))
+        .when(delay > NORMAL_DELAY_DAYS, _lines_with("posting_speed", "slow"))
+        .otherwise(_lines_with("posting_speed", UNKNOWN))
+    )
+    listed = F.when(is_nonworking(), _lines_with("day_kind", "nonworking"))
+    rows = look_up_day(gold, calendar, "txn_date", lines=listed.otherwise(_lines_with("day_kind", "working")))
+    by_kind = F.coalesce("lines", _lines_with("day_kind", UNKNOWN))
+    return rows.withColumn("lines", by_kind.bitwiseAND(by_speed))
+
+
+def _one_row_per_line(df: DataFrame, bits: str) -> DataFrame:
+    """Repeat each row for every one of the ``MONTH_LINES`` among its ``bits``, with the labels of that line."""
+    lines = (
+        F.struct(F.lit(bit).alias("bit"), *(F.lit(value).alias(label) for label, value in line.items()))
+        for bit, line in MONTH_LINES.items()
+    )
+    return df.select("*", F.inline(F.array(*lines))).where(F.col(bits).bitwiseAND(F.col("bit")) != 0)
+
+
 def spend_rollup(gold: DataFrame, calendar: DataFrame) -> DataFrame:
     """Transactions, exact customers and spend for every combination of ``ROLLUP_LABELS`` and 'all'.
 
-    A cube would shuffle each row eight times to count customers. Here a customer's few aggregated
-    cells are brought together once, and their subtotals are formed where they lie.
+    A cube would keep up to eight entries per row to count customers. Here a customer has one entry per
+    month and one for all months, whose bits name the lines to count them in. Transactions and spend add
+    up without the customer. Entries are spread over their lines only on the way into the final totals,
+    so no task keeps a customer's subtotals in memory.
     """
-    delay = F.col("delay")
-    speed = (
-        F.when(delay < 0, "backward")
-        .when(delay == 0, "same_day")
-        .when(delay <= NORMAL_DELAY_DAYS, "normal")
-        .when(delay > NORMAL_DELAY_DAYS, "slow")
-    )
-    rows = look_up_day(gold, calendar, "txn_date", day_kind=F.when(is_nonworking(), "nonworking").otherwise("working"))
-    rows = rows.withColumns({"txn_month": month_label("txn_date"), "posting_speed": speed})
-    cells = (
-        rows.fillna(UNKNOWN, ROLLUP_LABELS)
-        .groupBy("cust_key", *ROLLUP_LABELS)
-        .agg(F.count("*").alias("cnt"), F.sum("txn_amt").alias("amt"))
-        .repartition("cust_key")
+    months = F.explode(F.array(month_label("txn_date"), F.lit(ALL)))
+    rows = _with_month_lines(gold, calendar).withColumn("txn_month", months)
+    groups = rows.groupingSets([["txn_month", "cust_key"], ["txn_month", "lines"]], "txn_month", "cust_key", "lines")
+    of_all_customers = F.grouping("cust_key") == 1
+    entries = groups.agg(
+        F.bit_or("lines").alias("counts_in"),
+        F.when(of_all_customers, F.count("*")).alias("cnt"),
+        F.when(of_all_customers, F.sum("txn_amt")).alias("amt"),
     )
-    for label in ROLLUP_LABELS:
-        cells = cells.withColumn(label, F.explode(F.array(label, F.lit("all"))))
-    subtotals = cells.groupBy("cust_key", *ROLLUP_LABELS).agg(F.sum("cnt").alias("cnt"), F.sum("amt").alias("amt"))
-    return subtotals.groupBy(*ROLLUP_LABELS).agg(
+    lines = _one_row_per_line(entries, "counts_in")
+    return lines.groupBy(*ROLLUP_LABELS).agg(
         F.sum("cnt").alias("txn_cnt"), F.count("cust_key").alias("customer_cnt"), total("amt").alias("total_amt")
     )
