@@ -7,17 +7,17 @@ logged instead, for the retention policy of the store to remove.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardtally import schemas
 from cardtally.functions.money import total
 from cardtally.operators.erasure import mark_requested, mark_requested_versions
 from cardtally.operators.profiling import control_totals, table_detail
-from cardtally.operators.shaping import local_frame
+from cardtally.operators.shaping import local_frame, stack
 from cardtally.parallel import together
 from cardtally.plans import stages
 from cardtally.plans.gold import txn_history
@@ -55,24 +55,71 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame, cleaning_method:
     """
     stored = StoredLayers(warehouse)
     names = ("bronze", "bronze_quarantine", "gold", "gold_quarantine", "panel", "panel_history", "txn_history")
-    tables = {name: getattr(stored, name) for name in (*names, "gold_deletions")}
-    erasures = (partial(_erase, name, table, requests) for name, table in tables.items() if table.current())
     stored.bronze.require()
-    report = together(warehouse.spark, *erasures)
+    tables = {name: table for name in (*names, "gold_deletions") if (table := getattr(stored, name)).current()}
+    snapshots = {name: table for name, table in tables.items() if isinstance(table, SnapshotTable)}
+    partitioned = {name: table for name, table in tables.items() if name not in snapshots}
+    before, *partitioned_counts = together(
+        warehouse.spark,
+        partial(_erase_snapshots, snapshots, requests),
+        *(partial(_erase_partitioned, table, requests) for table in partitioned.values()),
+    )
+    before.update(zip(partitioned, partitioned_counts, strict=True))
+    reported = [name for name in names if name in tables]
+    after = _collect_by_table({name: _remainder(tables[name], requests) for name in reported})
     stages.silver(warehouse, cleaning_method)
-    return local_frame(warehouse.spark, [row for row in report if row[0] in names], ERASURE_REPORT)
+    return local_frame(warehouse.spark, [(name, *before[name], *after[name]) for name in reported], ERASURE_REPORT)
 
 
-def _erase(name: str, table: SnapshotTable | PartitionedTable, requests: DataFrame) -> tuple:
-    marked = (mark_requested_versions if name == "txn_history" else mark_requested)(table.read(), requests)
-    erased_keys = F.count_distinct(F.when(F.col("erased"), F.col("cust_key")))
-    before = marked.agg(F.count("*"), F.count_if("erased").alias("erased_cnt"), erased_keys).first()
-    if before.erased_cnt:
-        table.replace(marked.where("NOT erased"))
+def _erase_snapshots(tables: Mapping[str, SnapshotTable], requests: DataFrame) -> dict[str, tuple]:
+    """Erase from unpartitioned tables; return for each the counts of its rows, erased rows and erased customers."""
+    marked = {
+        name: (mark_requested_versions if name == "txn_history" else mark_requested)(table.read(), requests)
+        for name, table in tables.items()
+    }
+    measures = F.count("*"), F.count_if("erased"), F.count_distinct(F.when(F.col("erased"), F.col("cust_key")))
+    counts = _collect_by_table({name: rows.agg(*measures) for name, rows in marked.items()})
+
+    def erase(name: str) -> None:
+        _, erased_cnt, _ = counts[name]
+        if erased_cnt:
+            tables[name].replace(marked[name].where("NOT erased"))
+        _log_leftovers(tables[name].vacuum())
+
+    together(requests.sparkSession, *(partial(erase, name) for name in tables))
+    return counts
+
+
+def _erase_partitioned(table: PartitionedTable, requests: DataFrame) -> tuple:
+    """Erase from a partitioned table, taking the same three counts from the scan that rewrites it.
+
+    Such a write sorts its rows by partition anyway, so it can set the erased keys aside without a further sort.
+    """
+    marked = mark_requested(table.read(), requests)
+    if marked.where("erased").isEmpty():
+        counts = table.read().count(), 0, 0
+    else:
+        scanned = Observation()
+        blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in table.schema.names if name != "cust_key"}
+        erased = table.replace(
+            marked.withColumns(blanked).observe(scanned, F.count("*").alias("row_cnt")),
+            set_aside=lambda keys: keys.agg(F.count("*"), F.count_distinct("cust_key")).first(),
+        )
+        counts = scanned.get["row_cnt"], *erased
     _log_leftovers(table.vacuum())
+    return counts
+
+
+def _remainder(table: SnapshotTable | PartitionedTable, requests: DataFrame) -> DataFrame:
+    """The count and amount of the stored rows, and how many of them have a requested key."""
     amount = "txn_amt" if "txn_amt" in table.schema.names else "total_spent_amt"
-    after = mark_requested(table.read(), requests).agg(F.count("*"), total(amount), F.count_if("erased")).first()
-    return name, *before, *after
+    return mark_requested(table.read(), requests).agg(F.count("*"), total(amount).alias("amount"), F.count_if("erased"))
+
+
+def _collect_by_table(summaries: Mapping[str, DataFrame]) -> dict[str, tuple]:
+    """The one row of each summary. They run as one plan, in which their joins share a scan of the requests."""
+    named = [summary.select(F.lit(name).alias("table_name"), "*") for name, summary in summaries.items()]
+    return {row.table_name: row[1:] for row in stack(named).collect()} if named else {}
 
 
 def _log_leftovers(folders: Sequence[Folder]) -> None:

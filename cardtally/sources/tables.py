@@ -13,6 +13,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, suppress
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -206,6 +207,8 @@ class PartitionedTable(_Table):
 
     # The file of a version that names the table's partition folders, its own and those that it inherits.
     _LISTING = "_PARTITIONS"
+    # What Spark calls a null value in the name of a partition folder.
+    _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: str) -> None:
         super().__init__(warehouse, name, schema)
@@ -230,19 +233,34 @@ class PartitionedTable(_Table):
         stored_in = F.expr("struct(_metadata.file_path AS path, _metadata.file_size AS size) AS stored_in")
         return reader.parquet(*paths).select(*self.schema.names, stored_in)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self.replace_partitions(rows, dropped=self.partitions())
+    def replace(self, rows: DataFrame, set_aside: Callable[[DataFrame], Any] | None = None) -> Any:
+        """Make ``rows`` the whole content of the table. For ``set_aside``, see ``replace_partitions``."""
+        return self.replace_partitions(rows, dropped=self.partitions(), set_aside=set_aside)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Iterable[object] = (), dropped: Iterable[object] = ()
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in. Of the others, empty ``values`` and remove ``dropped``."""
+        self,
+        rows: DataFrame,
+        values: Iterable[object] = (),
+        dropped: Iterable[object] = (),
+        set_aside: Callable[[DataFrame], Any] | None = None,
+    ) -> Any:
+        """Replace the partitions that ``rows`` fall in. Of the others, empty ``values`` and remove ``dropped``.
+
+        With ``set_aside``, rows whose partition value is null are not kept but passed to it, which saves a
+        second scan for them. It runs before the write takes effect, and its result is returned.
+        """
         with self.replacing(dropped) as version:
             writer = conform(rows, self.schema).write.option("maxRecordsPerFile", 0)
             writer.partitionBy(self.partition_by).parquet(version.path)
             for value in set(map(str, values)) - set(version.partitions(self.partition_by)):
                 (version / f"{self.partition_by}={value}").create()
+            if set_aside is None:
+                return None
+            unplaced = (version / f"{self.partition_by}={self._NO_VALUE}").create()
+            try:
+                return set_aside(self.spark.read.schema(self.schema).parquet(unplaced.path))
+            finally:
+                unplaced.remove()
 
     @contextmanager
     def replacing(self, values: Iterable[object]) -> Iterator[Folder]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,8 +16,9 @@ from cardtally.sources.catalog import shared_view
 from cardtally.sources.compaction import MonthlyTable
 from cardtally.sources.files import Folder
 from cardtally.sources.inputs import read_input
+from cardtally.sources.tables import Warehouse
 from tests.awkward_data import ERASED_KEYS
-from tests.support import assert_matches_sql, assert_rows, bag, frame
+from tests.support import assert_matches_sql, assert_rows, bag, frame, rows_read
 
 
 def data_files(folder: Folder) -> set[Path]:
@@ -43,6 +45,51 @@ def test_no_file_or_view_keeps_an_erased_customer_and_a_repeat_changes_nothing(s
     assert [row[4:] for row in repeated] == [row[4:] for row in report] and data_files(warehouse.root) == files
 
 
+def store_customers(warehouse, keys):
+    """A bronze table with one row of 1.00 for each of ``keys``, every other one without a date."""
+    stored = StoredLayers(warehouse)
+    days = cycle(["2020-01-01", None])
+    rows = [{"txn_id": "t", "txn_date": next(days), "txn_amt": "1", "cust_key": key} for key in keys]
+    stored.bronze.replace(by_month(frame(warehouse.spark, schemas.BRONZE, rows)))
+    stored.rules.replace(frame(warehouse.spark, schemas.RULE, []))
+    return stored
+
+
+def erase(warehouse, *keys):
+    return maintenance.erase_customers(warehouse, frame(warehouse.spark, "cust_key string", zip(keys)))
+
+
+def test_a_partitioned_table_is_read_once_to_erase_and_once_to_prove_it(spark, warehouse):
+    keys = (["a", "a"] + ["b"] * 98) * 500
+    store_customers(warehouse, keys)
+    assert 1.9 < rows_read(spark, lambda: erase(warehouse, "a")) / len(keys) < 2.5
+
+
+def test_erasure_counts_null_keys_repeats_and_tables_that_are_or_become_empty(cluster_like):
+    warehouse = Warehouse.scratch(cluster_like)
+    stored = store_customers(warehouse, ["a", "a", "a", "", "A", "a ", None, None])
+    week = {"cust_key": "a", "last_day_of_curr_wk": "2020-01-05", "total_spent_amt": "2"}
+    stored.panel_history.replace(frame(cluster_like, schemas.PANEL, [week, week]))
+    stored.gold.replace(frame(cluster_like, schemas.GOLD, []))
+    nothing = (0, 0, 0, 0, "0", 0)
+
+    report = erase(warehouse, "a", "a", "", None, "unknown")
+    assert_rows(report, [("bronze", 8, 4, 2, 4, "4", 0), ("gold", *nothing), ("panel_history", 2, 2, 1, 0, "0", 0)])
+    assert bag(stored.bronze.read(), "cust_key") == {("A",): 1, ("a ",): 1, (None,): 2}
+    repeated = erase(warehouse, "a")
+    assert_rows(repeated, [("bronze", 4, 0, 0, 4, "4", 0), ("gold", *nothing), ("panel_history", *nothing)])
+
+
+def test_a_stopped_erasure_changes_nothing_and_is_finished_by_the_next(warehouse, monkeypatch):
+    stored = store_customers(warehouse, ["a", "a", "b"])
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "remove", stop)
+        erase(warehouse, "a")
+    assert_rows(erase(warehouse, "a"), [("bronze", 3, 2, 1, 1, "1", 0)])
+    left = [pq.ParquetFile(file).read()["cust_key"].to_pylist() for file in data_files(stored.bronze.folder)]
+    assert left == [["b"]]
+
+
 def test_compaction_keeps_the_totals_and_leaves_one_file_per_month(spark, awkward_dir, warehouse):
     report = maintenance.table_compaction(spark, awkward_dir, warehouse)
     assert_matches_sql(report.select(report.columns[:6]), awkward_dir, maintenance_sql.COMPACTED_MONTH_TOTALS)
