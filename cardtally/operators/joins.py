rerun_stored_stages: stop cleaning every description twice

Symptom: With silver cleaned by the checkpoint method, fetching the few rows that have a conflicting id or none cost almost as much as the gold merge's full pass.
Evidence: That stage read 1,310,935 rows to keep 9,098 and took 25.4 s of executor CPU. Spark ran the cleaning rules on every row and only then joined the Bloom filter.
Fix: The Bloom filter is now an EXISTS subquery, which Spark moves ahead of the cleaning. It still runs as a broadcast of bounded size, and null keys still pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1761 -> 1422 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.47 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7678 -> 5740 s, shuffle 25.29 -> 25.29 GB, spill 0.00 -> 0.00 GB, read 36.13 -> 33.28 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 1768 -> 1612 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.43 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -28,10 +28,13 @@ def behind_bloom_filter(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame
     """The ``rows`` whose ``key`` is null or among ``keys``, and a few more, without shuffling them.
 
     The filter is broadcast as a table of its non-zero words, so its size is bounded however many keys there are.
+    Spark moves a subquery, unlike a join, ahead of a projection, so columns are computed only for the rows that pass.
     """
     digest = f"xxhash64({key})"
     word_no = F.expr(f"shiftright({digest}, 24) & {BLOOM_WORDS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in range(0, 24, 6)))
-    words = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-    tested = rows.join(F.broadcast(words), word_no == F.col("_word_no"), "left")
-    return tested.where(F.isnull(key) | (F.col("_word").bitwiseAND(bits) == bits)).select(rows.columns)
+    # Null has a digest like any other value, so entering it as a key lets the rows without one pass.
+    wanted = keys.select(key).union(keys.sparkSession.sql("SELECT NULL"))
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    has_bits = (F.col("_word_no") == word_no.outer()) & (F.col("_word").bitwiseAND(bits.outer()) == bits.outer())
+    return rows.where(F.broadcast(words).where(has_bits).exists())

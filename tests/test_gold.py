@@ -52,6 +52,14 @@ def test_a_full_bloom_filter_changes_no_result(cluster_like, awkward_dir, monkey
     assert_matches_sql(Layers(cluster_like, awkward_dir).gold(), awkward_dir, gold_sql.GOLD_TRANSACTIONS)
 
 
+@pytest.mark.parametrize("keys", [[], ["a"], ["a", "a", "", None, "unknown"]])
+def test_the_bloom_filter_passes_null_keys_and_every_copy_once(cluster_like, keys):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, ""), (4, None), (4, None)]
+    wanted = frame(cluster_like, "key string", zip(keys))
+    passed = joins.behind_bloom_filter(frame(cluster_like, "value int, key string", rows), wanted, "key")
+    assert_rows(passed, [(value, key) for value, key in rows if key is None or key in keys])
+
+
 @pytest.mark.parametrize("target_rows", [[], [(1, "a", "b")]])
 def test_a_source_that_repeats_a_key_is_refused(spark, target_rows):
     source = frame(spark, ROW, [(1, "c", "d"), (1, "e", "f")])

@@ -11,6 +11,7 @@ from cardtally import schemas
 from cardtally.operators import delay, gold, panel, panel_reports
 from cardtally.operators.bronze import screen_raw
 from cardtally.operators.calendars import windows_as_of
+from cardtally.operators.cleaning import CLEANING_METHODS, to_silver
 from cardtally.operators.shaping import filter_period
 from cardtally.plans import delays, estimates, learning, merchants
 from cardtally.plans import gold as gold_jobs
@@ -19,7 +20,7 @@ from cardtally.sources.inputs import read_input
 from cardtally.sources.tables import Warehouse
 from cardtally.streaming.live_panel import LivePanel
 from tests.conftest import CLUSTER_LIKE
-from tests.support import day, final_plan
+from tests.support import day, final_plan, frame
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +121,15 @@ def is_filtered_before_its_shuffle(plan):
     return "_word" in above_scan.rpartition("Exchange hashpartitioning")[2]
 
 
+@pytest.mark.parametrize("method", CLEANING_METHODS)
+def test_fetching_doubtful_ids_from_silver_cleans_only_the_rows_that_pass_the_bloom_filter(large, layers, method):
+    silver = to_silver(layers.bronze(), layers.rules, method)
+    plan = final_plan(gold.unsettled_rows(silver, frame(large, "txn_id string", [("a",)])))
+    after_filter, _, before_filter = plan.partition("_word")
+    assert "regexp_replace" in after_filter and extract_scans(before_filter)
+    assert "regexp_replace" not in before_filter
+
+
 def test_a_delay_report_scans_the_extract_twice_and_shuffles_it_once(large, awkward_dir):
     plan = final_plan(delays.delay_distribution(large, awkward_dir))
     assert len(extract_scans(plan)) == 2 and is_filtered_before_its_shuffle(plan)
