@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtally.functions.dates import parse_day
 from cardtally.functions.text import trim_trailing
-from cardtally.operators.shaping import Screened, screen
+from cardtally.operators.shaping import screen
 from cardtally.schemas import COLUMN_WIDTHS
 
 DATE_COLUMNS = ("txn_date", "post_date")
@@ -33,13 +34,32 @@ def typed(raw: DataFrame) -> DataFrame:
     return parse_dates(raw).withColumn("txn_desc", trim_trailing("txn_desc"))
 
 
-def screen_raw(raw: DataFrame, *other_reasons: Column) -> Screened:
+@dataclass(frozen=True)
+class ScreenedRaw:
+    """Bronze rows and rejected rows, which unpack as a pair, with the raw rows and the check that divides them."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    raw: DataFrame
+    reject_reason: Column
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.accepted, self.rejected))
+
+    def undivided(self) -> DataFrame:
+        """Both kinds from one scan: every row typed, a rejected one with its raw values and reason in ``rejected``."""
+        as_received = F.struct(*self.raw.columns, self.reject_reason.alias("reject_reason"))
+        return typed(self.raw.withColumn("rejected", F.when(self.reject_reason.isNotNull(), as_received)))
+
+
+def screen_raw(raw: DataFrame, *other_reasons: Column) -> ScreenedRaw:
     """Make bronze rows of raw ones. Rejected rows keep their raw values; further columns pass through.
 
     ``other_reasons`` are checks of the source that rank ahead of the column widths.
     """
-    accepted, rejected = screen(raw, F.coalesce(*other_reasons, width_violation()))
-    return Screened(typed(accepted), rejected)
+    reject_reason = F.coalesce(*other_reasons, width_violation())
+    accepted, rejected = screen(raw, reject_reason)
+    return ScreenedRaw(typed(accepted), rejected, raw, reject_reason)
 
 
 def distinct_descriptions(bronze: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from cardtally import schemas
 from cardtally.functions.dates import month_label
 from cardtally.operators import gold
-from cardtally.operators.bronze import distinct_descriptions, screen_raw
+from cardtally.operators.bronze import ScreenedRaw, distinct_descriptions, screen_raw
 from cardtally.operators.calendars import Period, one_row_per_day, sequence_calendar
 from cardtally.operators.cleaning import cleaned_text, to_silver
 from cardtally.operators.merchants import merchant_rows
 from cardtally.operators.merge import ACTION, merge_sync
 from cardtally.operators.rules import Rule, check_rules, read_rules
-from cardtally.operators.shaping import Screened, filter_period
+from cardtally.operators.shaping import filter_period
 from cardtally.parallel import on_all_cores, together
 from cardtally.schemas import STRING, record
 from cardtally.scratch import materialize, releasing_scratch
@@ -114,12 +114,12 @@ class StoredLayers:
         self.panel_history = PartitionedTable(warehouse, "customer_panel_history", schemas.PANEL, "last_day_of_curr_wk")
         self.txn_history = SnapshotTable(warehouse, "txn_history", schemas.TXN_HISTORY)
 
-    def store_bronze(self, rows: Screened) -> None:
-        """Replace the bronze table and its quarantine."""
-        together(
-            self._spark,
-            lambda: self.bronze.replace(by_month(rows.accepted)),
-            lambda: self.bronze_quarantine.replace(rows.rejected),
+    def store_bronze(self, rows: ScreenedRaw) -> None:
+        """Replace the bronze table and its quarantine in one scan of the source. The quarantine takes effect first."""
+        if_accepted = {name: F.when(F.isnull("rejected"), F.col(name)) for name in self.bronze.schema.names}
+        self.bronze.replace(
+            by_month(rows.undivided()).withColumns(if_accepted),
+            set_aside=lambda others: self.bronze_quarantine.replace(others.select("rejected.*")),
         )
 
     def bronze_rows(self, period: Period | None = None) -> DataFrame:

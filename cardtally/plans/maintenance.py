@@ -102,7 +102,7 @@ def _erase_partitioned(table: PartitionedTable, requests: DataFrame) -> tuple:
         scanned = Observation()
         blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in table.schema.names if name != "cust_key"}
         erased = table.replace(
-            marked.withColumns(blanked).observe(scanned, F.count("*").alias("row_cnt")),
+            marked.withColumns(blanked).drop("erased").observe(scanned, F.count("*").alias("row_cnt")),
             set_aside=lambda keys: keys.agg(F.count("*"), F.count_distinct("cust_key")).first(),
         )
         counts = scanned.get["row_cnt"], *erased

@@ -247,10 +247,13 @@ class PartitionedTable(_Table):
         """Replace the partitions that ``rows`` fall in. Of the others, empty ``values`` and remove ``dropped``.
 
         With ``set_aside``, rows whose partition value is null are not kept but passed to it, which saves a
-        second scan for them. It runs before the write takes effect, and its result is returned.
+        second scan for them. It runs before the write takes effect, and its result is returned. Further columns
+        of ``rows`` are written for it too; the table reads only its own.
         """
+        further = StructType([field for field in rows.schema if field.name not in self.schema.names])
+        schema = record(self.schema, further) if set_aside else self.schema
         with self.replacing(dropped) as version:
-            writer = conform(rows, self.schema).write.option("maxRecordsPerFile", 0)
+            writer = conform(rows, schema).write.option("maxRecordsPerFile", 0)
             writer.partitionBy(self.partition_by).parquet(version.path)
             for value in set(map(str, values)) - set(version.partitions(self.partition_by)):
                 (version / f"{self.partition_by}={value}").create()
@@ -258,7 +261,7 @@ class PartitionedTable(_Table):
                 return None
             unplaced = (version / f"{self.partition_by}={self._NO_VALUE}").create()
             try:
-                return set_aside(self.spark.read.schema(self.schema).parquet(unplaced.path))
+                return set_aside(self.spark.read.schema(schema).parquet(unplaced.path))
             finally:
                 unplaced.remove()
 

@@ -8,11 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from cardtally import cli
+from cardtally import cli, schemas
+from cardtally.operators.bronze import screen_raw
 from cardtally.plans import stages
-from cardtally.plans.workflow import CsvSources, Workflow
+from cardtally.plans.layers import StoredLayers
+from cardtally.plans.workflow import CsvSources, ExtractSources, Workflow
 from cardtally.sources.catalog import shared_view
-from tests.support import assert_rows
+from cardtally.sources.inputs import read_input
+from tests.support import assert_rows, frame, rows_read
 
 FILES = {
     "transactions": [
@@ -55,6 +58,31 @@ def test_csv_files_become_the_same_tables_by_either_method(spark, warehouse, sou
     assert spark.table(f"{warehouse.namespace}.bronze_line_quarantine").first().file_path.endswith(sources.transactions)
 
 
+def test_setup_fills_bronze_and_its_quarantine_from_one_scan_of_the_extract(spark, data_dir, warehouse):
+    row_cnt = read_input(spark, data_dir, "raw_txns").count()
+    assert row_cnt <= rows_read(spark, lambda: ExtractSources(data_dir).load(warehouse)) < 1.5 * row_cnt
+
+
+def test_each_load_keeps_copies_and_null_rows_and_quarantines_the_values_as_received(spark, warehouse):
+    # Made up for the test: dates that are none, trailing spaces and texts that are too long.
+    fitting, blank = ("t1", "2020-01-02", "soon", "1", "CAFE  ", "c"), (None,) * 6
+    long_id, long_key = ("t" * 37, "2020-03-04", "soon", "2", "INN  ", None), (*blank[:5], "c" * 17)
+    bronze = [("t1", "2020-01-02", None, "1", "CAFE", "c"), blank]
+    rejected = [(*long_id, "txn_id_too_long"), (*long_key, "cust_key_too_long")]
+    loads = [
+        ([fitting, blank, long_id, long_key] * 2, bronze * 2, rejected * 2),
+        ([fitting, blank], bronze, []),
+        ([long_id, long_key], [], rejected),
+        ([], [], []),
+    ]
+    stored = StoredLayers(warehouse)
+    for raw, kept, quarantined in loads:
+        stored.store_bronze(screen_raw(frame(spark, schemas.RAW_TXN, raw)))
+        assert_rows(stored.bronze_rows(), kept)
+        assert_rows(stored.bronze_quarantine.read(), quarantined)
+        assert set(stored.bronze.current().partitions("txn_month")) == ({"2020-01", "unknown"} if kept else set())
+
+
 def test_no_task_runs_after_a_failed_one(warehouse, sources):
     workflow = Workflow(warehouse, dataclasses.replace(sources, calendar=f"{sources.calendar}.lost"), "2020-08-21")
     with pytest.raises(AnalysisException):
